@@ -98,7 +98,8 @@ def _decoded_values(raw: DataFrame, date_column: str | None) -> dict[str, Column
     if reported := find_column(raw, *DEP_DELAY_SOURCES):
         values["DepDelay"] = lenient_int(F.col(reported))
     else:
-        values["DepDelay"] = div_toward_zero(values["ActualDepTime"] - values["ScheduledDepTime"], MINUTE).cast("int")
+        minutes = div_toward_zero(values["ActualDepTime"] - values["ScheduledDepTime"], MINUTE)
+        values["DepDelay"] = F.when(values["FlightDate"].isNotNull(), minutes.cast("int"))
     return values
 
 
