@@ -33,7 +33,7 @@ class Selection:
         for name, codes in choices.items():
             if codes is not None:
                 flights = flights.where(F.col(name).isin([codes] if isinstance(codes, str) else list(codes)))
-        return flights.where(date_between("FlightDate", self.first_date, self.last_date))
+        return flights.where(date_between(F.col("FlightDate"), self.first_date, self.last_date))
 
 
 def _at_every_depth(rows: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from airledger.analytics.common import ARR, departure_second, is_late
 from airledger.cleaning.enrich import CARRIER
 from airledger.functions.clock import HOUR, month_start
 from airledger.operators.histograms import histogram, with_median
+from airledger.operators.joins import look_up
 from airledger.operators.ranking import top_per_key
 from airledger.operators.spans import Spans
 from airledger.schema import FLIGHT_KEY
+from airledger.sources.scratch import staged
 
 
 def worst_delays_per_airport(flights: DataFrame, carriers: DataFrame, count: int = 10) -> DataFrame:
@@ -25,7 +27,8 @@ def delay_outliers(flights: DataFrame, min_flights: int = 20, threshold: float =
     """Arrivals whose delay lies more than ``threshold`` spreads from their route's median.
 
     The spread is the median absolute deviation, at least one minute. Both medians come from the
-    same histogram, so the flights are met only twice: to count them and to score them.
+    same histogram, so the flights are read only twice: to count them and to score them. The
+    routes' norms are stored in between and brought to the flights, so a busy route gathers nowhere.
     """
     route = ["Origin", "Dest"]
     arrivals = flights.where(F.isnotnull("Origin") & F.isnotnull("Dest") & F.isnotnull("ArrDelay"))
@@ -38,7 +41,8 @@ def delay_outliers(flights: DataFrame, min_flights: int = 20, threshold: float =
         .where(F.col("route_flights") >= min_flights)
     )
     score = ((F.col("ArrDelay") - F.col("route_median")) / F.col("route_spread")).alias("score")
-    scored = arrivals.join(norms, route).select(*FLIGHT_KEY, "ArrDelay", "route_median", "route_spread", score)
+    compared = look_up(arrivals, staged(norms, "route-norms"), route, "inner")
+    scored = compared.select(*FLIGHT_KEY, "ArrDelay", "route_median", "route_spread", score)
     return scored.where(F.abs("score") > threshold)
 
 

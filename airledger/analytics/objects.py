@@ -38,10 +38,7 @@ def flight_id() -> Column:
 
 def with_link_details(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Append everything known of each flight's carrier, airports and aircraft, from one entry each."""
-    objects = dimensions.as_objects()
-    for link in LINKS.values():
-        flights = link.follow(flights, objects.target_of(link), list(link.details))
-    return flights
+    return dimensions.as_objects().follow_links(flights, {link: list(link.details) for link in LINKS.values()})
 
 
 def linked_flights(flights: DataFrame, dimensions: Dimensions, link: str, object_key: str) -> DataFrame:
@@ -51,12 +48,10 @@ def linked_flights(flights: DataFrame, dimensions: Dimensions, link: str, object
     """
     if link not in LINKS:
         raise ValueError(f"unknown link {link!r}; choose one of {', '.join(LINKS)}")
-    chosen, objects = LINKS[link], dimensions.as_objects()
+    chosen = LINKS[link]
     is_listed = dimensions.target_of(chosen).where(F.trim(chosen.key) == object_key).exists()
     found = flights.where((F.col(chosen.code) == object_key) & is_listed)
-    for named in (CARRIER, ORIGIN, DEST):
-        found = named.follow(found, objects.target_of(named))
-    return found
+    return dimensions.as_objects().follow_links(found, {named: named.labels for named in (CARRIER, ORIGIN, DEST)})
 
 
 def find_flight(flights: DataFrame, key: FlightKey) -> DataFrame:

@@ -8,6 +8,7 @@ from airledger.cleaning.airports import airport_objects
 from airledger.cleaning.enrich import CARRIER
 from airledger.functions.numbers import floor_to
 from airledger.operators.histograms import histogram, summarize
+from airledger.operators.spans import Spans
 from airledger.schema import ON_TIME_MINUTES
 
 
@@ -91,18 +92,22 @@ def delay_by_weekday_hour(flights: DataFrame) -> DataFrame:
 def rolling_airport_punctuality(flights: DataFrame) -> DataFrame:
     """For each airport and day with departures, the punctuality of that day and the six before it.
 
-    Each day's histogram is credited to the seven weeks that contain it, so a week's median is
-    that of its flights, not of daily figures.
+    The window slides over daily histograms, so a week's median is that of its flights, not of
+    daily figures. Days count backwards, which makes the span that follows a day its trailing week.
     """
-    keys = ["Origin", "FlightDate"]
-    daily = histogram(flights.where(F.isnotnull("Origin")), keys, [DEP.name])
-    credited = daily.withColumn("age", F.explode(F.lit(list(range(7)))))
-    weeks = summarize(
-        credited.withColumn("FlightDate", F.date_add("FlightDate", "age")),
-        keys,
-        flights=DEP.total(F.when(F.col("age") == 0, F.col("weight"))),
-        flights_7d=DEP.rows(),
-        median_dep_delay_7d=DEP.median(),
-        on_time_share_7d=DEP.share_up_to(ON_TIME_MINUTES),
-    )
-    return weeks.where(F.col("flights") > 0)
+    week, airport = Spans(7, time="days_back"), ["Origin"]
+    daily = histogram(flights.where(F.isnotnull("Origin")), ["Origin", "FlightDate"], [DEP.name])
+    blocks = week.in_blocks(daily.withColumn("days_back", -F.unix_date("FlightDate").cast("bigint")))
+
+    trailing, today = week.frame(airport), week.in_order(airport).rangeBetween(Window.currentRow, Window.currentRow)
+    weight = F.col("weight")
+    on_time = F.sum(F.when(F.col("value") <= ON_TIME_MINUTES, weight).otherwise(0)).over(trailing)
+    figures = {
+        "flights": F.sum(weight).over(today),
+        "flights_7d": F.sum(weight).over(trailing),
+        "median_dep_delay_7d": F.percentile("value", 0.5, weight).over(trailing),
+        "on_time_share_7d": on_time / F.sum(F.when(F.isnotnull("value"), weight)).over(trailing),
+    }
+    opens_day = ~F.lag("days_back").over(week.in_order(airport)).eqNullSafe(F.col("days_back"))
+    days = blocks.withColumns({**figures, "opens_day": opens_day}).where(F.col("opens_day") & week.is_original())
+    return days.select("Origin", "FlightDate", *figures)

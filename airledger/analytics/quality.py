@@ -9,11 +9,12 @@ from airledger.analytics.common import flight_month, flight_span
 from airledger.analytics.objects import LINK_KEY, link_codes, link_targets
 from airledger.cleaning.airports import keyed_airports
 from airledger.cleaning.enrich import Dimensions
-from airledger.cleaning.flights import decode, is_valid, pooled_reports, survivors, valid_reports
+from airledger.cleaning.flights import decode, layout_faults, per_flight, pooled_reports, rules, valid_reports
 from airledger.cleaning.planes import keyed_planes
+from airledger.cleaning.rules import meets_all
 from airledger.functions.clock import MINUTE, seconds_between, within_half_day
-from airledger.operators.columns import add_missing, column, stack
-from airledger.schema import FLIGHT_FACTS, FLIGHT_KEY
+from airledger.operators.columns import add_missing, column, refuse_faults
+from airledger.schema import FLIGHT_FACTS, FLIGHT_KEY, OPTIONAL_FACTS
 
 
 def column_completeness(table: DataFrame, table_name: str, required: Collection[str]) -> DataFrame:
@@ -43,12 +44,12 @@ def duplicate_flight_keys(raw: DataFrame) -> DataFrame:
     reports = valid_reports(raw)
     conflicts = [F.when(_varies(name), name) for name in FLIGHT_FACTS if name in reports.columns]
     versions = reports.groupBy(*reports.columns).count()
-    flights = versions.groupBy(*FLIGHT_KEY).agg(
+    flights = versions.groupBy(*per_flight()).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("versions"),
         F.concat_ws(",", *conflicts).alias("conflicting_columns"),
     )
-    return flights.where(F.col("row_count") > 1)
+    return flights.where(F.col("row_count") > 1).select(*FLIGHT_KEY, "row_count", "versions", "conflicting_columns")
 
 
 def _repeated_keys(entries: DataFrame, key: str, dimension: str) -> DataFrame:
@@ -76,25 +77,25 @@ def orphan_links(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def daily_quality_funnel(raw: DataFrame) -> DataFrame:
-    """Per date and carrier, how raw rows divide into rejects, repeats and flights, and the delays missing."""
-    keys = ["FlightDate", "Carrier"]
-    delivered = decode(raw).groupBy(*keys).agg(F.count("*").alias("raw_rows"), F.count_if(is_valid()).alias("valid_rows"))
-    flights = add_missing(survivors(valid_reports(raw)), {"ArrDelay": "int"})
-    kept = flights.groupBy(*keys).agg(
-        F.count("*").alias("flights"),
-        F.count_if(F.isnull("DepDelay")).alias("no_dep_delay"),
-        F.count_if(F.isnull("ArrDelay")).alias("no_arr_delay"),
+    """Per date and carrier, how raw rows divide into rejects, repeats and flights, and the delays missing.
+
+    The feed is read once: the aggregation that picks a flight's survivor also counts its rows.
+    """
+    refuse_faults({"flights": layout_faults(raw)})
+    rows = add_missing(decode(raw.withColumn("_valid", meets_all(rules(raw)))), OPTIONAL_FACTS)
+    per_key = rows.groupBy(*per_flight()).agg(
+        F.count("*").alias("delivered"),
+        F.count_if("_valid").alias("valid"),
+        F.min(F.when(F.col("_valid"), F.struct(*FLIGHT_FACTS))).alias("survivor"),
     )
-    both = stack([delivered, kept])
-    counts = both.groupBy(*keys).agg(*[F.sum(F.zeroifnull(name)).alias(name) for name in both.columns[len(keys) :]])
-    return counts.select(
-        *keys,
-        "raw_rows",
-        (F.col("raw_rows") - F.col("valid_rows")).alias("rejected_rows"),
-        (F.col("valid_rows") - F.col("flights")).alias("repeat_rows"),
-        "flights",
-        "no_dep_delay",
-        "no_arr_delay",
+    survives = F.isnotnull("survivor")
+    return per_key.groupBy("FlightDate", "Carrier").agg(
+        F.sum("delivered").alias("raw_rows"),
+        (F.sum("delivered") - F.sum("valid")).alias("rejected_rows"),
+        (F.sum("valid") - F.count_if(survives)).alias("repeat_rows"),
+        F.count_if(survives).alias("flights"),
+        F.count_if(survives & F.isnull("survivor.DepDelay")).alias("no_dep_delay"),
+        F.count_if(survives & F.isnull("survivor.ArrDelay")).alias("no_arr_delay"),
     )
 
 
@@ -116,7 +117,7 @@ def reconcile_feeds(raw_main: DataFrame, raw_partner: DataFrame) -> DataFrame:
     """
     sides = ["main", "partner"]
     survivor = [F.min(F.when(F.col("feed") == feed, F.col("facts"))).alias(side) for feed, side in enumerate(sides)]
-    pairs = pooled_reports([raw_main, raw_partner]).groupBy(*FLIGHT_KEY).agg(*survivor)
+    pairs = pooled_reports([raw_main, raw_partner]).groupBy(*per_flight()).agg(*survivor)
 
     shared = F.isnotnull("main") & F.isnotnull("partner")
     compared = {"tail_differs": "TailNum", "dep_delay_differs": "DepDelay", "arr_delay_differs": "ArrDelay"}

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from airledger.cleaning.airports import airport_objects
 from airledger.cleaning.planes import aircraft_objects, keyed_planes
 from airledger.functions.clock import DATE_PARTS
-from airledger.operators.columns import stamp
+from airledger.operators.columns import column, stamp
 from airledger.operators.joins import look_up
 from airledger.schema import AUDIT_COLUMN, MESSAGE_ID, MESSAGE_TIME
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Link:
     """A flight's code, the dimension key that it must equal, and what the flight learns from there.
 
@@ -79,6 +80,17 @@ class Dimensions:
             return keyed_planes(self.planes)
         return self.carriers if link is CARRIER else self.airports
 
+    def follow_links(self, flights: DataFrame, wanted: Mapping[Link, Sequence[str]]) -> DataFrame:
+        """Append the wanted details of each link, in the order given.
+
+        Only the register grows with the flights and may be too large to broadcast. It is joined
+        first, so that a shuffle for it carries none of the other details.
+        """
+        linked = flights
+        for link in sorted(wanted, key=lambda link: link is not AIRCRAFT):
+            linked = link.follow(linked, self.target_of(link), wanted[link])
+        return linked.select(*map(column, chain(flights.columns, *wanted.values())))
+
 
 def enrich_flights(flights: DataFrame, dimensions: Dimensions, *, ingested_at: datetime | None = None) -> DataFrame:
     """Flights with their carrier's and airports' names and their aircraft's maker and model.
@@ -87,7 +99,5 @@ def enrich_flights(flights: DataFrame, dimensions: Dimensions, *, ingested_at: d
     combination of matching entries; pass ``dimensions.as_objects()`` to get it exactly once.
     Bookkeeping columns and date parts give way to a fresh audit stamp.
     """
-    enriched = flights.drop(AUDIT_COLUMN, MESSAGE_ID, MESSAGE_TIME, *DATE_PARTS)
-    for link in LINKS.values():
-        enriched = link.follow(enriched, dimensions.target_of(link))
-    return stamp(enriched, ingested_at)
+    facts = flights.drop(AUDIT_COLUMN, MESSAGE_ID, MESSAGE_TIME, *DATE_PARTS)
+    return stamp(dimensions.follow_links(facts, {link: link.labels for link in LINKS.values()}), ingested_at)

@@ -1,6 +1,6 @@
 """From raw flight reports, in any known layout, to one clean row per flight.
 
-Cleaning has four steps: `decode` the values, keep the `valid_reports`, choose the `survivors`
+Cleaning has four steps: keep the rows that meet the `rules`, `decode` them, choose the `survivors`
 among reports on the same flight, and `place_times` on the flight's date. Until the last step
 clock times are seconds of the day: they sort alike and shuffle smaller, and Spark then builds
 only the timestamps that a query uses.
@@ -20,6 +20,7 @@ from airledger.functions.clock import (
     MINUTE,
     add_seconds,
     date_parts,
+    gives_date,
     micros_to_date,
     midnight_micros,
     second_of_day,
@@ -88,19 +89,16 @@ def raw_between(raw: DataFrame, first: date | None, last: date | None) -> DataFr
     return raw if last is None else raw.where(micros < midnight_micros(last) + MICROS_PER_DAY)
 
 
-def _decoded_values(raw: DataFrame, date_column: str | None) -> dict[str, Column]:
-    values = {"FlightDate": micros_to_date(column(date_column or raw.columns[0]))}
-    values |= date_parts(values["FlightDate"])
-    values |= {name: second_of_day(column_or_null(raw, source, "bigint")) for name, source in CLOCK_SOURCES.items()}
-    values |= {name: tidy_code(F.col(name)) for name in CODE_COLUMNS if find_column(raw, name)}
-    if find_column(raw, "ArrDelay"):
-        values["ArrDelay"] = lenient_int(F.col("ArrDelay"))
-    if reported := find_column(raw, *DEP_DELAY_SOURCES):
-        values["DepDelay"] = lenient_int(F.col(reported))
-    else:
-        minutes = div_toward_zero(values["ActualDepTime"] - values["ScheduledDepTime"], MINUTE)
-        values["DepDelay"] = F.when(values["FlightDate"].isNotNull(), minutes.cast("int"))
-    return values
+def rules(raw: DataFrame, date_column: str | None = None) -> Rules:
+    """What a raw row must meet to be a valid report: a date, a scheduled departure and a real tail."""
+    refuse_faults({"flights": missing_columns(raw, ["TailNum"])})
+    scheduled_departure = column_or_null(raw, CLOCK_SOURCES["ScheduledDepTime"], "bigint")
+    return {
+        "no_date": gives_date(column(date_column or raw.columns[0])),
+        "no_scheduled_departure": scheduled_departure.try_cast("bigint").isNotNull(),
+        "no_tail": F.trim("TailNum") != "",
+        "placeholder_tail": tidy_code(F.col("TailNum")) != PLACEHOLDER_TAIL,
+    }
 
 
 def decode(raw: DataFrame, date_column: str | None = None) -> DataFrame:
@@ -111,34 +109,28 @@ def decode(raw: DataFrame, date_column: str | None = None) -> DataFrame:
     times, not corrected for midnight. Other columns pass unchanged.
     """
     named = rename_aliases(raw, ALIASES)
-    return named.withColumns(_decoded_values(named, date_column))
-
-
-def _rules_on(flight_date: Column, scheduled_departure: Column, tail: Column) -> Rules:
-    return {
-        "no_date": flight_date.isNotNull(),
-        "no_scheduled_departure": scheduled_departure.isNotNull(),
-        "no_tail": tail != "",
-        "placeholder_tail": tail != PLACEHOLDER_TAIL,
-    }
-
-
-def rules(raw: DataFrame, date_column: str | None = None) -> Rules:
-    """What a raw row must meet to be a valid report."""
-    refuse_faults({"flights": missing_columns(raw, ["TailNum"])})
-    values = _decoded_values(raw, date_column)
-    return _rules_on(values["FlightDate"], values["ScheduledDepTime"], values["TailNum"])
+    values = {"FlightDate": micros_to_date(column(date_column or named.columns[0]))}
+    values |= date_parts(values["FlightDate"])
+    values |= {name: second_of_day(column_or_null(named, source, "bigint")) for name, source in CLOCK_SOURCES.items()}
+    values |= {name: tidy_code(F.col(name)) for name in CODE_COLUMNS if find_column(named, name)}
+    if find_column(named, "ArrDelay"):
+        values["ArrDelay"] = lenient_int(F.col("ArrDelay"))
+    if reported := find_column(named, *DEP_DELAY_SOURCES):
+        values["DepDelay"] = lenient_int(F.col(reported))
+    else:
+        minutes = div_toward_zero(values["ActualDepTime"] - values["ScheduledDepTime"], MINUTE)
+        values["DepDelay"] = F.when(values["FlightDate"].isNotNull(), minutes.cast("int"))
+    return named.withColumns(values)
 
 
-def is_valid() -> Column:
-    """Whether a decoded report has a date, a scheduled departure and a real tail; null means no."""
-    return meets_all(_rules_on(F.col("FlightDate"), F.col("ScheduledDepTime"), F.col("TailNum")))
+def _decode_valid(raw: DataFrame, date_column: str | None) -> DataFrame:
+    return decode(raw.where(meets_all(rules(raw, date_column))), date_column)
 
 
 def valid_reports(raw: DataFrame, date_column: str | None = None) -> DataFrame:
     """The decoded reports that are valid, repeats included, in those clean columns that the feed has."""
     refuse_faults({"flights": layout_faults(raw, date_column)})
-    return select_existing(decode(raw, date_column).where(is_valid()), FLIGHT_COLUMNS)
+    return select_existing(_decode_valid(raw, date_column), FLIGHT_COLUMNS)
 
 
 def rejected_reports(raw: DataFrame, date_column: str | None = None) -> DataFrame:
@@ -146,9 +138,20 @@ def rejected_reports(raw: DataFrame, date_column: str | None = None) -> DataFram
     return rejects(raw, rules(raw, date_column))
 
 
+def per_flight() -> list[Column | str]:
+    """What to group or partition by to bring a flight's reports together: its key, led by a digest.
+
+    Spark sorts by the first column's leading bytes, and compares whole rows only where those tie.
+    With the bare date first, a day's flights would all tie. The digest tells nearly all of them
+    apart and still ascends with the date, so written files can be skipped by date.
+    """
+    digest = F.shiftleft(F.unix_date("FlightDate").cast("bigint"), 32) + F.hash(*FLIGHT_KEY)
+    return [digest, *FLIGHT_KEY]
+
+
 def survivors(reports: DataFrame) -> DataFrame:
     """One whole report per flight: the least by its facts, nulls first, so row order never matters."""
-    return first_per_key(reports, FLIGHT_KEY, [name for name in FLIGHT_FACTS if name in reports.columns])
+    return first_per_key(reports, per_flight(), [name for name in FLIGHT_FACTS if name in reports.columns])
 
 
 def place_times(reports: DataFrame) -> DataFrame:
@@ -158,8 +161,7 @@ def place_times(reports: DataFrame) -> DataFrame:
 
 def standardize_flights(raw: DataFrame, date_column: str | None = None) -> DataFrame:
     """The valid rows of any flight table or stream, decoded, with repeats and surplus columns kept."""
-    refuse_faults({"flights": missing_columns(raw, ["TailNum"])})
-    return place_times(decode(raw, date_column).where(is_valid()))
+    return place_times(_decode_valid(raw, date_column))
 
 
 def clean_flights(
@@ -195,7 +197,7 @@ def consolidate_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     reported_by = [F.max((F.col("feed") == position).cast("int")) for position in range(len(feeds))]
     chosen = (
         pooled_reports(list(feeds.values()))
-        .groupBy(*FLIGHT_KEY)
+        .groupBy(*per_flight())
         .agg(F.min(F.struct("feed", "facts")).alias("best"), sum(reported_by).alias("feed_count"))
     )
     name = F.get(F.lit(list(feeds)), F.col("best.feed")).alias("feed")

@@ -34,10 +34,10 @@ def date_literal(day: datetime.date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
-def date_between(name: str, first: datetime.date | None, last: datetime.date | None) -> Column:
-    """Whether a date column lies in a range that includes its ends; ``None`` leaves an end open."""
-    from_first = F.lit(True) if first is None else F.col(name) >= date_literal(first)
-    return from_first if last is None else from_first & (F.col(name) <= date_literal(last))
+def date_between(day: Column, first: datetime.date | None, last: datetime.date | None) -> Column:
+    """Whether a date lies in a range that includes its ends; ``None`` leaves an end open."""
+    from_first = F.lit(True) if first is None else day >= date_literal(first)
+    return from_first if last is None else from_first & (day <= date_literal(last))
 
 
 def midnight_micros(day: datetime.date) -> int:
@@ -45,11 +45,15 @@ def midnight_micros(day: datetime.date) -> int:
     return (day - datetime.date(1970, 1, 1)).days * MICROS_PER_DAY
 
 
+def gives_date(micros: Column) -> Column:
+    """Whether `micros_to_date` finds a date, as a condition that Parquet can check."""
+    return micros.try_cast("bigint").between(-_WHOLE_DAYS_LIMIT, _WHOLE_DAYS_LIMIT - 1)
+
+
 def micros_to_date(micros: Column) -> Column:
     """The UTC day that contains an instant given in epoch microseconds."""
-    micros = micros.try_cast("bigint")
-    day = F.date_from_unix_date(div_floor(micros, MICROS_PER_DAY).cast("int"))
-    return F.when(micros.between(-_WHOLE_DAYS_LIMIT, _WHOLE_DAYS_LIMIT - 1), day)
+    days = div_floor(micros.try_cast("bigint"), MICROS_PER_DAY)
+    return F.when(gives_date(micros), F.date_from_unix_date(days.cast("int")))
 
 
 def second_of_day(micros: Column) -> Column:

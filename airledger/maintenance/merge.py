@@ -1,27 +1,43 @@
 """Folding new rows into a stored dataset, at the cost of only the periods that they touch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airledger.operators.columns import select_existing, stack
+from airledger.operators.joins import join_null_safe
+from airledger.operators.sizing import fits_broadcast
 from airledger.sources.datasets import Dataset
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def merge_into(dataset: Dataset, arrivals: DataFrame, combine: Transform) -> set[str]:
-    """Store ``combine`` of the old and new rows of each period that has arrivals; return those periods.
+def merge_into(dataset: Dataset, arrivals: DataFrame, key: Sequence[str], combine: Transform) -> set[str]:
+    """Store ``combine`` of the old and new rows of each key that has arrivals; return the periods rewritten.
 
-    If ``combine`` ignores order and repeats, as a minimum or a distinct does, then so does the
-    merge: arrivals may come in any batches, and more than once.
+    ``combine`` must treat each key on its own. If it also ignores order and repeats, as a minimum
+    or a distinct does, then so does the merge: arrivals may come in any batches, and more than once.
+
+    Usually the arriving keys are few enough to broadcast. The stored rows of all other keys then
+    go straight from their old files to their new ones, without a shuffle.
     """
     if not dataset.exists():
         return set(dataset.publish(combine(arrivals)).folders())
     periods = dataset.calendar.periods_in(arrivals)
-    if periods:
-        stored = select_existing(dataset.read(periods), arrivals.columns)
-        dataset.replace_periods(combine(stack([arrivals, stored])), periods)
+    if not periods:
+        return periods
+
+    def merged_with(old: DataFrame) -> DataFrame:
+        return dataset.calendar.regroup(combine(stack([arrivals, select_existing(old, arrivals.columns)])))
+
+    stored, keys = dataset.read(periods), arrivals.select(*key)
+    if fits_broadcast(keys):
+        affected, others = (join_null_safe(stored, F.broadcast(keys), key, how) for how in ("semi", "anti"))
+        rows = merged_with(affected).unionByName(others)
+    else:
+        rows = merged_with(stored)
+    dataset.replace_periods(rows, periods, regroup=False)
     return periods
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.cleaning.enrich import CARRIER, Dimensions, enrich_flights
-from airledger.cleaning.flights import layout_faults, standardize_flights
+from airledger.cleaning.flights import layout_faults, per_flight, standardize_flights
 from airledger.maintenance.merge import merge_into
-from airledger.operators.columns import add_missing, missing_columns, refuse_faults, stack, stamp
+from airledger.operators.columns import add_missing, missing_columns, refuse_faults, stamp
 from airledger.operators.ranking import first_per_key
 from airledger.schema import FLIGHT_COLUMNS, FLIGHT_KEY, MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_TIME, OPTIONAL_FACTS
 from airledger.sources.datasets import Dataset
@@ -26,7 +26,7 @@ def valid_messages(raw_updates: DataFrame) -> DataFrame:
 
 def newest_per_flight(records: DataFrame) -> DataFrame:
     """Each flight's newest record, by time and then id. Any message beats a row that came from none."""
-    return first_per_key(records, FLIGHT_KEY, [F.desc_nulls_last(MESSAGE_TIME), F.desc_nulls_last(MESSAGE_ID)])
+    return first_per_key(records, per_flight(), [F.desc_nulls_last(MESSAGE_TIME), F.desc_nulls_last(MESSAGE_ID)])
 
 
 def upsert_flights(target: Dataset, raw_updates: DataFrame) -> set[str]:
@@ -34,7 +34,7 @@ def upsert_flights(target: Dataset, raw_updates: DataFrame) -> set[str]:
 
     The target remembers each row's message, so an older one that comes later changes nothing.
     """
-    return merge_into(target, valid_messages(raw_updates), newest_per_flight)
+    return merge_into(target, valid_messages(raw_updates), FLIGHT_KEY, newest_per_flight)
 
 
 def refresh_periods(enriched: Dataset, applied: Dataset, raw_updates: DataFrame, dimensions: Dimensions) -> set[str]:
@@ -43,11 +43,8 @@ def refresh_periods(enriched: Dataset, applied: Dataset, raw_updates: DataFrame,
     ``applied``, which has the same calendar, keeps each flight's newest message so far. That
     orders messages across refreshes while ids and update times stay out of the enriched rows.
     """
-    periods = upsert_flights(applied, raw_updates)
-    if periods:
-        flights = newest_per_flight(stack([applied.read(periods), as_updatable(enriched.read(periods))]))
-        enriched.replace_periods(enrich_flights(flights, dimensions), periods)
-    return periods
+    newest = applied.read(upsert_flights(applied, raw_updates))
+    return merge_into(enriched, newest, FLIGHT_KEY, lambda known: enrich_flights(newest_per_flight(known), dimensions))
 
 
 def refresh_carrier_names(enriched: Dataset, carriers: DataFrame) -> DataFrame:
@@ -61,5 +58,5 @@ def refresh_carrier_names(enriched: Dataset, carriers: DataFrame) -> DataFrame:
     changes = staged(compared.where(~F.col("old_name").eqNullSafe(F.col("new_name"))), "renamed-carriers")
     if periods := enriched.calendar.periods_in(changes):
         renamed = CARRIER.follow(enriched.read(periods).drop("CarrierName"), carriers)
-        enriched.replace_periods(stamp(renamed).select(*stored.columns), periods)
+        enriched.replace_periods(stamp(renamed).select(*stored.columns), periods, regroup=False)
     return changes.groupBy("Carrier", "old_name", "new_name").agg(F.sum("count").alias("row_count"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.columns import stack
+from airledger.operators.sizing import fits_broadcast
 from airledger.sources.scratch import checkpointed, staged
 
 EDGES_PER_TASK = 250_000
@@ -42,6 +43,8 @@ def spread_minimum(
     links, tasks = _with_own_edges(edges, scope)
     nodes = links.where("own").select(*scope, F.col("src").alias("node"))
     state = nodes.select(*scope, F.col("node").alias("src"), seed.alias("label"), seed.isNotNull().alias("improved"))
+    # The state always has one row per node. If it can go to the edges, many edges are never shuffled.
+    travels = tasks > 1 and fits_broadcast(state)
 
     own = F.col("own")
     active = own | (F.col("improved") if usable is None else F.col("improved") & usable)
@@ -50,9 +53,10 @@ def spread_minimum(
     receiver = F.col("dst").alias("src")
     outcome = [best.alias("label"), (~best.eqNullSafe(held)).alias("improved")]
     while True:
-        state = state.repartition(tasks, *scope, "src")
+        state = state if travels else state.repartition(tasks, *scope, "src")
         for _ in range(_SPREAD_STEPS):
-            state = state.join(links, [*scope, "src"]).where(active).groupBy(*scope, receiver).agg(*outcome)
+            offers = (F.broadcast(state) if travels else state).join(links, [*scope, "src"]).where(active)
+            state = offers.groupBy(*scope, receiver).agg(*outcome)
         state = checkpointed(state)
         if state.where("improved").isEmpty():
             return state.select(*scope, F.col("src").alias("node"), "label")

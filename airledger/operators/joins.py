@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.columns import column
-from airledger.operators.sizing import estimated_bytes, measured_bytes
-
-BROADCAST_LIMIT_SETTING = "spark.airledger.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
-
-# Files that would stay under the limit even if they unpacked to this many times their size need no scan.
-_UNPACKING_ALLOWANCE = 256
+from airledger.operators.sizing import fits_broadcast
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
@@ -21,9 +15,7 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     A broadcast spares the fact table its shuffle. In the sort-merge join, which spills instead of
     running out of memory, adaptive execution splits the partitions of hot keys.
     """
-    limit = int(dimension.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    fits = estimated_bytes(dimension) * _UNPACKING_ALLOWANCE <= limit or measured_bytes(dimension) <= limit
-    return F.broadcast(dimension) if fits else dimension.hint("merge")
+    return F.broadcast(dimension) if fits_broadcast(dimension) else dimension.hint("merge")
 
 
 def look_up(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

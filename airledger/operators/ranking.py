@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+
+def top_per_key(rows: DataFrame, key: Columns, order: Columns, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of every key, numbered from 1 in the column ``rank``.
 
     Spark applies a limit on ``row_number`` before the shuffle as well as after it, so every
@@ -16,6 +18,6 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | st
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Columns, order: Columns) -> DataFrame:
     """One whole row per key, in which null equals null. A total order makes the choice repeatable."""
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")

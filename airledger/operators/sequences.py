@@ -7,19 +7,16 @@ window of its own, and learns what came before it from a summary with one row pe
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import broadcast_if_small, join_null_safe
-from airledger.operators.sizing import estimated_bytes
 from airledger.sources.scratch import staged
 
-MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS = 100_000
 
 _SLICE = "_slice"
-_STORED_BYTES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -33,22 +30,19 @@ class Ordering:
         """The rows as one or two tables of whole groups, to be handed to the methods below.
 
         Groups are counted in ``census`` if it is given: any table that is cheaper to scan than
-        ``rows`` and has at least as many rows per group.
+        ``rows``, with some of the group's columns and at least as many rows for each of their values.
         """
-        if estimated_bytes(rows) <= max_rows * _STORED_BYTES_PER_ROW:
+        census = rows if census is None else census
+        counted = [name for name in self.group if name in census.columns]
+        sizes = census.groupBy(*counted).count()
+        oversized = staged(sizes.where(F.col("count") > max_rows).select(*counted), "oversized-groups")
+        if oversized.isEmpty():
             return [rows]
-        sizes = (rows if census is None else census).groupBy(*self.group).count()
-        oversized = staged(sizes.where(F.col("count") > max_rows), "oversized-groups")
-        oversized_rows = oversized.agg(F.sum("count")).first()[0]
-        if not oversized_rows:
-            return [rows]
-        keys = broadcast_if_small(oversized.drop("count"))
-        ranges = join_null_safe(rows, keys, self.group, "left_semi").repartitionByRange(
-            2 * ceil(oversized_rows / max_rows), *self.group, *self._sort_order()
-        )
+        keys = broadcast_if_small(oversized)
+        ranges = join_null_safe(rows, keys, counted, "semi").repartitionByRange(*self.group, *self._sort_order())
         # Range bounds are sampled; writing the slices down fixes them for every later reader and retry.
         slices = staged(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
-        return [join_null_safe(rows, keys, self.group, "left_anti"), slices]
+        return [join_null_safe(rows, keys, counted, "anti"), slices]
 
     def with_previous(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         """Append a struct of the preceding row's ``columns``; it is null on a group's first row."""

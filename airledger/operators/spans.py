@@ -1,13 +1,13 @@
-"""Sums over the span of time that follows each event, without pairing events up.
+"""Figures over the span of time that follows each event, without pairing events up.
 
-Events carry their time in a bigint column ``second``. Time is cut into blocks that are summed
-independently, so a busy key is spread over as many tasks as it has blocks.
+Time is a bigint column, in any unit. It is cut into blocks that are worked on independently, so a
+busy key is spread over as many tasks as it has blocks.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import div_floor
@@ -18,29 +18,34 @@ _SPANS_PER_BLOCK = 8
 
 @dataclass(frozen=True)
 class Spans:
-    """Spans of ``length`` seconds, each from an event's own second, included, to its end, excluded."""
+    """Spans of ``length`` units, each from an event's own ``time``, included, to its end, excluded."""
 
     length: int
+    time: str = "second"
 
     def in_blocks(self, events: DataFrame) -> DataFrame:
         """Add each event's ``block``, with a copy for the block before if a span can reach it from there."""
-        reached_from = F.sequence(self._block(F.col("second") - (self.length - 1)), self._block(F.col("second")))
+        time = F.col(self.time)
+        reached_from = F.sequence(self._block(time - (self.length - 1)), self._block(time))
         return events.withColumn("block", F.explode(reached_from))
 
     def is_original(self) -> Column:
-        """False for the copies made by `in_blocks`, whose own sums are incomplete."""
-        return F.col("block") == self._block(F.col("second"))
+        """False for the copies made by `in_blocks`, whose own spans are incomplete."""
+        return F.col("block") == self._block(F.col(self.time))
+
+    def in_order(self, keys: Sequence[str]) -> WindowSpec:
+        """The events of the same keys and block, by time."""
+        return Window.partitionBy(*keys, "block").orderBy(self.time)
+
+    def frame(self, keys: Sequence[str]) -> WindowSpec:
+        """The events of the same keys in this event's span. Spark goes through them anew for each time."""
+        return self.in_order(keys).rangeBetween(Window.currentRow, self.length - 1)
 
     def total(self, amount: str, keys: Sequence[str]) -> Column:
-        """The sum of a non-null amount over the events of the same keys in this event's span.
-
-        It is the difference of two running sums, which take one pass; a sliding frame would add
-        up every span anew.
-        """
-        block = Window.partitionBy(*keys, "block").orderBy("second")
-        to_end = F.sum(amount).over(block.rangeBetween(Window.unboundedPreceding, self.length - 1))
-        before = F.sum(amount).over(block.rangeBetween(Window.unboundedPreceding, -1))
+        """The sum of a non-null amount over the `frame`, in one pass: it is the difference of two running sums."""
+        to_end = F.sum(amount).over(self.in_order(keys).rangeBetween(Window.unboundedPreceding, self.length - 1))
+        before = F.sum(amount).over(self.in_order(keys).rangeBetween(Window.unboundedPreceding, -1))
         return to_end - F.coalesce(before, F.lit(0))
 
-    def _block(self, second: Column) -> Column:
-        return div_floor(second, self.length * _SPANS_PER_BLOCK)
+    def _block(self, time: Column) -> Column:
+        return div_floor(time, self.length * _SPANS_PER_BLOCK)

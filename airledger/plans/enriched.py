@@ -9,12 +9,10 @@ from airledger.cleaning.carriers import harmonise_dumps
 from airledger.cleaning.enrich import enrich_flights
 from airledger.maintenance import medallion, updates
 from airledger.plans.clean import CARRIER_DUMPS
-from airledger.plans.layers import Layers, Outputs
+from airledger.plans.layers import MONTHLY, Layers, Outputs
 from airledger.schema import AUDIT_COLUMN
 from airledger.sources.datasets import BY_MONTH, Dataset
 
-MONTHLY = "flights_by_month"
-
 
 def flights_enriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every clean flight with its carrier's and airports' names and its aircraft's maker and model."""

@@ -23,7 +23,7 @@ def dashboard_filter(
 ) -> DataFrame:
     """Return the enriched flights that pass a user's filters; ``None`` switches a filter off."""
     selection = dashboard.Selection(carriers, origins, destinations, tails, first_date, last_date)
-    return selection.apply(Layers(spark, data_dir).enriched(first_date, last_date)).drop(AUDIT_COLUMN)
+    return selection.apply(Layers(spark, data_dir).current_enriched(first_date, last_date)).drop(AUDIT_COLUMN)
 
 
 def dashboard_drilldown(

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.cleaning.airports import clean_airports
 from airledger.cleaning.carriers import clean_carriers
@@ -10,15 +11,19 @@ from airledger.cleaning.enrich import Dimensions, enrich_flights
 from airledger.cleaning.flights import clean_flights, flight_keys, raw_between, valid_reports
 from airledger.cleaning.planes import clean_planes
 from airledger.functions.clock import date_between
+from airledger.maintenance.medallion import ENRICHED
 from airledger.schema import FLIGHT_KEY
 from airledger.session import side_by_side
-from airledger.sources.datasets import Calendar, Dataset
+from airledger.sources.datasets import BY_MONTH, Calendar, Dataset
 from airledger.sources.raw import read_raw
-from airledger.sources.scratch import new_folder
+from airledger.sources.scratch import new_folder, staged
 
 # The airport that jobs start from unless they are given another.
 HOME_AIRPORT = "V1X"
 
+# The enriched flights in year and month folders.
+MONTHLY = "flights_by_month"
+
 
 class Layers:
     """The tables of a data folder.
@@ -54,23 +59,34 @@ class Layers:
     def flights(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
         """The clean flights, of all dates or of a range that is pushed into the scan."""
         if published := self._published("clean_flights"):
-            return published.where(date_between("FlightDate", first_date, last_date))
+            return published.where(date_between(F.col("FlightDate"), first_date, last_date))
         return clean_flights(raw_between(self.raw("raw_flights"), first_date, last_date))
 
+    def stored_flights(self, *columns: str) -> DataFrame:
+        """Some columns of the clean flights in Parquet, for a job that reads them more than once."""
+        if published := self._published("clean_flights"):
+            return published.select(*columns)
+        return staged(self.flights().select(*columns), "flights")
+
     def flight_keys(self) -> DataFrame:
         """Just the keys of the clean flights, which are cheaper to derive."""
         return (self._published("clean_flights") or flight_keys(self.raw("raw_flights"))).select(*FLIGHT_KEY)
 
-    def flight_census(self) -> DataFrame:
-        """At least one row for each clean flight, with its key and tail, at the cost of no shuffle."""
-        return (self._published("clean_flights") or valid_reports(self.raw("raw_flights"))).select(*FLIGHT_KEY, "TailNum")
+    def tail_census(self) -> DataFrame:
+        """The tail of each clean flight, at least once, at the cost of no shuffle."""
+        return (self._published("clean_flights") or valid_reports(self.raw("raw_flights"))).select("TailNum")
 
     def enriched(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
         """The enriched flights, of all dates or of a range."""
-        if published := self._published("flights_enriched"):
-            return published.where(date_between("FlightDate", first_date, last_date))
+        if published := self._published(ENRICHED):
+            return published.where(date_between(F.col("FlightDate"), first_date, last_date))
         return enrich_flights(self.flights(first_date, last_date), self.dimensions())
 
+    def current_enriched(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
+        """Like `enriched`, but from the monthly dataset if there is one: it takes updates and is read by period."""
+        monthly = Dataset(self.spark, f"{self.data_dir}/{MONTHLY}", BY_MONTH)
+        return monthly.read_between(first_date, last_date) if monthly.exists() else self.enriched(first_date, last_date)
+
     def _published(self, name: str) -> DataFrame | None:
         dataset = Dataset(self.spark, f"{self.data_dir}/{name}")
         return dataset.read() if dataset.exists() else None

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import estimates, fleet, hotspots, market, punctuality, rotations
 from airledger.plans.layers import Layers, Outputs
+from airledger.schema import FLIGHT_KEY
 
 
 def median_delay_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def worst_delays_per_airport(spark: SparkSession, data_dir: str, count: int = 10
 
 def delay_outliers(spark: SparkSession, data_dir: str, min_flights: int = 20, threshold: float = 10) -> DataFrame:
     """Single out the arrival delays that are extreme for their own route."""
-    return hotspots.delay_outliers(Layers(spark, data_dir).flights(), min_flights, threshold)
+    arrivals = Layers(spark, data_dir).stored_flights(*FLIGHT_KEY, "ArrDelay")
+    return hotspots.delay_outliers(arrivals, min_flights, threshold)
 
 
 def chronically_late_services(spark: SparkSession, data_dir: str, min_streak: int = 3) -> DataFrame:
@@ -107,13 +109,13 @@ def airport_fleet_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each aircraft's time on the ground, and expose overlaps and breaks in its rotation."""
     layers = Layers(spark, data_dir)
-    return rotations.aircraft_turnarounds(layers.flights(), census=layers.flight_census())
+    return rotations.aircraft_turnarounds(layers.flights(), census=layers.tail_census())
 
 
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace late departures to their root in the aircraft's day, and total the delay that each passes on."""
     layers = Layers(spark, data_dir)
-    return rotations.knock_on_delay_chains(layers.flights(), census=layers.flight_census())
+    return rotations.knock_on_delay_chains(layers.flights(), census=layers.tail_census())
 
 
 def median_delay_approx(spark: SparkSession, data_dir: str) -> DataFrame:

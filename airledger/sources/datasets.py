@@ -2,11 +2,13 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airledger.functions.clock import date_between
 from airledger.sources.files import escape_glob
 from airledger.sources.versions import Versions
 
@@ -32,6 +34,16 @@ class Calendar:
         """The periods that hold at least one of the rows."""
         return {self.period(*values) for values in rows.select(*self.columns().values()).distinct().collect()}
 
+    def overlaps(self, period: str, first: date | None, last: date | None) -> bool:
+        """Whether a period has a day in a range that includes its ends; ``None`` leaves an end open."""
+        values = tuple(int(part.partition("=")[2]) for part in period.split("/"))
+        lowest, highest = (day.timetuple()[: len(values)] if day else values for day in (first, last))
+        return lowest <= values <= highest
+
+    def regroup(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows for writing: a small period gets one task, and a large one as many as it needs."""
+        return rows.withColumns(self.columns()).hint("rebalance", *self.levels).drop(*self.levels)
+
 
 BY_MONTH = Calendar("FlightDate", ("Year", "Month"))
 BY_DAY = Calendar("FlightDate", ("Year", "Month", "Day"))
@@ -69,24 +81,41 @@ class Dataset:
         reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
         return reader.parquet(*[escape_glob(f"{self.path}/{name}") for name in names])
 
+    def read_between(self, first: date | None, last: date | None) -> DataFrame:
+        """The rows of a range of dates that includes its ends, from just the periods that overlap it."""
+        periods = {period for period in self.folders() if self.calendar.overlaps(period, first, last)}
+        return self.read(periods).where(date_between(F.col(self.calendar.date_column).cast("date"), first, last))
+
     def publish(self, rows: DataFrame, notes: Mapping | None = None) -> "Dataset":
         """Replace the whole dataset."""
-        return self._write(rows, self._versions.current(), {}, notes)
+        return self._write(self.calendar.regroup(rows) if self.calendar else rows, self._versions.current(), {}, notes)
 
-    def replace_periods(self, rows: DataFrame, periods: Collection[str], notes: Mapping | None = None) -> "Dataset":
-        """Make ``rows`` the whole content of ``periods``. The files of other periods stay as they are."""
+    def replace_periods(
+        self, rows: DataFrame, periods: Collection[str], notes: Mapping | None = None, regroup: bool = True
+    ) -> "Dataset":
+        """Make ``rows`` the whole content of ``periods``. The files of other periods stay as they are.
+
+        Rows that were just read from their periods still lie together, and need no ``regroup``.
+        """
         base = self._versions.current()
         if self.calendar is None or (base and base["split_by"] != self._split_by()):
             raise ValueError(f"{self.path} is not split by the calendar given: {self.calendar}")
         if base and StructType.fromJson(base["schema"]).simpleString() != rows.schema.simpleString():
             raise ValueError(f"{self.path} has other columns than {rows.schema.simpleString()}")
         kept = {period: name for period, name in base.get("folders", {}).items() if period not in periods}
-        return self._write(rows, base, kept, notes)
+        return self._write(self.calendar.regroup(rows) if regroup else rows, base, kept, notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished versions, for the storage's retention policy to expire."""
-        in_use = {name.partition("/")[0] for name in self._versions.current().get("folders", {}).values()}
-        return [f"{self.path}/{name}" for name in self._versions.folder.glob("v[0-9]*-*") if name not in in_use]
+        """Folders of replaced or unfinished versions and periods, for the storage's retention policy to expire."""
+        in_use = set(self._versions.current().get("folders", {}).values())
+        versions_in_use = {name.partition("/")[0] for name in in_use}
+        unused = []
+        for version in self._versions.folder.glob("v[0-9]*-*"):
+            if version not in versions_in_use:
+                unused.append(version)
+            elif self.calendar:
+                unused += [name for name in self._period_folders(version).values() if name not in in_use]
+        return [f"{self.path}/{name}" for name in unused]
 
     def _split_by(self) -> list[str]:
         return [self.calendar.date_column, *self.calendar.levels] if self.calendar else []
@@ -108,9 +137,11 @@ class Dataset:
         if self.calendar is None:
             rows.write.parquet(f"{self.path}/{version}")
             return {"": version}
-        levels = self.calendar.levels
-        # Rebalancing gives a small period one file and splits a large one over as many tasks as it needs.
-        balanced = rows.withColumns(self.calendar.columns()).hint("rebalance", *levels)
-        balanced.write.partitionBy(*levels).parquet(f"{self.path}/{version}")
-        names = self._versions.folder.glob(f"{version}/{self.calendar.period(*['*'] * len(levels))}")
-        return {name.partition("/")[2]: name for name in names}
+        rows.withColumns(self.calendar.columns()).write.parquet(
+            f"{self.path}/{version}", partitionBy=list(self.calendar.levels)
+        )
+        return self._period_folders(version)
+
+    def _period_folders(self, version: str) -> dict[str, str]:
+        any_period = self.calendar.period(*["*"] * len(self.calendar.levels))
+        return {name.partition("/")[2]: name for name in self._versions.folder.glob(f"{version}/{any_period}")}

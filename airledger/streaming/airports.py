@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from airledger.analytics.common import is_late
 from airledger.functions.clock import HOUR, MINUTE, add_seconds
-from airledger.maintenance.merge import derive_periods, merge_into
+from airledger.maintenance.merge import derive_periods
 from airledger.maintenance.updates import valid_messages
 from airledger.schema import FLIGHT_KEY, MESSAGE_ID, MESSAGE_TIME
 from airledger.sources.datasets import Dataset
-from airledger.streaming.live import LiveResult
+from airledger.streaming.live import LiveResult, remember
 
 WINDOW_SECONDS = HOUR
 SLIDE_SECONDS = 15 * MINUTE
@@ -38,8 +38,7 @@ class HourlyDepartures(LiveResult):
             .select(MESSAGE_ID, MESSAGE_TIME, "Origin", "DepDelay", F.explode(F.array_distinct(dates)).alias("filed_on"))
         )
         seen = self._state("reports", "filed_on")
-        periods = merge_into(seen, reports, lambda known: known.distinct())
-        derive_periods(seen, self._result("window_start"), periods, self._windows)
+        derive_periods(seen, self._result("window_start"), remember(seen, reports), self._windows)
 
     @staticmethod
     def _windows(reports: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ class DisruptionEpisodes(LiveResult):
         late = valid_messages(delivery).dropna(subset=["Origin", MESSAGE_TIME]).where(is_late("DepDelay"))
         messages = late.select(*FLIGHT_KEY, MESSAGE_ID, MESSAGE_TIME, "DepDelay")
         seen, slots = self._state("messages"), self._state("slots")
-        derive_periods(seen, slots, merge_into(seen, messages, lambda known: known.distinct()), self._slots)
+        derive_periods(seen, slots, remember(seen, messages), self._slots)
         Dataset(self.spark, self.path).publish(self._episodes(slots.read()))
 
     @staticmethod

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.cleaning.enrich import Dimensions, enrich_flights
-from airledger.cleaning.flights import place_times, survivors, valid_reports
+from airledger.cleaning.flights import per_flight, place_times, survivors, valid_reports
 from airledger.functions.clock import HOUR, add_seconds
 from airledger.maintenance.merge import derive_periods, merge_into
 from airledger.maintenance.updates import valid_messages
 from airledger.schema import FLIGHT_KEY, MESSAGE_ID, MESSAGE_TIME
 from airledger.sources.datasets import BY_DAY, Calendar
-from airledger.streaming.live import LiveResult
+from airledger.streaming.live import LiveResult, remember
 
 # How long after a departure report the arrival report may take.
 ARRIVAL_ALLOWANCE_SECONDS = 12 * HOUR
@@ -28,7 +28,7 @@ class EnrichedFlights(LiveResult):
 
     def apply(self, delivery: DataFrame) -> None:
         reports = place_times(valid_reports(delivery))
-        merge_into(self._result(), reports, lambda known: enrich_flights(survivors(known), self.dimensions))
+        merge_into(self._result(), reports, FLIGHT_KEY, lambda known: enrich_flights(survivors(known), self.dimensions))
 
 
 class StatusBoard(LiveResult):
@@ -47,11 +47,11 @@ class StatusBoard(LiveResult):
         )
         messages = valid_messages(delivery).withColumn("status", status).select(*FLIGHT_KEY, *self._SHOWN)
         seen = self._state("messages")
-        derive_periods(seen, self._result(), merge_into(seen, messages, lambda known: known.distinct()), self._board)
+        derive_periods(seen, self._result(), remember(seen, messages), self._board)
 
     def _board(self, messages: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*self._SHOWN), F.struct(MESSAGE_TIME, MESSAGE_ID))
-        flights = messages.groupBy(*FLIGHT_KEY).agg(latest.alias("latest"), F.count("*").alias("messages"))
+        flights = messages.groupBy(*per_flight()).agg(latest.alias("latest"), F.count("*").alias("messages"))
         return flights.select(*FLIGHT_KEY, "latest.*", "messages")
 
 
@@ -79,7 +79,7 @@ class OverdueArrivals(LiveResult):
         )
         progress, alerts = self._state("progress"), self._result()
         earlier = alerts.notes()
-        periods = merge_into(progress, reports, self._progress) | set(earlier.get("waiting", []))
+        periods = merge_into(progress, reports, FLIGHT_KEY, self._progress) | set(earlier.get("waiting", []))
 
         flights = progress.read(periods)
         newest = F.greatest(F.max("last_heard"), F.lit(earlier.get("clock")).cast("timestamp_ntz"))

@@ -6,12 +6,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.maintenance.merge import merge_into
+from airledger.schema import MESSAGE_ID
 from airledger.sources.datasets import BY_DAY, Calendar, Dataset
 from airledger.sources.raw import empty_raw, stream_raw
 
 FILES_PER_DELIVERY = 10_000
 
 
+def remember(seen: Dataset, messages: DataFrame) -> set[str]:
+    """Store messages so that each counts once however often it comes; return the periods that they fall in."""
+    return merge_into(seen, messages, [MESSAGE_ID], lambda known: known.distinct())
+
+
 class LiveResult(ABC):
     """A dataset named ``name`` that is kept in step with the raw table ``source``.
 

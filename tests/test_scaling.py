@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from airledger.analytics import rotations
 from airledger.cleaning.flights import clean_flights
-from airledger.operators.joins import BROADCAST_LIMIT_SETTING, look_up
+from airledger.operators.joins import look_up
+from airledger.operators.sizing import BROADCAST_LIMIT_SETTING
 from airledger.plans import clean, explore, reports
 from airledger.plans.catalog import JOBS
 from airledger.plans.layers import Layers
@@ -86,6 +87,6 @@ def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, name):
 @pytest.mark.parametrize("analysis, max_rows", [(rotations.aircraft_turnarounds, 250), (rotations.knock_on_delay_chains, 20)])
 def test_rotations_of_oversized_tails_are_sliced(spark, awkward_dir, analysis, max_rows):
     layers = Layers(spark, awkward_dir)
-    result = analysis(layers.flights(), max_rows, layers.flight_census())
+    result = analysis(layers.flights(), max_rows, layers.tail_census())
     assert "_slice" in plan_of(result)
     assert_same_rows(result, stated(analysis.__name__, awkward_dir))
