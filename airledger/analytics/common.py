@@ -21,6 +21,12 @@ def is_late(delay: str) -> Column:
     return F.col(delay) > ON_TIME_MINUTES
 
 
+def flight_status() -> Column:
+    """How far a record says that its flight has got, as ``status``."""
+    status = F.when(F.isnotnull("ActualArrTime"), "arrived").when(F.isnotnull("ActualDepTime"), "departed")
+    return status.otherwise("scheduled").alias("status")
+
+
 def flight_month() -> Column:
     """The first day of the flight's month, as ``month_start``."""
     return month_start(F.col("FlightDate")).alias("month_start")

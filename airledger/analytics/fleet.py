@@ -11,7 +11,9 @@ from airledger.analytics.common import DEP
 from airledger.cleaning.airports import airport_objects
 from airledger.cleaning.enrich import AIRCRAFT, ORIGIN
 from airledger.cleaning.planes import aircraft_objects
+from airledger.cleaning.rules import breaks
 from airledger.functions.numbers import floor_to
+from airledger.functions.text import has_text
 from airledger.operators.histograms import histogram, summarize
 from airledger.operators.joins import join_null_safe, look_up
 from airledger.schema import ON_TIME_MINUTES
@@ -100,3 +102,30 @@ def airport_fleet_mix(flights: DataFrame, airports: DataFrame, planes: DataFrame
     return ORIGIN.follow(mix, airport_objects(airports), how="inner").select(
         "Origin", "OriginAirportName", "Manufacturer", "departures", "aircraft", "models", share.alias("share")
     )
+
+
+def aircraft_operator_spells(flights: DataFrame) -> DataFrame:
+    """Who flew each aircraft when, which the register doesn't say: one row per run of days with one carrier.
+
+    A day belongs to the carrier with most of the aircraft's flights on it, the least if tied, so
+    a single wrong code doesn't end a spell. Idle days don't either.
+    """
+    shares = flights.where(has_text(F.col("Carrier"))).groupBy("TailNum", "FlightDate", "Carrier").count()
+    # One shuffle by tail serves all later steps; by now a tail has at most a row per day and carrier.
+    days = (
+        shares.repartition("TailNum")
+        .groupBy("TailNum", "FlightDate")
+        .agg(F.min_by("Carrier", F.struct(-F.col("count"), "Carrier")).alias("Carrier"), F.sum("count").alias("flights"))
+    )
+    by_date = Window.partitionBy("TailNum").orderBy("FlightDate")
+    return (
+        days.withColumn("changed_hands", breaks(F.lag("Carrier").over(by_date) == F.col("Carrier")))
+        .withColumn("spell", F.count_if("changed_hands").over(by_date))
+        .groupBy("TailNum", "spell", "Carrier")
+        .agg(
+            F.min("FlightDate").alias("first_date"),
+            F.max("FlightDate").alias("last_date"),
+            F.count("*").alias("active_days"),
+            F.sum("flights").alias("flights"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""Where delay concentrates: the worst flights, extreme ones, habitual ones and the busiest hours."""
+"""Where delay concentrates: the worst flights, extreme ones, habitual ones, the busiest hours and bad days."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.analytics.common import ARR, departure_second, is_late
 from airledger.cleaning.enrich import CARRIER
 from airledger.functions.clock import HOUR, month_start
+from airledger.functions.text import has_text
 from airledger.operators.histograms import histogram, with_median
 from airledger.operators.joins import look_up
 from airledger.operators.ranking import top_per_key
@@ -85,3 +86,30 @@ def airport_peak_hour(flights: DataFrame) -> DataFrame:
         .agg(F.max_by(span, F.struct("departures", -F.col("second"))).alias("peak"))
         .select("Origin", "month_start", "peak.*")
     )
+
+
+def airport_daily_disruption(flights: DataFrame, baseline_days: int = 28, threshold: float = 4) -> DataFrame:
+    """Each airport's daily cancellations and late departures, judged against its own recent weeks.
+
+    ``usual_share`` is the disrupted part of the flights of the preceding ``baseline_days``, with one
+    disrupted and one regular flight added so that it is never 0 or 1. ``score`` says by how many
+    standard deviations the day exceeds it, so small airports don't raise alarms by chance.
+    """
+    cancelled = F.isnull("ActualDepTime")
+    days = (
+        flights.where(has_text(F.col("Origin")))
+        .groupBy("Origin", "FlightDate")
+        .agg(
+            F.count("*").alias("flights"),
+            F.count_if(cancelled).alias("cancelled"),
+            F.count_if(~cancelled & is_late("DepDelay")).alias("late"),
+        )
+    )
+    earlier = Window.partitionBy("Origin").orderBy(F.unix_date("FlightDate")).rangeBetween(-baseline_days, -1)
+    disrupted, usual = F.col("cancelled") + F.col("late"), F.col("usual_share")
+    expected = F.col("flights") * usual
+    return (
+        days.withColumn("usual_share", (F.sum(disrupted).over(earlier) + 1) / (F.sum("flights").over(earlier) + 2))
+        .withColumn("score", (disrupted - expected) / F.sqrt(expected * (1 - usual)))
+        .withColumn("is_abnormal", F.coalesce(F.col("score") > threshold, F.lit(False)))
+    )

@@ -1,16 +1,18 @@
 """An aircraft's flights in sequence: time on the ground, and delay passed from leg to leg.
 
 A placeholder such as ``UNKNOWN`` counts as one aircraft and may hold a large part of all flights.
-Both analyses therefore cut sequences of over ``max_group_rows`` flights into slices; that and
+These analyses therefore cut sequences of over ``max_group_rows`` flights into slices; that and
 ``census`` (see `Ordering.split`) change how the work is spread, never the result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.analytics.common import is_late
-from airledger.functions.clock import MINUTE, seconds_between
+from airledger.analytics.common import departure_second, is_late, landing_second
+from airledger.cleaning.rules import breaks
+from airledger.functions.clock import DAY, MINUTE, seconds_between
 from airledger.functions.numbers import div_floor
+from airledger.functions.text import has_text
 from airledger.operators.columns import stack
 from airledger.operators.sequences import MAX_GROUP_ROWS, Ordering
 from airledger.schema import FLIGHT_KEY
@@ -55,7 +57,7 @@ def aircraft_turnarounds(
 def _delay_chains(flights: DataFrame) -> DataFrame:
     legs = _AIRCRAFT_DAY.with_previous(flights, "before", ["Dest", "DepDelay", "ArrDelay"])
     inherits = is_late("before.DepDelay") & is_late("before.ArrDelay") & (F.col("before.Dest") == F.col("Origin"))
-    late = legs.where(is_late("DepDelay")).withColumn("is_root", ~inherits.eqNullSafe(True))
+    late = legs.where(is_late("DepDelay")).withColumn("is_root", breaks(inherits))
     is_root = F.col("is_root")
     root = F.when(is_root, F.struct(*FLIGHT_KEY, "TailNum", "DepDelay"))
     return (
@@ -80,3 +82,37 @@ def knock_on_delay_chains(
     """
     legs = flights.select(*FLIGHT_KEY, "TailNum", "ScheduledDepTime", "DepDelay", "ArrDelay")
     return stack(map(_delay_chains, _AIRCRAFT_DAY.split(legs, max_group_rows, census)))
+
+
+def _ground_stays(flights: DataFrame) -> DataFrame:
+    """From a planned landing to the aircraft's next departure, where that is later and from the same airport."""
+    timed = flights.withColumn("lands", F.when(F.col("ScheduledElapsedTime") > 0, landing_second()))
+    legs = _ROTATION.with_previous(timed, "before", ["Dest", "lands"]).withColumn("leaves", departure_second())
+    stays = (F.col("before.Dest") == F.col("Origin")) & (F.col("before.lands") < F.col("leaves"))
+    return legs.where(stays & has_text(F.col("Origin"))).select("Origin", "before.lands", "leaves")
+
+
+def aircraft_on_ground(
+    flights: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, census: DataFrame | None = None
+) -> DataFrame:
+    """How many stands the schedule needs: per airport and day with movements, the most aircraft parked at once.
+
+    ``overnight_aircraft`` are those still there when the day ends. Landings and departures are
+    summed within each day first, and only the daily balances are carried through an airport's history.
+    """
+    legs = flights.select(*FLIGHT_KEY, "TailNum", "ScheduledDepTime", "ScheduledElapsedTime")
+    stays = stack(map(_ground_stays, _ROTATION.split(legs, max_group_rows, census)))
+    movements = stays.selectExpr("Origin AS airport", "stack(2, lands, 1, leaves, -1) AS (second, change)")
+    day = F.date_from_unix_date(div_floor(F.col("second"), DAY).cast("int"))
+    instants = movements.groupBy("airport", day.alias("day"), "second").agg(F.sum("change").alias("change"))
+
+    gained = F.sum("change").over(Window.partitionBy("airport", "day").orderBy("second"))
+    at_midnight = F.when(F.min(F.pmod("second", F.lit(DAY))) > 0, 0)
+    days = (
+        instants.withColumn("gained", gained)
+        .groupBy("airport", "day")
+        .agg(F.sum("change").alias("balance"), F.greatest(F.max("gained"), at_midnight).alias("most_gained"))
+    )
+    closing = F.sum("balance").over(Window.partitionBy("airport").orderBy("day"))
+    peak = closing - F.col("balance") + F.col("most_gained")
+    return days.select("airport", "day", peak.alias("peak_aircraft"), closing.alias("overnight_aircraft"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airledger.cleaning.airports import airport_objects
 from airledger.cleaning.planes import aircraft_objects, keyed_planes
 from airledger.functions.clock import DATE_PARTS
-from airledger.operators.columns import column, stamp
+from airledger.operators.columns import quoted, stamp
 from airledger.operators.joins import look_up
 from airledger.schema import AUDIT_COLUMN, MESSAGE_ID, MESSAGE_TIME
 
@@ -89,7 +89,7 @@ class Dimensions:
         linked = flights
         for link in sorted(wanted, key=lambda link: link is not AIRCRAFT):
             linked = link.follow(linked, self.target_of(link), wanted[link])
-        return linked.select(*map(column, chain(flights.columns, *wanted.values())))
+        return linked.selectExpr(*map(quoted, chain(flights.columns, *wanted.values())))
 
 
 def enrich_flights(flights: DataFrame, dimensions: Dimensions, *, ingested_at: datetime | None = None) -> DataFrame:

@@ -1,10 +1,16 @@
-"""Optional corrections of clean flights, beyond what the feeds say."""
+"""Optional corrections that go beyond what a feed says."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.cleaning.flights import decode, per_flight, place_times, rules, valid_reports
+from airledger.cleaning.rules import breaks, meets_all
 from airledger.functions.clock import DAY, MINUTE, add_seconds, seconds_between, within_half_day
 from airledger.functions.numbers import div_toward_zero, floor_to
+from airledger.operators.columns import add_missing, stack
+from airledger.schema import FLIGHT_COLUMNS, FLIGHT_FACTS, FLIGHT_KEY, OPTIONAL_FACTS
 
 
 def _on_nearest_day(actual: Column, scheduled: Column, delay: Column) -> Column:
@@ -50,3 +56,28 @@ def backfill_missing_delays(flights: DataFrame) -> DataFrame:
             F.when(reported.isNotNull(), "reported").when(computed.isNotNull(), "computed").otherwise("missing")
         )
     return flights.withColumns(filled)
+
+
+def recover_tails(raw: DataFrame, witnesses: Sequence[DataFrame]) -> DataFrame:
+    """The clean flights that a raw feed loses only for want of a tail, where other raw feeds supply it.
+
+    The witnesses' valid reports on the flight must agree on one tail; everything else stays as the
+    feed reported it. None of these flights is among the feed's clean ones, so they can be appended.
+    """
+    checks = rules(raw)
+    otherwise_valid = checks["no_date"] & checks["no_scheduled_departure"]
+    facts = F.struct(*[name for name in FLIGHT_FACTS if name != "TailNum"])
+    own = add_missing(decode(raw.where(otherwise_valid).withColumn("is_valid", meets_all(checks))), OPTIONAL_FACTS)
+    reports = stack(
+        [
+            own.select(*FLIGHT_KEY, "is_valid", F.when(breaks(F.col("is_valid")), facts).alias("facts")),
+            *[valid_reports(feed).select(*FLIGHT_KEY, "TailNum") for feed in witnesses],
+        ]
+    )
+    flights = reports.groupBy(*per_flight()).agg(
+        F.min("facts").alias("facts"),
+        F.count_if("is_valid").alias("valid_reports"),
+        F.when(F.min("TailNum") == F.max("TailNum"), F.min("TailNum")).alias("TailNum"),
+    )
+    recovered = flights.where((F.col("valid_reports") == 0) & F.isnotnull("facts") & F.isnotnull("TailNum"))
+    return place_times(recovered.select(*FLIGHT_KEY, "TailNum", "facts.*")).select(*FLIGHT_COLUMNS)

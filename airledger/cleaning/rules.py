@@ -19,7 +19,12 @@ def meets_all(rules: Rules) -> Column:
     return reduce(and_, rules.values())
 
 
+def breaks(condition: Column) -> Column:
+    """Whether a condition is not met; never null."""
+    return ~condition.eqNullSafe(True)
+
+
 def rejects(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that are not valid, each with the ``reason`` of the first rule that it breaks."""
-    broken = [F.when(~condition.eqNullSafe(True), reason) for reason, condition in rules.items()]
+    broken = [F.when(breaks(condition), reason) for reason, condition in rules.items()]
     return rows.withColumn("reason", F.coalesce(*broken)).where(F.isnotnull("reason"))

@@ -37,7 +37,8 @@ KEYS = {
 
 def checked_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four raw tables. If any cannot be cleaned, one error names the faults of all of them."""
-    raw = {table: read_raw(spark, data_dir, table) for table in SOURCES.values()}
+    tables = SOURCES.values()
+    raw = dict(zip(tables, side_by_side(spark, partial(read_raw, spark, data_dir), tables)))
     checks = {"raw_flights": flights, "raw_airports": airports, "raw_planes": planes}
     refuse_faults({table: rules.layout_faults(raw[table]) for table, rules in checks.items()})
     return raw

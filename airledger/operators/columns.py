@@ -20,9 +20,14 @@ class LayoutError(ValueError):
     """An input's columns are not what a job needs."""
 
 
+def quoted(name: str) -> str:
+    """A name as SQL, which Spark takes literally even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def find_column(table: DataFrame, *names: str) -> str | None:
@@ -60,16 +65,16 @@ def rename_aliases(table: DataFrame, aliases: Aliases, coalesce: bool = False) -
     If several names of one column are present, the standard name wins, then the first alias
     listed, and the others are dropped. With ``coalesce`` they first fill the winner's nulls.
     """
-    selected = {name: column(name) for name in table.columns}
+    selected = {name: quoted(name) for name in table.columns}
     for standard, others in aliases.items():
         found = (find_column(table, name) for name in (standard, *others))
         present = list(dict.fromkeys(filter(None, found)))
         if present:
-            value = F.coalesce(*map(column, present)) if coalesce else column(present[0])
-            selected[present[0]] = value.alias(standard)
+            value = f"coalesce({', '.join(map(quoted, present))})" if coalesce else quoted(present[0])
+            selected[present[0]] = f"{value} AS {quoted(standard)}"
         for loser in present[1:]:
             del selected[loser]
-    return table.select(*selected.values())
+    return table.selectExpr(*selected.values())
 
 
 def add_missing(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -80,7 +85,7 @@ def add_missing(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def select_existing(table: DataFrame, names: Iterable[str]) -> DataFrame:
     """Those of the named columns that the table has, in the order and spelling given."""
-    return table.select(*[column(name).alias(name) for name in names if find_column(table, name)])
+    return table.selectExpr(*[f"{quoted(name)} AS {quoted(name)}" for name in names if find_column(table, name)])
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

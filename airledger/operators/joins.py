@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.columns import column
+from airledger.operators.columns import quoted
 from airledger.operators.sizing import fits_broadcast
 
 
@@ -24,7 +24,7 @@ def look_up(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: st
     Null matches nothing, and a key that repeats in the dimension repeats the fact.
     """
     added = [name for name in dimension.columns if name not in facts.columns]
-    return facts.join(broadcast_if_small(dimension), on, how).select(*map(column, [*facts.columns, *added]))
+    return facts.join(broadcast_if_small(dimension), on, how).selectExpr(*map(quoted, [*facts.columns, *added]))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -2,10 +2,10 @@
 
 A window function sorts each group in one task. `Ordering.split` leaves ordinary groups to such
 windows, and range-partitions the oversized ones into consecutive slices. Each slice is then a
-window of its own, and learns what came before it from a summary with one row per slice.
+window of its own, and learns what lies beyond its ends from a summary with one row per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -46,13 +46,11 @@ class Ordering:
 
     def with_previous(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         """Append a struct of the preceding row's ``columns``; it is null on a group's first row."""
-        value = F.struct(*columns)
-        previous = F.lag(value).over(self._window(rows))
-        if _SLICE not in rows.columns:
-            return rows.withColumn(name, previous)
-        position = F.struct(*[part for column in self.order for part in (F.isnull(column), F.col(column))])
-        carried = self._with_carry(rows, F.max_by(value, position), F.lag("_summary").over(self._slices()))
-        return carried.withColumn(name, F.coalesce(previous, "_carry")).drop("_carry")
+        return self._with_neighbour(rows, name, F.struct(*columns), F.lag, F.max_by)
+
+    def with_next(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+        """Append a struct of the following row's ``columns``; it is null on a group's last row."""
+        return self._with_neighbour(rows, name, F.struct(*columns), F.lead, F.min_by)
 
     def with_running_sum(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
         """Append the sum of a non-null amount over the group's rows up to and including this one."""
@@ -73,8 +71,17 @@ class Ordering:
     def _slices(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(_SLICE)
 
+    def _with_neighbour(self, rows: DataFrame, name: str, value: Column, shift: Callable, edge: Callable) -> DataFrame:
+        """``shift`` fetches a value from the adjacent row or slice, and ``edge`` a slice's row that faces this way."""
+        neighbour = shift(value).over(self._window(rows))
+        if _SLICE not in rows.columns:
+            return rows.withColumn(name, neighbour)
+        position = F.struct(*[part for column in self.order for part in (F.isnull(column), F.col(column))])
+        carried = self._with_carry(rows, edge(value, position), shift("_summary").over(self._slices()))
+        return carried.withColumn(name, F.coalesce(neighbour, "_carry")).drop("_carry")
+
     def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
-        """Summarize each slice as ``_summary`` and hand its rows a ``_carry`` from earlier summaries."""
+        """Summarize each slice as ``_summary`` and hand its rows a ``_carry`` from other slices' summaries."""
         keys = [*self.group, _SLICE]
         carries = rows.groupBy(*keys).agg(summary.alias("_summary")).select(*keys, carry.alias("_carry"))
         return join_null_safe(rows, carries, keys)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.analytics import quality
+from airledger.analytics import health, quality
 from airledger.cleaning.airports import rejected_airports
 from airledger.cleaning.carriers import rejected_carriers
 from airledger.cleaning.flights import rejected_reports
@@ -66,3 +66,15 @@ def reconcile_flight_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the main and partner feeds per month and carrier."""
     layers = Layers(spark, data_dir)
     return quality.reconcile_feeds(layers.raw("raw_flights"), layers.raw("raw_flights_partner"))
+
+
+def clean_layer_health(spark: SparkSession, data_dir: str, tolerated_share: float = 0.02) -> DataFrame:
+    """Count the clean rows that are usable but doubtful, and say where there are too many of them."""
+    layers = Layers(spark, data_dir)
+    return health.clean_layer_health(layers.flights(), layers.dimensions(), tolerated_share)
+
+
+def airport_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the airports that a map would misplace, from the distances that flights report."""
+    layers = Layers(spark, data_dir)
+    return health.airport_position_audit(layers.flights(), layers.airports())

@@ -90,3 +90,9 @@ def backfill_missing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each flight's delays, filled from the clock times where missing, and the source of each."""
     filled = repair.backfill_missing_delays(Layers(spark, data_dir).flights())
     return filled.select(*FLIGHT_KEY, "DepDelay", "dep_source", "ArrDelay", "arr_source")
+
+
+def recover_rejected_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the flights that the main feed loses for want of a tail, where the other feeds supply one."""
+    main, *others = (read_raw(spark, data_dir, table) for table in (*FLIGHT_FEEDS.values(), "raw_flight_updates"))
+    return Outputs(spark, output_dir).publish("recovered_flights", repair.recover_tails(main, others))

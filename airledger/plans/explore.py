@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.analytics import dashboard, objects
+from airledger.analytics import cube, dashboard, history, objects
 from airledger.cleaning.enrich import Dimensions
-from airledger.plans.layers import HOME_AIRPORT, Layers, Outputs
+from airledger.maintenance.updates import valid_messages
+from airledger.plans.layers import DELAY_CUBE, HOME_AIRPORT, Layers, Outputs
 from airledger.schema import AUDIT_COLUMN, FLIGHT_KEY
 
 
@@ -36,6 +37,22 @@ def dashboard_drilldown(
     return dashboard.drilldown(Layers(spark, data_dir).flights(first_date, last_date))
 
 
+def publish_delay_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store delay histograms per month, carrier and route, from which any grouping's medians follow."""
+    return Outputs(spark, output_dir).publish(DELAY_CUBE, cube.delay_cube(Layers(spark, data_dir).flights()))
+
+
+def delay_cube_rollup(spark: SparkSession, data_dir: str, by: Sequence[str] = ("month_start", "Dest")) -> DataFrame:
+    """Give exact median delays by any of month, carrier, origin and destination, from the cube if it is stored."""
+    return cube.roll_up(Layers(spark, data_dir).delay_cube(), by)
+
+
+def flight_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish what was known of each flight from when to when, so that any past moment can be looked at."""
+    messages = valid_messages(Layers(spark, data_dir).raw("raw_flight_updates"))
+    return Outputs(spark, output_dir).publish("flight_status_history", history.status_history(messages))
+
+
 def flight_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every flight to the full details of its carrier, airports and aircraft."""
     layers = Layers(spark, data_dir)

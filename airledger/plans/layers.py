@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.analytics.cube import delay_cube
 from airledger.cleaning.airports import clean_airports
 from airledger.cleaning.carriers import clean_carriers
 from airledger.cleaning.enrich import Dimensions, enrich_flights
@@ -21,8 +22,9 @@ from airledger.sources.scratch import new_folder, staged
 # The airport that jobs start from unless they are given another.
 HOME_AIRPORT = "V1X"
 
-# The enriched flights in year and month folders.
+# Datasets that one job publishes for others to read.
 MONTHLY = "flights_by_month"
+DELAY_CUBE = "delay_cube"
 
 
 class Layers:
@@ -54,7 +56,7 @@ class Layers:
 
     def dimensions(self) -> Dimensions:
         """The clean airports, carriers and aircraft."""
-        return Dimensions(self.airports(), self.carriers(), self.planes())
+        return Dimensions(*side_by_side(self.spark, lambda read: read(), [self.airports, self.carriers, self.planes]))
 
     def flights(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
         """The clean flights, of all dates or of a range that is pushed into the scan."""
@@ -87,6 +89,10 @@ class Layers:
         monthly = Dataset(self.spark, f"{self.data_dir}/{MONTHLY}", BY_MONTH)
         return monthly.read_between(first_date, last_date) if monthly.exists() else self.enriched(first_date, last_date)
 
+    def delay_cube(self) -> DataFrame:
+        """The delay histograms per month, carrier and route."""
+        return self._published(DELAY_CUBE) or delay_cube(self.flights())
+
     def _published(self, name: str) -> DataFrame | None:
         dataset = Dataset(self.spark, f"{self.data_dir}/{name}")
         return dataset.read() if dataset.exists() else None

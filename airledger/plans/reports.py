@@ -66,6 +66,13 @@ def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.airport_peak_hour(Layers(spark, data_dir).flights())
 
 
+def airport_daily_disruption(
+    spark: SparkSession, data_dir: str, baseline_days: int = 28, threshold: float = 4
+) -> DataFrame:
+    """Flag the days on which an airport has far more cancellations and late departures than it usually has."""
+    return hotspots.airport_daily_disruption(Layers(spark, data_dir).flights(), baseline_days, threshold)
+
+
 def carrier_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break all flights down by carrier."""
     layers = Layers(spark, data_dir)
@@ -106,6 +113,17 @@ def airport_fleet_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.airport_fleet_mix(layers.flights(), layers.airports(), layers.planes())
 
 
+def aircraft_operator_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which carrier flew each aircraft during which stretch of days."""
+    return fleet.aircraft_operator_spells(Layers(spark, data_dir).flights())
+
+
+def aircraft_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the aircraft that the schedule parks at each airport, at the day's peak and overnight."""
+    layers = Layers(spark, data_dir)
+    return rotations.aircraft_on_ground(layers.flights(), census=layers.tail_census())
+
+
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each aircraft's time on the ground, and expose overlaps and breaks in its rotation."""
     layers = Layers(spark, data_dir)

@@ -1,8 +1,8 @@
-"""Jobs that study the network of routes."""
+"""Jobs that study the network of routes and its schedule."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.analytics import network
+from airledger.analytics import network, schedule
 from airledger.plans.layers import HOME_AIRPORT, Layers
 
 
@@ -29,3 +29,18 @@ def carrier_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_arrival_from_hub(spark: SparkSession, data_dir: str, start: str = HOME_AIRPORT) -> DataFrame:
     """Find how early each airport can be reached from a hub by each day's flights."""
     return network.earliest_arrivals(Layers(spark, data_dir).flights(), start)
+
+
+def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the routes that each carrier opens, resumes and drops from month to month."""
+    return schedule.route_changes(Layers(spark, data_dir).flight_keys())
+
+
+def schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on which routes a carrier allows more or less time than its flights take."""
+    return schedule.schedule_padding(Layers(spark, data_dir).flights())
+
+
+def multi_stop_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the legs flown under one number into trips, with their delay from end to end."""
+    return schedule.multi_stop_trips(Layers(spark, data_dir).flights())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.analytics.common import flight_status
 from airledger.cleaning.enrich import Dimensions, enrich_flights
 from airledger.cleaning.flights import per_flight, place_times, survivors, valid_reports
 from airledger.functions.clock import HOUR, add_seconds
@@ -40,12 +41,7 @@ class StatusBoard(LiveResult):
     _SHOWN = ("status", "TailNum", "DepDelay", "ArrDelay", MESSAGE_ID, MESSAGE_TIME)
 
     def apply(self, delivery: DataFrame) -> None:
-        status = (
-            F.when(F.isnotnull("ActualArrTime"), "arrived")
-            .when(F.isnotnull("ActualDepTime"), "departed")
-            .otherwise("scheduled")
-        )
-        messages = valid_messages(delivery).withColumn("status", status).select(*FLIGHT_KEY, *self._SHOWN)
+        messages = valid_messages(delivery).select("*", flight_status()).select(*FLIGHT_KEY, *self._SHOWN)
         seen = self._state("messages")
         derive_periods(seen, self._result(), remember(seen, messages), self._board)
 

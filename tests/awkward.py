@@ -127,4 +127,6 @@ def tables(seed=0):
         "raw_carrier_codes": [{"CarrierCode": dice.carrier_code()} for _ in range(10)] + [{"CarrierCode": "K9"}],
     }
     lines = [{"line_id": number, "file_name": f"drop{number % 3}.csv", "line_text": dice.line()} for number in range(1500)]
-    return {table: dice.with_repeats(rows) for table, rows in repeating.items()} | {"raw_flight_lines": lines}
+    repeated = {table: dice.with_repeats(rows) for table, rows in repeating.items()}
+    repeated["raw_airports"].append({"iata": "ZZZ", "airport": "Zinnia Field", "lat": 12.5, "long": 1.5})
+    return repeated | {"raw_flight_lines": lines}

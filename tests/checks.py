@@ -2,14 +2,21 @@
 
 import contextlib
 import io
-import math
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from airledger.operators.sizing import BROADCAST_LIMIT_SETTING
 from airledger.plans.statements import statement
 from airledger.schema import AUDIT_COLUMN
 from tests.tables import LAYOUTS
 
+# Settings that make small tables take the paths of large ones.
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+KEEP_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def stated(name, data_dir):
     """The result that the SQL statement of this name gives, as an Arrow table."""
@@ -23,14 +30,18 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
-def _sorted_rows(table):
-    ordered = table.sort_by([(field.name, "ascending") for field in sorted(table.schema, key=lambda f: f.type == "double")])
-    return zip(*[values.to_pylist() for values in ordered.columns])
+def _in_order(table):
+    floats_last = sorted(table.schema, key=lambda field: field.type == "double")
+    return table.sort_by([(field.name, "ascending") for field in floats_last])
 
 
-def _alike(one, other):
-    both_floats = isinstance(one, float) and isinstance(other, float)
-    return math.isclose(one, other, rel_tol=1e-12, abs_tol=1e-12) if both_floats else one == other
+def _differing(values, expected):
+    """Which values differ. Nulls equal each other, and floats may differ by rounding."""
+    if values.type == "double":
+        apart = pa.array(~np.isclose(values.to_numpy(), expected.to_numpy(), rtol=1e-12, atol=1e-12, equal_nan=True))
+    else:
+        apart = pc.not_equal(values, expected).fill_null(False)
+    return pc.or_(apart, pc.xor(values.is_null(), expected.is_null()))
 
 
 def assert_same_rows(result, expected):
@@ -39,8 +50,10 @@ def assert_same_rows(result, expected):
     layouts = [[(field.name, field.type) for field in table.schema] for table in (found, expected)]
     assert layouts[0] == layouts[1], f"{layouts[0]} != {layouts[1]}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows in place of {expected.num_rows}"
-    for row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
-        assert row == expected_row or all(map(_alike, row, expected_row)), f"{row} != {expected_row}"
+    found, expected = _in_order(found), _in_order(expected)
+    for name in found.column_names:
+        row = pc.index(_differing(found[name], expected[name]), True).as_py()
+        assert row < 0, f"{name}: {found.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
 
 
 def rows_of(table, *columns):

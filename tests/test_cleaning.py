@@ -10,7 +10,7 @@ from airledger.cleaning.carriers import clean_carriers
 from airledger.cleaning.enrich import Dimensions, enrich_flights
 from airledger.cleaning.flights import clean_flights, consolidate_feeds, rejected_reports, standardize_flights
 from airledger.cleaning.planes import clean_planes
-from airledger.cleaning.repair import backfill_missing_delays, repair_overnight_times
+from airledger.cleaning.repair import backfill_missing_delays, recover_tails, repair_overnight_times
 from airledger.operators.columns import LayoutError, rename_aliases
 from airledger.schema import AUDIT_COLUMN, FLIGHT_COLUMNS
 from airledger.sources.raw import read_raw
@@ -129,6 +129,14 @@ def test_overnight_times_move_to_their_true_day(spark):
     ]
 
 
+def test_a_lost_flight_is_recovered_only_if_the_witnesses_agree(spark):
+    tailless = [report(FlightNum=number, TailNum=" unknow", DepDelay="7") for number in (1, 2, 3, 4)]
+    raw = main_feed(spark, *tailless, report(FlightNum=3), report(FlightNum=5, CRSDepTime=None, TailNum=None))
+    one = main_feed(spark, *[report(FlightNum=number, TailNum="T8") for number in (1, 2, 3, 5)])
+    other = main_feed(spark, report(FlightNum=1, TailNum="t8 "), report(FlightNum=2, TailNum="T9"))
+    assert rows_of(recover_tails(raw, [one, other]), "FlightNumber", "TailNum", "DepDelay") == [(1, "T8", 7)]
+
+
 @pytest.mark.parametrize(
     "code, name",
     [

@@ -7,7 +7,7 @@ import pytest
 from airledger.analytics.objects import LINK_KEY, link_targets
 from airledger.cleaning.enrich import Dimensions
 from airledger.cli import build_parser, main
-from airledger.plans import explore
+from airledger.plans import enriched, explore
 from airledger.plans.statements import statement
 from airledger.schema import FLIGHT_KEY
 from airledger.sources.datasets import Dataset
@@ -70,6 +70,15 @@ def test_stored_objects_are_unique_and_links_never_dangle(spark, awkward_dir, tm
     assert rows_of(again, "flight_id", *FLIGHT_KEY) == rows_of(flights, "flight_id", *FLIGHT_KEY)
 
 
+def test_the_dashboard_reads_the_monthly_dataset_and_the_cube_once_they_are_stored(spark, awkward_dir, tmp_path):
+    enriched.publish_flights_by_month(spark, awkward_dir, tmp_path)
+    explore.publish_delay_cube(spark, awkward_dir, tmp_path)
+    filtered = explore.dashboard_filter(spark, tmp_path)
+    assert all("/Year=2024/" in path for path in filtered.inputFiles())
+    assert_same_rows(filtered, stated("dashboard_filter", awkward_dir))
+    assert_same_rows(explore.delay_cube_rollup(spark, tmp_path), stated("delay_cube_rollup", awkward_dir))
+
+
 def test_command_line_options_are_the_job_parameters():
     options = build_parser().parse_args(["dashboard_filter", "data", "--tails", "T1,T2", "--origins", "", "--last-date", "2024-02-29"])
     assert (options.tails, options.origins, options.last_date) == (["T1", "T2"], None, date(2024, 2, 29))

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from itertools import accumulate, groupby
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from airledger.operators.histograms import Measure, histogram, summarize
 from airledger.operators.sampling import cap_rows, sample_by_key
 from airledger.operators.sequences import Ordering
 from airledger.operators.spans import Spans
-from tests.checks import rows_of
+from tests.checks import KEEP_SMALL_PARTITIONS, NO_BROADCASTS, rows_of, settings
 
 
 def test_medians_equal_those_of_the_raw_values(spark):
@@ -46,19 +46,26 @@ def test_samples_are_nested_and_depend_on_the_key_alone(spark):
 @pytest.mark.parametrize("max_rows, parts", [(10**6, 1), (40, 2)])
 def test_sequences_do_not_depend_on_slicing(spark, max_rows, parts):
     dice = random.Random(2)
-    sizes = {None: 120, "hot": 300, "small": 5, "single": 1}
-    ordered = [(group, position, dice.randint(0, 9)) for group, size in sizes.items() for position in [*range(size - 1), None]]
-    expected = set()
-    for _, members in groupby(ordered, key=lambda row: row[0]):
-        members = list(members)
-        values = [value for _, _, value in members]
-        expected |= {(*row, before, total) for row, before, total in zip(members, [None, *values], accumulate(values))}
+    rows, expected = [], set()
+    for group, size in {None: 120, "hot": 300, "small": 5, "single": 1}.items():
+        values = dice.choices(range(10), k=size)
+        members = [(group, position, value) for position, value in zip([*range(size - 1), None], values)]
+        neighbours = zip([None, *values], [*values[1:], None], accumulate(values))
+        rows += members
+        expected |= {(*member, *around) for member, around in zip(members, neighbours)}
 
     ordering = Ordering(["g"], ["position"])
-    tables = ordering.split(spark.createDataFrame(dice.sample(ordered, len(ordered)), "g string, position int, v int"), max_rows)
-    found = stack(ordering.with_running_sum(ordering.with_previous(rows, "before", ["v"]), "total", F.col("v")) for rows in tables)
-    found = rows_of(found, "g", "position", "v", "before.v", "total")
+
+    def in_sequence(table):
+        linked = ordering.with_next(ordering.with_previous(table, "before", ["v"]), "after", ["v"])
+        return ordering.with_running_sum(linked, "total", F.col("v"))
+
+    shuffled = spark.createDataFrame(dice.sample(rows, len(rows)), "g string, position int, v int")
+    with settings(spark, KEEP_SMALL_PARTITIONS):
+        tables = ordering.split(shuffled, max_rows)
+    found = rows_of(stack(map(in_sequence, tables)), "g", "position", "v", "before.v", "after.v", "total")
     assert (len(tables), len(found), set(found)) == (parts, len(expected), expected)
+    assert all(table.where("g = 'hot'").select("_slice").distinct().count() > 2 for table in tables[1:])
 
 
 def test_span_totals_equal_pairwise_sums(spark):
@@ -73,10 +80,12 @@ def test_span_totals_equal_pairwise_sums(spark):
     ]
 
 
-def test_labels_travel_any_distance(spark, monkeypatch):
+@pytest.mark.parametrize("broadcasts", [{}, NO_BROADCASTS])
+def test_labels_travel_any_distance(spark, monkeypatch, broadcasts):
     monkeypatch.setattr(graph, "EDGES_PER_TASK", 20)
     chain = spark.createDataFrame([(node, node + 1) for node in range(23)] + [(50, 0)], "src int, dst int")
-    reached = graph.spread_minimum(chain, seed=F.when(F.col("node") == 0, 0), offer=F.col("label") + 1)
+    with settings(spark, broadcasts):
+        reached = graph.spread_minimum(chain, seed=F.when(F.col("node") == 0, 0), offer=F.col("label") + 1)
     assert rows_of(reached) == [(node, node) for node in range(24)] + [(50, None)]
 
 

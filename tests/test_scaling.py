@@ -2,24 +2,26 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
-from pyspark.sql import functions as F
 
-from airledger.analytics import rotations
+from airledger.analytics import history, rotations
 from airledger.cleaning.flights import clean_flights
+from airledger.maintenance import updates
 from airledger.operators.joins import look_up
 from airledger.operators.sizing import BROADCAST_LIMIT_SETTING
 from airledger.plans import clean, explore, reports
 from airledger.plans.catalog import JOBS
 from airledger.plans.layers import Layers
-from tests.checks import assert_same_rows, plan_of, settings, stated
-
-NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from airledger.sources.datasets import BY_MONTH, Dataset
+from tests.checks import KEEP_SMALL_PARTITIONS, NO_BROADCASTS, assert_same_rows, plan_of, settings, stated
+from tests.tables import frame, message
 
 
 def shuffles(plan):
-    return re.findall(r"Exchange (?:hashpartitioning\((\w+)|SinglePartition)", plan)
+    """The first named column that each shuffle goes by; empty for a shuffle to a single task."""
+    return re.findall(r"Exchange (?:hashpartitioning\((?:_w0#\w+, )?(\w+)|SinglePartition)", plan)
 
 
 def test_repeats_are_reduced_before_the_only_shuffle(spark, sample_dir):
@@ -49,7 +51,7 @@ def test_date_ranges_reach_the_scan(spark, sample_dir):
 @pytest.mark.parametrize("job, condition", [(clean.flights_key_sample, "xxhash64"), (explore.flights_arriving_at, "V1X")])
 def test_conditions_on_the_key_apply_before_the_shuffle(spark, sample_dir, job, condition):
     plan = plan_of(job(spark, sample_dir))
-    assert condition in plan.partition("Exchange hashpartitioning(FlightDate")[2].partition("FileScan")[0]
+    assert condition in re.search(r"Exchange hashpartitioning\([^\n]*FlightDate(.*?)FileScan", plan, re.DOTALL)[1]
 
 
 def test_market_share_reads_no_delays(spark, sample_dir):
@@ -78,15 +80,51 @@ def test_a_hot_key_is_split_when_the_dimension_is_too_large(spark):
         assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("name", ["flights_enriched", "flight_links", "publish_object_links", "earliest_arrival_from_hub"])
+def test_outliers_are_scored_where_the_flights_lie(spark, sample_dir):
+    assert shuffles(plan_of(reports.delay_outliers(spark, sample_dir))) == []
+
+
+def test_a_merge_shuffles_only_the_flights_that_it_changes(spark, sample_dir, tmp_path):
+    target = Dataset(spark, tmp_path, BY_MONTH).publish(updates.as_updatable(Layers(spark, sample_dir).flights()))
+    with mock.patch.object(target, "replace_periods") as replace_periods:
+        updates.upsert_flights(target, frame(spark, "raw_flight_updates", [message(1, None)]))
+    rows, periods = replace_periods.call_args.args
+    assert periods == {BY_MONTH.period(2024, 3)}
+    assert shuffles(plan_of(rows)) == ["Year", "FlightDate"]
+    assert re.search(r"\n   \+- BroadcastHashJoin[^\n]*LeftAnti", plan_of(rows))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "flights_enriched",
+        "flight_links",
+        "publish_object_links",
+        "delay_outliers",
+        "upsert_flight_updates",
+        "refresh_enriched_months",
+        "earliest_arrival_from_hub",
+    ],
+)
 def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, name):
     with settings(spark, NO_BROADCASTS):
         assert_same_rows(JOBS[name](spark, awkward_dir), stated(name, awkward_dir))
 
 
-@pytest.mark.parametrize("analysis, max_rows", [(rotations.aircraft_turnarounds, 250), (rotations.knock_on_delay_chains, 20)])
-def test_rotations_of_oversized_tails_are_sliced(spark, awkward_dir, analysis, max_rows):
+@pytest.mark.parametrize(
+    "analysis", [rotations.aircraft_turnarounds, rotations.knock_on_delay_chains, rotations.aircraft_on_ground]
+)
+def test_rotations_of_oversized_tails_are_sliced(spark, awkward_dir, analysis):
     layers = Layers(spark, awkward_dir)
-    result = analysis(layers.flights(), max_rows, layers.tail_census())
+    with settings(spark, KEEP_SMALL_PARTITIONS):
+        result = analysis(layers.flights(), 300, layers.tail_census())
     assert "_slice" in plan_of(result)
     assert_same_rows(result, stated(analysis.__name__, awkward_dir))
+
+
+def test_the_history_of_a_much_reported_flight_is_sliced(spark, awkward_dir):
+    messages = updates.valid_messages(Layers(spark, awkward_dir).raw("raw_flight_updates"))
+    with settings(spark, KEEP_SMALL_PARTITIONS):
+        result = history.status_history(messages, max_group_rows=3)
+    assert "_slice" in plan_of(result)
+    assert_same_rows(result, stated("flight_status_history", awkward_dir))

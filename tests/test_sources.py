@@ -18,7 +18,7 @@ from airledger.sources.versions import Versions
 from tests.checks import assert_same_rows, rows_of, settings
 from tests.tables import LAYOUTS, deliver, report, write_tables
 
-JANUARY, MARCH = BY_MONTH.period(2024, 1), BY_MONTH.period(2024, 3)
+JANUARY, FEBRUARY, MARCH = (BY_MONTH.period(2024, month) for month in (1, 2, 3))
 
 
 def dated(spark, **months):
@@ -46,6 +46,16 @@ def test_replacing_periods_leaves_other_files_alone(spark, tmp_path):
     assert names(dataset.read()) == "ade"
     assert dataset.read([JANUARY]).inputFiles() == january and all(JANUARY in path for path in january)
     assert names(spark.read.parquet(dataset.folders()[MARCH])) == "d"
+    assert [path[path.index("Year=") :] for path in dataset.unused_folders()] == [FEBRUARY, MARCH]
+
+
+@pytest.mark.parametrize("calendar", [BY_MONTH, BY_DAY])
+def test_a_range_of_dates_opens_only_its_own_periods(spark, tmp_path, calendar):
+    dataset = Dataset(spark, tmp_path, calendar).publish(dated(spark, a=1, b=2, c=3, d=11))
+    spring = dataset.read_between(date(2024, 2, 5), date(2024, 3, 5))
+    assert (names(spring), len(spring.inputFiles())) == ("bc", 2)
+    assert names(dataset.read_between(date(2024, 2, 6), None)) == "cd"
+    assert names(dataset.read_between(None, date(2024, 1, 4))) == ""
 
 
 def test_replacing_periods_refuses_what_would_lose_rows(spark, tmp_path):
