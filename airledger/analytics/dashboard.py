@@ -39,7 +39,8 @@ class Selection:
 def _at_every_depth(rows: DataFrame) -> DataFrame:
     """Each row once per ``depth``, with the levels below that depth blanked."""
     copies = rows.withColumn("depth", F.explode(F.lit(list(range(len(DRILL_LEVELS) + 1)))))
-    return copies.withColumns({name: F.when(F.col("depth") > level, F.col(name)) for level, name in enumerate(DRILL_LEVELS)})
+    shown = {name: F.when(F.col("depth") > level, F.col(name)) for level, name in enumerate(DRILL_LEVELS)}
+    return copies.withColumns(shown)
 
 
 def drilldown(flights: DataFrame) -> DataFrame:
@@ -66,4 +67,5 @@ def drilldown(flights: DataFrame) -> DataFrame:
     )
     parent = [F.when(F.col("depth") > level + 1, F.col(name)) for level, name in enumerate(DRILL_LEVELS[:-1])]
     share = F.col("flights") / F.sum("flights").over(Window.partitionBy("depth", *parent))
-    return join_null_safe(delays, tails, keys).select(*keys, "flights", share.alias("share_of_parent"), "aircraft", *figures)
+    groups = join_null_safe(delays, tails, keys)
+    return groups.select(*keys, "flights", share.alias("share_of_parent"), "aircraft", *figures)

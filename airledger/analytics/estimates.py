@@ -62,6 +62,7 @@ def busiest_routes(flights: DataFrame, one_in: int = 1000) -> DataFrame:
     Counting per route before the shuffle costs no more than a frequent-items sketch would, so
     the estimates are exact.
     """
-    routes = flights.dropna(subset=["Origin", "Dest"]).groupBy("Origin", "Dest").agg(F.count("*").alias("estimated_flights"))
+    route = ["Origin", "Dest"]
+    routes = flights.dropna(subset=route).groupBy(*route).agg(F.count("*").alias("estimated_flights"))
     totalled = routes.withColumn("total_flights", routes.agg(F.sum("estimated_flights")).scalar())
     return totalled.where(F.col("estimated_flights") * one_in >= F.col("total_flights"))

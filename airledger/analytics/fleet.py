@@ -111,11 +111,12 @@ def aircraft_operator_spells(flights: DataFrame) -> DataFrame:
     a single wrong code doesn't end a spell. Idle days don't either.
     """
     shares = flights.where(has_text(F.col("Carrier"))).groupBy("TailNum", "FlightDate", "Carrier").count()
+    main_carrier = F.min_by("Carrier", F.struct(-F.col("count"), "Carrier"))
     # One shuffle by tail serves all later steps; by now a tail has at most a row per day and carrier.
     days = (
         shares.repartition("TailNum")
         .groupBy("TailNum", "FlightDate")
-        .agg(F.min_by("Carrier", F.struct(-F.col("count"), "Carrier")).alias("Carrier"), F.sum("count").alias("flights"))
+        .agg(main_carrier.alias("Carrier"), F.sum("count").alias("flights"))
     )
     by_date = Window.partitionBy("TailNum").orderBy("FlightDate")
     return (

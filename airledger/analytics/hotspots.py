@@ -54,7 +54,8 @@ def chronically_late_services(flights: DataFrame, min_streak: int = 3) -> DataFr
     """
     service = ["Carrier", "FlightNumber", "Origin", "Dest"]
     punctual_so_far = F.count_if(~is_late("ArrDelay")).over(Window.partitionBy(*service).orderBy("FlightDate"))
-    late = flights.dropna(subset=[*service, "ArrDelay"]).withColumn("streak", punctual_so_far).where(is_late("ArrDelay"))
+    arrivals = flights.dropna(subset=[*service, "ArrDelay"])
+    late = arrivals.withColumn("streak", punctual_so_far).where(is_late("ArrDelay"))
     streaks = late.groupBy(*service, "streak").agg(
         F.min("FlightDate").alias("first_date"),
         F.max("FlightDate").alias("last_date"),

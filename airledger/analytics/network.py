@@ -1,10 +1,10 @@
 """The flights as a network of airports. Flights are reduced to routes before any loop begins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.analytics.common import MIN_CONNECTION_MINUTES, departure_second, joins_two_airports, landing_second
-from airledger.functions.clock import DAY, MINUTE, add_seconds, epoch
+from airledger.functions.clock import MINUTE, add_seconds, epoch
 from airledger.functions.text import has_text
 from airledger.operators.graph import page_rank, spread_minimum
 from airledger.operators.spans import Spans
@@ -14,10 +14,13 @@ from airledger.sources.scratch import staged
 MAX_CONNECTION_MINUTES = 180
 
 
+def _as_edges(flights: DataFrame) -> DataFrame:
+    return flights.where(joins_two_airports()).withColumnsRenamed({"Origin": "src", "Dest": "dst"})
+
+
 def _routes(flights: DataFrame, *scope: str) -> DataFrame:
     """One-way routes from ``src`` to ``dst``, with their number of flights as ``weight``."""
-    ends = [F.col("Origin").alias("src"), F.col("Dest").alias("dst")]
-    return staged(flights.where(joins_two_airports()).groupBy(*scope, *ends).agg(F.count("*").alias("weight")), "routes")
+    return staged(_as_edges(flights).groupBy(*scope, "src", "dst").agg(F.count("*").alias("weight")), "routes")
 
 
 def airport_hub_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -31,59 +34,62 @@ def airport_hub_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
 def fewest_legs(flights: DataFrame, start: str) -> DataFrame:
     """How many ``legs`` lead from ``start`` to each airport (null if none do), and the last stop on the way."""
     routes = _routes(flights).drop("weight")
-    reached = spread_minimum(routes, seed=F.when(F.col("node") == start, 0), offer=F.col("label") + 1)
+    airports = routes.select(F.explode(F.array("src", "dst")).alias("airport")).distinct()
+    seeds = airports.where(F.col("airport") == start).selectExpr("airport AS node", "0 AS label")
+    reached = spread_minimum(routes, seeds, offer=F.col("label") + 1)
     approaches = (
         routes.join(reached.toDF("src", "legs_before"), "src")
         .groupBy(F.col("dst").alias("airport"), (F.col("legs_before") + 1).alias("legs"))
         .agg(F.min("src").alias("previous_airport"))
     )
-    return reached.toDF("airport", "legs").join(approaches, ["airport", "legs"], "left")
+    distances = airports.join(reached.toDF("airport", "legs"), "airport", "left")
+    return distances.join(approaches, ["airport", "legs"], "left")
 
 
 def carrier_network_components(flights: DataFrame) -> DataFrame:
     """For each carrier and airport, the connected ``network`` it lies in, named by its least airport."""
     routes = _routes(flights.where(has_text(F.col("Carrier"))), "Carrier")
-    both_ways = routes.selectExpr("Carrier", "stack(2, src, dst, dst, src) AS (src, dst)").distinct()
-    members = spread_minimum(both_ways, seed=F.col("node"), offer=F.col("label"), scope=["Carrier"])
-    members = members.toDF("Carrier", "airport", "network")
+    both_ways = routes.selectExpr("Carrier", "stack(2, src, dst, dst, src) AS (src, dst)")
+    seeds = both_ways.groupBy("Carrier", F.col("src").alias("node")).agg(F.min(F.least("src", "dst")).alias("label"))
+    members = spread_minimum(both_ways, seeds, F.col("label"), scope=["Carrier"]).toDF("Carrier", "airport", "network")
     departures = routes.groupBy("Carrier", F.col("src").alias("airport")).agg(F.sum("weight").alias("flights"))
-    networks = (
-        members.join(departures, ["Carrier", "airport"], "left")
-        .groupBy("Carrier", "network")
-        .agg(F.count("*").alias("network_airports"), F.sum("flights").alias("network_flights"))
+    network = Window.partitionBy("Carrier", "network")
+    return members.join(departures, ["Carrier", "airport"], "left").select(
+        *members.columns,
+        F.count("*").over(network).alias("network_airports"),
+        F.sum("flights").over(network).alias("network_flights"),
     )
-    return members.join(networks, ["Carrier", "network"]).select(*members.columns, "network_airports", "network_flights")
 
 
 def earliest_arrivals(flights: DataFrame, start: str, connection_minutes: int = MIN_CONNECTION_MINUTES) -> DataFrame:
     """For each date, the earliest landing at every airport that the date's flights reach from ``start``.
 
     All dates are solved together. An airport's label is the second from which a passenger can
-    leave it again.
+    leave it again. Of a route's flights that leave together, only the first to land matters.
     """
     change = connection_minutes * MINUTE
-    ends = [F.col("Origin").alias("src"), F.col("Dest").alias("dst")]
     timetable = staged(
-        flights.where(joins_two_airports() & (F.col("ScheduledElapsedTime") > 0))
-        .groupBy("FlightDate", *ends, departure_second().alias("leaves"))
+        _as_edges(flights.where((F.col("ScheduledElapsedTime") > 0) & (F.col("Dest") != start)))
+        .groupBy("FlightDate", "src", "dst", departure_second().alias("leaves"))
         .agg((F.min(landing_second()) + change).alias("ready")),
         "timetable",
     )
+    from_start = F.col("src") == start
+    first_legs = timetable.where(from_start).withColumnRenamed("dst", "node")
+    direct = first_legs.groupBy("FlightDate", "node").agg(F.min("ready").alias("label"))
     reached = spread_minimum(
-        timetable,
-        seed=F.when(F.col("node") == start, F.unix_date("FlightDate").cast("bigint") * DAY),
+        timetable.where(~from_start),
+        seeds=direct,
         offer=F.col("ready"),
         scope=["FlightDate"],
         usable=F.col("label") <= F.col("leaves"),
     )
-    landings = reached.where(F.isnotnull("label") & (F.col("node") != start)).select(
+    return reached.join(direct.withColumnRenamed("label", "directly"), ["FlightDate", "node"], "left").select(
         "FlightDate",
         F.col("node").alias("airport"),
         add_seconds(epoch(), F.col("label") - change).alias("earliest_arrival"),
+        F.isnotnull("directly").alias("has_direct"),
     )
-    direct = timetable.where(F.col("src") == start).select("FlightDate", F.col("dst").alias("airport")).distinct()
-    marked = landings.join(direct.withColumn("has_direct", F.lit(True)), ["FlightDate", "airport"], "left")
-    return marked.fillna({"has_direct": False})
 
 
 def hub_connections(
@@ -103,10 +109,9 @@ def hub_connections(
             "ready": F.when(F.col("ScheduledElapsedTime") > 0, landing_second() + min_minutes * MINUTE),
         }
     )
+    both_ends = "stack(2, Origin, Dest, leaves, false, Dest, Origin, ready, true) AS (airport, other, second, lands)"
     events = (
-        timed.selectExpr(
-            "Carrier", "stack(2, Origin, Dest, leaves, false, Dest, Origin, ready, true) AS (airport, other, second, lands)"
-        )
+        timed.selectExpr("Carrier", both_ends)
         .where(F.isnotnull("second"))
         .groupBy(*station, "other", "second")
         .agg(F.count_if("lands").alias("landings"), F.count_if(~F.col("lands")).alias("departures"))

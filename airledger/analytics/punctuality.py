@@ -16,7 +16,8 @@ def median_delay_by_carrier(flights: DataFrame, carriers: DataFrame) -> DataFram
     """Each carrier's flights and median delays. Null, empty and unlisted carriers keep their own rows."""
     counts = histogram(flights, ["Carrier"], BOTH_DELAYS)
     figures = {"flights": DEP.rows(), "median_dep_delay": DEP.median(), "median_arr_delay": ARR.median()}
-    return CARRIER.follow(summarize(counts, ["Carrier"], **figures), carriers).select("Carrier", "CarrierName", *figures)
+    named = CARRIER.follow(summarize(counts, ["Carrier"], **figures), carriers)
+    return named.select("Carrier", "CarrierName", *figures)
 
 
 def median_delay_by_route(flights: DataFrame) -> DataFrame:

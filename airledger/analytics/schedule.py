@@ -53,10 +53,11 @@ def route_changes(flights: DataFrame) -> DataFrame:
         F.when(F.isnull("before"), "opened").when(F.add_months("before", 1) < month, "resumed").otherwise("continued")
     )
     absence = F.when(breaks(F.col("after") == following), "dropped")
-    events = months.select("Carrier", F.stack(F.lit(2), month, presence, following, absence).alias("month_start", "event"))
+    events = F.stack(F.lit(2), month, presence, following, absence).alias("month_start", "event")
     event = F.col("event")
     changes = (
-        events.where(event.isNotNull())
+        months.select("Carrier", events)
+        .where(event.isNotNull())
         .groupBy("month_start", "Carrier")
         .agg(
             F.count_if(event != "dropped").alias("routes"),

@@ -25,6 +25,15 @@ def _value_parser(annotation) -> Callable:
     return optional
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.annotation is bool:
+        reading = {"action": argparse.BooleanOptionalAction}
+    else:
+        reading = {"type": _value_parser(parameter.annotation)}
+    flag = "--" + parameter.name.replace("_", "-")
+    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="airledger", description="Run a flight data job on Spark.")
@@ -36,10 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save-to", metavar="PATH", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print otherwise")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            is_switch = parameter.annotation is bool
-            how = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": _value_parser(parameter.annotation)}
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
+            _add_option(command, parameter)
     return parser
 
 

@@ -7,6 +7,7 @@ weighted row first; training then loops over a table that hardly grows with the
 
 from datetime import date
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -53,28 +54,37 @@ def _gain_categories() -> dict[str, Column]:
 
 
 def _with_features(rows: DataFrame, categories: list[str]) -> DataFrame:
-    hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=categories, categoricalCols=categories, outputCol="features")
-    return hasher.transform(rows)
+    hasher = FeatureHasher(inputCols=categories, categoricalCols=categories, outputCol="features")
+    return hasher.setNumFeatures(_HASH_SLOTS).transform(rows)
 
 
-def _training_table(cells: DataFrame, categories: list[str], prior_labels: list[float]) -> tuple[DataFrame, float]:
-    """Stored weighted rows with features, and their total weight.
+def _fit(
+    regression: type[LogisticRegression | LinearRegression],
+    cells: DataFrame,
+    categories: list[str],
+    penalty: float,
+    prior_labels: list[float],
+) -> Model:
+    """Fit a ridge regression to rows of categories with a ``label`` and a ``weight``.
 
     One row without categories for each of ``prior_labels`` keeps the fit defined when there are
     no flights, or only flights that ended alike.
     """
     prior = cells.sparkSession.range(1).select(F.explode(F.lit(prior_labels)).alias("label"), F.lit(1).alias("weight"))
     stored = staged(stack([cells, prior]), "training")
-    return _with_features(stored, categories), stored.agg(F.sum("weight")).first()[0]
+    # MLlib penalizes the mean loss, so the same penalty must shrink as the flights grow.
+    strength = penalty / stored.agg(F.sum("weight")).first()[0]
+    estimator = regression(weightCol="weight", regParam=strength, standardization=False, tol=1e-4)
+    return estimator.fit(_with_features(stored, categories))
 
 
 def train_risk_model(flights: DataFrame) -> LogisticRegressionModel:
     """Learn the chance of a late arrival from carrier, airports, hour and weekday."""
     categories = _risk_categories()
-    known = flights.where(F.isnotnull("ArrDelay")).withColumns({**categories, "label": is_late("ArrDelay").cast("double")})
-    cells = known.groupBy(*categories, "label").agg(F.count("*").alias("weight"))
-    table, weight = _training_table(cells, list(categories), [0.0, 1.0])
-    return LogisticRegression(weightCol="weight", regParam=_RISK_PENALTY / weight, standardization=False, tol=1e-4).fit(table)
+    known = flights.where(F.isnotnull("ArrDelay")).withColumns(categories)
+    outcome = is_late("ArrDelay").cast("double").alias("label")
+    cells = known.groupBy(*categories, outcome).agg(F.count("*").alias("weight"))
+    return _fit(LogisticRegression, cells, list(categories), _RISK_PENALTY, prior_labels=[0.0, 1.0])
 
 
 def with_late_probability(flights: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -110,9 +120,9 @@ def impute_arrival_delay(flights: DataFrame, holdout_from: date) -> DataFrame:
 
     change = F.col("ArrDelay").cast("bigint") - F.col("DepDelay")
     limited = F.greatest(F.lit(-_GAIN_LIMIT), F.least(F.lit(_GAIN_LIMIT), change))
-    cells = departed.where(teaches).groupBy(*categories).agg(F.avg(limited).alias("label"), F.count("*").alias("weight"))
-    table, weight = _training_table(cells, list(categories), [-1.0, 1.0])
-    model = LinearRegression(weightCol="weight", regParam=_GAIN_PENALTY / weight, standardization=False, tol=1e-4).fit(table)
+    past = departed.where(teaches)
+    cells = past.groupBy(*categories).agg(F.avg(limited).alias("label"), F.count("*").alias("weight"))
+    model = _fit(LinearRegression, cells, list(categories), _GAIN_PENALTY, prior_labels=[-1.0, 1.0])
 
     return model.transform(_with_features(departed.where(~teaches), list(categories))).select(
         *FLIGHT_KEY,

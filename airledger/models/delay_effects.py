@@ -35,10 +35,13 @@ def _fit(observations: DataFrame, max_direct_levels: int) -> DataFrame:
     regression = LinearRegression(weightCol="weight", fitIntercept=False, solver=solver, maxIter=10_000, tol=1e-12)
     model = regression.fit(encoder.transform(observations))
     effects = _balanced(dict(zip(encoder.vocabulary, model.coefficients.toArray(), strict=True)))
-    return observations.sparkSession.createDataFrame(pa.table({"level": list(effects), "effect_minutes": list(effects.values())}))
+    table = pa.table({"level": list(effects), "effect_minutes": list(effects.values())})
+    return observations.sparkSession.createDataFrame(table)
 
 
-def departure_delay_effects(flights: DataFrame, penalty: float = 10, max_direct_levels: int = MAX_DIRECT_LEVELS) -> DataFrame:
+def departure_delay_effects(
+    flights: DataFrame, penalty: float = 10, max_direct_levels: int = MAX_DIRECT_LEVELS
+) -> DataFrame:
     """Each carrier's, origin's and hour's ``effect_minutes`` around the mean delay, beside its plain mean.
 
     The effects minimize the flights' squared errors plus ``penalty`` times their own squares.
@@ -65,7 +68,9 @@ def departure_delay_effects(flights: DataFrame, penalty: float = 10, max_direct_
     else:
         observed = cells.select("levels", "weight", (F.col("minutes") / F.col("weight") - overall).alias("label"))
         # One observation of zero per level is exactly the penalty, however MLlib scales its own.
-        zeros = plain.select(F.array("level").alias("levels"), F.lit(penalty).alias("weight"), F.lit(0.0).alias("label"))
+        zeros = plain.selectExpr("array(level) AS levels", "0D AS label").withColumn("weight", F.lit(penalty))
         fitted = plain.join(_fit(stack([observed, zeros]), max_direct_levels), "level")
     name = F.split("level", "=", 2)
-    return fitted.select(name[0].alias("factor"), name[1].alias("factor_value"), "flights", "mean_dep_delay", "effect_minutes")
+    return fitted.select(
+        name[0].alias("factor"), name[1].alias("factor_value"), "flights", "mean_dep_delay", "effect_minutes"
+    )

@@ -1,8 +1,8 @@
 """Graph algorithms as loops of joins and aggregations over an edge table with ``src`` and ``dst``.
 
-Every node gets an edge to itself, along which it passes its own state. A step then mentions the
-previous step just once, so several steps chain into one linear plan between two checkpoints.
-Offers to a node are combined before each shuffle, which keeps hubs from overloading a task.
+A step mentions the previous step just once, so several steps chain into one linear plan between
+two checkpoints. Offers to a node are combined before each shuffle, which keeps hubs from
+overloading a task. The number of tasks follows the number of edges.
 """
 
 from collections.abc import Sequence
@@ -14,52 +14,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.columns import stack
-from airledger.operators.sizing import fits_broadcast
 from airledger.sources.scratch import checkpointed, staged
 
 EDGES_PER_TASK = 250_000
 
-_SPREAD_STEPS = 5
+_SPREAD_STEPS = 4
 _RANK_STEPS = 12
 
 
-def _with_own_edges(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, int]:
-    """The stored edges, plus one marked ``own`` per node, and the number of tasks that they call for."""
-    nodes = edges.select(*scope, F.explode(F.array("src", "dst")).alias("src")).distinct()
-    own = nodes.withColumns({"dst": F.col("src"), "own": F.lit(True)})
-    links = staged(stack([edges.withColumn("own", F.lit(False)), own]), "edges")
-    return links, max(1, ceil(links.count() / EDGES_PER_TASK))
+def _tasks_for(edges: DataFrame) -> int:
+    return max(1, ceil(edges.count() / EDGES_PER_TASK))
 
 
 def spread_minimum(
-    edges: DataFrame, seed: Column, offer: Column, scope: Sequence[str] = (), usable: Column | None = None
+    edges: DataFrame, seeds: DataFrame, offer: Column, scope: Sequence[str] = (), usable: Column | None = None
 ) -> DataFrame:
-    """The least ``label`` that can reach each ``node`` of each ``scope``; null if none can.
+    """The least ``label`` that can reach each ``node`` of each ``scope``; a node that none can has no row.
 
-    A node starts with ``seed``, an expression of ``node``. Along every edge that is ``usable`` it
-    then makes an ``offer``, both being expressions of its ``label`` and the edge's columns. Only
-    nodes that just improved make offers, and the loop runs for as long as any does.
+    ``seeds`` gives some nodes a first label. Along every edge that is ``usable`` a node then makes
+    an ``offer``, both being expressions of its ``label`` and the edge's columns. Only nodes that
+    just improved make offers, and the loop runs for as long as any does. It reads ``edges`` again
+    in every round, so they should be stored.
     """
-    links, tasks = _with_own_edges(edges, scope)
-    nodes = links.where("own").select(*scope, F.col("src").alias("node"))
-    state = nodes.select(*scope, F.col("node").alias("src"), seed.alias("label"), seed.isNotNull().alias("improved"))
-    # The state always has one row per node. If it can go to the edges, many edges are never shuffled.
-    travels = tasks > 1 and fits_broadcast(state)
-
-    own = F.col("own")
-    active = own | (F.col("improved") if usable is None else F.col("improved") & usable)
-    held = F.min(F.when(own, F.col("label")))
-    best = F.min(F.when(own, F.col("label")).otherwise(offer))
-    receiver = F.col("dst").alias("src")
-    outcome = [best.alias("label"), (~best.eqNullSafe(held)).alias("improved")]
+    is_large = _tasks_for(edges) > 1
+    links = edges.withColumnsRenamed({name: f"_edge_{name}" for name in scope})
+    leaves_node = [F.col("src") == F.col("node"), *[F.col(f"_edge_{name}") == F.col(name) for name in scope]]
+    is_followed = [*leaves_node, F.col("improved"), F.lit(True) if usable is None else usable]
+
+    # Beside its offer along each edge, a node passes on the label that it ``held`` to itself.
+    node, label = F.col("node"), F.col("label")
+    messages = F.stack(F.lit(2), node, label, label, F.col("dst"), offer, F.lit(None)).alias("node", "label", "held")
+    outcome = [F.min("label").alias("label"), (~F.min("label").eqNullSafe(F.min("held"))).alias("improved")]
+
+    state = seeds.withColumn("improved", F.lit(True))
     while True:
-        state = state if travels else state.repartition(tasks, *scope, "src")
+        state = state if is_large else state.repartition(1)
         for _ in range(_SPREAD_STEPS):
-            offers = (F.broadcast(state) if travels else state).join(links, [*scope, "src"]).where(active)
-            state = offers.groupBy(*scope, receiver).agg(*outcome)
+            # Hashing the state, which has one row per node, spares the edges a sort in every step.
+            reached = (state.hint("shuffle_hash") if is_large else state).join(links, is_followed, "left")
+            state = reached.select(*scope, messages).where(node.isNotNull()).groupBy(*scope, "node").agg(*outcome)
         state = checkpointed(state)
         if state.where("improved").isEmpty():
-            return state.select(*scope, F.col("src").alias("node"), "label")
+            return state.drop("improved")
+
+
+def _with_own_edges(edges: DataFrame) -> DataFrame:
+    """The stored edges, plus one marked ``own`` per node, along which it hands its history to the next step."""
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    own = nodes.withColumns({"dst": F.col("src"), "own": F.lit(True)})
+    return staged(stack([edges.withColumn("own", F.lit(False)), own]), "edges")
 
 
 def _iterate_scores(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
@@ -105,7 +108,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         raise ValueError(f"damping must be at least 0 and below 1: {damping}")
     sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
     shares = edges.join(sent, "src").select("src", "dst", (F.col("weight") / F.col("sent")).alias("share"))
-    links, tasks = _with_own_edges(shares, ())
+    links = _with_own_edges(shares)
+    tasks = _tasks_for(links)
 
     latest = F.col(f"x{_RANK_STEPS}")
     scores = links.where("own").select("src", F.lit(1.0).alias("x0"))

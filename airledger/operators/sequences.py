@@ -26,7 +26,9 @@ class Ordering:
     group: Sequence[str]
     order: Sequence[str]
 
-    def split(self, rows: DataFrame, max_rows: int = MAX_GROUP_ROWS, census: DataFrame | None = None) -> list[DataFrame]:
+    def split(
+        self, rows: DataFrame, max_rows: int = MAX_GROUP_ROWS, census: DataFrame | None = None
+    ) -> list[DataFrame]:
         """The rows as one or two tables of whole groups, to be handed to the methods below.
 
         Groups are counted in ``census`` if it is given: any table that is cheaper to scan than

@@ -20,7 +20,9 @@ def flight_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Outputs(spark, output_dir).publish("quarantined_flights", rejected)
 
 
-def dimension_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None) -> DataFrame:
+def dimension_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """Quarantine the airport, carrier and aircraft entries that cleaning drops, and count them by key and reason."""
     layers = Layers(spark, data_dir)
     stored = Outputs(spark, output_dir).publish_all(

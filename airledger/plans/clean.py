@@ -22,7 +22,9 @@ def clean_airports(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Outputs(spark, output_dir).publish("clean_airports", cleaned)
 
 
-def clean_carriers(spark: SparkSession, data_dir: str, output_dir: str | None = None, upper_first: bool = False) -> DataFrame:
+def clean_carriers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, upper_first: bool = False
+) -> DataFrame:
     """Publish one row per carrier code, with its most descriptive name."""
     cleaned = carriers.clean_carriers(read_raw(spark, data_dir, "raw_carriers"), upper_first=upper_first)
     return Outputs(spark, output_dir).publish("clean_carriers", cleaned)
@@ -34,7 +36,9 @@ def harmonise_carrier_dumps(spark: SparkSession, data_dir: str, output_dir: str
     return Outputs(spark, output_dir).publish("combined_carriers", combined)
 
 
-def clean_planes(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None) -> DataFrame:
+def clean_planes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """Publish the register entries that have a tail and a possible year of manufacture."""
     cleaned = planes.clean_planes(read_raw(spark, data_dir, "raw_planes"), as_of=as_of)
     return Outputs(spark, output_dir).publish("clean_planes", cleaned)
@@ -45,7 +49,9 @@ def clean_flights_logic(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.standardize_flights(read_raw(spark, data_dir, "raw_flights"))
 
 
-def clean_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "raw_flights") -> DataFrame:
+def clean_flights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "raw_flights"
+) -> DataFrame:
     """Publish one clean row per flight of a feed; ``raw_<name>`` becomes ``clean_<name>``."""
     cleaned = flights.clean_flights(read_raw(spark, data_dir, table))
     return Outputs(spark, output_dir).publish(f"clean_{table.removeprefix('raw_')}", cleaned)
@@ -83,7 +89,8 @@ def flights_key_sample(spark: SparkSession, data_dir: str, rate: float = 0.1, se
 def repair_overnight_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each flight's four times on their true days, so that durations across midnight make sense."""
     repaired = repair.repair_overnight_times(Layers(spark, data_dir).flights())
-    return repaired.select(*FLIGHT_KEY, "ScheduledDepTime", "ActualDepTime", "ScheduledArrTime", "ActualArrTime", "was_repaired")
+    times = ["ScheduledDepTime", "ActualDepTime", "ScheduledArrTime", "ActualArrTime"]
+    return repaired.select(*FLIGHT_KEY, *times, "was_repaired")
 
 
 def backfill_missing_delays(spark: SparkSession, data_dir: str) -> DataFrame:

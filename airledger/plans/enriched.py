@@ -26,7 +26,9 @@ def flights_enriched_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_flights(layers.flights(), layers.dimensions().as_objects()).drop(AUDIT_COLUMN)
 
 
-def medallion_build(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None) -> DataFrame:
+def medallion_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """Build the four clean datasets and the enriched one, skipping those that are up to date."""
     return medallion.build(spark, data_dir, Outputs(spark, output_dir).path, as_of)
 

@@ -59,7 +59,9 @@ def flight_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.with_link_details(layers.flights().select(*FLIGHT_KEY, "TailNum"), layers.dimensions())
 
 
-def flights_arriving_at(spark: SparkSession, data_dir: str, object_key: str = HOME_AIRPORT, link: str = "dest") -> DataFrame:
+def flights_arriving_at(
+    spark: SparkSession, data_dir: str, object_key: str = HOME_AIRPORT, link: str = "dest"
+) -> DataFrame:
     """Show the flights arriving at an airport or, by ``link``, those of an ``origin``, ``carrier`` or ``aircraft``."""
     layers = Layers(spark, data_dir)
     found = objects.linked_flights(layers.flights(), layers.dimensions(), link, object_key)

@@ -14,7 +14,9 @@ from airledger.sources.raw import type_faults
 from airledger.sources.scratch import staged
 
 
-def ingest_flights_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, drops: str | None = None) -> DataFrame:
+def ingest_flights_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, drops: str | None = None
+) -> DataFrame:
     """Load CSV flight drops as ``raw_flights``, setting malformed lines aside in ``quarantined_lines``.
 
     Lines come from the text files at ``drops``, or else from the table ``raw_flight_lines``.

@@ -39,7 +39,8 @@ def predict_late_arrival(
 
 def impute_arrival_delay(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """Estimate the arrival delay of departed flights that lack one, and of a holdout to judge it by."""
-    return arrivals.impute_arrival_delay(Layers(spark, data_dir).flights(), holdout_from)
+    flights = Layers(spark, data_dir).stored_flights(*FLIGHT_KEY, "ScheduledElapsedTime", "DepDelay", "ArrDelay")
+    return arrivals.impute_arrival_delay(flights, holdout_from)
 
 
 def cluster_airports(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:

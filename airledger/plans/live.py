@@ -16,28 +16,38 @@ def _calendar(daily: bool) -> Calendar:
     return BY_DAY if daily else BY_MONTH
 
 
-def stream_flights_enriched(spark: SparkSession, data_dir: str, output_dir: str | None = None, daily: bool = False) -> DataFrame:
+def stream_flights_enriched(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, daily: bool = False
+) -> DataFrame:
     """Keep the enriched flights current as raw flight files arrive."""
     dimensions = Layers(spark, data_dir).dimensions()
     enriched = EnrichedFlights(spark, Outputs(spark, output_dir).path, dimensions, _calendar(daily))
     return enriched.catch_up(data_dir).drop(AUDIT_COLUMN)
 
 
-def stream_flight_status(spark: SparkSession, data_dir: str, output_dir: str | None = None, daily: bool = False) -> DataFrame:
+def stream_flight_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, daily: bool = False
+) -> DataFrame:
     """Keep a board of each flight's latest status from messages that come late, twice and out of order."""
     return StatusBoard(spark, Outputs(spark, output_dir).path, _calendar(daily)).catch_up(data_dir)
 
 
-def stream_hourly_departures(spark: SparkSession, data_dir: str, output_dir: str | None = None, daily: bool = False) -> DataFrame:
+def stream_hourly_departures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, daily: bool = False
+) -> DataFrame:
     """Monitor each airport's reported departures and their delays over a sliding hour."""
     return HourlyDepartures(spark, Outputs(spark, output_dir).path, _calendar(daily)).catch_up(data_dir)
 
 
-def stream_disruption_episodes(spark: SparkSession, data_dir: str, output_dir: str | None = None, daily: bool = False) -> DataFrame:
+def stream_disruption_episodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, daily: bool = False
+) -> DataFrame:
     """Group reports of late departures into disruption episodes per airport."""
     return DisruptionEpisodes(spark, Outputs(spark, output_dir).path, _calendar(daily)).catch_up(data_dir)
 
 
-def stream_overdue_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None, daily: bool = False) -> DataFrame:
+def stream_overdue_arrivals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, daily: bool = False
+) -> DataFrame:
     """Alert on flights reported as departed but not as arrived within twelve hours."""
     return OverdueArrivals(spark, Outputs(spark, output_dir).path, _calendar(daily)).catch_up(data_dir)

@@ -9,6 +9,7 @@ runs AS (
     FROM days
 )
 SELECT TailNum, row_number() OVER (PARTITION BY TailNum ORDER BY min(FlightDate)) AS spell, Carrier,
-    min(FlightDate) AS first_date, max(FlightDate) AS last_date, count(*) AS active_days, sum(flights)::BIGINT AS flights
+    min(FlightDate) AS first_date, max(FlightDate) AS last_date, count(*) AS active_days,
+    sum(flights)::BIGINT AS flights
 FROM runs
 GROUP BY TailNum, Carrier, run

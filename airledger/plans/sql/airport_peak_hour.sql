@@ -6,4 +6,6 @@ WITH spans AS (
         ON f.Origin = s.Origin AND ScheduledDepTime >= peak_start AND ScheduledDepTime < peak_start + INTERVAL 1 HOUR
     GROUP BY ALL
 )
-SELECT * FROM spans QUALIFY row_number() OVER (PARTITION BY Origin, month_start ORDER BY departures DESC, peak_start) = 1
+SELECT *
+FROM spans
+QUALIFY row_number() OVER (PARTITION BY Origin, month_start ORDER BY departures DESC, peak_start) = 1

@@ -5,7 +5,8 @@ WITH layouts AS (
     UNION ALL SELECT 'raw_planes', list(column_name) FROM (DESCRIBE raw_planes)
 ),
 positions AS (
-    SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INTEGER AS column_position FROM layouts
+    SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INTEGER AS column_position
+    FROM layouts
 ),
 cells AS (
     SELECT 'raw_flights' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_flights)

@@ -3,8 +3,10 @@ WITH scheduled AS (
 ),
 shifts AS (
     SELECT *,
-        floor((epoch(ScheduledDepTime) + 60e0 * coalesce(DepDelay, 0) - epoch(ActualDepTime)) / 86400 + 0.5) AS dep_days,
-        floor((epoch(arrival) + 60e0 * coalesce(ArrDelay, DepDelay, 0) - epoch(ActualArrTime)) / 86400 + 0.5) AS arr_days
+        floor((epoch(ScheduledDepTime) + 60e0 * coalesce(DepDelay, 0) - epoch(ActualDepTime)) / 86400 + 0.5)
+            AS dep_days,
+        floor((epoch(arrival) + 60e0 * coalesce(ArrDelay, DepDelay, 0) - epoch(ActualArrTime)) / 86400 + 0.5)
+            AS arr_days
     FROM scheduled
 )
 SELECT FlightDate, Carrier, FlightNumber, Origin, Dest, ScheduledDepTime,

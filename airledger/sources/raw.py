@@ -27,14 +27,15 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(path) if path.endswith(".parquet") else read_csv(spark, path, table)
 
 
-def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read CSV files that start with a header and hold one record per line.
+def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
+    """Read well-formed CSV files that start with a header.
 
     Columns get the table's declared types, without an inference pass; undeclared ones stay text,
-    and values that don't fit their type are null. For drops whose lines may be broken, use
-    `airledger.sources.csv_lines`, which sets those lines aside.
+    and values that don't fit their type are null. Quoted values may hold line breaks, for which
+    Spark reads each file in one task; without ``multi_line`` it splits large files. For drops
+    whose lines may be broken, use `airledger.sources.csv_lines`, which sets those lines aside.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, nullValue="\0")
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, nullValue="\0", multiLine=multi_line)
     declared = {find_column(text, name): kind for name, kind in RAW_LAYOUTS.get(table, {}).items()}
     return text.select(*[column(name).try_cast(declared.get(name, "string")).alias(name) for name in text.columns])
 

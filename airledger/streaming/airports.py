@@ -35,7 +35,8 @@ class HourlyDepartures(LiveResult):
             valid_messages(delivery)
             .dropna(subset=["Origin", MESSAGE_TIME, "ActualDepTime"])
             .where(F.isnull("ActualArrTime"))
-            .select(MESSAGE_ID, MESSAGE_TIME, "Origin", "DepDelay", F.explode(F.array_distinct(dates)).alias("filed_on"))
+            .select(MESSAGE_ID, MESSAGE_TIME, "Origin", "DepDelay")
+            .withColumn("filed_on", F.explode(F.array_distinct(dates)))
         )
         seen = self._state("reports", "filed_on")
         derive_periods(seen, self._result("window_start"), remember(seen, reports), self._windows)
@@ -94,7 +95,8 @@ class DisruptionEpisodes(LiveResult):
             F.lit(1).alias("flights"),
             F.max("DepDelay").alias("max_dep_delay"),
         )
-        linked = per_flight.withColumn("slot_before", F.lag("slot").over(Window.partitionBy(*FLIGHT_KEY).orderBy("slot")))
+        slot_before = F.lag("slot").over(Window.partitionBy(*FLIGHT_KEY).orderBy("slot"))
+        linked = per_flight.withColumn("slot_before", slot_before)
         return linked.groupBy("FlightDate", "Origin", "slot", "slot_before").agg(*self._totals())
 
     def _episodes(self, slots: DataFrame) -> DataFrame:

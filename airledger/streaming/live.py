@@ -41,7 +41,9 @@ class LiveResult(ABC):
         """The result as of the last finished delivery."""
         return Dataset(self.spark, self.path).read()
 
-    def start(self, data_dir: str, every: str | None = None, files_per_delivery: int = FILES_PER_DELIVERY) -> StreamingQuery:
+    def start(
+        self, data_dir: str, every: str | None = None, files_per_delivery: int = FILES_PER_DELIVERY
+    ) -> StreamingQuery:
         """Resume from the checkpoint: look for files ``every`` so often (``"1 minute"``), or just once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

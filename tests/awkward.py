@@ -18,6 +18,8 @@ ODD_NUMBERS = [None, "", "NA", "12.0", "-3.7", " 7 ", "+5", "1e3", "12d", "7,5",
 ODD_NUMBERS += ["−4", "٣", "99999999999", "2147483648", "0000000000000000000016", "15.99999999999999999999"]
 ODD_NUMBERS += ["1500", "-800", "720", "-720", "40000000"]
 
+ODD_YEARS = [None, "None", "0", "1899", "9999", "2e3"]
+
 ODD_FIELDS = ["", "NA", '""', '"NA"', '"12"', '"a,b"', '"a""b"', '""""', '"', 'a"b', '"a"b', ' "a"', '"a" ', ",", " 12"]
 ODD_FIELDS += ["12\n", "1.0", "+7", "-", "2147483648", "9223372036854775808", "#x", "a\\", '"a\nb"', "é\U0001f6eb"]
 
@@ -33,7 +35,8 @@ class _Dice(random.Random):
         return self.mostly([on_the_dot + offset], [None, None, 2**63 - 1, -(2**63)], 0.06)
 
     def airport(self):
-        return self.mostly(["V1X", "V1X", "AAA", "BBB", "CCC"], [None, "", " ", " v1x ", "V1X\t", " AAA", "ZZZ", "a/~"])
+        odd = [None, "", " ", " v1x ", "V1X\t", " AAA", "ZZZ", "a/~"]
+        return self.mostly(["V1X", "V1X", "AAA", "BBB", "CCC"], odd)
 
     def tail(self):
         odd = [None, "", "  ", " unknow ", "t1 ", "T1\t", "tä", "Ａ", "\U0001f6eb"]
@@ -64,6 +67,9 @@ class _Dice(random.Random):
         renamed = {"FL_DATE": "Year_Month_Day_Micros", "Carrier": "UniqueCarrier", "FlightNumber": "FlightNum"}
         return row | {name: row[source] for name, source in renamed.items()} | {"DEP_DELAY": row["DepDelay"]}
 
+    def legacy_report(self):
+        return self.other_feed_report() | {"ArrDelay": self.choice([None, -2, 16])}
+
     def messages(self, flights):
         rows = []
         for flight in (self.report() for _ in range(flights)):
@@ -91,7 +97,8 @@ class _Dice(random.Random):
         return self.choice([None, "", " ", "NULL", " N/A ", "n/a", "\tNULL", *names])
 
     def airport_entry(self):
-        texts = {name: self.choice([None, "NA", f"{name} one", f'{name}, "two"']) for name in ("airport", "city", "state")}
+        described = ("airport", "city", "state")
+        texts = {name: self.choice([None, "NA", f"{name} one", f'{name}, "two"']) for name in described}
         position = {name: self.choice([None, 0.0, 12.5, -200.25]) for name in ("lat", "long")}
         code = self.choice([None, "", " ", "V1X", "v1x ", "AAA", "bbb", "BBB\t", "DDD", "A/~"])
         return {"iata": code, "country": "Nowhere", **texts, **position}
@@ -102,7 +109,7 @@ class _Dice(random.Random):
             "type": self.choice([None, "Jet", "jet"]),
             "manufacturer": self.choice([None, "Acme", "ACME "]),
             "model": self.choice([None, "A-1", "A-2"]),
-            "year": self.mostly(["1900", "1999.7", " 2019 ", "2020", "2024"], [None, "None", "0", "1899", "9999", "2e3"], 0.4),
+            "year": self.mostly(["1900", "1999.7", " 2019 ", "2020", "2024"], ODD_YEARS, 0.4),
         }
 
     def with_repeats(self, rows):
@@ -117,7 +124,7 @@ def tables(seed=0):
     repeating = {
         "raw_flights": [dice.report() for _ in range(2500)],
         "raw_flights_partner": [dice.other_feed_report() for _ in range(600)],
-        "raw_flights_legacy": [dice.other_feed_report() | {"ArrDelay": dice.choice([None, -2, 16])} for _ in range(600)],
+        "raw_flights_legacy": [dice.legacy_report() for _ in range(600)],
         "raw_flight_updates": dice.messages(300),
         "raw_airports": [dice.airport_entry() for _ in range(14)],
         "raw_planes": [dice.plane_entry() for _ in range(30)],
@@ -126,7 +133,7 @@ def tables(seed=0):
         + [{"CARRIER": "NEW", "CARRIER_NAME": "Newly Listed"}],
         "raw_carrier_codes": [{"CarrierCode": dice.carrier_code()} for _ in range(10)] + [{"CarrierCode": "K9"}],
     }
-    lines = [{"line_id": number, "file_name": f"drop{number % 3}.csv", "line_text": dice.line()} for number in range(1500)]
+    lines = [{"line_id": n, "file_name": f"drop{n % 3}.csv", "line_text": dice.line()} for n in range(1500)]
     repeated = {table: dice.with_repeats(rows) for table, rows in repeating.items()}
     repeated["raw_airports"].append({"iata": "ZZZ", "airport": "Zinnia Field", "lat": 12.5, "long": 1.5})
     return repeated | {"raw_flight_lines": lines}

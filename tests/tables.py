@@ -84,7 +84,8 @@ def message(update_id, sent, **changes):
 
 
 def arrow_table(table, rows):
-    return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in LAYOUTS[table].items()}))
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in LAYOUTS[table].items()})
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark, table, rows):

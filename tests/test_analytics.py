@@ -66,8 +66,8 @@ def test_legs_under_one_number_form_a_trip_while_they_connect(spark):
         leg("EEE", "AAA", "12:00"),
         leg("DDD", "FFF", "14:00", FlightNum=2),
     ]
-    trips = schedule.multi_stop_trips(flights_of(spark, *legs))
-    assert rows_of(trips.drop("FlightDate", "Carrier")) == [(1, datetime(2024, 3, 1, 6), "AAA", "DDD", 3, 1, 600, 3, None)]
+    trips = schedule.multi_stop_trips(flights_of(spark, *legs)).drop("FlightDate", "Carrier")
+    assert rows_of(trips) == [(1, datetime(2024, 3, 1, 6), "AAA", "DDD", 3, 1, 600, 3, None)]
 
 
 def test_padding_is_the_time_made_up_on_the_way(spark):
@@ -114,14 +114,16 @@ def test_reported_distances_expose_wrong_positions(spark):
     entries = [{"iata": code, "lat": latitude, "long": longitude} for code, (latitude, longitude) in listed.items()]
     airports = clean_airports(frame(spark, "raw_airports", entries))
     pairs = permutations(true_latitudes.items(), 2)
-    flights = flights_of(spark, *[leg(one, other, Distance=69 * abs(here - there)) for (one, here), (other, there) in pairs])
+    legs = [leg(one, other, Distance=69 * abs(here - there)) for (one, here), (other, there) in pairs]
+    flights = flights_of(spark, *legs)
     verdicts = dict(rows_of(health.airport_position_audit(flights, airports), "iata", "verdict"))
     assert verdicts == dict.fromkeys("ABCDE", "confirmed") | {"F": "swapped", "G": "contradicted", "H": "no_position"}
 
 
 def test_an_unknown_outcome_fails_an_expectation(spark):
     rows = spark.createDataFrame([(1,), (0,), (None,)], "n int")
-    assert rows_of(health.count_failures(rows, "numbers", {"positive": F.col("n") > 0})) == [("numbers", "positive", 3, 2)]
+    failures = health.count_failures(rows, "numbers", {"positive": F.col("n") > 0})
+    assert rows_of(failures) == [("numbers", "positive", 3, 2)]
 
 
 def test_the_cube_gives_medians_that_monthly_medians_could_not(spark):
@@ -134,8 +136,8 @@ def test_the_cube_gives_medians_that_monthly_medians_could_not(spark):
 
 
 def test_one_row_of_the_history_covers_each_moment(spark):
-    arrived = message(2, "2024-03-01 09:00")
-    sent = [arrived, arrived, message(9, "2024-03-01 08:00", ArrTime=None), message(3, "2024-03-01 09:00"), message(4, None)]
+    departed, arrived = message(9, "2024-03-01 08:00", ArrTime=None), message(2, "2024-03-01 09:00")
+    sent = [arrived, arrived, departed, message(3, "2024-03-01 09:00"), message(4, None)]
     rows = history.status_history(valid_messages(frame(spark, "raw_flight_updates", sent)))
     assert rows_of(rows, "update_id", "status", F.hour("valid_from"), F.hour("valid_to")) == [
         (2, "arrived", 9, 9),

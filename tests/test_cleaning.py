@@ -32,7 +32,8 @@ def test_a_narrow_feed_is_standardized(spark):
 
 
 def test_computed_delays_are_cut_and_not_corrected_for_midnight(spark):
-    raw = main_feed(spark, report(leaves="23:50", DepTime=clock("00:10")), report(FlightNum=2, DepTime=clock("07:59:30")))
+    past_midnight = report(leaves="23:50", DepTime=clock("00:10"))
+    raw = main_feed(spark, past_midnight, report(FlightNum=2, DepTime=clock("07:59:30")))
     assert rows_of(clean_flights(raw.drop("DepDelay")), "FlightNumber", "DepDelay") == [(1, -1420), (2, 0)]
 
 
@@ -105,7 +106,10 @@ def test_the_audit_stamp_is_one_value_or_the_one_given(spark):
 def test_consolidation_never_mixes_feeds(spark):
     old = frame(spark, "raw_flights_legacy", [report(Carrier="Q7", TailNum="T9", ArrDelay=None)])
     merged = consolidate_feeds({"old": old, "new": main_feed(spark, report(), report(FlightNum=2))})
-    assert rows_of(merged, "TailNum", "Distance", "feed", "feed_count") == [("T1", 300, "new", 1), ("T9", None, "old", 2)]
+    assert rows_of(merged, "TailNum", "Distance", "feed", "feed_count") == [
+        ("T1", 300, "new", 1),
+        ("T9", None, "old", 2),
+    ]
 
 
 def test_overnight_times_move_to_their_true_day(spark):
@@ -169,7 +173,8 @@ def test_several_aliases_of_one_column(spark):
 
 def test_years_of_manufacture_must_be_possible(spark):
     years = [None, "NA", "0", "1899", "1900", "1999.7", "2020", "2021"]
-    raw = frame(spark, "raw_planes", [{"tailnum": " t1", "year": year} for year in years] + [{"tailnum": " ", "year": "2000"}])
+    entries = [{"tailnum": " t1", "year": year} for year in years]
+    raw = frame(spark, "raw_planes", [*entries, {"tailnum": " ", "year": "2000"}])
     assert rows_of(clean_planes(raw, as_of=date(2020, 1, 1)), "YearManufactured") == [(1900,), (1999,), (2020,)]
     bare = clean_planes(raw.select("tailnum", "model"))
     assert (bare.columns, bare.count()) == (["TailNum", "Model", AUDIT_COLUMN], len(years))

@@ -29,7 +29,8 @@ def test_the_key_sample_is_an_even_tenth(spark, sample_dir, flights):
     sample["month_start"] = [day.replace(day=1) for day in sample.FlightDate]
     sizes = [(len(flights), len(sample))]
     for name in ("Carrier", "Origin", "month_start"):
-        sizes += [(size, (sample[name] == value).sum()) for value, size in flights[name].value_counts().items() if size >= 1000]
+        counts = flights[name].value_counts()
+        sizes += [(size, (sample[name] == value).sum()) for value, size in counts.items() if size >= 1000]
     assert all(abs(chosen - 0.1 * size) <= 1.5 * size**0.5 + 1 for size, chosen in sizes)
 
 
@@ -42,9 +43,10 @@ def test_the_cap_applies_between_validation_and_deduplication(spark, awkward_dir
 
 def test_quantiles_are_close_by_rank(spark, sample_dir, flights):
     known = flights.dropna(subset=["Origin", "DepDelay"])
-    delays = {origin: sorted(group) for origin, group in known.groupby("Origin").DepDelay} | {None: sorted(known.DepDelay)}
+    delays = {origin: sorted(group) for origin, group in known.groupby("Origin").DepDelay}
+    delays[None] = sorted(known.DepDelay)
     estimates = reports.median_delay_approx(spark, sample_dir).collect()
-    assert {row.Origin: row.delay_count for row in estimates} == {origin: len(values) for origin, values in delays.items()}
+    assert {row.Origin: row.delay_count for row in estimates} == {origin: len(delays[origin]) for origin in delays}
     for row in estimates:
         values = delays[row.Origin]
         for name, quantile in QUANTILES.items():
@@ -64,12 +66,13 @@ def test_aircraft_estimates_come_from_stored_sketches(spark, sample_dir, flights
     assert not estimates
 
     spring = flights[flights.month_start.between(date(2024, 3, 1), date(2024, 5, 1))]
-    found = aircraft_in_period(Dataset(spark, tmp_path / "aircraft_sketches").read(), date(2024, 3, 1), date(2024, 5, 1))
+    sketches = Dataset(spark, tmp_path / "aircraft_sketches").read()
+    found = aircraft_in_period(sketches, date(2024, 3, 1), date(2024, 5, 1))
     expected = spring.groupby("Origin").TailNum.nunique().to_dict()
     assert {row.Origin: row.aircraft for row in found.collect()} == pytest.approx(expected, rel=0.05, abs=2)
 
 
 def test_a_sketch_stays_small_for_a_large_fleet(spark):
-    fleet = spark.range(300_000).selectExpr("'AAA' AS Origin", "DATE '2024-03-01' AS FlightDate", "string(id) AS TailNum")
+    fleet = spark.sql("SELECT 'AAA' Origin, DATE '2024-03-01' FlightDate, string(id) TailNum FROM range(300000)")
     size, estimate = aircraft_sketches(fleet).selectExpr("length(tails)", "hll_sketch_estimate(tails)").first()
     assert size < 17_000 and estimate == pytest.approx(300_000, rel=0.03)

@@ -1,6 +1,7 @@
 """Filters, lookups and links, with other parameters than the jobs' defaults."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from airledger.analytics.objects import LINK_KEY, link_targets
 from airledger.cleaning.enrich import Dimensions
 from airledger.cli import build_parser, main
 from airledger.plans import enriched, explore
+from airledger.plans.catalog import JOBS
 from airledger.plans.statements import statement
 from airledger.schema import FLIGHT_KEY
 from airledger.sources.datasets import Dataset
@@ -21,7 +23,10 @@ NO_FILTERS = dict.fromkeys(["carriers", "origins", "destinations", "tails", "fir
     [
         ({}, "true"),
         ({"carriers": []}, "false"),
-        ({"tails": ["T2", "UNKNOWN"], "destinations": ["", "AAA"]}, "TailNum IN ('T2', 'UNKNOWN') AND Dest IN ('', 'AAA')"),
+        (
+            {"tails": ["T2", "UNKNOWN"], "destinations": ["", "AAA"]},
+            "TailNum IN ('T2', 'UNKNOWN') AND Dest IN ('', 'AAA')",
+        ),
         ({"last_date": date(1969, 12, 31)}, "FlightDate <= DATE '1969-12-31'"),
         ({"origins": "AAA", "first_date": date(2024, 3, 1)}, "Origin = 'AAA' AND FlightDate >= DATE '2024-03-01'"),
     ],
@@ -31,7 +36,9 @@ def test_filters_combine(spark, awkward_dir, filters, condition):
     assert_same_rows(explore.dashboard_filter(spark, awkward_dir, **NO_FILTERS | filters), expected)
 
 
-@pytest.mark.parametrize("link, code, key", [("origin", "Origin", "V1X"), ("carrier", "Carrier", "Q7"), ("aircraft", "TailNum", "T1")])
+@pytest.mark.parametrize(
+    "link, code, key", [("origin", "Origin", "V1X"), ("carrier", "Carrier", "Q7"), ("aircraft", "TailNum", "T1")]
+)
 def test_any_link_can_be_followed_backwards(spark, awkward_dir, link, code, key):
     found = explore.flights_arriving_at(spark, awkward_dir, key, link)
     expected = run_sql(f"{statement('detailed_flights')} WHERE {code} = '{key}'", awkward_dir)
@@ -47,7 +54,8 @@ def test_an_unlisted_object_has_no_flights(spark, awkward_dir):
 
 
 def test_a_flight_is_found_by_a_key_with_nulls(spark, awkward_dir):
-    expected = run_sql(f"{statement('detailed_flights')} WHERE Carrier IS NULL AND year(FlightDate) = 2024 LIMIT 1", awkward_dir)
+    any_without_carrier = "WHERE Carrier IS NULL AND year(FlightDate) = 2024 LIMIT 1"
+    expected = run_sql(f"{statement('detailed_flights')} {any_without_carrier}", awkward_dir)
     key = list(expected.select(FLIGHT_KEY).to_pylist()[0].values())
     assert_same_rows(explore.flight_object_view(spark, awkward_dir, *key), expected)
     assert explore.flight_object_view(spark, awkward_dir, *key[:-1], "nowhere").isEmpty()
@@ -80,7 +88,8 @@ def test_the_dashboard_reads_the_monthly_dataset_and_the_cube_once_they_are_stor
 
 
 def test_command_line_options_are_the_job_parameters():
-    options = build_parser().parse_args(["dashboard_filter", "data", "--tails", "T1,T2", "--origins", "", "--last-date", "2024-02-29"])
+    filters = ["--tails", "T1,T2", "--origins", "", "--last-date", "2024-02-29"]
+    options = build_parser().parse_args(["dashboard_filter", "data", *filters])
     assert (options.tails, options.origins, options.last_date) == (["T1", "T2"], None, date(2024, 2, 29))
     assert build_parser().parse_args(["predict_late_arrival", "data", "--no-train"]).train is False
 
@@ -90,3 +99,8 @@ def test_the_command_line_prints_or_saves_a_result(spark, awkward_dir, tmp_path,
     assert_same_rows(spark.read.parquet(str(tmp_path / "shares")), stated("carrier_market_share", awkward_dir))
     main(["worst_delays_per_airport", awkward_dir, "--count", "1"])
     assert "delay_rank" in capsys.readouterr().out
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []

@@ -53,7 +53,8 @@ def test_carrier_codes_keep_capitals_and_digits(spark):
 
 
 def test_carrier_names(spark):
-    expected = {" NULL ": None, "N/A": None, " ": None, "null": "null", "n/a": "n/a", "\tNULL": " NULL", "A \t B": "A B"}
+    expected = {" NULL ": None, "N/A": None, " ": None, "null": "null", "n/a": "n/a"}
+    expected |= {"\tNULL": " NULL", "A \t B": "A B"}
     assert applied(spark, text.carrier_name, "string", list(expected)) == expected
 
 
@@ -65,7 +66,8 @@ def test_dates_are_utc_days(spark):
 
 
 def test_only_the_time_of_day_counts(spark):
-    expected = {tables.clock("14:45") + 999_999: 53_100, tables.clock("24:00"): 0, -1: 86_399, 60_000_000: 60, None: None}
+    expected = {tables.clock("14:45") + 999_999: 53_100, tables.clock("24:00"): 0}
+    expected |= {-1: 86_399, 60_000_000: 60, None: None}
     assert applied(spark, clock.second_of_day, "bigint", list(expected)) == expected
 
 

@@ -44,7 +44,8 @@ def test_a_new_delivery_rebuilds_only_what_depends_on_it(spark, tmp_path):
     enriched.medallion_build(spark, data, output)
     assert built_folders(spark, output) == before
 
-    pq.write_table(arrow_table("raw_carriers", [{"Code": "Q7", "Description": "Quill"}]), f"{data}/raw_carriers.parquet")
+    carriers = arrow_table("raw_carriers", [{"Code": "Q7", "Description": "Quill"}])
+    pq.write_table(carriers, f"{data}/raw_carriers.parquet")
     enriched.medallion_build(spark, data, output)
     rebuilt = {name for name, folders in built_folders(spark, output).items() if folders != before[name]}
     assert rebuilt == {"clean_carriers", "flights_enriched"}
@@ -67,7 +68,15 @@ def built_dir(spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["flights_enriched", "carrier_market_share", "dashboard_filter", "dashboard_drilldown", "aircraft_turnarounds"]
+    "name",
+    [
+        "flights_enriched",
+        "carrier_market_share",
+        "dashboard_filter",
+        "dashboard_drilldown",
+        "delay_outliers",
+        "aircraft_turnarounds",
+    ],
 )
 def test_jobs_run_on_built_datasets_without_the_raw_tables(spark, awkward_dir, built_dir, name):
     assert_same_rows(JOBS[name](spark, built_dir), stated(name, awkward_dir))
@@ -78,7 +87,8 @@ def message_batches(tmp_path):
     tables = awkward.tables()
     messages = tables["raw_flight_updates"]
     random.Random(5).shuffle(messages)
-    return [write_tables(tmp_path / f"batch{part}", **tables | {"raw_flight_updates": messages[part::2]}) for part in range(2)]
+    batches = [tables | {"raw_flight_updates": messages[part::2]} for part in range(2)]
+    return [write_tables(tmp_path / f"batch{part}", **batch) for part, batch in enumerate(batches)]
 
 
 def test_upserts_give_the_same_rows_in_any_batches(spark, awkward_dir, tmp_path):
@@ -98,7 +108,8 @@ def test_refreshed_months_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
         enriched.refresh_enriched_months(spark, second, tmp_path / "out")
     for batch in (second, first):
         enriched.refresh_enriched_months(spark, batch, tmp_path / "out")
-    rebuilt = enrich_flights(enriched.upsert_flight_updates(spark, awkward_dir), Layers(spark, awkward_dir).dimensions())
+    updated = enriched.upsert_flight_updates(spark, awkward_dir)
+    rebuilt = enrich_flights(updated, Layers(spark, awkward_dir).dimensions())
     assert_same_rows(Dataset(spark, tmp_path / "out" / enriched.MONTHLY).read(), rebuilt.drop(AUDIT_COLUMN).toArrow())
 
 

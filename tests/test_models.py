@@ -61,21 +61,23 @@ def test_imputed_delays_beat_the_departure_delay(spark, sample_dir, flights):
     }
     assert np.isfinite(estimates.estimated_arr_delay).all()
     holdout = estimates[estimates.subset == "holdout"]
-    error, plain_error = ((holdout[name] - holdout.ArrDelay).abs().mean() for name in ("estimated_arr_delay", "DepDelay"))
-    assert error <= 0.97 * plain_error
+    errors = holdout[["estimated_arr_delay", "DepDelay"]].sub(holdout.ArrDelay, axis=0).abs().mean()
+    assert errors.estimated_arr_delay <= 0.97 * errors.DepDelay
 
 
 def test_holdout_delays_do_not_leak_into_estimates(spark, awkward_dir):
     odd = Layers(spark, awkward_dir).flights()
     in_holdout = (F.col("FlightDate") >= "2024-10-01") & F.isnotnull("ArrDelay")
     altered = odd.withColumn("ArrDelay", F.when(in_holdout, 500).otherwise(F.col("ArrDelay")))
-    before, after = (by_flight(arrivals.impute_arrival_delay(rows, date(2024, 10, 1)), "estimated_arr_delay") for rows in (odd, altered))
+    estimates = (arrivals.impute_arrival_delay(rows, date(2024, 10, 1)) for rows in (odd, altered))
+    before, after = (by_flight(rows, "estimated_arr_delay") for rows in estimates)
     assert before and after == pytest.approx(before, rel=1e-9)
 
 
 def test_peer_groups_are_compact(spark, sample_dir, flights):
     found = learning.cluster_airports(spark, sample_dir).toArrow().to_pandas().set_index("Origin").sort_index()
-    figures = flights.dropna(subset="DepDelay").groupby("Origin").DepDelay.agg(["count", "median", lambda d: (d > 15).mean()])
+    delays = flights.dropna(subset="DepDelay").groupby("Origin").DepDelay
+    figures = delays.agg(["count", "median", lambda d: (d > 15).mean()])
     figures = figures[figures["count"] >= 20]
     assert list(found.index) == list(figures.index)
     assert found[["flights", "median_dep_delay", "late_share"]].to_numpy() == pytest.approx(figures.to_numpy())
@@ -94,13 +96,16 @@ def test_peer_groups_are_compact(spark, sample_dir, flights):
 def test_delay_effects_solve_the_ridge_equations(spark, request, folder, max_direct_levels):
     data_dir = request.getfixturevalue(folder)
     known = stated("clean_flights", data_dir).to_pandas().dropna(subset=["Carrier", "Origin", "DepDelay"])
-    levels = pd.DataFrame({"carrier": known.Carrier, "origin": known.Origin, "hour": known.ScheduledDepTime.dt.strftime("%H")})
+    hours = known.ScheduledDepTime.dt.strftime("%H")
+    levels = pd.DataFrame({"carrier": known.Carrier, "origin": known.Origin, "hour": hours})
     design = pd.get_dummies(levels, prefix_sep="=", dtype=float)
-    solution = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (known.DepDelay - known.DepDelay.mean()))
+    centred = known.DepDelay - known.DepDelay.mean()
+    solution = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ centred)
 
     result = delay_effects.departure_delay_effects(Layers(spark, data_dir).flights(), 10, max_direct_levels)
     found = {f"{row.factor}={row.factor_value}": row for row in result.collect()}
-    assert {level: row.effect_minutes for level, row in found.items()} == pytest.approx(dict(zip(design, solution)), abs=0.05)
+    effects = {level: row.effect_minutes for level, row in found.items()}
+    assert effects == pytest.approx(dict(zip(design, solution)), abs=0.05)
     assert {level: row.flights for level, row in found.items()} == design.sum().to_dict()
     means = design.T @ known.DepDelay / design.sum()
     assert {level: row.mean_dep_delay for level, row in found.items()} == pytest.approx(means.to_dict())
@@ -116,7 +121,8 @@ def test_hub_scores_of_a_realistic_network(spark, sample_dir):
 
 
 def test_models_cope_with_flights_that_are_all_alike(spark, tmp_path):
-    rows = [report(on, FlightNum=number, DepDelay="7", ArrDelay="7") for on in ("2024-03-01", "2024-11-01") for number in range(20)]
+    dates = ("2024-03-01", "2024-11-01")
+    rows = [report(on, FlightNum=number, DepDelay="7", ArrDelay="7") for on in dates for number in range(20)]
     data = write_tables(tmp_path, raw_flights=rows)
     assert learning.predict_late_arrival(spark, data).where("late_probability < 0.2").count() == 20
     assert learning.impute_arrival_delay(spark, data).where("abs(estimated_arr_delay - 7) < 0.01").count() == 20

@@ -14,7 +14,7 @@ from airledger.operators.histograms import Measure, histogram, summarize
 from airledger.operators.sampling import cap_rows, sample_by_key
 from airledger.operators.sequences import Ordering
 from airledger.operators.spans import Spans
-from tests.checks import KEEP_SMALL_PARTITIONS, NO_BROADCASTS, rows_of, settings
+from tests.checks import KEEP_SMALL_PARTITIONS, rows_of, settings
 
 
 def test_medians_equal_those_of_the_raw_values(spark):
@@ -38,7 +38,8 @@ def test_samples_are_nested_and_depend_on_the_key_alone(spark):
     rows = spark.range(5000)
     tenth, half = (set(rows_of(sample_by_key(rows, ["id"], rate))) for rate in (0.1, 0.5))
     assert tenth < half
-    assert set(rows_of(sample_by_key(rows.where("id < 900").repartition(3), ["id"], 0.1))) == {r for r in tenth if r[0] < 900}
+    fewer = rows.where("id < 900").repartition(3)
+    assert set(rows_of(sample_by_key(fewer, ["id"], 0.1))) == {row for row in tenth if row[0] < 900}
     assert set(rows_of(sample_by_key(rows, ["id"], 0.1, seed=1))) != tenth
     assert [sample_by_key(rows, ["id"], rate).count() for rate in (0, 1)] == [0, 5000]
 
@@ -80,13 +81,12 @@ def test_span_totals_equal_pairwise_sums(spark):
     ]
 
 
-@pytest.mark.parametrize("broadcasts", [{}, NO_BROADCASTS])
-def test_labels_travel_any_distance(spark, monkeypatch, broadcasts):
-    monkeypatch.setattr(graph, "EDGES_PER_TASK", 20)
+@pytest.mark.parametrize("edges_per_task", [20, 100])
+def test_labels_travel_any_distance(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", edges_per_task)
     chain = spark.createDataFrame([(node, node + 1) for node in range(23)] + [(50, 0)], "src int, dst int")
-    with settings(spark, broadcasts):
-        reached = graph.spread_minimum(chain, seed=F.when(F.col("node") == 0, 0), offer=F.col("label") + 1)
-    assert rows_of(reached) == [(node, node) for node in range(24)] + [(50, None)]
+    reached = graph.spread_minimum(chain, spark.createDataFrame([(0, 0)], "node int, label int"), F.col("label") + 1)
+    assert rows_of(reached) == [(node, node) for node in range(24)]
 
 
 def solved_page_rank(edges, damping=0.85):

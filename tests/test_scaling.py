@@ -48,7 +48,9 @@ def test_date_ranges_reach_the_scan(spark, sample_dir):
     assert re.search(r"PushedFilters.*GreaterThanOrEqual\(Year_Month_Day_Micros.*LessThan\(Year_Month_Day_Micros", plan)
 
 
-@pytest.mark.parametrize("job, condition", [(clean.flights_key_sample, "xxhash64"), (explore.flights_arriving_at, "V1X")])
+@pytest.mark.parametrize(
+    "job, condition", [(clean.flights_key_sample, "xxhash64"), (explore.flights_arriving_at, "V1X")]
+)
 def test_conditions_on_the_key_apply_before_the_shuffle(spark, sample_dir, job, condition):
     plan = plan_of(job(spark, sample_dir))
     assert condition in re.search(r"Exchange hashpartitioning\([^\n]*FlightDate(.*?)FileScan", plan, re.DOTALL)[1]

@@ -119,8 +119,11 @@ def test_fingerprints_follow_the_files(spark, tmp_path):
 
 
 def test_csv_tables_get_their_declared_types(spark, tmp_path):
-    (tmp_path / "raw_airports.csv").write_text('iata,airport,LAT,gates\nAAA,"Alder, ""Old"" Field",1.5,07\n"",,NA,\n')
-    assert rows_of(read_raw(spark, tmp_path, "raw_airports")) == [("", None, None, None), ("AAA", 'Alder, "Old" Field', 1.5, "07")]
+    (tmp_path / "raw_airports.csv").write_text('iata,airport,LAT,gates\nAAA,"Alder,\n""Old"" Field",1.5,07\n"",,NA,\n')
+    assert rows_of(read_raw(spark, tmp_path, "raw_airports")) == [
+        ("", None, None, None),
+        ("AAA", 'Alder,\n"Old" Field', 1.5, "07"),
+    ]
     with pytest.raises(FileNotFoundError, match="raw_planes"):
         read_raw(spark, tmp_path, "raw_planes")
 
