@@ -49,9 +49,9 @@ def aircraft_by_month(sketches: DataFrame) -> DataFrame:
     )
 
 
-def aircraft_in_period(sketches: DataFrame, first_month: date, last_month: date) -> DataFrame:
+def aircraft_in_period(sketches: DataFrame, first_month: date | None, last_month: date | None) -> DataFrame:
     """From `aircraft_sketches`, each airport's flights and different aircraft over any run of whole months."""
-    chosen = date_between(F.col("month_start"), first_month.replace(day=1), last_month)
+    chosen = date_between(F.col("month_start"), first_month and first_month.replace(day=1), last_month)
     aircraft = F.hll_sketch_estimate(F.hll_union_agg("tails")).alias("aircraft")
     return sketches.where(chosen).groupBy("Origin").agg(F.sum("flights").alias("flights"), aircraft)
 

@@ -15,16 +15,14 @@ from airledger.cleaning.rules import breaks
 from airledger.functions.numbers import floor_to
 from airledger.functions.text import has_text
 from airledger.operators.histograms import histogram, summarize
-from airledger.operators.joins import join_null_safe, look_up
+from airledger.operators.joins import look_up
 from airledger.schema import ON_TIME_MINUTES
 
 
-def _aircraft_days(flights: DataFrame) -> DataFrame:
-    return flights.groupBy("TailNum", "FlightDate").agg(
-        F.count("*").alias("flights"),
-        F.sum("Distance").alias("total_distance"),
-        F.sum("ScheduledElapsedTime").alias("scheduled_minutes"),
-    )
+def _aircraft_days(flights: DataFrame, **summed: str) -> DataFrame:
+    """Per tail and date, the number of ``flights`` and the sums of some columns under the names given."""
+    sums = [F.sum(source).alias(name) for name, source in summed.items()]
+    return flights.groupBy("TailNum", "FlightDate").agg(F.count("*").alias("flights"), *sums)
 
 
 def fleet_usage(flights: DataFrame, planes: DataFrame) -> DataFrame:
@@ -32,7 +30,7 @@ def fleet_usage(flights: DataFrame, planes: DataFrame) -> DataFrame:
     day_before = F.lag("FlightDate").over(Window.partitionBy("TailNum").orderBy("FlightDate"))
     sums = ["flights", "total_distance", "scheduled_minutes"]
     usage = (
-        _aircraft_days(flights)
+        _aircraft_days(flights, total_distance="Distance", scheduled_minutes="ScheduledElapsedTime")
         .withColumn("idle_days", F.date_diff("FlightDate", day_before) - 1)
         .groupBy("TailNum")
         .agg(
@@ -51,7 +49,7 @@ def fleet_usage(flights: DataFrame, planes: DataFrame) -> DataFrame:
 def fleet_usage_by_model(flights: DataFrame, planes: DataFrame) -> DataFrame:
     """Fleet size and use of each registered maker and model. Flights of unregistered tails are left out."""
     usage = (
-        _aircraft_days(flights)
+        _aircraft_days(flights, total_distance="Distance")
         .groupBy("TailNum")
         .agg(
             F.sum("flights").alias("flights"),
@@ -73,20 +71,30 @@ def fleet_usage_by_model(flights: DataFrame, planes: DataFrame) -> DataFrame:
 
 
 def delay_by_aircraft_age(flights: DataFrame, planes: DataFrame, band_years: int = 5) -> DataFrame:
-    """Departure punctuality per aircraft type and age band; ``age_from`` is null for a negative age."""
+    """Departure punctuality per aircraft type and age band; ``age_from`` is null for a negative age.
+
+    One histogram row of each tail and band stands for the aircraft, so a single pass over the
+    flights gives both the medians and the number of different aircraft.
+    """
     keys = ["AircraftType", "age_from"]
-    age = F.year("FlightDate") - F.col("YearManufactured")
-    flown = AIRCRAFT.follow(flights, aircraft_objects(planes), ["AircraftType", "YearManufactured"], "inner")
-    banded = flown.withColumn("age_from", F.when(age >= 0, floor_to(age, band_years).cast("int")))
-    delays = summarize(
-        histogram(banded, keys, [DEP.name]),
+    per_tail = histogram(flights.withColumn("year", F.year("FlightDate")), ["TailNum", "year"], [DEP.name])
+    age = F.col("year") - F.col("YearManufactured")
+    position = F.row_number().over(Window.partitionBy("TailNum", "age_from").orderBy("year", "value"))
+    counts = (
+        AIRCRAFT.follow(per_tail, aircraft_objects(planes), ["AircraftType", "YearManufactured"], "inner")
+        .withColumn("age_from", F.when(age >= 0, floor_to(age, band_years).cast("int")))
+        .withColumn("stands_for_aircraft", position == 1)
+        .groupBy(*keys, "measure", "value")
+        .agg(F.sum("weight").alias("weight"), F.count_if("stands_for_aircraft").alias("aircraft"))
+    )
+    return summarize(
+        counts,
         keys,
         flights=DEP.rows(),
+        aircraft=DEP.total(F.col("aircraft")),
         median_dep_delay=DEP.median(),
         late_share=DEP.share_above(ON_TIME_MINUTES),
     )
-    tails = banded.groupBy(*keys).agg(F.count_distinct("TailNum").alias("aircraft"))
-    return join_null_safe(delays, tails, keys).select(*keys, "flights", "aircraft", "median_dep_delay", "late_share")
 
 
 def airport_fleet_mix(flights: DataFrame, airports: DataFrame, planes: DataFrame) -> DataFrame:

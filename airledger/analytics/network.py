@@ -33,7 +33,8 @@ def airport_hub_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
 
 def fewest_legs(flights: DataFrame, start: str) -> DataFrame:
     """How many ``legs`` lead from ``start`` to each airport (null if none do), and the last stop on the way."""
-    routes = _routes(flights).drop("weight")
+    # Nothing is counted here, which lets Spark skip the removal of repeated flight keys.
+    routes = staged(_as_edges(flights).select("src", "dst").distinct(), "routes")
     airports = routes.select(F.explode(F.array("src", "dst")).alias("airport")).distinct()
     seeds = airports.where(F.col("airport") == start).selectExpr("airport AS node", "0 AS label")
     reached = spread_minimum(routes, seeds, offer=F.col("label") + 1)

@@ -1,6 +1,7 @@
 """Flights, airports, carriers and aircraft as objects whose links can be followed either way."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -8,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.analytics.common import flight_span
-from airledger.cleaning.enrich import CARRIER, DEST, LINKS, ORIGIN, Dimensions
+from airledger.cleaning.enrich import AIRCRAFT, CARRIER, DEST, LINKS, ORIGIN, Dimensions, Link
 from airledger.functions.clock import date_literal
 from airledger.operators.columns import select_existing, stack
 from airledger.operators.joins import broadcast_if_small
 from airledger.schema import FLIGHT_COLUMNS, FLIGHT_KEY
+from airledger.sources.scratch import staged
 
 LINK_KEY = ["link", "object_key"]
 
@@ -41,19 +43,31 @@ def with_link_details(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
     return dimensions.as_objects().follow_links(flights, {link: list(link.details) for link in LINKS.values()})
 
 
+def _flights_of(flights: DataFrame, dimensions: Dimensions, link: str, object_key: str) -> DataFrame:
+    if link not in LINKS:
+        raise ValueError(f"unknown link {link!r}; choose one of {', '.join(LINKS)}")
+    chosen = LINKS[link]
+    is_listed = dimensions.target_of(chosen).where(F.trim(chosen.key) == object_key).exists()
+    return flights.where((F.col(chosen.code) == object_key) & is_listed)
+
+
 def linked_flights(flights: DataFrame, dimensions: Dimensions, link: str, object_key: str) -> DataFrame:
     """The flights that lead to one object by the link ``origin``, ``dest``, ``carrier`` or ``aircraft``.
 
     They come with carrier and airport names. There are none if no such object exists.
     """
-    if link not in LINKS:
-        raise ValueError(f"unknown link {link!r}; choose one of {', '.join(LINKS)}")
-    chosen = LINKS[link]
-    is_listed = dimensions.target_of(chosen).where(F.trim(chosen.key) == object_key).exists()
-    found = flights.where((F.col(chosen.code) == object_key) & is_listed)
+    found = _flights_of(flights, dimensions, link, object_key)
     return dimensions.as_objects().follow_links(found, {named: named.labels for named in (CARRIER, ORIGIN, DEST)})
 
 
+def linked_objects(flights: DataFrame, dimensions: Dimensions, link: str, object_key: str) -> DataFrame:
+    """The objects that the `linked_flights` of one object reach by their other links, how often and when."""
+    onward = [other for other in LINKS.values() if other.name != link]
+    asked_for = link_codes(_flights_of(flights, dimensions, link, object_key), ["FlightDate"], onward)
+    counts = asked_for.groupBy(*LINK_KEY).agg(*flight_span())
+    return counts.join(link_targets(dimensions, onward), LINK_KEY, "left_semi")
+
+
 def find_flight(flights: DataFrame, key: FlightKey) -> DataFrame:
     """The flight with this key, or no row."""
     for name, part in zip(FLIGHT_KEY, key, strict=True):
@@ -68,28 +82,40 @@ def most_delayed_flight(flights: DataFrame) -> DataFrame:
 
 
 def object_view(flight: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """A flight's own properties followed by those of everything that it links to."""
-    return with_link_details(select_existing(flight, FLIGHT_COLUMNS), dimensions)
+    """A flight's own properties followed by those of everything that it links to.
+
+    The flight is settled first, so that the register is filtered for its tail and never shuffled whole.
+    """
+    shown = staged(select_existing(flight, FLIGHT_COLUMNS), "flight")
+    entries = dimensions.target_of(AIRCRAFT).join(broadcast_if_small(shown.select("TailNum")), "TailNum", "left_semi")
+    return with_link_details(shown, replace(dimensions, planes=entries))
 
 
-def link_codes(flights: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Four rows per flight: each ``link`` with the ``object_key`` that it asks for, and the columns to keep."""
-    pairs = ", ".join(f"'{link.name}', {link.code}" for link in LINKS.values())
-    return flights.selectExpr(f"stack({len(LINKS)}, {pairs}) AS (link, object_key)", *keep)
+def link_codes(flights: DataFrame, keep: Sequence[str], links: Collection[Link] = LINKS.values()) -> DataFrame:
+    """One row per flight and ``link``, with the ``object_key`` that it asks for and the columns to keep."""
+    pairs = ", ".join(f"'{link.name}', {link.code}" for link in links)
+    return flights.selectExpr(f"stack({len(links)}, {pairs}) AS (link, object_key)", *keep)
 
 
-def link_targets(dimensions: Dimensions) -> DataFrame:
+def link_targets(dimensions: Dimensions, links: Collection[Link] = LINKS.values()) -> DataFrame:
     """One ``link`` and ``object_key`` for each dimension row and each kind of link that can reach it."""
     return stack(
         dimensions.target_of(link).select(F.lit(link.name).alias("link"), F.trim(link.key).alias("object_key"))
-        for link in LINKS.values()
+        for link in links
     )
 
 
 def resolved_links(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The links of flights with a ``flight_id`` that do reach an object."""
-    targets = broadcast_if_small(link_targets(dimensions))
-    return link_codes(flights, ["FlightDate", "flight_id"]).join(targets, LINK_KEY, "left_semi")
+    """The links of stored flights with a ``flight_id`` that do reach an object.
+
+    Aircraft are checked apart. If the register is too large to broadcast, only their links are shuffled.
+    """
+    return stack(
+        link_codes(flights, ["FlightDate", "flight_id"], links).join(
+            broadcast_if_small(link_targets(dimensions, links)), LINK_KEY, "left_semi"
+        )
+        for links in ([CARRIER, ORIGIN, DEST], [AIRCRAFT])
+    )
 
 
 def links_per_object(links: DataFrame, objects: Dimensions) -> DataFrame:

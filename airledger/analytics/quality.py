@@ -14,7 +14,9 @@ from airledger.cleaning.planes import keyed_planes
 from airledger.cleaning.rules import meets_all
 from airledger.functions.clock import MINUTE, seconds_between, within_half_day
 from airledger.operators.columns import add_missing, column, refuse_faults
+from airledger.operators.joins import broadcast_if_small
 from airledger.schema import FLIGHT_FACTS, FLIGHT_KEY, OPTIONAL_FACTS
+from airledger.sources.scratch import staged
 
 
 def column_completeness(table: DataFrame, table_name: str, required: Collection[str]) -> DataFrame:
@@ -39,9 +41,19 @@ def _varies(name: str) -> Column:
     return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
 
+def _possibly_repeated(reports: DataFrame) -> DataFrame:
+    """The reports whose key's digest occurs more than once: every repeat, and now and then a collision."""
+    digested = reports.withColumn("_digest", F.xxhash64(*FLIGHT_KEY))
+    repeated = staged(digested.groupBy("_digest").count().where(F.col("count") > 1).drop("count"), "repeated-keys")
+    return digested.join(broadcast_if_small(repeated), "_digest", "left_semi").drop("_digest")
+
+
 def duplicate_flight_keys(raw: DataFrame) -> DataFrame:
-    """Flights with several valid reports: how many, how many different ones, and where they conflict."""
-    reports = valid_reports(raw)
+    """Flights with several valid reports: how many, how many different ones, and where they conflict.
+
+    Few flights repeat, so digests are counted first, and only the reports that they point to are compared.
+    """
+    reports = _possibly_repeated(valid_reports(raw))
     conflicts = [F.when(_varies(name), name) for name in FLIGHT_FACTS if name in reports.columns]
     versions = reports.groupBy(*reports.columns).count()
     flights = versions.groupBy(*per_flight()).agg(

@@ -156,7 +156,8 @@ def survivors(reports: DataFrame) -> DataFrame:
 
 def place_times(reports: DataFrame) -> DataFrame:
     """Turn clock seconds into timestamps on the flight's date, even for an arrival after midnight."""
-    return reports.withColumns({name: add_seconds(F.col("FlightDate"), F.col(name)) for name in CLOCK_SOURCES})
+    times = [name for name in CLOCK_SOURCES if name in reports.columns]
+    return reports.withColumns({name: add_seconds(F.col("FlightDate"), F.col(name)) for name in times})
 
 
 def standardize_flights(raw: DataFrame, date_column: str | None = None) -> DataFrame:
@@ -177,9 +178,17 @@ def clean_flights(
     return stamp(place_times(survivors(reports)), ingested_at)
 
 
-def flight_keys(raw: DataFrame) -> DataFrame:
-    """The keys of `clean_flights`. No survivor has to be chosen, so half the columns stay unread."""
-    return valid_reports(raw).select(*FLIGHT_KEY).distinct()
+def narrow_flights(raw: DataFrame, *facts: str) -> DataFrame:
+    """The flight key and the named facts of `clean_flights`, at less cost.
+
+    Survivors are chosen fact by fact, so those after the last one named cannot change the result.
+    They are neither read nor shuffled.
+    """
+    reports = valid_reports(raw)
+    if not facts:
+        return reports.select(*FLIGHT_KEY).distinct()
+    deciding = FLIGHT_FACTS[: max(map(FLIGHT_FACTS.index, facts)) + 1]
+    return place_times(survivors(select_existing(reports, FLIGHT_KEY + deciding)).select(*FLIGHT_KEY, *facts))
 
 
 def pooled_reports(feeds: list[DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import UnionType
@@ -53,6 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save_to, rows = JOBS[options.pop("job")], options.pop("save_to"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = job(get_session(), **options)
     if save_to:
         result.write.parquet(save_to)

@@ -1,5 +1,6 @@
 """The whole product in one run: four raw tables, four clean datasets, one enriched dataset."""
 
+import logging
 from collections.abc import Callable
 from datetime import date, datetime, timezone
 from functools import partial
@@ -16,6 +17,8 @@ from airledger.session import side_by_side
 from airledger.sources.datasets import Dataset
 from airledger.sources.raw import fingerprint, read_raw
 
+logger = logging.getLogger(__name__)
+
 ENRICHED = "flights_enriched"
 
 # Each clean dataset and the raw table that it is made from.
@@ -46,7 +49,9 @@ def checked_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
 
 def _publish_unless_current(dataset: Dataset, inputs: list, rows: Callable[[], DataFrame]) -> None:
     notes = {"built_from": inputs, "built_by": __version__}
-    if dataset.notes() != notes:
+    if dataset.notes() == notes:
+        logger.info("%s is up to date", dataset.path)
+    else:
         dataset.publish(rows(), notes)
 
 

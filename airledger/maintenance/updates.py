@@ -1,12 +1,17 @@
-"""Applying late messages and new carrier lists to stored flights."""
+"""Applying late messages, new carrier lists and redelivered months to stored flights, without one undoing another."""
+
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.cleaning.enrich import CARRIER, Dimensions, enrich_flights
 from airledger.cleaning.flights import layout_faults, per_flight, standardize_flights
+from airledger.functions.clock import date_between
 from airledger.maintenance.merge import merge_into
 from airledger.operators.columns import add_missing, missing_columns, refuse_faults, stamp
+from airledger.operators.joins import broadcast_if_small, join_null_safe
 from airledger.operators.ranking import first_per_key
 from airledger.schema import FLIGHT_COLUMNS, FLIGHT_KEY, MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_TIME, OPTIONAL_FACTS
 from airledger.sources.datasets import Dataset
@@ -29,6 +34,24 @@ def newest_per_flight(records: DataFrame) -> DataFrame:
     return first_per_key(records, per_flight(), [F.desc_nulls_last(MESSAGE_TIME), F.desc_nulls_last(MESSAGE_ID)])
 
 
+def _overruled(flights: DataFrame, newest: DataFrame) -> DataFrame:
+    """Clean flights, in which those with a message give way to it. ``newest`` has one message per flight."""
+    unheard_of = join_null_safe(flights, broadcast_if_small(newest.select(*FLIGHT_KEY)), FLIGHT_KEY, "anti")
+    return as_updatable(unheard_of).unionByName(newest)
+
+
+def is_based_on(target: Dataset, version: int) -> bool:
+    """Whether a merge target exists and was started from this version of the clean flights."""
+    return target.notes().get("based_on") == version
+
+
+def rebase(target: Dataset, flights: DataFrame, version: int) -> None:
+    """Start a merge target from a version of the clean flights, keeping the messages that it has taken in."""
+    if target.exists():
+        flights = _overruled(flights, target.read().where(F.isnotnull(MESSAGE_ID)))
+    target.publish(as_updatable(flights), {"based_on": version})
+
+
 def upsert_flights(target: Dataset, raw_updates: DataFrame) -> set[str]:
     """Insert or replace flights by their newest valid message, and return the periods rewritten.
 
@@ -37,6 +60,16 @@ def upsert_flights(target: Dataset, raw_updates: DataFrame) -> set[str]:
     return merge_into(target, valid_messages(raw_updates), FLIGHT_KEY, newest_per_flight)
 
 
+def _carrier_list(enriched: Dataset) -> Dataset:
+    return Dataset(enriched.spark, f"{enriched.path}_carriers")
+
+
+def _dimensions_of(enriched: Dataset, dimensions: Dimensions) -> Dimensions:
+    """The dimensions with the carrier list that was last carried into the dataset, if any was."""
+    has_own = enriched.notes().get("has_own_carriers")
+    return replace(dimensions, carriers=_carrier_list(enriched).read()) if has_own else dimensions
+
+
 def refresh_periods(enriched: Dataset, applied: Dataset, raw_updates: DataFrame, dimensions: Dimensions) -> set[str]:
     """Carry messages into the enriched dataset, and return the periods rewritten.
 
@@ -44,19 +77,35 @@ def refresh_periods(enriched: Dataset, applied: Dataset, raw_updates: DataFrame,
     orders messages across refreshes while ids and update times stay out of the enriched rows.
     """
     newest = applied.read(upsert_flights(applied, raw_updates))
-    return merge_into(enriched, newest, FLIGHT_KEY, lambda known: enrich_flights(newest_per_flight(known), dimensions))
+    in_force = _dimensions_of(enriched, dimensions)
+    return merge_into(enriched, newest, FLIGHT_KEY, lambda known: enrich_flights(newest_per_flight(known), in_force))
+
+
+def rebuild_periods(
+    enriched: Dataset, applied: Dataset, flights: DataFrame, dimensions: Dimensions, first: date, last: date
+) -> None:
+    """Build the periods from ``first`` to ``last`` anew from clean flights and the messages ``applied`` so far.
+
+    The dates must be the first day of a period and the last day of one.
+    """
+    current = flights.where(date_between(F.col("FlightDate"), first, last))
+    if applied.exists():
+        current = _overruled(current, applied.read_between(first, last))
+    rows = enrich_flights(current, _dimensions_of(enriched, dimensions))
+    enriched.replace_periods(rows, enriched.periods_between(first, last))
 
 
 def refresh_carrier_names(enriched: Dataset, carriers: DataFrame) -> DataFrame:
     """Bring stored carrier names in line with a new list, rewriting only periods in which one changes.
 
+    The list is kept with the dataset, so that flights refreshed later get their names from it too.
     Returns each renamed carrier's ``old_name``, ``new_name`` and ``row_count``.
     """
-    stored = enriched.read()
+    listed, stored = _carrier_list(enriched).publish(carriers).read(), enriched.read()
     daily = stored.groupBy("Carrier", F.col("CarrierName").alias("old_name"), "FlightDate").count()
-    compared = CARRIER.follow(daily, carriers).withColumnRenamed("CarrierName", "new_name")
+    compared = CARRIER.follow(daily, listed).withColumnRenamed("CarrierName", "new_name")
     changes = staged(compared.where(~F.col("old_name").eqNullSafe(F.col("new_name"))), "renamed-carriers")
-    if periods := enriched.calendar.periods_in(changes):
-        renamed = CARRIER.follow(enriched.read(periods).drop("CarrierName"), carriers)
-        enriched.replace_periods(stamp(renamed).select(*stored.columns), periods, regroup=False)
+    periods = enriched.calendar.periods_in(changes)
+    renamed = stamp(CARRIER.follow(enriched.read(periods).drop("CarrierName"), listed)).select(*stored.columns)
+    enriched.replace_periods(renamed, periods, {"has_own_carriers": True}, regroup=False)
     return changes.groupBy("Carrier", "old_name", "new_name").agg(F.sum("count").alias("row_count"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airledger.analytics.common import is_late
 from airledger.functions.clock import date_literal
-from airledger.functions.numbers import div_floor
+from airledger.functions.numbers import div_floor, floor_to
 from airledger.operators.columns import stack
 from airledger.schema import FLIGHT_KEY
 from airledger.sources.scratch import staged
@@ -29,6 +29,9 @@ _HASH_SLOTS = 2**15
 _RISK_PENALTY = 20.0
 _GAIN_PENALTY = 30.0
 
+# Each pass reads the whole training table. Later ones only shift effects between equally good fits.
+_TRAINING_PASSES = 25
+
 # Time gained or lost in the air counts up to this many minutes, so that bad records cannot steer the fit.
 _GAIN_LIMIT = 20
 
@@ -75,7 +78,7 @@ def _fit(
     # MLlib penalizes the mean loss, so the same penalty must shrink as the flights grow.
     strength = penalty / stored.agg(F.sum("weight")).first()[0]
     estimator = regression(weightCol="weight", regParam=strength, standardization=False, tol=1e-4)
-    return estimator.fit(_with_features(stored, categories))
+    return estimator.setMaxIter(_TRAINING_PASSES).fit(_with_features(stored, categories))
 
 
 def train_risk_model(flights: DataFrame) -> LogisticRegressionModel:
@@ -94,6 +97,28 @@ def with_late_probability(flights: DataFrame, model: LogisticRegressionModel) ->
     return scored.select(*flights.columns, vector_to_array("probability")[1].alias("late_probability"))
 
 
+def risk_calibration(scored: DataFrame, band_percent: int = 5) -> DataFrame:
+    """Per band of ``late_probability``, how the flights with a known ``is_late`` actually ended.
+
+    While the model can be trusted, ``late_share`` stays near ``mean_probability``. ``drift`` is
+    the gap in standard errors, were flights independent; it is positive if the model is too hopeful.
+    """
+    risk = F.col("late_probability")
+    surprise = F.col("is_late").cast("double") - risk
+    band = floor_to(F.floor(risk * 100), band_percent).cast("int").alias("percent_from")
+    return (
+        scored.where(F.isnotnull("is_late"))
+        .groupBy(band)
+        .agg(
+            F.count("*").alias("flights"),
+            F.avg(risk).alias("mean_probability"),
+            (F.count_if("is_late") / F.count("*")).alias("late_share"),
+            F.avg(surprise * surprise).alias("mean_squared_error"),
+            F.try_divide(F.sum(surprise), F.sqrt(F.sum(risk * (1 - risk)))).alias("drift"),
+        )
+    )
+
+
 def save_risk_model(spark: SparkSession, model: LogisticRegressionModel, path: str) -> None:
     """Publish a model as the next version at ``path``."""
     versions = Versions(spark, path)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.columns import stack
+from airledger.operators.joins import broadcast_if_small
 from airledger.sources.scratch import checkpointed, staged
 
 EDGES_PER_TASK = 250_000
@@ -34,7 +35,7 @@ def spread_minimum(
     ``seeds`` gives some nodes a first label. Along every edge that is ``usable`` a node then makes
     an ``offer``, both being expressions of its ``label`` and the edge's columns. Only nodes that
     just improved make offers, and the loop runs for as long as any does. It reads ``edges`` again
-    in every round, so they should be stored.
+    after every checkpoint, so they should be stored.
     """
     is_large = _tasks_for(edges) > 1
     links = edges.withColumnsRenamed({name: f"_edge_{name}" for name in scope})
@@ -108,11 +109,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         raise ValueError(f"damping must be at least 0 and below 1: {damping}")
     sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
     shares = edges.join(sent, "src").select("src", "dst", (F.col("weight") / F.col("sent")).alias("share"))
-    links = _with_own_edges(shares)
-    tasks = _tasks_for(links)
+    stored = _with_own_edges(shares)
+    links, tasks = broadcast_if_small(stored), _tasks_for(stored)
 
     latest = F.col(f"x{_RANK_STEPS}")
-    scores = links.where("own").select("src", F.lit(1.0).alias("x0"))
+    scores = stored.where("own").select("src", F.lit(1.0).alias("x0"))
     extrapolate, earlier_change = True, inf
     while True:
         history = _iterate_scores(scores.repartition(tasks, "src"), links, damping)

@@ -45,13 +45,13 @@ def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated airport and aircraft keys, and how many flights each multiplies in enrichment."""
     layers = Layers(spark, data_dir)
-    return quality.dimension_key_fanout(layers.flights(), layers.airports(), layers.planes())
+    return quality.dimension_key_fanout(layers.narrow_flights("TailNum"), layers.airports(), layers.planes())
 
 
 def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the carrier, airport and aircraft codes on flights that no clean entry resolves."""
     layers = Layers(spark, data_dir)
-    return quality.orphan_links(layers.flights(), layers.dimensions())
+    return quality.orphan_links(layers.narrow_flights("TailNum"), layers.dimensions())
 
 
 def daily_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +79,4 @@ def clean_layer_health(spark: SparkSession, data_dir: str, tolerated_share: floa
 def airport_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the airports that a map would misplace, from the distances that flights report."""
     layers = Layers(spark, data_dir)
-    return health.airport_position_audit(layers.flights(), layers.airports())
+    return health.airport_position_audit(layers.narrow_flights("Distance"), layers.airports())

@@ -1,5 +1,6 @@
 """Jobs that build the enriched layer and keep stored flights current."""
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -9,10 +10,13 @@ from airledger.cleaning.carriers import harmonise_dumps
 from airledger.cleaning.enrich import enrich_flights
 from airledger.maintenance import medallion, updates
 from airledger.plans.clean import CARRIER_DUMPS
-from airledger.plans.layers import MONTHLY, Layers, Outputs
+from airledger.plans.layers import CURRENT, MONTHLY, Layers, Outputs
 from airledger.schema import AUDIT_COLUMN
 from airledger.sources.datasets import BY_MONTH, Dataset
 
+# The newest message on each flight that has been carried into the monthly dataset.
+APPLIED = "applied_updates"
+
 
 def flights_enriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every clean flight with its carrier's and airports' names and its aircraft's maker and model."""
@@ -37,9 +41,7 @@ def _per_month(stored: DataFrame) -> GroupedData:
     return stored.groupBy(*[value.alias(level) for level, value in BY_MONTH.columns().items()])
 
 
-def publish_flights_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the enriched flights in year and month folders, and describe what each folder holds."""
-    stored = Outputs(spark, output_dir).publish(MONTHLY, Layers(spark, data_dir).enriched(), BY_MONTH)
+def _describe_months(stored: DataFrame) -> DataFrame:
     return _per_month(stored).agg(
         F.count("*").alias("row_count"),
         F.min("FlightDate").alias("first_date"),
@@ -48,12 +50,22 @@ def publish_flights_by_month(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def publish_flights_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the enriched flights in year and month folders, and describe what each folder holds."""
+    return _describe_months(Outputs(spark, output_dir).publish(MONTHLY, Layers(spark, data_dir).enriched(), BY_MONTH))
+
+
 def upsert_flight_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge status messages into ``current_flights``, which starts as the clean flights; the newest wins."""
-    layers = Layers(spark, data_dir)
-    target = Outputs(spark, output_dir).dataset("current_flights", BY_MONTH)
-    if not target.exists():
-        target.publish(updates.as_updatable(layers.flights()))
+    """Merge status messages into ``current_flights``, which starts as the clean flights; the newest wins.
+
+    If ``output_dir`` holds built clean flights, it starts from those, and does so again after each
+    rebuild of them without losing a message. Reports on that folder then read the merged flights.
+    """
+    layers, outputs = Layers(spark, data_dir), Outputs(spark, output_dir)
+    clean, target = outputs.dataset("clean_flights"), outputs.dataset(CURRENT, BY_MONTH)
+    version = clean.version()
+    if not updates.is_based_on(target, version):
+        updates.rebase(target, clean.read() if version else layers.flights(), version)
     updates.upsert_flights(target, layers.raw("raw_flight_updates"))
     return target.read()
 
@@ -68,7 +80,7 @@ def refresh_enriched_months(spark: SparkSession, data_dir: str, output_dir: str
     layers, outputs = Layers(spark, data_dir), Outputs(spark, output_dir)
     monthly = _monthly_dataset(layers, outputs)
     before = _per_month(monthly.read()).agg(F.count("*").alias("rows_before"))
-    applied = outputs.dataset("applied_updates", BY_MONTH)
+    applied = outputs.dataset(APPLIED, BY_MONTH)
     touched = updates.refresh_periods(monthly, applied, layers.raw("raw_flight_updates"), layers.dimensions())
     after = _per_month(monthly.read()).agg(
         F.count("*").alias("rows_after"),
@@ -86,6 +98,24 @@ def refresh_enriched_months(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def rebuild_enriched_months(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_month: date = date(2024, 10, 1),
+    last_month: date = date(2024, 12, 1),
+) -> DataFrame:
+    """Build some months of the monthly dataset anew after their raw reports were corrected, and describe all months.
+
+    Any day stands for its whole month. Messages and carrier names that were carried in before still apply.
+    """
+    layers, outputs = Layers(spark, data_dir), Outputs(spark, output_dir)
+    first, last = first_month.replace(day=1), last_month.replace(day=monthrange(last_month.year, last_month.month)[1])
+    monthly, applied = _monthly_dataset(layers, outputs), outputs.dataset(APPLIED, BY_MONTH)
+    updates.rebuild_periods(monthly, applied, layers.flights(first, last), layers.dimensions(), first, last)
+    return _describe_months(monthly.read())
+
+
 def refresh_enriched_carriers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry the combined carrier list into the monthly dataset, and report the names that changed."""
     layers = Layers(spark, data_dir)

@@ -56,7 +56,7 @@ def flight_status_history(spark: SparkSession, data_dir: str, output_dir: str |
 def flight_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every flight to the full details of its carrier, airports and aircraft."""
     layers = Layers(spark, data_dir)
-    return objects.with_link_details(layers.flights().select(*FLIGHT_KEY, "TailNum"), layers.dimensions())
+    return objects.with_link_details(layers.narrow_flights("TailNum"), layers.dimensions())
 
 
 def flights_arriving_at(
@@ -69,6 +69,14 @@ def flights_arriving_at(
     return found.select(*FLIGHT_KEY, "TailNum", "ScheduledArrTime", "ActualArrTime", "ArrDelay", *names)
 
 
+def linked_objects(
+    spark: SparkSession, data_dir: str, object_key: str = HOME_AIRPORT, link: str = "origin"
+) -> DataFrame:
+    """Search around an object: the carriers, airports and aircraft that its flights lead on to."""
+    layers = Layers(spark, data_dir)
+    return objects.linked_objects(layers.narrow_flights("TailNum"), layers.dimensions(), link, object_key)
+
+
 def flight_object_view(
     spark: SparkSession,
     data_dir: str,

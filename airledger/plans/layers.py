@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.analytics.cube import delay_cube
+from airledger.analytics.estimates import aircraft_sketches
 from airledger.cleaning.airports import clean_airports
 from airledger.cleaning.carriers import clean_carriers
 from airledger.cleaning.enrich import Dimensions, enrich_flights
-from airledger.cleaning.flights import clean_flights, flight_keys, raw_between, valid_reports
+from airledger.cleaning.flights import clean_flights, narrow_flights, raw_between, valid_reports
 from airledger.cleaning.planes import clean_planes
 from airledger.functions.clock import date_between
 from airledger.maintenance.medallion import ENRICHED
-from airledger.schema import FLIGHT_KEY
+from airledger.maintenance.updates import is_based_on
+from airledger.schema import FLIGHT_KEY, MESSAGE_COLUMNS
 from airledger.session import side_by_side
 from airledger.sources.datasets import BY_MONTH, Calendar, Dataset
 from airledger.sources.raw import read_raw
@@ -23,8 +25,10 @@ from airledger.sources.scratch import new_folder, staged
 HOME_AIRPORT = "V1X"
 
 # Datasets that one job publishes for others to read.
+CURRENT = "current_flights"
 MONTHLY = "flights_by_month"
 DELAY_CUBE = "delay_cube"
+AIRCRAFT_SKETCHES = "aircraft_sketches"
 
 
 class Layers:
@@ -60,23 +64,22 @@ class Layers:
 
     def flights(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
         """The clean flights, of all dates or of a range that is pushed into the scan."""
-        if published := self._published("clean_flights"):
-            return published.where(date_between(F.col("FlightDate"), first_date, last_date))
-        return clean_flights(raw_between(self.raw("raw_flights"), first_date, last_date))
+        published = self._published_flights(first_date, last_date)
+        return published or clean_flights(raw_between(self.raw("raw_flights"), first_date, last_date))
 
-    def stored_flights(self, *columns: str) -> DataFrame:
-        """Some columns of the clean flights in Parquet, for a job that reads them more than once."""
-        if published := self._published("clean_flights"):
-            return published.select(*columns)
-        return staged(self.flights().select(*columns), "flights")
+    def narrow_flights(self, *facts: str, stored: bool = False) -> DataFrame:
+        """The key and some facts of the clean flights, which is cheaper to derive than all of them.
 
-    def flight_keys(self) -> DataFrame:
-        """Just the keys of the clean flights, which are cheaper to derive."""
-        return (self._published("clean_flights") or flight_keys(self.raw("raw_flights"))).select(*FLIGHT_KEY)
+        A job that reads them more than once should ask for them ``stored`` in Parquet.
+        """
+        if published := self._published_flights():
+            return published.select(*FLIGHT_KEY, *facts)
+        flights = narrow_flights(self.raw("raw_flights"), *facts)
+        return staged(flights, "flights") if stored else flights
 
     def tail_census(self) -> DataFrame:
         """The tail of each clean flight, at least once, at the cost of no shuffle."""
-        return (self._published("clean_flights") or valid_reports(self.raw("raw_flights"))).select("TailNum")
+        return (self._published_flights() or valid_reports(self.raw("raw_flights"))).select("TailNum")
 
     def enriched(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
         """The enriched flights, of all dates or of a range."""
@@ -86,17 +89,33 @@ class Layers:
 
     def current_enriched(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
         """Like `enriched`, but from the monthly dataset if there is one: it takes updates and is read by period."""
-        monthly = Dataset(self.spark, f"{self.data_dir}/{MONTHLY}", BY_MONTH)
+        monthly = self._dataset(MONTHLY, BY_MONTH)
         return monthly.read_between(first_date, last_date) if monthly.exists() else self.enriched(first_date, last_date)
 
     def delay_cube(self) -> DataFrame:
         """The delay histograms per month, carrier and route."""
         return self._published(DELAY_CUBE) or delay_cube(self.flights())
 
+    def aircraft_sketches(self) -> DataFrame:
+        """The sketches of each airport's aircraft per month."""
+        return self._published(AIRCRAFT_SKETCHES) or aircraft_sketches(self.narrow_flights("TailNum"))
+
+    def _dataset(self, name: str, calendar: Calendar | None = None) -> Dataset:
+        return Dataset(self.spark, f"{self.data_dir}/{name}", calendar)
+
     def _published(self, name: str) -> DataFrame | None:
-        dataset = Dataset(self.spark, f"{self.data_dir}/{name}")
+        dataset = self._dataset(name)
         return dataset.read() if dataset.exists() else None
 
+    def _published_flights(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame | None:
+        """The built clean flights, with the status messages merged in if that was done since the build."""
+        clean, current = self._dataset("clean_flights"), self._dataset(CURRENT, BY_MONTH)
+        if not clean.exists():
+            return None
+        if is_based_on(current, clean.version()):
+            return current.read_between(first_date, last_date).drop(*MESSAGE_COLUMNS)
+        return clean.read().where(date_between(F.col("FlightDate"), first_date, last_date))
+
 
 class Outputs:
     """A job's output folder: the one given, or else a new one on shared storage."""

@@ -37,17 +37,30 @@ def predict_late_arrival(
     return scored.select(*FLIGHT_KEY, is_late("ArrDelay").alias("is_late"), "late_probability")
 
 
+def late_risk_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    score_from: date = HOLDOUT_FROM,
+    train: bool = True,
+    band_percent: int = 5,
+) -> DataFrame:
+    """Compare the predicted risk of arriving late with what happened, to tell when the model needs training again."""
+    return arrivals.risk_calibration(predict_late_arrival(spark, data_dir, output_dir, score_from, train), band_percent)
+
+
 def impute_arrival_delay(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """Estimate the arrival delay of departed flights that lack one, and of a holdout to judge it by."""
-    flights = Layers(spark, data_dir).stored_flights(*FLIGHT_KEY, "ScheduledElapsedTime", "DepDelay", "ArrDelay")
+    flights = Layers(spark, data_dir).narrow_flights("DepDelay", "ArrDelay", "ScheduledElapsedTime", stored=True)
     return arrivals.impute_arrival_delay(flights, holdout_from)
 
 
 def cluster_airports(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:
     """Sort airports into peer groups of similar size and punctuality."""
-    return peer_groups.cluster_airports(Layers(spark, data_dir).flights(), groups)
+    return peer_groups.cluster_airports(Layers(spark, data_dir).narrow_flights("DepDelay"), groups)
 
 
 def departure_delay_effects(spark: SparkSession, data_dir: str, penalty: float = 10) -> DataFrame:
     """Separate the departure delay that goes with the carrier, the airport and the hour."""
-    return delay_effects.departure_delay_effects(Layers(spark, data_dir).flights(), penalty)
+    departures = Layers(spark, data_dir).narrow_flights("ScheduledDepTime", "DepDelay")
+    return delay_effects.departure_delay_effects(departures, penalty)

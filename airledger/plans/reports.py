@@ -1,10 +1,11 @@
 """Jobs that report on punctuality, market share and the fleet."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import estimates, fleet, hotspots, market, punctuality, rotations
-from airledger.plans.layers import Layers, Outputs
-from airledger.schema import FLIGHT_KEY
+from airledger.plans.layers import AIRCRAFT_SKETCHES, Layers, Outputs
 
 
 def median_delay_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +37,12 @@ def delay_histogram(spark: SparkSession, data_dir: str, bucket_minutes: int = 15
 
 def delay_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a heat map of departures and their delay by weekday and hour."""
-    return punctuality.delay_by_weekday_hour(Layers(spark, data_dir).flights())
+    return punctuality.delay_by_weekday_hour(Layers(spark, data_dir).narrow_flights("ScheduledDepTime", "DepDelay"))
 
 
 def rolling_airport_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each airport's departure punctuality day by day over a trailing week."""
-    return punctuality.rolling_airport_punctuality(Layers(spark, data_dir).flights())
+    return punctuality.rolling_airport_punctuality(Layers(spark, data_dir).narrow_flights("DepDelay"))
 
 
 def worst_delays_per_airport(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -52,7 +53,7 @@ def worst_delays_per_airport(spark: SparkSession, data_dir: str, count: int = 10
 
 def delay_outliers(spark: SparkSession, data_dir: str, min_flights: int = 20, threshold: float = 10) -> DataFrame:
     """Single out the arrival delays that are extreme for their own route."""
-    arrivals = Layers(spark, data_dir).stored_flights(*FLIGHT_KEY, "ArrDelay")
+    arrivals = Layers(spark, data_dir).narrow_flights("ArrDelay", stored=True)
     return hotspots.delay_outliers(arrivals, min_flights, threshold)
 
 
@@ -63,30 +64,31 @@ def chronically_late_services(spark: SparkSession, data_dir: str, min_streak: in
 
 def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each airport's busiest sixty minutes of every month, and the delay in them."""
-    return hotspots.airport_peak_hour(Layers(spark, data_dir).flights())
+    return hotspots.airport_peak_hour(Layers(spark, data_dir).narrow_flights("ScheduledDepTime", "DepDelay"))
 
 
 def airport_daily_disruption(
     spark: SparkSession, data_dir: str, baseline_days: int = 28, threshold: float = 4
 ) -> DataFrame:
     """Flag the days on which an airport has far more cancellations and late departures than it usually has."""
-    return hotspots.airport_daily_disruption(Layers(spark, data_dir).flights(), baseline_days, threshold)
+    departures = Layers(spark, data_dir).narrow_flights("ActualDepTime", "DepDelay")
+    return hotspots.airport_daily_disruption(departures, baseline_days, threshold)
 
 
 def carrier_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break all flights down by carrier."""
     layers = Layers(spark, data_dir)
-    return market.carrier_market_share(layers.flight_keys(), layers.carriers())
+    return market.carrier_market_share(layers.narrow_flights(), layers.carriers())
 
 
 def market_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each carrier's monthly share and rank against the month and the year before."""
-    return market.market_share_trend(Layers(spark, data_dir).flight_keys())
+    return market.market_share_trend(Layers(spark, data_dir).narrow_flights())
 
 
 def route_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who leads each pair of airports, and how concentrated that market is."""
-    return market.route_competition(Layers(spark, data_dir).flight_keys())
+    return market.route_competition(Layers(spark, data_dir).narrow_flights())
 
 
 def fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,24 +100,24 @@ def fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_usage_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare aircraft models by fleet size, flights, distance and daily use."""
     layers = Layers(spark, data_dir)
-    return fleet.fleet_usage_by_model(layers.flights(), layers.planes())
+    return fleet.fleet_usage_by_model(layers.narrow_flights("TailNum", "Distance"), layers.planes())
 
 
 def delay_by_aircraft_age(spark: SparkSession, data_dir: str, band_years: int = 5) -> DataFrame:
     """Show whether older aircraft of each type leave later than newer ones."""
     layers = Layers(spark, data_dir)
-    return fleet.delay_by_aircraft_age(layers.flights(), layers.planes(), band_years)
+    return fleet.delay_by_aircraft_age(layers.narrow_flights("TailNum", "DepDelay"), layers.planes(), band_years)
 
 
 def airport_fleet_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which makers' aircraft serve each airport."""
     layers = Layers(spark, data_dir)
-    return fleet.airport_fleet_mix(layers.flights(), layers.airports(), layers.planes())
+    return fleet.airport_fleet_mix(layers.narrow_flights("TailNum"), layers.airports(), layers.planes())
 
 
 def aircraft_operator_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which carrier flew each aircraft during which stretch of days."""
-    return fleet.aircraft_operator_spells(Layers(spark, data_dir).flights())
+    return fleet.aircraft_operator_spells(Layers(spark, data_dir).narrow_flights("TailNum"))
 
 
 def aircraft_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,15 +140,22 @@ def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_delay_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail departure delays per airport and overall, in bounded memory."""
-    return estimates.delay_quantiles(Layers(spark, data_dir).flights())
+    return estimates.delay_quantiles(Layers(spark, data_dir).narrow_flights("DepDelay"))
 
 
 def distinct_aircraft_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each airport's aircraft per month, and estimate their number per month and to date."""
-    sketches = estimates.aircraft_sketches(Layers(spark, data_dir).flights())
-    return estimates.aircraft_by_month(Outputs(spark, output_dir).publish("aircraft_sketches", sketches))
+    sketches = estimates.aircraft_sketches(Layers(spark, data_dir).narrow_flights("TailNum"))
+    return estimates.aircraft_by_month(Outputs(spark, output_dir).publish(AIRCRAFT_SKETCHES, sketches))
+
+
+def period_aircraft_approx(
+    spark: SparkSession, data_dir: str, first_month: date | None = None, last_month: date | None = None
+) -> DataFrame:
+    """Estimate each airport's different aircraft over any run of months, from the sketches if they are stored."""
+    return estimates.aircraft_in_period(Layers(spark, data_dir).aircraft_sketches(), first_month, last_month)
 
 
 def busiest_routes_approx(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """Find the routes that carry at least one flight in a thousand."""
-    return estimates.busiest_routes(Layers(spark, data_dir).flight_keys(), one_in)
+    return estimates.busiest_routes(Layers(spark, data_dir).narrow_flights(), one_in)

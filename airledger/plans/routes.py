@@ -13,17 +13,17 @@ def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_hub_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """Rank airports by how central they are in the network."""
-    return network.airport_hub_rank(Layers(spark, data_dir).flight_keys(), damping)
+    return network.airport_hub_rank(Layers(spark, data_dir).narrow_flights(), damping)
 
 
 def fewest_legs_from_hub(spark: SparkSession, data_dir: str, start: str = HOME_AIRPORT) -> DataFrame:
     """Count the legs that it takes to reach every airport from a hub."""
-    return network.fewest_legs(Layers(spark, data_dir).flight_keys(), start)
+    return network.fewest_legs(Layers(spark, data_dir).narrow_flights(), start)
 
 
 def carrier_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each carrier's route map into its separate networks."""
-    return network.carrier_network_components(Layers(spark, data_dir).flight_keys())
+    return network.carrier_network_components(Layers(spark, data_dir).narrow_flights())
 
 
 def earliest_arrival_from_hub(spark: SparkSession, data_dir: str, start: str = HOME_AIRPORT) -> DataFrame:
@@ -33,7 +33,7 @@ def earliest_arrival_from_hub(spark: SparkSession, data_dir: str, start: str = H
 
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the routes that each carrier opens, resumes and drops from month to month."""
-    return schedule.route_changes(Layers(spark, data_dir).flight_keys())
+    return schedule.route_changes(Layers(spark, data_dir).narrow_flights())
 
 
 def schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:

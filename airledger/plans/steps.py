@@ -16,7 +16,7 @@ from airledger.functions import clock, text
 from airledger.operators import columns
 from airledger.operators.sampling import cap_rows
 from airledger.plans.layers import Layers
-from airledger.schema import AUDIT_COLUMN, FLIGHT_COLUMNS, FLIGHT_KEY
+from airledger.schema import AUDIT_COLUMN, FLIGHT_COLUMNS
 from airledger.sources.raw import read_raw
 
 
@@ -150,22 +150,22 @@ def longest_name_per_code(spark: SparkSession, data_dir: str, table: str = "raw_
 def join_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the carrier name that each flight picks up."""
     layers = Layers(spark, data_dir)
-    return CARRIER.follow(layers.flight_keys(), layers.carriers())
+    return CARRIER.follow(layers.narrow_flights(), layers.carriers())
 
 
 def join_origin_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each flight once per entry of its origin airport, with that entry's name."""
     layers = Layers(spark, data_dir)
-    return ORIGIN.follow(layers.flight_keys(), layers.airports())
+    return ORIGIN.follow(layers.narrow_flights(), layers.airports())
 
 
 def join_dest_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each flight once per entry of its destination airport, with that entry's name."""
     layers = Layers(spark, data_dir)
-    return DEST.follow(layers.flight_keys(), layers.airports())
+    return DEST.follow(layers.narrow_flights(), layers.airports())
 
 
 def join_plane(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each flight once per register entry of its tail, with that entry's maker and model."""
     layers = Layers(spark, data_dir)
-    return AIRCRAFT.follow(layers.flights().select(*FLIGHT_KEY, "TailNum"), planes.keyed_planes(layers.planes()))
+    return AIRCRAFT.follow(layers.narrow_flights("TailNum"), planes.keyed_planes(layers.planes()))

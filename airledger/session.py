@@ -15,12 +15,21 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows plan building noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share most of their cleaning code; kept compiled, it also stays optimized by the JVM.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# A local session is one JVM doing batch work. On a cluster, JVM options are left to whoever runs it.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("airledger").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("airledger").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -66,6 +66,10 @@ class Dataset:
         """Whether a finished version exists."""
         return bool(self._versions.current())
 
+    def version(self) -> int:
+        """The number of the current version, which every write raises; 0 before the first."""
+        return self._versions.current().get("version", 0)
+
     def notes(self) -> dict:
         """What the writer of the current version recorded with it."""
         return self._versions.current().get("notes", {})
@@ -81,10 +85,14 @@ class Dataset:
         reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
         return reader.parquet(*[escape_glob(f"{self.path}/{name}") for name in names])
 
+    def periods_between(self, first: date | None, last: date | None) -> set[str]:
+        """The stored periods that overlap a range of dates that includes its ends."""
+        return {period for period in self.folders() if self.calendar.overlaps(period, first, last)}
+
     def read_between(self, first: date | None, last: date | None) -> DataFrame:
         """The rows of a range of dates that includes its ends, from just the periods that overlap it."""
-        periods = {period for period in self.folders() if self.calendar.overlaps(period, first, last)}
-        return self.read(periods).where(date_between(F.col(self.calendar.date_column).cast("date"), first, last))
+        is_inside = date_between(F.col(self.calendar.date_column).cast("date"), first, last)
+        return self.read(self.periods_between(first, last)).where(is_inside)
 
     def publish(self, rows: DataFrame, notes: Mapping | None = None) -> "Dataset":
         """Replace the whole dataset."""
@@ -93,7 +101,7 @@ class Dataset:
     def replace_periods(
         self, rows: DataFrame, periods: Collection[str], notes: Mapping | None = None, regroup: bool = True
     ) -> "Dataset":
-        """Make ``rows`` the whole content of ``periods``. The files of other periods stay as they are.
+        """Make ``rows`` the whole content of ``periods``. Other periods, and notes not given, stay as they are.
 
         Rows that were just read from their periods still lie together, and need no ``regroup``.
         """
@@ -103,7 +111,8 @@ class Dataset:
         if base and StructType.fromJson(base["schema"]).simpleString() != rows.schema.simpleString():
             raise ValueError(f"{self.path} has other columns than {rows.schema.simpleString()}")
         kept = {period: name for period, name in base.get("folders", {}).items() if period not in periods}
-        return self._write(self.calendar.regroup(rows) if regroup else rows, base, kept, notes)
+        all_notes = {**base.get("notes", {}), **(notes or {})}
+        return self._write(self.calendar.regroup(rows) if regroup else rows, base, kept, all_notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished versions and periods, for the storage's retention policy to expire."""

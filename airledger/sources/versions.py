@@ -10,12 +10,15 @@ never read and the previous version stays in force. Nothing is overwritten or re
 """
 
 import json
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
 from airledger.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 
 class Versions:
     """The published versions of one dataset or model. It expects one writer at a time."""
@@ -44,3 +47,4 @@ class Versions:
         """Publish the version that follows ``base``. Fails if another job did so in the meantime."""
         version = base.get("version", 0) + 1
         self.folder.create_text(f"_versions/{version:08d}.json", json.dumps({"version": version, **content}, indent=1))
+        logger.info("published version %d of %s", version, self.folder.path)

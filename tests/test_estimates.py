@@ -5,10 +5,9 @@ from datetime import date
 
 import pytest
 
-from airledger.analytics.estimates import QUANTILES, aircraft_in_period, aircraft_sketches
+from airledger.analytics.estimates import QUANTILES, aircraft_sketches
 from airledger.plans import clean, reports, steps
 from airledger.schema import FLIGHT_KEY
-from airledger.sources.datasets import Dataset
 from tests.checks import stated
 
 
@@ -66,10 +65,11 @@ def test_aircraft_estimates_come_from_stored_sketches(spark, sample_dir, flights
     assert not estimates
 
     spring = flights[flights.month_start.between(date(2024, 3, 1), date(2024, 5, 1))]
-    sketches = Dataset(spark, tmp_path / "aircraft_sketches").read()
-    found = aircraft_in_period(sketches, date(2024, 3, 1), date(2024, 5, 1))
-    expected = spring.groupby("Origin").TailNum.nunique().to_dict()
-    assert {row.Origin: row.aircraft for row in found.collect()} == pytest.approx(expected, rel=0.05, abs=2)
+    for months, flown in (([date(2024, 3, 1), date(2024, 5, 1)], spring), ([], flights)):
+        found = reports.period_aircraft_approx(spark, tmp_path, *months).collect()
+        tails = flown.groupby("Origin").TailNum
+        assert {row.Origin: row.flights for row in found} == tails.size().to_dict()
+        assert {row.Origin: row.aircraft for row in found} == pytest.approx(tails.nunique().to_dict(), rel=0.05, abs=2)
 
 
 def test_a_sketch_stays_small_for_a_large_fleet(spark):

@@ -14,6 +14,7 @@ from airledger.plans.statements import statement
 from airledger.schema import FLIGHT_KEY
 from airledger.sources.datasets import Dataset
 from tests.checks import assert_same_rows, rows_of, run_sql, stated
+from tests.tables import report, write_tables
 
 NO_FILTERS = dict.fromkeys(["carriers", "origins", "destinations", "tails", "first_date", "last_date"])
 
@@ -46,6 +47,23 @@ def test_any_link_can_be_followed_backwards(spark, awkward_dir, link, code, key)
     assert_same_rows(found, expected.select(found.columns))
 
 
+def test_a_search_around_an_aircraft_reaches_its_carriers_and_airports(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        raw_flights=[report(), report(), report("2024-03-09", Dest="unlisted"), report(FlightNum=2, TailNum="T2")],
+        raw_airports=[{"iata": "AAA"}, {"iata": "aaa "}, {"iata": "BBB"}],
+        raw_carriers=[{"Code": "Q7"}],
+        raw_planes=[{"tailnum": "T1", "year": "2000"}],
+    )
+    first, last = date(2024, 3, 1), date(2024, 3, 9)
+    assert rows_of(explore.linked_objects(spark, data, "T1", "aircraft")) == [
+        ("carrier", "Q7", 2, first, last),
+        ("dest", "BBB", 1, first, first),
+        ("origin", "AAA", 2, first, last),
+    ]
+    assert explore.linked_objects(spark, data, "T2", "aircraft").isEmpty()
+
+
 def test_an_unlisted_object_has_no_flights(spark, awkward_dir):
     assert "CCC" in stated("clean_flights", awkward_dir)["Dest"].to_pylist()
     assert explore.flights_arriving_at(spark, awkward_dir, "CCC").isEmpty()

@@ -1,6 +1,7 @@
 """Builds, merges and refreshes: what they store, what they leave alone, and how they recover."""
 
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from airledger.cleaning.carriers import harmonise_dumps
 from airledger.cleaning.enrich import Dimensions, enrich_flights
 from airledger.maintenance import medallion
 from airledger.operators.columns import LayoutError
-from airledger.plans import enriched
+from airledger.plans import enriched, reports
 from airledger.plans.catalog import JOBS
 from airledger.plans.clean import CARRIER_DUMPS
 from airledger.plans.layers import Layers
@@ -101,6 +102,23 @@ def test_upserts_give_the_same_rows_in_any_batches(spark, awkward_dir, tmp_path)
     assert_same_rows(result, stated("upsert_flight_updates", awkward_dir))
 
 
+def test_reports_follow_merged_messages_and_a_rebuild_loses_none(spark, tmp_path):
+    def totals():
+        return rows_of(reports.median_delay_by_carrier(spark, built), "flights", "median_dep_delay")
+
+    built = tmp_path / "built"
+    first = write_tables(tmp_path / "first", raw_flights=[report()], raw_flight_updates=[message(1, None, DepDelay="30")])
+    enriched.medallion_build(spark, first, built)
+    enriched.upsert_flight_updates(spark, first, built)
+    assert totals() == [(1, 30.0)]
+
+    second = write_tables(tmp_path / "second", raw_flights=[report(), report(FlightNum=2)])
+    enriched.medallion_build(spark, second, built)
+    assert totals() == [(2, 0.0)]
+    enriched.upsert_flight_updates(spark, second, built)
+    assert totals() == [(2, 15.0)]
+
+
 def test_refreshed_months_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     first, second = message_batches(tmp_path)
     enriched.refresh_enriched_months(spark, first, tmp_path / "out")
@@ -158,3 +176,28 @@ def test_refreshed_carrier_names_equal_a_full_rebuild(spark, awkward_dir, tmp_pa
     carriers = harmonise_dumps([layers.raw(table) for table in CARRIER_DUMPS])
     rebuilt = enrich_flights(layers.flights(), Dimensions(layers.airports(), carriers, layers.planes()))
     assert_same_rows(Dataset(spark, tmp_path / enriched.MONTHLY).read(), rebuilt.drop(AUDIT_COLUMN).toArrow())
+
+
+def test_flights_refreshed_after_a_new_carrier_list_get_its_names(spark, two_months, tmp_path):
+    data, monthly = two_months
+    enriched.refresh_enriched_carriers(spark, data, tmp_path)
+    for _ in range(2):
+        enriched.refresh_enriched_months(spark, data, tmp_path)
+    assert rows_of(monthly.read(), "Carrier", "CarrierName") == [("Q7", "Quill Air"), ("Q7", "Quill Air"), ("X2", None)]
+
+
+def test_rebuilt_months_take_corrected_reports_and_keep_messages_and_names(spark, two_months, tmp_path):
+    data, monthly = two_months
+    enriched.refresh_enriched_months(spark, data, tmp_path)
+    enriched.refresh_enriched_carriers(spark, data, tmp_path)
+    april = monthly.folders()[BY_MONTH.period(2024, 4)]
+
+    corrected = [report(on, DepDelay="7") for on in ("2023-12-31", "2024-02-05", "2024-03-31", "2024-04-02")]
+    redelivered = write_tables(tmp_path / "redelivered", raw_flights=corrected)
+    enriched.rebuild_enriched_months(spark, redelivered, tmp_path, date(2024, 1, 20), date(2024, 3, 2))
+    assert rows_of(monthly.read(), "FlightDate", "DepDelay", "CarrierName") == [
+        (date(2024, 2, 5), 30, "Quill Air"),
+        (date(2024, 3, 31), 7, "Quill Air"),
+        (date(2024, 4, 1), 0, "Quill Air"),
+    ]
+    assert monthly.folders()[BY_MONTH.period(2024, 4)] == april

@@ -52,6 +52,19 @@ def test_risk_is_scored_from_the_schedule_alone(spark, awkward_dir):
     assert scored.where("late_probability > 0 AND late_probability < 1").count() == odd.count()
 
 
+def test_calibration_compares_scores_with_outcomes(spark, awkward_dir, tmp_path):
+    found = learning.late_risk_calibration(spark, awkward_dir, tmp_path, band_percent=2)
+    scored = learning.predict_late_arrival(spark, awkward_dir, tmp_path, train=False).toArrow().to_pandas()
+    known = scored.dropna(subset="is_late")
+    expected = []
+    for band, flown in known.groupby(np.floor(known.late_probability * 100) // 2 * 2):
+        risk, late = flown.late_probability, flown.is_late.astype(float)
+        drift = (late - risk).sum() / (risk * (1 - risk)).sum() ** 0.5
+        expected.append((band, len(flown), risk.mean(), late.mean(), ((late - risk) ** 2).mean(), drift))
+    assert len(known) < len(scored) and len(expected) > 1
+    assert np.array(rows_of(found)) == pytest.approx(np.array(expected))
+
+
 def test_imputed_delays_beat_the_departure_delay(spark, sample_dir, flights):
     estimates = learning.impute_arrival_delay(spark, sample_dir).toArrow().to_pandas()
     departed = flights.dropna(subset="DepDelay")

@@ -1,19 +1,21 @@
 """The properties of the plans that matter on a cluster, and the paths that only large inputs take."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from unittest import mock
 
 import pytest
 
-from airledger.analytics import history, rotations
+from airledger.analytics import history, objects, rotations
 from airledger.cleaning.flights import clean_flights
 from airledger.maintenance import updates
 from airledger.operators.joins import look_up
 from airledger.operators.sizing import BROADCAST_LIMIT_SETTING
-from airledger.plans import clean, explore, reports
+from airledger.plans import audits, clean, explore, reports
 from airledger.plans.catalog import JOBS
 from airledger.plans.layers import Layers
+from airledger.schema import FLIGHT_KEY
 from airledger.sources.datasets import BY_MONTH, Dataset
 from tests.checks import KEEP_SMALL_PARTITIONS, NO_BROADCASTS, assert_same_rows, plan_of, settings, stated
 from tests.tables import frame, message
@@ -60,6 +62,36 @@ def test_market_share_reads_no_delays(spark, sample_dir):
     assert "Delay" not in plan_of(reports.carrier_market_share(spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    "facts, unread",
+    [(["TailNum"], "Distance"), (["ActualDepTime", "Distance"], "ArrTime"), (["DepDelay"], "ArrDelay")],
+)
+def test_narrow_flights_agree_with_whole_ones_and_skip_later_facts(spark, awkward_dir, facts, unread):
+    narrow = Layers(spark, awkward_dir).narrow_flights(*facts)
+    assert unread not in plan_of(narrow)
+    assert_same_rows(narrow, stated("clean_flights", awkward_dir).select([*FLIGHT_KEY, *facts]))
+
+
+def test_routes_are_listed_without_a_shuffle_of_flights(spark, sample_dir):
+    routes = Layers(spark, sample_dir).narrow_flights().where("Origin != Dest").select("Origin", "Dest").distinct()
+    assert shuffles(plan_of(routes)) == ["Origin"]
+
+
+def test_only_repeated_reports_are_compared(spark, sample_dir):
+    plan = plan_of(audits.duplicate_flight_keys(spark, sample_dir))
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan[plan.rindex("Exchange hashpartitioning") :])
+
+
+def test_a_large_register_shuffles_only_the_links_to_aircraft(spark, sample_dir):
+    layers = Layers(spark, sample_dir)
+    flights = layers.narrow_flights("TailNum", stored=True).withColumn("flight_id", objects.flight_id())
+    dimensions = replace(layers.dimensions(), planes=spark.range(100_000).selectExpr("string(id) AS TailNum"))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(1 << 20)}):
+        plan = plan_of(objects.resolved_links(flights, dimensions))
+    broadcast, shuffled = plan.split("SortMergeJoin")
+    assert "stack(3, carrier" in broadcast and "stack(1, aircraft" in shuffled
+
+
 def test_a_dimension_that_only_looks_small_is_not_broadcast(spark, tmp_path):
     spark.range(2000).selectExpr("id AS k", "repeat('x', 10000) AS text").write.parquet(str(tmp_path / "wide"))
     facts, dimension = spark.range(10).toDF("k"), spark.read.parquet(str(tmp_path / "wide"))
@@ -102,6 +134,9 @@ def test_a_merge_shuffles_only_the_flights_that_it_changes(spark, sample_dir, tm
         "flights_enriched",
         "flight_links",
         "publish_object_links",
+        "flight_object_view",
+        "duplicate_flight_keys",
+        "delay_by_aircraft_age",
         "delay_outliers",
         "upsert_flight_updates",
         "refresh_enriched_months",
