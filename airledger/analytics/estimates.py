@@ -1,4 +1,4 @@
-"""Figures for the full history from summaries of bounded size."""
+"""Figures for the full history from summaries that don't grow with the number of flights."""
 
 from datetime import date
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.analytics.common import flight_month
 from airledger.functions.clock import date_between
+from airledger.operators.histograms import quantiles
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -14,18 +15,18 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _SKETCH_BITS = 14
 
 
-def delay_quantiles(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Departure delay quantiles per airport and, under a null ``Origin``, overall.
+def delay_quantiles(flights: DataFrame) -> DataFrame:
+    """Departure delay quantiles per airport and, under a null ``Origin``, overall. Each is a delay that occurs.
 
-    Each is a delay that occurs, and is off by at most one part in ``accuracy`` by rank.
+    A count per whole minute is smaller than a quantile sketch and has no error. Counts are also
+    combined by many tasks, whereas all sketches of the overall row would have to meet in one.
     """
-    estimates = F.percentile_approx("DepDelay", list(QUANTILES.values()), accuracy)
-    return (
+    counts = (
         flights.dropna(subset=["Origin", "DepDelay"])
-        .rollup("Origin")
-        .agg(F.count("*").alias("delay_count"), *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)])
-        .where(F.col("delay_count") > 0)
+        .groupingSets([["Origin", "DepDelay"], ["DepDelay"]], "Origin", "DepDelay")
+        .agg(F.count("*").alias("weight"))
     )
+    return quantiles(counts, ["Origin"], "DepDelay", QUANTILES).withColumnRenamed("weight", "delay_count")
 
 
 def aircraft_sketches(flights: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def delay_by_aircraft_age(flights: DataFrame, planes: DataFrame, band_years: int
         counts,
         keys,
         flights=DEP.rows(),
-        aircraft=DEP.total(F.col("aircraft")),
+        aircraft=DEP.total("aircraft"),
         median_dep_delay=DEP.median(),
         late_share=DEP.share_above(ON_TIME_MINUTES),
     )

@@ -38,7 +38,7 @@ def punctuality_summary(flights: DataFrame) -> DataFrame:
     """A scorecard per month and carrier. A missing delay counts as neither on time nor late."""
     keys = ["month_start", "Carrier"]
     counts = histogram(flights.select("*", flight_month()), keys, BOTH_DELAYS, {"grounded": F.isnull("ActualDepTime")})
-    figures = {"flights": DEP.rows(), "not_departed": DEP.total(F.col("grounded"))}
+    figures = {"flights": DEP.rows(), "not_departed": DEP.total("grounded")}
     for side, delay in (("dep", DEP), ("arr", ARR)):
         figures[f"{side}_delay_missing"] = delay.missing()
         figures[f"mean_{side}_delay"] = delay.mean()

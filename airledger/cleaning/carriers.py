@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airledger.cleaning.rules import Rules, meets_all, rejects
 from airledger.functions.text import carrier_code, carrier_name
-from airledger.operators.columns import add_missing, column, find_column, rename_aliases, stack, stamp
+from airledger.operators.columns import add_missing, column, find_column, per_layout, rename_aliases, stack, stamp
 
 # Names under which dumps deliver the two columns, matched in any case.
 ALIASES = {
@@ -29,6 +29,7 @@ def _listed_code(raw: DataFrame) -> Column:
     return (column(source) if source else F.lit(None)).cast("string")
 
 
+@per_layout
 def rules(raw: DataFrame, upper_first: bool = False) -> Rules:
     """What a raw entry must meet to be kept."""
     code = _listed_code(raw)

@@ -33,6 +33,7 @@ from airledger.operators.columns import (
     column_or_null,
     find_column,
     missing_columns,
+    per_layout,
     refuse_faults,
     rename_aliases,
     select_existing,
@@ -89,6 +90,7 @@ def raw_between(raw: DataFrame, first: date | None, last: date | None) -> DataFr
     return raw if last is None else raw.where(micros < midnight_micros(last) + MICROS_PER_DAY)
 
 
+@per_layout
 def rules(raw: DataFrame, date_column: str | None = None) -> Rules:
     """What a raw row must meet to be a valid report: a date, a scheduled departure and a real tail."""
     refuse_faults({"flights": missing_columns(raw, ["TailNum"])})
@@ -109,6 +111,11 @@ def decode(raw: DataFrame, date_column: str | None = None) -> DataFrame:
     times, not corrected for midnight. Other columns pass unchanged.
     """
     named = rename_aliases(raw, ALIASES)
+    return named.withColumns(_decoded_values(named, date_column))
+
+
+@per_layout
+def _decoded_values(named: DataFrame, date_column: str | None) -> dict[str, Column]:
     values = {"FlightDate": micros_to_date(column(date_column or named.columns[0]))}
     values |= date_parts(values["FlightDate"])
     values |= {name: second_of_day(column_or_null(named, source, "bigint")) for name, source in CLOCK_SOURCES.items()}
@@ -120,7 +127,7 @@ def decode(raw: DataFrame, date_column: str | None = None) -> DataFrame:
     else:
         minutes = div_toward_zero(values["ActualDepTime"] - values["ScheduledDepTime"], MINUTE)
         values["DepDelay"] = F.when(values["FlightDate"].isNotNull(), minutes.cast("int"))
-    return named.withColumns(values)
+    return values
 
 
 def _decode_valid(raw: DataFrame, date_column: str | None) -> DataFrame:
@@ -145,7 +152,7 @@ def per_flight() -> list[Column | str]:
     With the bare date first, a day's flights would all tie. The digest tells nearly all of them
     apart and still ascends with the date, so written files can be skipped by date.
     """
-    digest = F.shiftleft(F.unix_date("FlightDate").cast("bigint"), 32) + F.hash(*FLIGHT_KEY)
+    digest = F.expr(f"shiftleft(bigint(unix_date(FlightDate)), 32) + hash({', '.join(FLIGHT_KEY)})")
     return [digest, *FLIGHT_KEY]
 
 
@@ -156,8 +163,12 @@ def survivors(reports: DataFrame) -> DataFrame:
 
 def place_times(reports: DataFrame) -> DataFrame:
     """Turn clock seconds into timestamps on the flight's date, even for an arrival after midnight."""
-    times = [name for name in CLOCK_SOURCES if name in reports.columns]
-    return reports.withColumns({name: add_seconds(F.col("FlightDate"), F.col(name)) for name in times})
+    return reports.withColumns(_placed_times(reports))
+
+
+@per_layout
+def _placed_times(reports: DataFrame) -> dict[str, Column]:
+    return {name: add_seconds(F.col("FlightDate"), F.col(name)) for name in CLOCK_SOURCES if name in reports.columns}
 
 
 def standardize_flights(raw: DataFrame, date_column: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.cleaning.rules import Rules, meets_all, rejects
 from airledger.functions.text import lenient_int, tidy_code
-from airledger.operators.columns import add_missing, find_column, missing_columns, refuse_faults, stamp
+from airledger.operators.columns import add_missing, find_column, missing_columns, per_layout, refuse_faults, stamp
 from airledger.operators.ranking import first_per_key
 
 # Each published detail of an aircraft and the raw column that it comes from. All are optional.
@@ -26,6 +26,7 @@ def layout_faults(raw: DataFrame) -> list[str]:
     return missing_columns(raw, REQUIRED_COLUMNS)
 
 
+@per_layout
 def _clean_values(raw: DataFrame) -> dict[str, Column]:
     refuse_faults({"planes": layout_faults(raw)})
     values = {"TailNum": tidy_code(F.col("tailnum"))}

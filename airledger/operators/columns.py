@@ -4,9 +4,9 @@ Names are matched without regard to case, as Spark resolves them, so that a colu
 taken for absent and overwritten just because it is spelled differently.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
-from functools import reduce
+from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,24 @@ def find_column(table: DataFrame, *names: str) -> str | None:
     return None
 
 
+def per_layout(build: Callable[..., Mapping[str, Column]]) -> Callable[..., dict[str, Column]]:
+    """Remember the expressions that a function builds from a table's column names and from nothing else of it.
+
+    An expression takes dozens of calls into the JVM, which a dashboard would otherwise pay for on
+    every request, and a stream on every delivery.
+    """
+    built = {}
+
+    @wraps(build)
+    def remembered(table: DataFrame, *options, **named_options) -> dict[str, Column]:
+        key = (table.sparkSession.sparkContext, tuple(table.columns), options, tuple(named_options.items()))
+        if key not in built:
+            built[key] = build(table, *options, **named_options)
+        return dict(built[key])
+
+    return remembered
+
+
 def column_or_null(table: DataFrame, name: str, data_type: str) -> Column:
     """The named column, or a null of the given type if the table lacks it."""
     return column(name) if find_column(table, name) else F.lit(None).cast(data_type)

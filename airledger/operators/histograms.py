@@ -1,4 +1,4 @@
-"""Exact medians from histograms.
+"""Exact medians and quantiles from histograms.
 
 Delays are whole minutes, so any number of flights reduces to a few thousand (value, weight) rows
 per group. The reduction happens before the first shuffle and is spread by value; only the
@@ -25,12 +25,24 @@ def histogram(
     return values.groupBy(*keys, "measure", "value").agg(F.count("*").alias("weight"), *counts)
 
 
-def _with_middle(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Flag the one or two histogram rows that hold a group's middle values."""
-    weight = F.when(F.col(value).isNotNull(), F.col("weight"))
+def _progress(weight: Column, keys: Sequence[str], value: str) -> tuple[Column, Column]:
+    """The weight of a group's values up to and including this one, and that of all its values."""
     ordered = Window.partitionBy(*keys).orderBy(value)
     reached = F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return reached, F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
+def quantiles(counts: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+    """Per key of a histogram without nulls, its ``weight`` and the least value that reaches each fraction of it."""
+    reached, total = _progress(F.col("weight"), keys, value)
+    found = [F.min(F.when(F.col("_share") >= part, F.col(value))).alias(name) for name, part in fractions.items()]
+    return counts.withColumn("_share", reached / total).groupBy(*keys).agg(F.sum("weight").alias("weight"), *found)
+
+
+def _with_middle(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Flag the one or two histogram rows that hold a group's middle values."""
+    weight = F.when(F.isnotnull(value), F.col("weight"))
+    reached, total = _progress(weight, keys, value)
     return counts.withColumn("_middle", (2 * reached - total).between(0, 2 * weight))
 
 
@@ -53,37 +65,34 @@ class Measure:
 
     name: str
 
-    def total(self, amount: Column) -> Column:
-        """The sum of an amount over this measure's histogram rows, 0 if there are none."""
-        return F.coalesce(F.sum(F.when(F.col("measure") == self.name, amount)), F.lit(0))
+    def total(self, amount: str, where: str = "true") -> Column:
+        """The sum of an amount over this measure's histogram rows that meet a condition, or 0. Both are SQL."""
+        return F.expr(f"coalesce(sum({amount}) FILTER (WHERE measure = '{self.name}' AND {where}), 0)")
 
     def rows(self) -> Column:
         """The number of rows, with or without a value."""
-        return self.total(F.col("weight"))
+        return self.total("weight")
 
     def known(self) -> Column:
         """The number of non-null values."""
-        return self._weight_where(F.isnotnull("value"))
+        return self.total("weight", "value IS NOT NULL")
 
     def missing(self) -> Column:
         """The number of nulls."""
-        return self._weight_where(F.isnull("value"))
+        return self.total("weight", "value IS NULL")
 
     def mean(self) -> Column:
         """The mean of the values."""
-        return F.try_divide(self.total(F.col("value").cast("double") * F.col("weight")), self.known())
+        return F.try_divide(self.total("double(value) * weight"), self.known())
 
     def median(self) -> Column:
         """The middle value, or the average of the two middle values."""
-        return F.avg(F.when((F.col("measure") == self.name) & F.col("_middle"), F.col("value")))
+        return F.expr(f"avg(value) FILTER (WHERE measure = '{self.name}' AND _middle)")
 
     def share_up_to(self, limit: int) -> Column:
         """The fraction of the values that are at most ``limit``."""
-        return F.try_divide(self._weight_where(F.col("value") <= limit), self.known())
+        return F.try_divide(self.total("weight", f"value <= {limit}"), self.known())
 
     def share_above(self, limit: int) -> Column:
         """The fraction of the values that exceed ``limit``."""
-        return F.try_divide(self._weight_where(F.col("value") > limit), self.known())
-
-    def _weight_where(self, condition: Column) -> Column:
-        return self.total(F.when(condition, F.col("weight")))
+        return F.try_divide(self.total("weight", f"value > {limit}"), self.known())

@@ -109,9 +109,10 @@ class Layers:
 
     def _published_flights(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame | None:
         """The built clean flights, with the status messages merged in if that was done since the build."""
-        clean, current = self._dataset("clean_flights"), self._dataset(CURRENT, BY_MONTH)
+        clean = self._dataset("clean_flights")
         if not clean.exists():
             return None
+        current = self._dataset(CURRENT, BY_MONTH)
         if is_based_on(current, clean.version()):
             return current.read_between(first_date, last_date).drop(*MESSAGE_COLUMNS)
         return clean.read().where(date_between(F.col("FlightDate"), first_date, last_date))

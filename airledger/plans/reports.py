@@ -139,7 +139,7 @@ def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_delay_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail departure delays per airport and overall, in bounded memory."""
+    """Give median and tail departure delays per airport and overall, quickly and over the full history."""
     return estimates.delay_quantiles(Layers(spark, data_dir).narrow_flights("DepDelay"))
 
 

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.operators import graph
-from airledger.operators.columns import stack
-from airledger.operators.histograms import Measure, histogram, summarize
+from airledger.operators.columns import per_layout, stack
+from airledger.operators.histograms import Measure, histogram, quantiles, summarize
 from airledger.operators.sampling import cap_rows, sample_by_key
 from airledger.operators.sequences import Ordering
 from airledger.operators.spans import Spans
@@ -27,6 +27,26 @@ def test_medians_equal_those_of_the_raw_values(spark):
     assert rows_of(found) == [(g, len(groups[g]), statistics.median(known[g]) if known[g] else None) for g in groups]
 
 
+def test_quantiles_are_the_least_values_that_reach_their_fraction(spark):
+    counts = spark.createDataFrame([(None, 5, 1), ("a", -2, 2), ("a", 0, 1), ("a", 9, 1)], "g string, v int, weight int")
+    found = quantiles(counts, ["g"], "v", {"half": 0.5, "over_half": 0.51, "all": 1.0})
+    assert rows_of(found) == [(None, 1, 5, 5, 5), ("a", 4, -2, 0, 9)]
+
+
+def test_expressions_are_built_once_per_layout_and_options(spark):
+    builds = []
+
+    @per_layout
+    def shifted(table, by):
+        builds.append((table.columns, by))
+        return {"shifted": F.col(table.columns[0]) + by}
+
+    cases = [(spark.range(1), 1), (spark.range(5, 6), 1), (spark.range(1), 2), (spark.range(1).toDF("n"), 1)]
+    shifted(*cases[0]).clear()
+    assert [table.withColumns(shifted(table, by)).first().shifted for table, by in cases] == [1, 6, 2, 1]
+    assert builds == [(["id"], 1), (["id"], 2), (["n"], 1)]
+
+
 @pytest.mark.parametrize("cap", [0, 1, 124, 125, 126, 999, 1000, 5000])
 def test_the_cap_is_exact(spark, cap):
     rows = spark.range(2000, numPartitions=8).where("id % 2 = 0")
