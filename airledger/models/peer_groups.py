@@ -34,7 +34,9 @@ def cluster_airports(flights: DataFrame, groups: int = 5, min_flights: int = 20,
     assemble = VectorAssembler(inputCols=["size", "median_dep_delay", "late_share"], outputCol="unscaled")
     scale = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
     positions = Pipeline(stages=[assemble, scale]).fit(sized).transform(sized)
-    attempts = [KMeans(k=groups, maxIter=300, seed=seed, predictionCol="peer_group") for seed in range(starts)]
+    # The default solver fails when there are fewer different positions than groups.
+    options = {"k": groups, "maxIter": 300, "solver": "row", "predictionCol": "peer_group"}
+    attempts = [KMeans(seed=seed, **options) for seed in range(starts)]
     models = side_by_side(flights.sparkSession, lambda attempt: attempt.fit(positions), attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(positions).select(*airports.columns, "peer_group")

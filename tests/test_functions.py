@@ -32,7 +32,8 @@ def test_lenient_int_takes_numbers(spark):
 
 
 def test_codes_lose_only_outer_spaces(spark):
-    expected = {" v1x ": "V1X", "a b": "A B", "v1x\t": "V1X\t", " a": " A", "äß": "ÄSS", "  ": "", None: None}
+    expected = {" v1x ": "V1X", "a b": "A B", "äß": "ÄSS", "  ": "", None: None}
+    expected |= {"v1x\t": "V1X\t", "\N{NO-BREAK SPACE}a": "\N{NO-BREAK SPACE}A"}
     assert applied(spark, text.tidy_code, "string", list(expected)) == expected
 
 

@@ -106,8 +106,8 @@ def test_reports_follow_merged_messages_and_a_rebuild_loses_none(spark, tmp_path
     def totals():
         return rows_of(reports.median_delay_by_carrier(spark, built), "flights", "median_dep_delay")
 
-    built = tmp_path / "built"
-    first = write_tables(tmp_path / "first", raw_flights=[report()], raw_flight_updates=[message(1, None, DepDelay="30")])
+    built, correction = tmp_path / "built", message(1, None, DepDelay="30")
+    first = write_tables(tmp_path / "first", raw_flights=[report()], raw_flight_updates=[correction])
     enriched.medallion_build(spark, first, built)
     enriched.upsert_flight_updates(spark, first, built)
     assert totals() == [(1, 30.0)]

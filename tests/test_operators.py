@@ -28,7 +28,8 @@ def test_medians_equal_those_of_the_raw_values(spark):
 
 
 def test_quantiles_are_the_least_values_that_reach_their_fraction(spark):
-    counts = spark.createDataFrame([(None, 5, 1), ("a", -2, 2), ("a", 0, 1), ("a", 9, 1)], "g string, v int, weight int")
+    rows = [(None, 5, 1), ("a", -2, 2), ("a", 0, 1), ("a", 9, 1)]
+    counts = spark.createDataFrame(rows, "g string, v int, weight int")
     found = quantiles(counts, ["g"], "v", {"half": 0.5, "over_half": 0.51, "all": 1.0})
     assert rows_of(found) == [(None, 1, 5, 5, 5), ("a", 4, -2, 0, 9)]
 
