@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger.analytics.common import departure_second, is_late, landing_second
 from airledger.cleaning.rules import breaks
-from airledger.functions.clock import DAY, MINUTE, seconds_between
+from airledger.functions.clock import DAY, MINUTE, epoch_seconds
 from airledger.functions.numbers import div_floor
 from airledger.functions.text import has_text
 from airledger.operators.columns import stack
@@ -24,7 +24,8 @@ _AIRCRAFT_DAY = Ordering(["TailNum", "FlightDate"], _LEG_ORDER)
 
 def _turnarounds(flights: DataFrame) -> DataFrame:
     legs = _ROTATION.with_previous(flights, "before", ["Dest", "ScheduledDepTime", "ScheduledElapsedTime", "ArrDelay"])
-    between_departures = div_floor(seconds_between(F.col("before.ScheduledDepTime"), F.col("ScheduledDepTime")), MINUTE)
+    # Stray dates can lie further apart than an interval can express, so the difference is one of numbers.
+    between_departures = div_floor(departure_second() - epoch_seconds(F.col("before.ScheduledDepTime")), MINUTE)
     planned = between_departures - F.col("before.ScheduledElapsedTime")
     status = (
         F.when(F.isnull("before"), "first")

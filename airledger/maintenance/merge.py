@@ -13,6 +13,11 @@ from airledger.sources.datasets import Dataset
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def _split(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows with (``semi``) or without (``anti``) one of the keys, which must have passed `fits_broadcast`."""
+    return join_null_safe(rows, F.broadcast(keys), keys.columns, how)
+
+
 def merge_into(dataset: Dataset, arrivals: DataFrame, key: Sequence[str], combine: Transform) -> set[str]:
     """Store ``combine`` of the old and new rows of each key that has arrivals; return the periods rewritten.
 
@@ -33,15 +38,26 @@ def merge_into(dataset: Dataset, arrivals: DataFrame, key: Sequence[str], combin
 
     stored, keys = dataset.read(periods), arrivals.select(*key)
     if fits_broadcast(keys):
-        affected, others = (join_null_safe(stored, F.broadcast(keys), key, how) for how in ("semi", "anti"))
-        rows = merged_with(affected).unionByName(others)
+        rows = merged_with(_split(stored, keys, "semi")).unionByName(_split(stored, keys, "anti"))
     else:
         rows = merged_with(stored)
     dataset.replace_periods(rows, periods, regroup=False)
     return periods
 
 
-def derive_periods(source: Dataset, target: Dataset, periods: set[str], derive: Transform) -> None:
-    """Recompute some periods of ``target`` from the same periods of ``source``."""
-    if periods or not target.exists():
+def derive_periods(
+    source: Dataset, target: Dataset, periods: set[str], derive: Transform, changed: DataFrame | None = None
+) -> None:
+    """Recompute some periods of ``target`` from the same periods of ``source``.
+
+    If ``derive`` treats each key on its own, pass the keys that ``changed``. While they are few
+    enough to broadcast, only they are recomputed, and the other rows are carried over without a shuffle.
+    """
+    is_update = target.exists()
+    if is_update and not periods:
+        return
+    if is_update and changed is not None and fits_broadcast(changed):
+        fresh = target.calendar.regroup(derive(_split(source.read(periods), changed, "semi")))
+        target.replace_periods(fresh.unionByName(_split(target.read(periods), changed, "anti")), periods, regroup=False)
+    else:
         target.replace_periods(derive(source.read(periods)), periods)

@@ -72,7 +72,7 @@ class DisruptionEpisodes(LiveResult):
         late = valid_messages(delivery).dropna(subset=["Origin", MESSAGE_TIME]).where(is_late("DepDelay"))
         messages = late.select(*FLIGHT_KEY, MESSAGE_ID, MESSAGE_TIME, "DepDelay")
         seen, slots = self._state("messages"), self._state("slots")
-        derive_periods(seen, slots, remember(seen, messages), self._slots)
+        derive_periods(seen, slots, remember(seen, messages), self._slots, messages.select("FlightDate", "Origin"))
         Dataset(self.spark, self.path).publish(self._episodes(slots.read()))
 
     @staticmethod

@@ -43,7 +43,7 @@ class StatusBoard(LiveResult):
     def apply(self, delivery: DataFrame) -> None:
         messages = valid_messages(delivery).select("*", flight_status()).select(*FLIGHT_KEY, *self._SHOWN)
         seen = self._state("messages")
-        derive_periods(seen, self._result(), remember(seen, messages), self._board)
+        derive_periods(seen, self._result(), remember(seen, messages), self._board, messages.select(*FLIGHT_KEY))
 
     def _board(self, messages: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*self._SHOWN), F.struct(MESSAGE_TIME, MESSAGE_ID))

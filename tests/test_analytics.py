@@ -11,7 +11,7 @@ from airledger.cleaning.airports import clean_airports
 from airledger.cleaning.flights import clean_flights
 from airledger.maintenance.updates import valid_messages
 from tests.checks import rows_of
-from tests.tables import frame, message, report
+from tests.tables import DAY_MICROS, frame, message, report
 
 
 def flights_of(spark, *reports):
@@ -91,6 +91,13 @@ def test_one_stray_code_does_not_end_an_operators_spell(spark):
     ]
 
 
+def test_ground_time_spans_the_most_distant_stray_dates(spark):
+    days = 100_000_000
+    strays = [report(Year_Month_Day_Micros=side * days * DAY_MICROS) for side in (-1, 1)]
+    turnarounds = rotations.aircraft_turnarounds(flights_of(spark, *strays))
+    assert rows_of(turnarounds, "planned_ground_minutes") == [(None,), (2 * days * 24 * 60 - 60,)]
+
+
 def test_parked_aircraft_carry_over_from_day_to_day(spark):
     stays = {"T1": ("08:00", "2024-03-03", "09:00"), "T2": ("09:00", "2024-03-01", "12:00")}
     stays["T3"] = ("11:00", "2024-03-02", "00:00")

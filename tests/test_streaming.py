@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
@@ -9,7 +10,7 @@ from airledger.plans.layers import Layers
 from airledger.streaming.airports import DisruptionEpisodes, HourlyDepartures
 from airledger.streaming.flights import EnrichedFlights, OverdueArrivals, StatusBoard
 from tests import awkward
-from tests.checks import assert_same_rows, rows_of, stated
+from tests.checks import NO_BROADCASTS, assert_same_rows, rows_of, settings, stated
 from tests.stops import stopped_before_publishing
 from tests.tables import deliver, frame, message
 
@@ -71,6 +72,17 @@ def test_a_delivery_rewrites_only_its_own_days(spark, tmp_path):
     assert "/Day=1/" in untouched
 
 
+def test_a_delivery_recomputes_only_its_own_flights(spark, tmp_path):
+    board = StatusBoard(spark, tmp_path)
+    send(board, message(1, None, FlightNum=None), message(2, None))
+    with mock.patch.object(board, "_board", wraps=board._board) as recompute:
+        after = send(board, message(3, None, FlightNum=None))
+    assert rows_of(recompute.call_args.args[0], "update_id") == [(1,), (3,)]
+    assert rows_of(after, "FlightNumber", "update_id", "messages") == [(None, 3, 2), (1, 2, 1)]
+    with settings(spark, NO_BROADCASTS):
+        assert rows_of(send(board, message(4, None)), "update_id", "messages") == [(3, 2), (4, 2)]
+
+
 def test_windows_reach_back_over_midnight(spark, tmp_path):
     hourly = HourlyDepartures(spark, tmp_path)
     send(hourly, message(1, "2024-02-29 23:50", ArrTime=None, DepDelay="10"))
