@@ -12,8 +12,9 @@ from airledger.cleaning.airports import airport_objects
 from airledger.cleaning.planes import aircraft_objects, keyed_planes
 from airledger.functions.clock import DATE_PARTS
 from airledger.operators.columns import quoted, stamp
-from airledger.operators.joins import look_up
+from airledger.operators.joins import broadcast_if_small, look_up
 from airledger.schema import AUDIT_COLUMN, MESSAGE_ID, MESSAGE_TIME
+from airledger.session import side_by_side
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,12 +31,16 @@ class Link:
     details: Mapping[str, str]
     labels: Sequence[str]
 
+    def entries(self, dimension: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The dimension's key, without outer spaces, and some details, all under their names on the flight."""
+        details = [F.col(self.details[name]).alias(name) for name in names]
+        return dimension.select(F.trim(self.key).alias(self.code), *details)
+
     def follow(
         self, flights: DataFrame, dimension: DataFrame, names: Sequence[str] | None = None, how: str = "left"
     ) -> DataFrame:
-        """Append the named details, by default the labels. Dimension keys count without outer spaces."""
-        details = [F.col(self.details[name]).alias(name) for name in names or self.labels]
-        return look_up(flights, dimension.select(F.trim(self.key).alias(self.code), *details), self.code, how)
+        """Append the named details, by default the labels."""
+        return look_up(flights, self.entries(dimension, names or self.labels), self.code, how)
 
 
 def _airport_link(role: str) -> Link:
@@ -86,9 +91,13 @@ class Dimensions:
         Only the register grows with the flights and may be too large to broadcast. It is joined
         first, so that a shuffle for it carries none of the other details.
         """
-        linked = flights
-        for link in sorted(wanted, key=lambda link: link is not AIRCRAFT):
-            linked = link.follow(linked, self.target_of(link), wanted[link])
+
+        def sized_entries(link: Link) -> DataFrame:
+            return broadcast_if_small(link.entries(self.target_of(link), wanted[link]))
+
+        linked, links = flights, sorted(wanted, key=lambda link: link is not AIRCRAFT)
+        for link, entries in zip(links, side_by_side(flights.sparkSession, sized_entries, links)):
+            linked = linked.join(entries, link.code, "left")
         return linked.selectExpr(*map(quoted, chain(flights.columns, *wanted.values())))
 
 

@@ -1,7 +1,7 @@
 """Applying late messages, new carrier lists and redelivered months to stored flights, without one undoing another."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,11 +88,13 @@ def rebuild_periods(
 
     The dates must be the first day of a period and the last day of one.
     """
+    periods, day = enriched.periods_between(first, last), timedelta(days=1)
+    if cut := periods & (enriched.periods_between(None, first - day) | enriched.periods_between(last + day, None)):
+        raise ValueError(f"{first} to {last} covers only part of {sorted(cut)}, whose other flights would be lost")
     current = flights.where(date_between(F.col("FlightDate"), first, last))
     if applied.exists():
         current = _overruled(current, applied.read_between(first, last))
-    rows = enrich_flights(current, _dimensions_of(enriched, dimensions))
-    enriched.replace_periods(rows, enriched.periods_between(first, last))
+    enriched.replace_periods(enrich_flights(current, _dimensions_of(enriched, dimensions)), periods)
 
 
 def refresh_carrier_names(enriched: Dataset, carriers: DataFrame) -> DataFrame:

@@ -1,16 +1,12 @@
 """The size check that precedes every broadcast."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airledger.operators.columns import column
+from airledger.operators.columns import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.airledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
-# Files that would stay under the limit even if they unpacked to this many times their size need no scan.
-_UNPACKING_ALLOWANCE = 256
-
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
 
@@ -18,20 +14,11 @@ _FIELD_BYTES = 8
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of scalar columns stays under the limit once it is a hash table in memory.
 
-    Spark's own check goes by compressed file sizes, so it would miss a table of long, similar
-    texts, and refuse a short selection from a large table.
+    The rows and their texts are measured, at the cost of one scan. Spark's own check goes by
+    compressed file sizes, so it would miss a table of many copies or of long, similar texts, and
+    refuse a short selection from a large table.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return _planned_bytes(table) * _UNPACKING_ALLOWANCE <= limit or _measured_bytes(table) <= limit
-
-
-def _planned_bytes(table: DataFrame) -> int:
-    """Spark's planning estimate, derived from file sizes. It costs no job."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    """The bytes of all rows and their texts. It costs one scan."""
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
-    texts = [F.zeroifnull(F.octet_length(column(name))) for name, kind in table.dtypes if kind in ("string", "binary")]
-    return table.agg(F.sum(sum(texts, fixed))).first()[0] or 0
+    fixed = f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)}L"
+    texts = [f"zeroifnull(octet_length({quoted(name)}))" for name, kind in table.dtypes if kind in ("string", "binary")]
+    return (table.selectExpr(f"sum({' + '.join([fixed, *texts])})").first()[0] or 0) <= limit

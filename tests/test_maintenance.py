@@ -8,7 +8,7 @@ import pytest
 
 from airledger.cleaning.carriers import harmonise_dumps
 from airledger.cleaning.enrich import Dimensions, enrich_flights
-from airledger.maintenance import medallion
+from airledger.maintenance import medallion, updates
 from airledger.operators.columns import LayoutError
 from airledger.plans import enriched, reports
 from airledger.plans.catalog import JOBS
@@ -201,3 +201,11 @@ def test_rebuilt_months_take_corrected_reports_and_keep_messages_and_names(spark
         (date(2024, 4, 1), 0, "Quill Air"),
     ]
     assert monthly.folders()[BY_MONTH.period(2024, 4)] == april
+
+
+def test_part_of_a_period_is_never_rebuilt(spark, two_months, tmp_path):
+    layers = Layers(spark, two_months[0])
+    monthly, applied = (Dataset(spark, tmp_path / name, BY_MONTH) for name in (enriched.MONTHLY, enriched.APPLIED))
+    dates = (date(2024, 1, 1), date(2024, 2, 28))
+    with pytest.raises(ValueError, match="only part of .*Month=2"):
+        updates.rebuild_periods(monthly, applied, layers.flights(), layers.dimensions(), *dates)

@@ -100,6 +100,13 @@ def test_a_dimension_that_only_looks_small_is_not_broadcast(spark, tmp_path):
         assert "BroadcastHashJoin" in plan_of(look_up(facts, dimension.where("k < 10"), "k"))
 
 
+def test_copies_that_compress_to_almost_nothing_are_not_broadcast(spark, tmp_path):
+    copies = spark.range(50_000, numPartitions=1).selectExpr("1L AS k", "repeat('x', 4000) AS text")
+    copies.write.parquet(f"{tmp_path}/t")
+    assert sum(path.stat().st_size for path in tmp_path.glob("t/*.parquet")) < 100_000
+    assert "SortMergeJoin" in plan_of(look_up(spark.range(10).toDF("k"), spark.read.parquet(f"{tmp_path}/t"), "k"))
+
+
 def test_a_hot_key_is_split_when_the_dimension_is_too_large(spark):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
     dimension = spark.range(60_000).selectExpr("id AS k", "-id AS detail")
