@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -39,3 +43,56 @@ def checkpointed(table: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
     return table.checkpoint()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each query's shuffle files when the query ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+class Workspace:
+    """The intermediate tables of one computation, freed when its ``with`` block ends.
+
+    Each table gets a new folder under the shared one, and only those folders are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._label = label
+        self._made: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*[table for table, _ in self._made])
+
+    def stage(self, table: DataFrame) -> DataFrame:
+        """Compute a table once, for use within the block."""
+        path = new_folder(self._spark, self._label)
+        stored = self._store(table, path)
+        self._made.append((stored, path))
+        return stored
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Compute a result that outlives the block."""
+        return self._store(table, new_folder(self._spark, self._label))
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free staged tables that nothing will read again. Any other table is left alone."""
+        done = [path for stored, path in self._made if any(stored is table for table in tables)]
+        self._made = [(stored, path) for stored, path in self._made if path not in done]
+        for path in done:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+    def _store(self, table: DataFrame, path: str) -> DataFrame:
+        with short_lived_shuffles(self._spark):
+            table.write.parquet(path)
+        return self._spark.read.schema(table.schema).parquet(path)
