@@ -22,9 +22,9 @@ _SHARD_ENTRIES = 1 << 20
 _BLOCK_SEED, _SHARD_SEED = 1, 2
 
 
-def shards_for(entries: int, at_least: int) -> int:
+def shards_for(entries: int) -> int:
     """How many shards keep each one's sort within a task's memory."""
-    return max(ceil(entries / _SHARD_ENTRIES), at_least)
+    return max(ceil(entries / _SHARD_ENTRIES), 1)
 
 
 @dataclass(frozen=True)

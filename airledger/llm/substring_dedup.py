@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.common import pair_sort
 from airledger.llm.common.count_min import CountMin
-from airledger.llm.common.documents import corpus_bytes, in_blocks, shuffle_width, text_bytes, with_fields
+from airledger.llm.common.documents import corpus_bytes, in_blocks, text_bytes, with_fields
 from airledger.llm.common.pair_sort import Pairs
 from airledger.llm.common.spans import SPAN_ROWS, span_mask, span_rows, with_removed_spans
 from airledger.llm.kernels.arrays import bounds_of, owners
@@ -102,7 +102,7 @@ def remove_repeated_windows(
         blocks = in_blocks(docs, total, block_bytes)
         candidates = workspace.stage(sketch.two_passes(blocks, windows.hashes, windows.candidates, _CANDIDATE_ROWS))
         count = (candidates.agg(F.sum(F.octet_length("windows"))).first()[0] or 0) // _CANDIDATE.itemsize
-        shards = pair_sort.shards_for(count, shuffle_width(spark))
+        shards = pair_sort.shards_for(count)
 
         def ask(block: pa.Table) -> pa.Table:
             return _digests_with_ids(block).runs(block["block"][0].as_py(), shards)

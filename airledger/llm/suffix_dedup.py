@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.common import pair_sort
 from airledger.llm.common.count_min import CountMin
-from airledger.llm.common.documents import VARIANT, corpus_bytes, in_blocks, shuffle_width, text_bytes
+from airledger.llm.common.documents import VARIANT, corpus_bytes, in_blocks, text_bytes
 from airledger.llm.common.pair_sort import Pairs
 from airledger.llm.common.prefix_sums import with_sum_before
 from airledger.llm.common.spans import SPAN_ROWS, span_mask, span_rows, with_removed_spans
@@ -159,11 +159,10 @@ def _suffix_blocks(docs: DataFrame, total: int, threshold: int, block_bytes: int
     found = sketch.two_passes(in_blocks(docs, total, 4 * block_bytes), prefilter.hashes, prefilter.passages, _PASSAGES)
     passages = workspace.stage(found.dropDuplicates(["doc_id", VARIANT, "start"]))
     size = F.octet_length("content").cast("long")
-    spread = ceil((passages.agg(F.sum(size)).first()[0] or 1) / (2 * shuffle_width(docs.sparkSession)))
     with Workspace(docs.sparkSession, "suffix-order") as ordering:
         flagged, order = passages.withColumn("no_id", F.isnull("doc_id")), ["no_id", "doc_id", VARIANT, "start"]
         placed = with_sum_before(flagged, "position", size, [], order, ordering).drop("no_id")
-        block = F.expr(f"position div {min(block_bytes, spread)}")
+        block = F.expr(f"position div {block_bytes}")
         blocks = workspace.stage(placed.withColumns({"block": block, "unsettled": size}))
     workspace.release(passages)
     return blocks
@@ -171,9 +170,9 @@ def _suffix_blocks(docs: DataFrame, total: int, threshold: int, block_bytes: int
 
 def _double(suffixes: DataFrame, step: _Step, wave_bytes: int, workspace: Workspace) -> DataFrame:
     """Sort the unsettled pairs, in waves of shards that shuffle at most ``wave_bytes`` each, and rerank."""
-    spark, count = suffixes.sparkSession, suffixes.agg(F.sum("unsettled")).first()[0] or 0
+    count = suffixes.agg(F.sum("unsettled")).first()[0] or 0
     waves = max(1, ceil(count * _PAIR_BYTES / wave_bytes))
-    per_wave = pair_sort.shards_for(count // waves, shuffle_width(spark))
+    per_wave = pair_sort.shards_for(count // waves)
 
     def answers_in(wave: int) -> DataFrame:
         def ask(block: pa.Table) -> pa.Table:
