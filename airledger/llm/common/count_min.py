@@ -68,17 +68,18 @@ class CountMin:
         return pa.table({"shard": shards[bounds[:-1]], "block": np.full(len(counters), block), "counters": counters})
 
     def _estimator(self, merged: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
-        """From a block's answers, the test of whether its items have an estimate above 1."""
+        """From a block's answers, the test of whether its items have an estimate above 1.
+
+        The counters are folded into a bitmap that fits the processor's cache, which can only raise an estimate.
+        """
         counters, bounds = Strings.of(merged["counters"]).unpack(_COUNTER)
-        shards = np.repeat(merged["shard"].to_numpy(), np.diff(bounds))
-        multiple = np.append(np.sort(shards << _SHARD_BITS | _decode(counters)[0]), self.depth * self.width)
+        cells = np.repeat(merged["shard"].to_numpy(), np.diff(bounds)) << _SHARD_BITS | _decode(counters)[0]
+        bitmap = np.zeros(1 << (16 * len(cells)).bit_length(), np.uint8)
+        np.bitwise_or.at(bitmap, cells >> 3 & len(bitmap) - 1, (1 << (cells & 7)).astype(np.uint8))
 
         def is_repeated(hashes: np.ndarray) -> np.ndarray:
-            verdict = np.ones(len(hashes), bool)
-            for row in range(self.depth):
-                cells = self._cells(hashes[verdict], row)
-                verdict[np.flatnonzero(verdict)] = multiple[np.searchsorted(multiple, cells)] == cells
-            return verdict
+            rows = (self._cells(hashes, row) for row in range(self.depth))
+            return np.logical_and.reduce([bitmap[row >> 3 & len(bitmap) - 1] >> (row & 7) & 1 for row in rows])
 
         return is_repeated
 

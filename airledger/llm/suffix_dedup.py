@@ -6,8 +6,9 @@ their own rank. Sorting the pairs (rank at ``p``, rank at ``p + offset``) gives
 ``h + offset``, and the length doubles until all suffixes are unique or the threshold is reached. A
 suffix whose rank is then not its own position starts a repeat.
 
-Three things keep the sorts affordable, and none of them changes the result:
+Four things keep the sorts affordable, and none of them changes the result:
 
+* Of documents with the very same text only the first is sorted (`_later_copies`).
 * Suffixes that are provably unique at the threshold are discarded first (`_Prefilter`).
 * A pair is not sorted if its two ranks already determine the next one (`_Step.pairs`).
 * Ranks are stored as distances back to the first occurrence, which are constant along a repeat.
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 
 from airledger.llm.common import pair_sort
 from airledger.llm.common.count_min import CountMin
-from airledger.llm.common.documents import VARIANT, corpus_bytes, in_blocks, text_bytes
+from airledger.llm.common.documents import VARIANT, document_key, in_blocks, named, text_bytes
 from airledger.llm.common.pair_sort import Pairs
 from airledger.llm.common.prefix_sums import with_sum_before
 from airledger.llm.common.spans import SPAN_ROWS, span_mask, span_rows, with_removed_spans
 from airledger.llm.kernels.arrays import owners, ranges, run_bounds, sliding, true_runs
 from airledger.llm.kernels.strings import RangeHashes, Strings
+from airledger.operators.joins import broadcast_if_small, join_null_safe
 from airledger.sources.scratch import Workspace
 
 _WORD_BYTES = 8
@@ -152,20 +154,35 @@ class _Step:
         return ranked.append_column("content", Strings.pack(runs, np.searchsorted(cuts, bounds)).to_arrow())
 
 
-def _suffix_blocks(docs: DataFrame, total: int, threshold: int, block_bytes: int, workspace: Workspace) -> DataFrame:
+def _later_copies(docs: DataFrame, threshold: int, workspace: Workspace) -> tuple[DataFrame, int]:
+    """The whole spans of the long enough documents whose text an earlier one has, and the size of all texts.
+
+    Whatever repeats a part of such a copy also repeats the earlier document, so the copy need not be searched.
+    """
+    size, digest = F.octet_length(text_bytes()).cast("long"), F.unhex(F.sha2(text_bytes(), 256))
+    outline = workspace.stage(docs.select(*named({**document_key(), "end": size, "digest": digest})))
+    place, long_enough = F.struct(F.isnull("doc_id"), "doc_id", VARIANT), outline.where(F.col("end") >= threshold)
+    # Rebalancing gives the join a plain shuffle on both sides, which adaptive execution needs to split it.
+    firsts = long_enough.groupBy("digest").agg(F.min(place).alias("first")).hint("rebalance")
+    later = long_enough.join(firsts, "digest").where(place > F.col("first"))
+    spans = workspace.stage(later.selectExpr("doc_id", VARIANT, "0L AS start", "end").distinct())
+    return spans, outline.agg(F.sum("end")).first()[0] or 0
+
+
+def _suffix_blocks(blocks: DataFrame, total: int, threshold: int, block_bytes: int, workspace: Workspace) -> DataFrame:
     """The passages that may hold repeats, with their first suffix's ``position``, in blocks of consecutive ones."""
     prefilter = _Prefilter(threshold)
     sketch = CountMin.for_items(2 * total / prefilter.choices, counters_per_item=32)
-    found = sketch.two_passes(in_blocks(docs, total, 4 * block_bytes), prefilter.hashes, prefilter.passages, _PASSAGES)
+    found = sketch.two_passes(blocks, prefilter.hashes, prefilter.passages, _PASSAGES)
     passages = workspace.stage(found.dropDuplicates(["doc_id", VARIANT, "start"]))
     size = F.octet_length("content").cast("long")
-    with Workspace(docs.sparkSession, "suffix-order") as ordering:
+    with Workspace(blocks.sparkSession, "suffix-order") as ordering:
         flagged, order = passages.withColumn("no_id", F.isnull("doc_id")), ["no_id", "doc_id", VARIANT, "start"]
         placed = with_sum_before(flagged, "position", size, [], order, ordering).drop("no_id")
         block = F.expr(f"position div {block_bytes}")
-        blocks = workspace.stage(placed.withColumns({"block": block, "unsettled": size}))
+        suffixes = workspace.stage(placed.withColumns({"block": block, "unsettled": size}))
     workspace.release(passages)
-    return blocks
+    return suffixes
 
 
 def _double(suffixes: DataFrame, step: _Step, wave_bytes: int, workspace: Workspace) -> DataFrame:
@@ -235,15 +252,17 @@ def remove_repeated_bytes(
     """
     if min_bytes <= _WORD_BYTES:
         raise ValueError(f"repeats must be longer than {_WORD_BYTES} bytes: {min_bytes}")
-    total = corpus_bytes(docs)
     with Workspace(docs.sparkSession, "repeated-bytes") as workspace:
-        suffixes, step = _suffix_blocks(docs, total, min_bytes, block_bytes, workspace), _Step(_WORD_BYTES, min_bytes)
+        copies, total = _later_copies(docs, min_bytes, workspace)
+        skipped = broadcast_if_small(copies.select(*document_key()))
+        blocks = join_null_safe(in_blocks(docs, total, 4 * block_bytes), skipped, skipped.columns, "anti")
+        suffixes, step = _suffix_blocks(blocks, total, min_bytes, block_bytes, workspace), _Step(_WORD_BYTES, min_bytes)
         while True:
             suffixes = _double(suffixes, step, wave_bytes or max(total, _LEAST_WAVE_BYTES), workspace)
             step = step.following()
             repeats = _repeat_spans(suffixes, step.length)
             if step.length == min_bytes or repeats.isEmpty():
                 break
-        marked = with_removed_spans(docs, repeats, workspace)
+        marked = with_removed_spans(docs, repeats.unionByName(copies), workspace)
     kept = F.arrow_udf(_cut_bytes, "binary")(text_bytes(), "removed_spans")
     return marked.withColumns({"n_bytes": F.octet_length(text_bytes()).cast("long"), "kept_bytes": kept})
