@@ -14,7 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.common.prefix_sums import with_sum_before
@@ -22,6 +22,7 @@ from airledger.llm.common.vectors import as_matrix, is_finite
 from airledger.operators.joins import broadcast_if_small
 from airledger.sources.scratch import Workspace
 
+# These bound the sample that the pivots are fitted on, and the pivots that every task is sent.
 MAX_PIVOTS = 1024
 SAMPLE_PER_PIVOT = 16
 
@@ -73,23 +74,20 @@ def _fit_pivots(vectors: DataFrame, count: int, width: int, seed: int) -> np.nda
     return pivots
 
 
-def _distances_to(pivots: np.ndarray, vectors: DataFrame) -> Column:
-    """The array of the ``vector`` column's distances to all pivots, of which there are at most ``MAX_PIVOTS``."""
+def _with_key(vectors: DataFrame, pivots: np.ndarray, with_distances: bool = False) -> DataFrame:
+    """Add the nearest ``pivot``, the ``distance`` to it, the ``square`` length and, if asked, all ``distances``."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     def measure(column: pa.Array) -> pa.Array:
-        distances = _distances(as_matrix(column, shared.value.shape[1]), shared.value)
-        return pa.ListArray.from_arrays(np.arange(len(column) + 1) * distances.shape[1], distances.ravel())
+        rows = as_matrix(column, shared.value.shape[1])
+        distances = _distances(rows, shared.value)
+        key = {"pivot": distances.argmin(axis=1), "distance": distances.min(axis=1), "square": _squares(rows)}
+        if with_distances:
+            key["distances"] = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(shared.value), distances.ravel())
+        return pa.record_batch(key).to_struct_array()
 
-    return F.arrow_udf(measure, "array<double>")("vector")
-
-
-def _with_key(vectors: DataFrame, distances: Column) -> DataFrame:
-    """Add all ``distances``, the nearest ``pivot``, the ``distance`` to it and the vector's ``square`` length."""
-    nearest = F.array_min("distances")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, component: total + component * component.cast("double"))
-    key = {"pivot": (F.array_position("distances", nearest) - 1).cast("int"), "distance": nearest, "square": square}
-    return vectors.withColumn("distances", distances).withColumns(key)
+    fields = "pivot long, distance double, square double" + ", distances array<double>" * with_distances
+    return vectors.withColumn("key", F.arrow_udf(measure, fields)("vector")).select(*vectors.columns, "key.*")
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -145,7 +143,7 @@ class PivotIndex:
         """Index every row of a table like that of `quantize`. Only the pivots are fitted on a sample."""
         count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         pivots = _fit_pivots(vectors, int(np.clip(ceil(count / 1024), 8, MAX_PIVOTS)), max(width or 0, 1), seed)
-        keyed = _with_key(vectors.select("vec_id", "vector"), _distances_to(pivots, vectors)).drop("distances")
+        keyed = _with_key(vectors.select("vec_id", "vector"), pivots)
         with Workspace(vectors.sparkSession, "pivot-index") as workspace:
             order = ["distance", "vec_id"]
             placed = with_sum_before(workspace.stage(keyed), "place", F.lit(1), ["pivot"], order, workspace)
@@ -182,7 +180,7 @@ class PivotIndex:
         distinct = queries.select(F.col("vec_id").alias("query_id"), vector).distinct()
         pages = broadcast_if_small(self.pages)
         with Workspace(queries.sparkSession, "pivot-search") as workspace:
-            keyed = _with_key(distinct, _distances_to(self.pivots, queries))
+            keyed = _with_key(distinct, self.pivots, with_distances=True)
             asked = workspace.stage(keyed.withColumn("query", F.monotonically_increasing_id()))
             blocks = max(1, ceil(asked.count() / block_queries))
             asked = asked.withColumn("query_block", F.pmod(F.xxhash64("query"), F.lit(blocks)))
