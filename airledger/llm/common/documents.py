@@ -62,21 +62,15 @@ def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column]) -> Da
     return joined.withColumns({name: F.col(quoted(hidden[name])) for name in added}).drop(*hidden.values())
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def corpus_bytes(docs: DataFrame) -> int:
-    """The size of all texts together."""
-    return docs.agg(F.sum(F.octet_length(text_bytes()))).first()[0] or 0
-
-
-def in_blocks(docs: DataFrame, total_bytes: int, block_bytes: int) -> DataFrame:
-    """The documents' keys and bytes, dealt by hash into numbered blocks of about ``block_bytes`` or less."""
-    blocks = max(ceil(total_bytes / block_bytes), shuffle_width(docs.sparkSession))
+def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each document once, as its key and bytes, dealt by hash into blocks of about ``block_bytes``; and their size."""
     keyed = docs.select(*named(document_key()), text_bytes().alias("text"))
-    return keyed.withColumn("block", F.pmod(F.xxhash64("doc_id", VARIANT), F.lit(blocks)))
+    census = keyed.groupBy("doc_id", VARIANT, F.octet_length("text").alias("size")).count()
+    total, most_rows = census.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("count"))).first()
+    # Combining repeated rows, which would all fall into one block, takes a shuffle that most tables can do without.
+    once = keyed.dropDuplicates(["doc_id", VARIANT]) if most_rows > 1 else keyed
+    blocks = max(ceil(total / block_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return once.withColumn("block", F.pmod(F.xxhash64("doc_id", VARIANT), F.lit(blocks))), total
 
 
 def _count_words(column: pa.Array) -> pa.Array:

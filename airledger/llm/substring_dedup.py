@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.common import pair_sort
 from airledger.llm.common.count_min import CountMin
-from airledger.llm.common.documents import corpus_bytes, in_blocks, text_bytes, with_fields
+from airledger.llm.common.documents import in_blocks, text_bytes, with_fields
 from airledger.llm.common.pair_sort import Pairs
 from airledger.llm.common.spans import SPAN_ROWS, span_mask, span_rows, with_removed_spans
 from airledger.llm.kernels.arrays import bounds_of, owners
@@ -96,10 +96,9 @@ def remove_repeated_windows(
     """
     if window_words < 1:
         raise ValueError(f"a window must have at least one word: {window_words}")
-    spark, windows, total = docs.sparkSession, _Windows(window_words), corpus_bytes(docs)
+    windows, (blocks, total) = _Windows(window_words), in_blocks(docs, block_bytes)
     sketch = CountMin.for_items(total / _BYTES_PER_WORD, counters_per_window)
-    with Workspace(spark, "repeated-windows") as workspace:
-        blocks = in_blocks(docs, total, block_bytes)
+    with Workspace(docs.sparkSession, "repeated-windows") as workspace:
         candidates = workspace.stage(sketch.two_passes(blocks, windows.hashes, windows.candidates, _CANDIDATE_ROWS))
         count = (candidates.agg(F.sum(F.octet_length("windows"))).first()[0] or 0) // _CANDIDATE.itemsize
         shards = pair_sort.shards_for(count)

@@ -154,8 +154,8 @@ class _Step:
         return ranked.append_column("content", Strings.pack(runs, np.searchsorted(cuts, bounds)).to_arrow())
 
 
-def _later_copies(docs: DataFrame, threshold: int, workspace: Workspace) -> tuple[DataFrame, int]:
-    """The whole spans of the long enough documents whose text an earlier one has, and the size of all texts.
+def _later_copies(docs: DataFrame, threshold: int, workspace: Workspace) -> DataFrame:
+    """The whole spans of the long enough documents whose text an earlier one has.
 
     Whatever repeats a part of such a copy also repeats the earlier document, so the copy need not be searched.
     """
@@ -165,16 +165,14 @@ def _later_copies(docs: DataFrame, threshold: int, workspace: Workspace) -> tupl
     # Rebalancing gives the join a plain shuffle on both sides, which adaptive execution needs to split it.
     firsts = long_enough.groupBy("digest").agg(F.min(place).alias("first")).hint("rebalance")
     later = long_enough.join(firsts, "digest").where(place > F.col("first"))
-    spans = workspace.stage(later.selectExpr("doc_id", VARIANT, "0L AS start", "end").distinct())
-    return spans, outline.agg(F.sum("end")).first()[0] or 0
+    return workspace.stage(later.selectExpr("doc_id", VARIANT, "0L AS start", "end").distinct())
 
 
 def _suffix_blocks(blocks: DataFrame, total: int, threshold: int, block_bytes: int, workspace: Workspace) -> DataFrame:
     """The passages that may hold repeats, with their first suffix's ``position``, in blocks of consecutive ones."""
     prefilter = _Prefilter(threshold)
     sketch = CountMin.for_items(2 * total / prefilter.choices, counters_per_item=32)
-    found = sketch.two_passes(blocks, prefilter.hashes, prefilter.passages, _PASSAGES)
-    passages = workspace.stage(found.dropDuplicates(["doc_id", VARIANT, "start"]))
+    passages = workspace.stage(sketch.two_passes(blocks, prefilter.hashes, prefilter.passages, _PASSAGES))
     size = F.octet_length("content").cast("long")
     with Workspace(blocks.sparkSession, "suffix-order") as ordering:
         flagged, order = passages.withColumn("no_id", F.isnull("doc_id")), ["no_id", "doc_id", VARIANT, "start"]
@@ -252,10 +250,11 @@ def remove_repeated_bytes(
     """
     if min_bytes <= _WORD_BYTES:
         raise ValueError(f"repeats must be longer than {_WORD_BYTES} bytes: {min_bytes}")
+    blocks, total = in_blocks(docs, 4 * block_bytes)
     with Workspace(docs.sparkSession, "repeated-bytes") as workspace:
-        copies, total = _later_copies(docs, min_bytes, workspace)
+        copies = _later_copies(docs, min_bytes, workspace)
         skipped = broadcast_if_small(copies.select(*document_key()))
-        blocks = join_null_safe(in_blocks(docs, total, 4 * block_bytes), skipped, skipped.columns, "anti")
+        blocks = join_null_safe(blocks, skipped, skipped.columns, "anti")
         suffixes, step = _suffix_blocks(blocks, total, min_bytes, block_bytes, workspace), _Step(_WORD_BYTES, min_bytes)
         while True:
             suffixes = _double(suffixes, step, wave_bytes or max(total, _LEAST_WAVE_BYTES), workspace)
