@@ -2,12 +2,12 @@
 
 A step mentions the previous step just once, so several steps chain into one linear plan between
 two checkpoints. Offers to a node are combined before each shuffle, which keeps hubs from
-overloading a task. The number of tasks follows the number of edges.
+overloading a task. Adaptive execution fits the number of tasks to the size of each step.
 """
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
-from math import ceil, inf
+from math import inf
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,16 +17,10 @@ from airledger.operators.columns import stack
 from airledger.operators.joins import broadcast_if_small
 from airledger.sources.scratch import checkpointed, staged
 
-EDGES_PER_TASK = 250_000
-
 _SPREAD_STEPS = 4
 _RANK_STEPS = 12
 
 
-def _tasks_for(edges: DataFrame) -> int:
-    return max(1, ceil(edges.count() / EDGES_PER_TASK))
-
-
 def spread_minimum(
     edges: DataFrame, seeds: DataFrame, offer: Column, scope: Sequence[str] = (), usable: Column | None = None
 ) -> DataFrame:
@@ -37,7 +31,6 @@ def spread_minimum(
     just improved make offers, and the loop runs for as long as any does. It reads ``edges`` again
     after every checkpoint, so they should be stored.
     """
-    is_large = _tasks_for(edges) > 1
     links = edges.withColumnsRenamed({name: f"_edge_{name}" for name in scope})
     leaves_node = [F.col("src") == F.col("node"), *[F.col(f"_edge_{name}") == F.col(name) for name in scope]]
     is_followed = [*leaves_node, F.col("improved"), F.lit(True) if usable is None else usable]
@@ -49,10 +42,9 @@ def spread_minimum(
 
     state = seeds.withColumn("improved", F.lit(True))
     while True:
-        state = state if is_large else state.repartition(1)
         for _ in range(_SPREAD_STEPS):
             # Hashing the state, which has one row per node, spares the edges a sort in every step.
-            reached = (state.hint("shuffle_hash") if is_large else state).join(links, is_followed, "left")
+            reached = state.hint("shuffle_hash").join(links, is_followed, "left")
             state = reached.select(*scope, messages).where(node.isNotNull()).groupBy(*scope, "node").agg(*outcome)
         state = checkpointed(state)
         if state.where("improved").isEmpty():
@@ -110,13 +102,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
     shares = edges.join(sent, "src").select("src", "dst", (F.col("weight") / F.col("sent")).alias("share"))
     stored = _with_own_edges(shares)
-    links, tasks = broadcast_if_small(stored), _tasks_for(stored)
+    links = broadcast_if_small(stored)
 
     latest = F.col(f"x{_RANK_STEPS}")
     scores = stored.where("own").select("src", F.lit(1.0).alias("x0"))
     extrapolate, earlier_change = True, inf
     while True:
-        history = _iterate_scores(scores.repartition(tasks, "src"), links, damping)
+        history = _iterate_scores(scores, links, damping)
         largest_change, change, gram = _measure_steps(history)
         if largest_change <= tolerance:
             total = history.agg(F.sum(latest)).scalar()

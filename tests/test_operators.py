@@ -102,9 +102,7 @@ def test_span_totals_equal_pairwise_sums(spark):
     ]
 
 
-@pytest.mark.parametrize("edges_per_task", [20, 100])
-def test_labels_travel_any_distance(spark, monkeypatch, edges_per_task):
-    monkeypatch.setattr(graph, "EDGES_PER_TASK", edges_per_task)
+def test_labels_travel_any_distance(spark):
     chain = spark.createDataFrame([(node, node + 1) for node in range(23)] + [(50, 0)], "src int, dst int")
     reached = graph.spread_minimum(chain, spark.createDataFrame([(0, 0)], "node int, label int"), F.col("label") + 1)
     assert rows_of(reached) == [(node, node) for node in range(24)]
