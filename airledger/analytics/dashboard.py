@@ -1,71 +1,112 @@
 """What a dashboard user does: narrow the flights down, and drill into what is left."""
 
-from collections.abc import Collection
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.analytics.common import ARR, BOTH_DELAYS, DEP
+from airledger.analytics.common import ARR, DEP, flight_month
+from airledger.cleaning.enrich import CARRIER, DEST, ORIGIN, Dimensions
 from airledger.functions.clock import date_between
-from airledger.operators.histograms import histogram, summarize
-from airledger.operators.joins import join_null_safe
+from airledger.operators.columns import stack
+from airledger.operators.histograms import Measure, summarize
+from airledger.operators.joins import look_up
 from airledger.schema import ON_TIME_MINUTES
 
 DRILL_LEVELS = ["Carrier", "Origin", "Dest"]
 
+_TAIL = Measure("TailNum")
+
 
 @dataclass(frozen=True)
 class Selection:
     """A user's filters. One that is ``None`` passes everything; a null code fails one that is set."""
 
-    carriers: Collection[str] | None = None
-    origins: Collection[str] | None = None
-    destinations: Collection[str] | None = None
-    tails: Collection[str] | None = None
+    carriers: Sequence[str] | None = None
+    origins: Sequence[str] | None = None
+    destinations: Sequence[str] | None = None
+    tails: Sequence[str] | None = None
     first_date: date | None = None
     last_date: date | None = None
 
-    def apply(self, flights: DataFrame) -> DataFrame:
-        """The clean or enriched flights that pass every filter; both dates are included."""
+    def passes(self) -> Column:
+        """Whether a clean or enriched flight passes every filter; both dates are included."""
         choices = {"Carrier": self.carriers, "Origin": self.origins, "Dest": self.destinations, "TailNum": self.tails}
+        condition = date_between(F.col("FlightDate"), self.first_date, self.last_date)
         for name, codes in choices.items():
             if codes is not None:
-                flights = flights.where(F.col(name).isin([codes] if isinstance(codes, str) else list(codes)))
-        return flights.where(date_between(F.col("FlightDate"), self.first_date, self.last_date))
+                condition &= F.col(name).isin([codes] if isinstance(codes, str) else list(codes))
+        return condition
+
+    def apply(self, flights: DataFrame) -> DataFrame:
+        """The flights that pass."""
+        return flights.where(self.passes())
+
 
+def _tally(flights: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the histograms of both delays and a row for each ``tail``. Tallies add up to those of larger groups."""
+    pairs = f"'{DEP.name}', DepDelay, null, '{ARR.name}', ArrDelay, null, '{_TAIL.name}', null, TailNum"
+    values = flights.selectExpr(*keys, "ActualDepTime", f"stack(3, {pairs}) AS (measure, value, tail)")
+    counts = F.count("*").alias("weight"), F.count_if(F.isnull("ActualDepTime")).alias("grounded")
+    return values.groupBy(*keys, "measure", "value", "tail").agg(*counts)
 
-def _at_every_depth(rows: DataFrame) -> DataFrame:
-    """Each row once per ``depth``, with the levels below that depth blanked."""
-    copies = rows.withColumn("depth", F.explode(F.lit(list(range(len(DRILL_LEVELS) + 1)))))
-    shown = {name: F.when(F.col("depth") > level, F.col(name)) for level, name in enumerate(DRILL_LEVELS)}
-    return copies.withColumns(shown)
+
+def _summarize_tallies(tallies: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """Per key, its ``flights``, its ``aircraft`` and the figures. Tails are counted before a group is sorted."""
+    sums = [F.sum(name).alias(name) for name in ("weight", "grounded")]
+    merged = tallies.groupBy(*keys, "measure", "value", "tail").agg(*sums)
+    counts = merged.groupBy(*keys, "measure", "value").agg(*sums, F.count("tail").alias("tails"))
+    return summarize(counts, keys, flights=DEP.rows(), aircraft=_TAIL.total("tails"), **figures)
 
 
 def drilldown(flights: DataFrame) -> DataFrame:
     """Volume and punctuality of all flights (depth 0), per carrier (1), origin (2) and route (3).
 
-    Flights are reduced at the finest level first, and only those summaries are rolled up.
+    Flights are read once and reduced at the finest level, and only those tallies are rolled up.
     """
-    keys = ["depth", *DRILL_LEVELS]
-    counts = (
-        _at_every_depth(histogram(flights, DRILL_LEVELS, BOTH_DELAYS))
-        .groupBy(*keys, "measure", "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    keys, depth = ["depth", *DRILL_LEVELS], F.col("depth")
+    copies = _tally(flights, DRILL_LEVELS).withColumn("depth", F.explode(F.lit(list(range(len(DRILL_LEVELS) + 1)))))
+    shown = {name: F.when(depth > level, F.col(name)) for level, name in enumerate(DRILL_LEVELS)}
     figures = {
         "median_dep_delay": DEP.median(),
         "median_arr_delay": ARR.median(),
         "on_time_share": ARR.share_up_to(ON_TIME_MINUTES),
     }
-    delays = summarize(counts, keys, flights=DEP.rows(), **figures)
-    tails = (
-        _at_every_depth(flights.select(*DRILL_LEVELS, "TailNum").distinct())
-        .groupBy(*keys)
-        .agg(F.count_distinct("TailNum").alias("aircraft"))
-    )
-    parent = [F.when(F.col("depth") > level + 1, F.col(name)) for level, name in enumerate(DRILL_LEVELS[:-1])]
+    parent = [F.when(depth > level + 1, F.col(name)) for level, name in enumerate(DRILL_LEVELS[:-1])]
     share = F.col("flights") / F.sum("flights").over(Window.partitionBy("depth", *parent))
-    groups = join_null_safe(delays, tails, keys)
+    groups = _summarize_tallies(copies.withColumns(shown), keys, **figures)
     return groups.select(*keys, "flights", share.alias("share_of_parent"), "aircraft", *figures)
+
+
+def panels(flights: DataFrame, dimensions: Dimensions, selections: Mapping[str, Selection]) -> DataFrame:
+    """Volume, share, fleet and punctuality of each named selection: in total and by carrier, origin, dest and month.
+
+    All selections and panels come from one pass over the flights.
+    """
+    keys, links = ["selection", "panel", "code", "month_start"], (CARRIER, ORIGIN, DEST)
+    names = F.array(*[F.when(chosen.passes(), name) for name, chosen in selections.items()]).cast("array<string>")
+    selected = flights.select("*", flight_month(), F.explode(names).alias("selection")).where("selection IS NOT NULL")
+    by_code = ", ".join(f"'{link.name}', {link.code}, null" for link in links)
+    groups = f"stack({len(links) + 1}, {by_code}, 'month', null, month_start) AS (panel, code, month_start)"
+    tallies = _tally(selected.selectExpr("selection", groups, "TailNum", "ActualDepTime", "DepDelay", "ArrDelay"), keys)
+
+    # The carriers' tallies also add up to the total.
+    served = F.explode(F.expr(f"if(panel = '{CARRIER.name}', array(panel, 'total'), array(panel))"))
+    with_total = tallies.withColumn("panel", served).withColumn("code", F.expr("if(panel = 'total', null, code)"))
+    figures = {
+        "not_departed": DEP.total("grounded"),
+        "median_dep_delay": DEP.median(),
+        "median_arr_delay": ARR.median(),
+        "dep_on_time_share": DEP.share_up_to(ON_TIME_MINUTES),
+        "arr_on_time_share": ARR.share_up_to(ON_TIME_MINUTES),
+    }
+    objects = dimensions.as_objects()
+    labels = stack(
+        link.entries(objects.target_of(link), link.labels).toDF("code", "label").withColumn("panel", F.lit(link.name))
+        for link in links
+    )
+    share = F.col("flights") / F.sum("flights").over(Window.partitionBy("selection", "panel"))
+    labelled = look_up(_summarize_tallies(with_total, keys, **figures), labels, ["panel", "code"])
+    return labelled.select(*keys, "label", "flights", "aircraft", share.alias("share"), *figures)

@@ -18,6 +18,17 @@ from airledger.sources.scratch import staged
 
 LINK_KEY = ["link", "object_key"]
 
+# What a stored link says of its flight, so that listing an object's flights or going on from them takes no join.
+LINKED_COLUMNS = [*FLIGHT_KEY, "TailNum", "ScheduledArrTime", "ActualArrTime", "ArrDelay"]
+
+# The type of object that each link leads to, and the column that labels one.
+_TARGETS = {
+    CARRIER: ("carrier", "carrier_name"),
+    ORIGIN: ("airport", "airport"),
+    DEST: ("airport", "airport"),
+    AIRCRAFT: ("aircraft", "Model"),
+}
+
 
 class FlightKey(NamedTuple):
     """What identifies a flight. ``None`` stands for a null part, and finds it."""
@@ -43,10 +54,14 @@ def with_link_details(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
     return dimensions.as_objects().follow_links(flights, {link: list(link.details) for link in LINKS.values()})
 
 
-def _flights_of(flights: DataFrame, dimensions: Dimensions, link: str, object_key: str) -> DataFrame:
+def _link_named(link: str) -> Link:
     if link not in LINKS:
         raise ValueError(f"unknown link {link!r}; choose one of {', '.join(LINKS)}")
-    chosen = LINKS[link]
+    return LINKS[link]
+
+
+def _flights_of(flights: DataFrame, dimensions: Dimensions, link: str, object_key: str) -> DataFrame:
+    chosen = _link_named(link)
     is_listed = dimensions.target_of(chosen).where(F.trim(chosen.key) == object_key).exists()
     return flights.where((F.col(chosen.code) == object_key) & is_listed)
 
@@ -111,13 +126,50 @@ def resolved_links(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
     Aircraft are checked apart. If the register is too large to broadcast, only their links are shuffled.
     """
     return stack(
-        link_codes(flights, ["FlightDate", "flight_id"], links).join(
+        link_codes(flights, ["flight_id", *select_existing(flights, LINKED_COLUMNS).columns], links).join(
             broadcast_if_small(link_targets(dimensions, links)), LINK_KEY, "left_semi"
         )
         for links in ([CARRIER, ORIGIN, DEST], [AIRCRAFT])
     )
 
 
+def _hops(path: Sequence[str]) -> list[tuple[Link, Link]]:
+    links = list(map(_link_named, path))
+    if not links or len(links) % 2:
+        raise ValueError(f"a path is pairs of a link to follow back and one to follow on: {path}")
+    for arriving, leaving in zip(links[1::2], links[2::2]):
+        if _TARGETS[arriving] != _TARGETS[leaving]:
+            raise ValueError(f"the link {leaving.name} does not start where {arriving.name} ends")
+    return list(zip(links[::2], links[1::2]))
+
+
+def traverse(links: DataFrame, objects: Dimensions, start: Sequence[str], path: Sequence[str]) -> DataFrame:
+    """The objects that each hop of a path reaches over stored links, with the flights and ``sources`` that lead there.
+
+    A hop follows one link back from a set of objects to their flights, and another on to the next
+    set. Only that set is handed on, so the work doesn't multiply from hop to hop.
+    """
+    reached = []
+    for hop, (back, onward) in enumerate(_hops(path), 1):
+        flights = links.where(F.col("link") == back.name)
+        if reached:
+            flights = flights.join(broadcast_if_small(reached[-1].select("object_key")), "object_key", "left_semi")
+        else:
+            flights = flights.where(F.col("object_key").isin(list(start)))
+        ways = flights.groupBy(F.col(onward.code).alias("target"), "object_key").agg(*flight_span())
+        counts = ways.groupBy(F.col("target").alias("object_key")).agg(
+            F.sum("flights").alias("flights"),
+            F.count("*").alias("sources"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+        kind, label = _TARGETS[onward]
+        labels = objects.target_of(onward).select(F.trim(onward.key).alias("object_key"), F.col(label).alias("label"))
+        found = labels.join(counts, "object_key").select(F.lit(hop).alias("hop"), F.lit(kind).alias("object_type"), "*")
+        reached.append(staged(found, "hop"))
+    return stack(reached)
+
+
 def links_per_object(links: DataFrame, objects: Dimensions) -> DataFrame:
     """How many flights reach each object by each kind of link, and over which dates."""
     counts = links.groupBy(*LINK_KEY).agg(*flight_span())

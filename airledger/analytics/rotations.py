@@ -16,6 +16,7 @@ from airledger.functions.text import has_text
 from airledger.operators.columns import stack
 from airledger.operators.sequences import MAX_GROUP_ROWS, Ordering
 from airledger.schema import FLIGHT_KEY
+from airledger.sources.scratch import staged
 
 _LEG_ORDER = ["ScheduledDepTime", "Carrier", "FlightNumber", "Origin", "Dest"]
 _ROTATION = Ordering(["TailNum"], _LEG_ORDER)
@@ -93,13 +94,26 @@ def _ground_stays(flights: DataFrame) -> DataFrame:
     return legs.where(stays & has_text(F.col("Origin"))).select("Origin", "before.lands", "leaves")
 
 
+def _quiet_days(active: DataFrame, flights: DataFrame) -> DataFrame:
+    """The feed's dates between an airport's ``active`` days, with the aircraft that were left there before."""
+    flown = flights.select(F.col("FlightDate").alias("day"), F.lit(1).alias("flown"))
+    dates = stack([flown, active.select("day")]).groupBy("day").agg(F.max(F.zeroifnull("flown")).alias("flown"))
+    numbered = staged(dates.withColumn("number", F.sum("flown").over(Window.orderBy("day"))), "feed-dates")
+    last = F.lead(F.col("number") - F.col("flown")).over(Window.partitionBy("airport").orderBy("day"))
+    gaps = active.join(numbered, "day").withColumn("last", last).where("overnight_aircraft > 0 AND last > number")
+    parked = gaps.selectExpr("airport", "overnight_aircraft", "explode(sequence(number + 1, last)) AS number")
+    quiet = parked.join(numbered.where("flown = 1"), "number")
+    return quiet.selectExpr("airport", "day", "overnight_aircraft AS peak_aircraft", "overnight_aircraft")
+
+
 def aircraft_on_ground(
     flights: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, census: DataFrame | None = None
 ) -> DataFrame:
-    """How many stands the schedule needs: per airport and day with movements, the most aircraft parked at once.
+    """How many stands the schedule needs: per airport and day, the most aircraft parked at once.
 
-    ``overnight_aircraft`` are those still there when the day ends. Landings and departures are
-    summed within each day first, and only the daily balances are carried through an airport's history.
+    ``overnight_aircraft`` are those still there when the day ends. A day has a row if a stay begins
+    or ends on it, or if aircraft stay throughout and the feed has flights on that date, so a stray
+    date cannot fill decades. Only daily balances are carried through an airport's history.
     """
     legs = flights.select(*FLIGHT_KEY, "TailNum", "ScheduledDepTime", "ScheduledElapsedTime")
     stays = stack(map(_ground_stays, _ROTATION.split(legs, max_group_rows, census)))
@@ -116,4 +130,6 @@ def aircraft_on_ground(
     )
     closing = F.sum("balance").over(Window.partitionBy("airport").orderBy("day"))
     peak = closing - F.col("balance") + F.col("most_gained")
-    return days.select("airport", "day", peak.alias("peak_aircraft"), closing.alias("overnight_aircraft"))
+    stands = days.select("airport", "day", peak.alias("peak_aircraft"), closing.alias("overnight_aircraft"))
+    active = staged(stands, "stands")
+    return active.unionByName(_quiet_days(active, flights if census is None else census))

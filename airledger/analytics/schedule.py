@@ -7,6 +7,7 @@ from airledger.analytics.common import flight_month, joins_two_airports
 from airledger.cleaning.rules import breaks
 from airledger.functions.text import has_text
 from airledger.operators.histograms import Measure, histogram, summarize
+from airledger.sources.scratch import staged
 
 _CARRIER_ROUTE = ["Carrier", "Origin", "Dest"]
 
@@ -39,32 +40,41 @@ def schedule_padding(flights: DataFrame) -> DataFrame:
     )
 
 
-def route_changes(flights: DataFrame) -> DataFrame:
+def _covered_months(served: DataFrame, max_gap_months: int) -> DataFrame:
+    """Each month that has flights, with its ``era``, the ``following`` month of that, and whether it ``is_stray``."""
+    month, in_order = F.col("month_start"), Window.orderBy("month_start")
+    opens_era = F.months_between(month, F.lag(month).over(in_order)) > max_gap_months
+    months = served.groupBy(month).count().withColumn("opens_era", opens_era)
+    eras = months.withColumn("era", F.count_if("opens_era").over(in_order))
+    era = Window.partitionBy("era")
+    sized = eras.withColumns({"following": F.lead(month).over(era.orderBy(month)), "size": F.sum("count").over(era)})
+    return sized.select(month, "era", "following", F.expr("size < max(size) OVER () AS is_stray"))
+
+
+def route_changes(flights: DataFrame, max_gap_months: int = 12) -> DataFrame:
     """Per month and carrier, its one-way ``routes`` and how many it ``opened``, ``resumed`` and ``dropped``.
 
-    A route is resumed after a pause of at least a month, and dropped in the first month without
-    it. Nothing counts as dropped after the last month that has any flight.
+    Only months in which the feed has any flight are compared: a route is dropped in the first of
+    them without it, and resumed after that. A gap of over ``max_gap_months`` separates eras, which
+    are not compared at all. Rows of any but the largest era, as from a date in 1970, have ``is_stray``.
     """
-    served = _on_known_routes(flights).select(*_CARRIER_ROUTE, flight_month()).distinct()
-    history = Window.partitionBy(*_CARRIER_ROUTE).orderBy("month_start")
-    month, following = F.col("month_start"), F.add_months("month_start", 1)
-    months = served.withColumns({"before": F.lag(month).over(history), "after": F.lead(month).over(history)})
-    presence = (
-        F.when(F.isnull("before"), "opened").when(F.add_months("before", 1) < month, "resumed").otherwise("continued")
-    )
-    absence = F.when(breaks(F.col("after") == following), "dropped")
+    served = staged(_on_known_routes(flights).select(*_CARRIER_ROUTE, flight_month()).distinct(), "served-routes")
+    covered = staged(_covered_months(served, max_gap_months), "covered-months")
+    history = Window.partitionBy(*_CARRIER_ROUTE, "era").orderBy("month_start")
+    month, following, event = F.col("month_start"), F.col("following"), F.col("event")
+    neighbours = {"expected": F.lag(following).over(history), "after": F.lead(month).over(history)}
+    presence = F.when(F.isnull("expected"), "opened").when(F.col("expected") < month, "resumed").otherwise("continued")
+    absence = F.when(~F.col("after").eqNullSafe(following), "dropped")
     events = F.stack(F.lit(2), month, presence, following, absence).alias("month_start", "event")
-    event = F.col("event")
-    changes = (
-        months.select("Carrier", events)
+    counts = [F.count_if(event == name).alias(name) for name in ("opened", "resumed", "dropped")]
+    return (
+        served.join(covered, "month_start")
+        .withColumns(neighbours)
+        .select("Carrier", "is_stray", events)
         .where(event.isNotNull())
         .groupBy("month_start", "Carrier")
-        .agg(
-            F.count_if(event != "dropped").alias("routes"),
-            *[F.count_if(event == name).alias(name) for name in ("opened", "resumed", "dropped")],
-        )
+        .agg(F.count_if(event != "dropped").alias("routes"), *counts, F.bool_or("is_stray").alias("is_stray"))
     )
-    return changes.where(month <= served.agg(F.max("month_start")).scalar())
 
 
 def multi_stop_trips(flights: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The star schema: how a flight links to its carrier, airports and aircraft."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import chain
 
@@ -12,7 +12,8 @@ from airledger.cleaning.airports import airport_objects
 from airledger.cleaning.planes import aircraft_objects, keyed_planes
 from airledger.functions.clock import DATE_PARTS
 from airledger.operators.columns import quoted, stamp
-from airledger.operators.joins import broadcast_if_small, look_up
+from airledger.operators.joins import hinted, look_up
+from airledger.operators.sizing import fits_broadcast
 from airledger.schema import AUDIT_COLUMN, MESSAGE_ID, MESSAGE_TIME
 from airledger.session import side_by_side
 
@@ -74,6 +75,7 @@ class Dimensions:
     airports: DataFrame
     carriers: DataFrame
     planes: DataFrame
+    _fits: dict[tuple, bool] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def as_objects(self) -> "Dimensions":
         """One row per key, so that following a link never multiplies a flight."""
@@ -85,19 +87,28 @@ class Dimensions:
             return keyed_planes(self.planes)
         return self.carriers if link is CARRIER else self.airports
 
+    def fit_broadcasts(self) -> bool:
+        """Whether `enrich_flights` can leave the flights where they are."""
+        return all(self._fitting({link: link.labels for link in LINKS.values()}).values())
+
+    def _fitting(self, wanted: Mapping[Link, Sequence[str]]) -> dict[Link, bool]:
+        """Whether each link's details fit a broadcast. Those of a table are measured once, whatever links to it."""
+        columns = {link: (link.key, *map(link.details.get, names)) for link, names in wanted.items()}
+        unmeasured = {read: link for link, read in columns.items() if read not in self._fits}
+        entries = [link.entries(self.target_of(link), wanted[link]) for link in unmeasured.values()]
+        self._fits.update(zip(unmeasured, side_by_side(self.airports.sparkSession, fits_broadcast, entries)))
+        return {link: self._fits[read] for link, read in columns.items()}
+
     def follow_links(self, flights: DataFrame, wanted: Mapping[Link, Sequence[str]]) -> DataFrame:
         """Append the wanted details of each link, in the order given.
 
         Only the register grows with the flights and may be too large to broadcast. It is joined
         first, so that a shuffle for it carries none of the other details.
         """
-
-        def sized_entries(link: Link) -> DataFrame:
-            return broadcast_if_small(link.entries(self.target_of(link), wanted[link]))
-
-        linked, links = flights, sorted(wanted, key=lambda link: link is not AIRCRAFT)
-        for link, entries in zip(links, side_by_side(flights.sparkSession, sized_entries, links)):
-            linked = linked.join(entries, link.code, "left")
+        linked, fits = flights, self._fitting(wanted)
+        for link in sorted(wanted, key=lambda link: link is not AIRCRAFT):
+            entries = link.entries(self.target_of(link), wanted[link])
+            linked = linked.join(hinted(entries, fits[link]), link.code, "left")
         return linked.selectExpr(*map(quoted, chain(flights.columns, *wanted.values())))
 
 

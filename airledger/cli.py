@@ -2,16 +2,36 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args, get_origin
 
+from airledger.analytics.dashboard import Selection
 from airledger.plans.catalog import JOBS
+from airledger.plans.layers import WITH_UPDATES_SETTING
 from airledger.session import get_session
 
-_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, Sequence: lambda text: text.split(",")}
+
+def _selections(text: str) -> dict[str, Selection]:
+    """Named selections from JSON, such as ``{"summer": {"carriers": ["Q7"], "first_date": "2024-06-01"}}``."""
+
+    def typed(filters: dict) -> dict:
+        return {name: date.fromisoformat(value) if name.endswith("_date") else value for name, value in filters.items()}
+
+    return {name: Selection(**typed(filters)) for name, filters in json.loads(text).items()}
+
+
+_PARSERS = {
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    Sequence: lambda text: text.split(","),
+    Mapping: _selections,
+}
 
 
 def _value_parser(annotation) -> Callable:
@@ -35,6 +55,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
 
 
+def _options_of(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after the session and the folder. ``filters`` stands for the fields of a selection."""
+    own = dict(list(inspect.signature(job).parameters.items())[2:])
+    filters = inspect.signature(Selection).parameters if own.pop("filters", None) else {}
+    return list({**filters, **own}.values())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="airledger", description="Run a flight data job on Spark.")
@@ -45,7 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the raw tables or of built datasets")
         command.add_argument("--save-to", metavar="PATH", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print otherwise")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        command.add_argument("--with-updates", action="store_true", help="read flights with their status messages")
+        for parameter in _options_of(job):
             _add_option(command, parameter)
     return parser
 
@@ -56,7 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save_to, rows = JOBS[options.pop("job")], options.pop("save_to"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = job(get_session(), **options)
+    settings = {WITH_UPDATES_SETTING: "true"} if options.pop("with_updates") else {}
+    result = job(get_session(settings=settings), **options)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -1,20 +1,21 @@
 """The whole product in one run: four raw tables, four clean datasets, one enriched dataset."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import __version__
 from airledger.cleaning import airports, carriers, flights, planes
 from airledger.cleaning.enrich import Dimensions, enrich_flights
-from airledger.operators.columns import refuse_faults, stack
+from airledger.functions.clock import micros_to_date
+from airledger.operators.columns import column, refuse_faults, stack
 from airledger.schema import FLIGHT_KEY
 from airledger.session import side_by_side
-from airledger.sources.datasets import Dataset
+from airledger.sources.datasets import BY_MONTH, Dataset
 from airledger.sources.raw import fingerprint, read_raw
 
 logger = logging.getLogger(__name__)
@@ -48,24 +49,74 @@ def checked_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
 
 
 def _publish_unless_current(dataset: Dataset, inputs: list, rows: Callable[[], DataFrame]) -> None:
-    notes = {"built_from": inputs, "built_by": __version__}
+    notes = {"inputs": inputs, "built_by": __version__}
     if dataset.notes() == notes:
         logger.info("%s is up to date", dataset.path)
     else:
         dataset.publish(rows(), notes)
 
 
+def _raw_month(raw: DataFrame) -> Column:
+    day = micros_to_date(column(raw.columns[0]))
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def _month_digests(raw: DataFrame) -> dict[str, str]:
+    """For each month, a text that changes whenever its raw reports do. It takes a scan, but no shuffle of reports."""
+    # The hash skips nulls; the flags tell which values they were.
+    digest = F.xxhash64("*", *[F.isnull(column(name)) for name in raw.columns])
+    rows = raw.select(_raw_month(raw).alias("month"), digest.alias("digest")).where("month IS NOT NULL")
+    sums = rows.groupBy("month").agg(F.count("*"), F.bit_xor("digest"), F.sum(F.shiftright("digest", 40))).collect()
+    return {BY_MONTH.period(month // 12, month % 12 + 1): str(figures) for month, *figures in sums}
+
+
+def _changed_months(dataset: Dataset, notes: dict, same: Sequence[str]) -> set[str] | None:
+    """The months whose digests differ from the stored ones, or ``None`` for all if one of the ``same`` notes does."""
+    earlier = dataset.notes()
+    if not (earlier.get("months") and notes["months"]) or any(earlier.get(name) != notes.get(name) for name in same):
+        return None
+    return {month for month, _ in earlier["months"].items() ^ notes["months"].items()}
+
+
+def _build_clean_flights(dataset: Dataset, inputs: list, raw: DataFrame) -> None:
+    notes = {"inputs": inputs, "built_by": __version__}
+    if notes.items() <= dataset.notes().items():
+        logger.info("%s is up to date", dataset.path)
+        return
+    notes |= {"months": _month_digests(raw), "layout": raw.schema.simpleString()}
+    if (changed := _changed_months(dataset, notes, same=["built_by", "layout"])) is None:
+        dataset.publish(flights.clean_flights(raw), notes)
+    else:
+        wanted = _raw_month(raw).isin([year * 12 + month - 1 for year, month in map(BY_MONTH.position, changed)])
+        dataset.replace_periods(flights.clean_flights(raw.where(wanted)), changed, notes)
+
+
+def _build_enriched(datasets: dict[str, Dataset], dimensions: Dimensions) -> None:
+    clean, enriched = datasets["clean_flights"], datasets[ENRICHED]
+    versions = {name: datasets[name].version() for name in SOURCES}
+    notes = {"built_from": versions, "built_by": __version__}
+    if notes.items() <= enriched.notes().items():
+        logger.info("%s is up to date", enriched.path)
+        return
+    notes = clean.notes() | notes | {"dimensions": versions | {"clean_flights": None}}
+    changed = _changed_months(enriched, notes, same=["built_by", "layout", "dimensions", "has_own_carriers"])
+    if changed is None:
+        enriched.publish(enrich_flights(clean.read(), dimensions), notes, regroup=not dimensions.fit_broadcasts())
+    else:
+        enriched.replace_periods(enrich_flights(clean.read(changed), dimensions), changed, notes)
+
+
 def build(spark: SparkSession, data_dir: str, output_dir: str, as_of: date | None = None) -> DataFrame:
     """Build the five datasets, and return each one's rows in, rows out and distinct keys.
 
     Every dataset records what it was built from, and is skipped while that still holds. A run
-    thus resumes after a stop, and after a new delivery rebuilds just what depends on it.
+    thus resumes after a stop, and after a new delivery rebuilds just what depends on it. Flights
+    are stored by month, and only the months whose raw reports changed are cleaned and enriched again.
     """
     as_of = as_of or datetime.now(timezone.utc).date()
     raw = checked_raw_tables(spark, data_dir)
-    datasets = {name: Dataset(spark, f"{output_dir}/{name}") for name in KEYS}
+    datasets = {name: Dataset(spark, f"{output_dir}/{name}", BY_MONTH if "flights" in name else None) for name in KEYS}
     cleaners = {
-        "clean_flights": flights.clean_flights,
         "clean_airports": airports.clean_airports,
         "clean_carriers": carriers.clean_carriers,
         "clean_planes": partial(planes.clean_planes, as_of=as_of),
@@ -73,13 +124,14 @@ def build(spark: SparkSession, data_dir: str, output_dir: str, as_of: date | Non
 
     def clean(name: str) -> DataFrame:
         inputs = [fingerprint(spark, data_dir, SOURCES[name]), *([as_of.year] if name == "clean_planes" else [])]
-        _publish_unless_current(datasets[name], inputs, lambda: cleaners[name](raw[SOURCES[name]]))
+        if name in cleaners:
+            _publish_unless_current(datasets[name], inputs, lambda: cleaners[name](raw[SOURCES[name]]))
+        else:
+            _build_clean_flights(datasets[name], inputs, raw[SOURCES[name]])
         return datasets[name].read()
 
     stored = dict(zip(SOURCES, side_by_side(spark, clean, SOURCES)))
-    dimensions = Dimensions(stored["clean_airports"], stored["clean_carriers"], stored["clean_planes"])
-    versions = [datasets[name].folders() for name in SOURCES]
-    _publish_unless_current(datasets[ENRICHED], versions, lambda: enrich_flights(stored["clean_flights"], dimensions))
+    _build_enriched(datasets, Dimensions(stored["clean_airports"], stored["clean_carriers"], stored["clean_planes"]))
 
     inputs = {name: raw[table] for name, table in SOURCES.items()} | {ENRICHED: stored["clean_flights"]}
     return _row_counts(inputs, stored | {ENRICHED: datasets[ENRICHED].read()})

@@ -18,17 +18,18 @@ def _split(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return join_null_safe(rows, F.broadcast(keys), keys.columns, how)
 
 
-def merge_into(dataset: Dataset, arrivals: DataFrame, key: Sequence[str], combine: Transform) -> set[str]:
+def merge_into(dataset: Dataset, arrivals: DataFrame, key: Sequence[str] | None, combine: Transform) -> set[str]:
     """Store ``combine`` of the old and new rows of each key that has arrivals; return the periods rewritten.
 
     ``combine`` must treat each key on its own. If it also ignores order and repeats, as a minimum
     or a distinct does, then so does the merge: arrivals may come in any batches, and more than once.
 
-    Usually the arriving keys are few enough to broadcast. The stored rows of all other keys then
-    go straight from their old files to their new ones, without a shuffle.
+    Name the ``key`` only if ``combine`` gives stored rows back unchanged. The rows of all other keys
+    can then go from their old files to their new ones without a shuffle, while the arriving keys
+    are few enough to broadcast. With ``None``, the touched periods are always combined whole.
     """
     if not dataset.exists():
-        return set(dataset.publish(combine(arrivals)).folders())
+        return dataset.publish(combine(arrivals)).periods()
     periods = dataset.calendar.periods_in(arrivals)
     if not periods:
         return periods
@@ -36,8 +37,8 @@ def merge_into(dataset: Dataset, arrivals: DataFrame, key: Sequence[str], combin
     def merged_with(old: DataFrame) -> DataFrame:
         return dataset.calendar.regroup(combine(stack([arrivals, select_existing(old, arrivals.columns)])))
 
-    stored, keys = dataset.read(periods), arrivals.select(*key)
-    if fits_broadcast(keys):
+    stored = dataset.read(periods)
+    if key and fits_broadcast(keys := arrivals.select(*key)):
         rows = merged_with(_split(stored, keys, "semi")).unionByName(_split(stored, keys, "anti"))
     else:
         rows = merged_with(stored)
@@ -45,6 +46,15 @@ def merge_into(dataset: Dataset, arrivals: DataFrame, key: Sequence[str], combin
     return periods
 
 
+def replace_rows(dataset: Dataset, rows: DataFrame, outdated: DataFrame, key: Sequence[str]) -> None:
+    """Store ``rows`` in place of those that share a non-null ``key`` with an ``outdated`` one, and so its period."""
+    if not dataset.exists():
+        dataset.publish(rows)
+    elif periods := dataset.calendar.periods_in(stack([rows, outdated])):
+        kept = dataset.read(periods).join(outdated.select(*key), list(key), "left_anti")
+        dataset.replace_periods(rows.unionByName(kept), periods)
+
+
 def derive_periods(
     source: Dataset, target: Dataset, periods: set[str], derive: Transform, changed: DataFrame | None = None
 ) -> None:

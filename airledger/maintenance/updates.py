@@ -40,12 +40,12 @@ def _overruled(flights: DataFrame, newest: DataFrame) -> DataFrame:
     return as_updatable(unheard_of).unionByName(newest)
 
 
-def is_based_on(target: Dataset, version: int) -> bool:
+def is_based_on(target: Dataset, version: str | None) -> bool:
     """Whether a merge target exists and was started from this version of the clean flights."""
-    return target.notes().get("based_on") == version
+    return target.exists() and target.notes()["based_on"] == version
 
 
-def rebase(target: Dataset, flights: DataFrame, version: int) -> None:
+def rebase(target: Dataset, flights: DataFrame, version: str | None) -> None:
     """Start a merge target from a version of the clean flights, keeping the messages that it has taken in."""
     if target.exists():
         flights = _overruled(flights, target.read().where(F.isnotnull(MESSAGE_ID)))
@@ -75,14 +75,23 @@ def refresh_periods(enriched: Dataset, applied: Dataset, raw_updates: DataFrame,
 
     ``applied``, which has the same calendar, keeps each flight's newest message so far. That
     orders messages across refreshes while ids and update times stay out of the enriched rows.
+    Every flight of a touched period is enriched anew, with or without a message.
     """
-    newest = applied.read(upsert_flights(applied, raw_updates))
-    in_force = _dimensions_of(enriched, dimensions)
-    return merge_into(enriched, newest, FLIGHT_KEY, lambda known: enrich_flights(newest_per_flight(known), in_force))
+    if periods := upsert_flights(applied, raw_updates):
+        current = newest_per_flight(as_updatable(enriched.read(periods)).unionByName(applied.read(periods)))
+        rows = enrich_flights(current, _dimensions_of(enriched, dimensions))
+        enriched.replace_periods(rows, periods, {"has_updates": True})
+    return periods
 
 
 def rebuild_periods(
-    enriched: Dataset, applied: Dataset, flights: DataFrame, dimensions: Dimensions, first: date, last: date
+    enriched: Dataset,
+    applied: Dataset,
+    flights: DataFrame,
+    dimensions: Dimensions,
+    first: date,
+    last: date,
+    notes: dict | None = None,
 ) -> None:
     """Build the periods from ``first`` to ``last`` anew from clean flights and the messages ``applied`` so far.
 
@@ -92,13 +101,13 @@ def rebuild_periods(
     if cut := periods & (enriched.periods_between(None, first - day) | enriched.periods_between(last + day, None)):
         raise ValueError(f"{first} to {last} covers only part of {sorted(cut)}, whose other flights would be lost")
     current = flights.where(date_between(F.col("FlightDate"), first, last))
-    if applied.exists():
+    if enriched.notes().get("has_updates") and applied.exists():
         current = _overruled(current, applied.read_between(first, last))
-    enriched.replace_periods(enrich_flights(current, _dimensions_of(enriched, dimensions)), periods)
+    enriched.replace_periods(enrich_flights(current, _dimensions_of(enriched, dimensions)), periods, notes)
 
 
 def refresh_carrier_names(enriched: Dataset, carriers: DataFrame) -> DataFrame:
-    """Bring stored carrier names in line with a new list, rewriting only periods in which one changes.
+    """Bring stored carrier names in line with a new list, in just the periods where one changes if it has periods.
 
     The list is kept with the dataset, so that flights refreshed later get their names from it too.
     Returns each renamed carrier's ``old_name``, ``new_name`` and ``row_count``.
@@ -107,7 +116,10 @@ def refresh_carrier_names(enriched: Dataset, carriers: DataFrame) -> DataFrame:
     daily = stored.groupBy("Carrier", F.col("CarrierName").alias("old_name"), "FlightDate").count()
     compared = CARRIER.follow(daily, listed).withColumnRenamed("CarrierName", "new_name")
     changes = staged(compared.where(~F.col("old_name").eqNullSafe(F.col("new_name"))), "renamed-carriers")
-    periods = enriched.calendar.periods_in(changes)
+    periods = enriched.calendar and enriched.calendar.periods_in(changes)
     renamed = stamp(CARRIER.follow(enriched.read(periods).drop("CarrierName"), listed)).select(*stored.columns)
-    enriched.replace_periods(renamed, periods, {"has_own_carriers": True}, regroup=False)
+    if enriched.calendar:
+        enriched.replace_periods(renamed, periods, {"has_own_carriers": True}, regroup=False)
+    elif not changes.isEmpty():
+        enriched.publish(renamed, enriched.notes() | {"has_own_carriers": True})
     return changes.groupBy("Carrier", "old_name", "new_name").agg(F.sum("count").alias("row_count"))

@@ -29,11 +29,9 @@ _HASH_SLOTS = 2**15
 _RISK_PENALTY = 20.0
 _GAIN_PENALTY = 30.0
 
-# Each pass reads the whole training table. Later ones only shift effects between equally good fits.
-_TRAINING_PASSES = 25
-
-# Time gained or lost in the air counts up to this many minutes, so that bad records cannot steer the fit.
-_GAIN_LIMIT = 20
+# Training stops when the loss no longer improves by this share, however many passes that takes.
+_TOLERANCE = 1e-4
+_UNLIMITED_PASSES = 2**31 - 1
 
 
 def _risk_categories() -> dict[str, Column]:
@@ -62,7 +60,7 @@ def _with_features(rows: DataFrame, categories: list[str]) -> DataFrame:
 
 
 def _fit(
-    regression: type[LogisticRegression | LinearRegression],
+    regression: LogisticRegression | LinearRegression,
     cells: DataFrame,
     categories: list[str],
     penalty: float,
@@ -77,8 +75,8 @@ def _fit(
     stored = staged(stack([cells, prior]), "training")
     # MLlib penalizes the mean loss, so the same penalty must shrink as the flights grow.
     strength = penalty / stored.agg(F.sum("weight")).first()[0]
-    estimator = regression(weightCol="weight", regParam=strength, standardization=False, tol=1e-4)
-    return estimator.setMaxIter(_TRAINING_PASSES).fit(_with_features(stored, categories))
+    regression.setParams(weightCol="weight", regParam=strength, standardization=False, tol=_TOLERANCE)
+    return regression.setMaxIter(_UNLIMITED_PASSES).fit(_with_features(stored, categories))
 
 
 def train_risk_model(flights: DataFrame) -> LogisticRegressionModel:
@@ -87,7 +85,7 @@ def train_risk_model(flights: DataFrame) -> LogisticRegressionModel:
     known = flights.where(F.isnotnull("ArrDelay")).withColumns(categories)
     outcome = is_late("ArrDelay").cast("double").alias("label")
     cells = known.groupBy(*categories, outcome).agg(F.count("*").alias("weight"))
-    return _fit(LogisticRegression, cells, list(categories), _RISK_PENALTY, prior_labels=[0.0, 1.0])
+    return _fit(LogisticRegression(), cells, list(categories), _RISK_PENALTY, prior_labels=[0.0, 1.0])
 
 
 def with_late_probability(flights: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -123,14 +121,20 @@ def save_risk_model(spark: SparkSession, model: LogisticRegressionModel, path: s
     """Publish a model as the next version at ``path``."""
     versions = Versions(spark, path)
     base = versions.current()
-    folder = versions.name_after(base)
-    model.save(f"{path}/{folder}")
-    versions.commit(base, folder=folder)
+    run = versions.new_run(base)
+    model.save(run.draft.path)
+    versions.commit(run, base.get("parts", []), parts=run.draft.glob("[!_]*"))
+
+
+def has_risk_model(spark: SparkSession, path: str) -> bool:
+    """Whether a model has been published at ``path``."""
+    return bool(Versions(spark, path).current())
 
 
 def load_risk_model(spark: SparkSession, path: str) -> LogisticRegressionModel:
     """The model last published at ``path``."""
-    return LogisticRegressionModel.load(f"{path}/{Versions(spark, path).require_current()['folder']}")
+    Versions(spark, path).require_current()
+    return LogisticRegressionModel.load(path)
 
 
 def impute_arrival_delay(flights: DataFrame, holdout_from: date) -> DataFrame:
@@ -144,10 +148,9 @@ def impute_arrival_delay(flights: DataFrame, holdout_from: date) -> DataFrame:
     teaches = F.isnotnull("ArrDelay") & (F.col("FlightDate") < date_literal(holdout_from))
 
     change = F.col("ArrDelay").cast("bigint") - F.col("DepDelay")
-    limited = F.greatest(F.lit(-_GAIN_LIMIT), F.least(F.lit(_GAIN_LIMIT), change))
-    past = departed.where(teaches)
-    cells = past.groupBy(*categories).agg(F.avg(limited).alias("label"), F.count("*").alias("weight"))
-    model = _fit(LinearRegression, cells, list(categories), _GAIN_PENALTY, prior_labels=[-1.0, 1.0])
+    cells = departed.where(teaches).groupBy(*categories, change.alias("label")).agg(F.count("*").alias("weight"))
+    # Under the Huber loss a wild record pulls no harder than a merely unusual one.
+    model = _fit(LinearRegression(loss="huber"), cells, list(categories), _GAIN_PENALTY, prior_labels=[-1.0, 1.0])
 
     return model.transform(_with_features(departed.where(~teaches), list(categories))).select(
         *FLIGHT_KEY,

@@ -9,13 +9,18 @@ from airledger.operators.columns import quoted
 from airledger.operators.sizing import fits_broadcast
 
 
+def hinted(dimension: DataFrame, fits: bool) -> DataFrame:
+    """Like `broadcast_if_small`, for a dimension that has been through `fits_broadcast`."""
+    return F.broadcast(dimension) if fits else dimension.hint("merge")
+
+
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Mark a dimension for broadcast if its size allows, and for a sort-merge join otherwise.
 
     A broadcast spares the fact table its shuffle. In the sort-merge join, which spills instead of
     running out of memory, adaptive execution splits the partitions of hot keys.
     """
-    return F.broadcast(dimension) if fits_broadcast(dimension) else dimension.hint("merge")
+    return hinted(dimension, fits_broadcast(dimension))
 
 
 def look_up(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 _ROW_NUMBER_BITS = 33
 
 
+def first_files(rows: DataFrame, wanted: int) -> tuple[DataFrame, int]:
+    """A scan narrowed to the first of its files that hold ``wanted`` rows, and the number of all its rows."""
+    file, needed, total = rows.metadataColumn("_metadata")["file_path"], [], 0
+    for path, size in sorted(rows.groupBy(file).count().collect()):
+        needed += [path] if total < wanted else []
+        total += size
+    return (rows if total <= wanted else rows.where(file.isin(needed))), total
+
+
 def cap_rows(rows: DataFrame, cap: int) -> DataFrame:
     """Exactly ``cap`` rows, or all if there are no more than that.
 

@@ -1,15 +1,19 @@
 """Jobs that build the clean layer."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.cleaning import airports, carriers, flights, planes, repair
-from airledger.operators.sampling import sample_by_key
+from airledger.cleaning.rules import meets_all
+from airledger.operators.sampling import first_files, sample_by_key
 from airledger.plans.layers import Layers, Outputs
 from airledger.schema import AUDIT_COLUMN, FLIGHT_KEY
 from airledger.sources.raw import read_raw
 
+logger = logging.getLogger(__name__)
+
 CARRIER_DUMPS = ["raw_carriers", "raw_carriers_alt", "raw_carrier_codes"]
 
 # The flight feeds by name, the most trusted first.
@@ -76,9 +80,17 @@ def consolidate_flight_feeds(spark: SparkSession, data_dir: str, output_dir: str
 def clean_flights_capped(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int = flights.DEVELOPMENT_CAP
 ) -> DataFrame:
-    """Publish a development dataset, apart from the full one, from at most ``cap`` valid reports."""
-    cleaned = flights.clean_flights(read_raw(spark, data_dir, "raw_flights"), row_cap=cap)
-    return Outputs(spark, output_dir).publish("clean_flights_capped", cleaned).drop(AUDIT_COLUMN)
+    """Publish a development dataset, apart from the full one, from at most ``cap`` valid reports.
+
+    The dataset's notes say how many valid reports there were, and how many of them were cut.
+    """
+    raw = read_raw(spark, data_dir, "raw_flights")
+    needed, valid = first_files(raw.where(meets_all(flights.rules(raw))), cap)
+    notes = {"cap": cap, "valid_reports": valid, "reports_cut": max(valid - cap, 0)}
+    if valid > cap:
+        logger.warning("the cap of %d leaves out %d valid reports", cap, valid - cap)
+    cleaned = flights.clean_flights(needed, row_cap=cap if valid > cap else None)
+    return Outputs(spark, output_dir).publish("clean_flights_capped", cleaned, notes=notes).drop(AUDIT_COLUMN)
 
 
 def flights_key_sample(spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 0) -> DataFrame:

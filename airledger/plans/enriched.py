@@ -13,15 +13,22 @@ from airledger.plans.clean import CARRIER_DUMPS
 from airledger.plans.layers import CURRENT, MONTHLY, Layers, Outputs
 from airledger.schema import AUDIT_COLUMN
 from airledger.sources.datasets import BY_MONTH, Dataset
+from airledger.sources.scratch import staged
 
 # The newest message on each flight that has been carried into the monthly dataset.
 APPLIED = "applied_updates"
 
 
 def flights_enriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every clean flight with its carrier's and airports' names and its aircraft's maker and model."""
-    layers = Layers(spark, data_dir)
-    return Outputs(spark, output_dir).publish(medallion.ENRICHED, enrich_flights(layers.flights(), layers.dimensions()))
+    """Publish every clean flight with its carrier's and airports' names and its aircraft's maker and model.
+
+    Each of the four clean datasets is read from ``output_dir``, or else from ``data_dir``. One that
+    neither holds is derived from its raw table.
+    """
+    layers = Layers(spark, data_dir, output_dir)
+    notes = layers.provenance()
+    enriched = enrich_flights(layers.flights(), layers.dimensions())
+    return Outputs(spark, output_dir).publish(medallion.ENRICHED, enriched, notes=notes)
 
 
 def flights_enriched_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,18 +57,23 @@ def _describe_months(stored: DataFrame) -> DataFrame:
     )
 
 
+def _publish_by_month(layers: Layers, outputs: Outputs, name: str) -> Dataset:
+    notes = layers.provenance()
+    return outputs.dataset(name, BY_MONTH).publish(layers.enriched(), notes)
+
+
 def publish_flights_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the enriched flights in year and month folders, and describe what each folder holds."""
-    return _describe_months(Outputs(spark, output_dir).publish(MONTHLY, Layers(spark, data_dir).enriched(), BY_MONTH))
+    return _describe_months(_publish_by_month(Layers(spark, data_dir), Outputs(spark, output_dir), MONTHLY).read())
 
 
 def upsert_flight_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge status messages into ``current_flights``, which starts as the clean flights; the newest wins.
 
     If ``output_dir`` holds built clean flights, it starts from those, and does so again after each
-    rebuild of them without losing a message. Reports on that folder then read the merged flights.
+    rebuild of them without losing a message. Jobs read the merged flights if asked to, ``--with-updates``.
     """
-    layers, outputs = Layers(spark, data_dir), Outputs(spark, output_dir)
+    layers, outputs = Layers(spark, data_dir, plain=True), Outputs(spark, output_dir)
     clean, target = outputs.dataset("clean_flights"), outputs.dataset(CURRENT, BY_MONTH)
     version = clean.version()
     if not updates.is_based_on(target, version):
@@ -70,16 +82,17 @@ def upsert_flight_updates(spark: SparkSession, data_dir: str, output_dir: str |
     return target.read()
 
 
-def _monthly_dataset(layers: Layers, outputs: Outputs) -> Dataset:
-    monthly = outputs.dataset(MONTHLY, BY_MONTH)
-    return monthly if monthly.exists() else monthly.publish(layers.enriched())
+def _stored(layers: Layers, outputs: Outputs, name: str = MONTHLY) -> Dataset:
+    """An enriched dataset in the output folder, which is published first if it is not there."""
+    dataset = outputs.dataset(name)
+    return dataset if dataset.exists() else _publish_by_month(layers, outputs, name)
 
 
 def refresh_enriched_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the months of the monthly dataset that status messages touch, and compare before and after."""
     layers, outputs = Layers(spark, data_dir), Outputs(spark, output_dir)
-    monthly = _monthly_dataset(layers, outputs)
-    before = _per_month(monthly.read()).agg(F.count("*").alias("rows_before"))
+    monthly = _stored(layers, outputs)
+    before = staged(_per_month(monthly.read()).agg(F.count("*").alias("rows_before")), "months-before")
     applied = outputs.dataset(APPLIED, BY_MONTH)
     touched = updates.refresh_periods(monthly, applied, layers.raw("raw_flight_updates"), layers.dimensions())
     after = _per_month(monthly.read()).agg(
@@ -108,16 +121,24 @@ def rebuild_enriched_months(
     """Build some months of the monthly dataset anew after their raw reports were corrected, and describe all months.
 
     Any day stands for its whole month. Messages and carrier names that were carried in before still apply.
+    The dataset then counts as up to date, so the months must cover all that was corrected.
     """
     layers, outputs = Layers(spark, data_dir), Outputs(spark, output_dir)
     first, last = first_month.replace(day=1), last_month.replace(day=monthrange(last_month.year, last_month.month)[1])
-    monthly, applied = _monthly_dataset(layers, outputs), outputs.dataset(APPLIED, BY_MONTH)
-    updates.rebuild_periods(monthly, applied, layers.flights(first, last), layers.dimensions(), first, last)
+    monthly, applied = _stored(layers, outputs), outputs.dataset(APPLIED, BY_MONTH)
+    notes = {"built_from": layers.provenance()["built_from"]}
+    updates.rebuild_periods(monthly, applied, layers.flights(first, last), layers.dimensions(), first, last, notes)
     return _describe_months(monthly.read())
 
 
 def refresh_enriched_carriers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Carry the combined carrier list into the monthly dataset, and report the names that changed."""
-    layers = Layers(spark, data_dir)
-    monthly = _monthly_dataset(layers, Outputs(spark, output_dir))
-    return updates.refresh_carrier_names(monthly, harmonise_dumps([layers.raw(table) for table in CARRIER_DUMPS]))
+    """Carry the combined carrier list into the stored enriched flights, and report the names that changed.
+
+    The monthly dataset gets the new names too, if ``output_dir`` holds one.
+    """
+    layers, outputs = Layers(spark, data_dir, output_dir), Outputs(spark, output_dir)
+    carriers = harmonise_dumps([layers.raw(table) for table in CARRIER_DUMPS])
+    enriched, monthly = _stored(layers, outputs, medallion.ENRICHED), outputs.dataset(MONTHLY)
+    if monthly.exists():
+        updates.refresh_carrier_names(monthly, carriers)
+    return updates.refresh_carrier_names(enriched, carriers)

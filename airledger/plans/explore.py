@@ -1,15 +1,25 @@
 """Jobs behind an interactive dashboard: filters, drill-down and following links."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.analytics import cube, dashboard, history, objects
+from airledger.analytics.dashboard import Selection
 from airledger.cleaning.enrich import Dimensions
+from airledger.maintenance.links import LinkedObjects
 from airledger.maintenance.updates import valid_messages
-from airledger.plans.layers import DELAY_CUBE, HOME_AIRPORT, Layers, Outputs
-from airledger.schema import AUDIT_COLUMN, FLIGHT_KEY
+from airledger.plans.layers import CLEAN, DELAY_CUBE, HOME_AIRPORT, Layers, Outputs
+from airledger.schema import AUDIT_COLUMN
+
+# What the dashboard shows until a user chooses otherwise.
+STANDARD_SELECTIONS = {
+    "all": Selection(),
+    "outbound": Selection(["Q7", "X2"], [HOME_AIRPORT], first_date=date(2024, 1, 1), last_date=date(2024, 9, 30)),
+    "inbound": Selection(destinations=[HOME_AIRPORT], first_date=date(2024, 7, 1)),
+}
 
 
 def dashboard_filter(
@@ -23,8 +33,8 @@ def dashboard_filter(
     last_date: date | None = date(2024, 9, 30),
 ) -> DataFrame:
     """Return the enriched flights that pass a user's filters; ``None`` switches a filter off."""
-    selection = dashboard.Selection(carriers, origins, destinations, tails, first_date, last_date)
-    return selection.apply(Layers(spark, data_dir).current_enriched(first_date, last_date)).drop(AUDIT_COLUMN)
+    selection = Selection(carriers, origins, destinations, tails, first_date, last_date)
+    return selection.apply(Layers(spark, data_dir).enriched(first_date, last_date)).drop(AUDIT_COLUMN)
 
 
 def dashboard_drilldown(
@@ -32,14 +42,29 @@ def dashboard_drilldown(
     data_dir: str,
     first_date: date | None = date(2024, 1, 1),
     last_date: date | None = date(2024, 12, 31),
+    **filters,
+) -> DataFrame:
+    """Drill from the flights of a period that pass a user's filters down to carrier, origin and route."""
+    selection = Selection(first_date=first_date, last_date=last_date, **filters)
+    return dashboard.drilldown(Layers(spark, data_dir).selected(selection))
+
+
+def dashboard_panels(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] | None = None
 ) -> DataFrame:
-    """Drill from all flights of a period down to carrier, origin and route."""
-    return dashboard.drilldown(Layers(spark, data_dir).flights(first_date, last_date))
+    """Fill the whole dashboard for some named selections: in total, and by carrier, airport and month."""
+    layers = Layers(spark, data_dir)
+    selections = STANDARD_SELECTIONS if selections is None else selections
+    firsts, lasts = ([getattr(one, end) for one in selections.values()] for end in ("first_date", "last_date"))
+    first, last = (None if None in ends else pick(ends, default=None) for pick, ends in ((min, firsts), (max, lasts)))
+    return dashboard.panels(layers.flights(first, last), layers.dimensions(), selections)
 
 
 def publish_delay_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store delay histograms per month, carrier and route, from which any grouping's medians follow."""
-    return Outputs(spark, output_dir).publish(DELAY_CUBE, cube.delay_cube(Layers(spark, data_dir).flights()))
+    layers = Layers(spark, data_dir)
+    notes = layers.provenance(CLEAN)
+    return Outputs(spark, output_dir).publish(DELAY_CUBE, cube.delay_cube(layers.flights()), notes=notes)
 
 
 def delay_cube_rollup(spark: SparkSession, data_dir: str, by: Sequence[str] = ("month_start", "Dest")) -> DataFrame:
@@ -59,14 +84,23 @@ def flight_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.with_link_details(layers.narrow_flights("TailNum"), layers.dimensions())
 
 
+def _stored_links(layers: Layers, link: str, object_key: str) -> tuple[DataFrame, Dimensions] | None:
+    """One object's flights and all objects, if they are stored and up to date."""
+    stored = layers.linked_objects()
+    is_its_own = (F.col("link") == link) & (F.col("object_key") == object_key)
+    return stored and (stored.links.read(condition=is_its_own).select(*objects.LINKED_COLUMNS), stored.dimensions())
+
+
 def flights_arriving_at(
     spark: SparkSession, data_dir: str, object_key: str = HOME_AIRPORT, link: str = "dest"
 ) -> DataFrame:
-    """Show the flights arriving at an airport or, by ``link``, those of an ``origin``, ``carrier`` or ``aircraft``."""
+    """Show the flights arriving at an airport or, by ``link``, those of an ``origin``, ``carrier`` or ``aircraft``.
+
+    After `publish_object_links` into the folder, this reads only the object's own links.
+    """
     layers = Layers(spark, data_dir)
-    found = objects.linked_flights(layers.flights(), layers.dimensions(), link, object_key)
-    names = ["CarrierName", "OriginAirportName", "DestAirportName"]
-    return found.select(*FLIGHT_KEY, "TailNum", "ScheduledArrTime", "ActualArrTime", "ArrDelay", *names)
+    flights, dimensions = _stored_links(layers, link, object_key) or (layers.flights(), layers.dimensions())
+    return objects.linked_flights(flights.select(*objects.LINKED_COLUMNS), dimensions, link, object_key)
 
 
 def linked_objects(
@@ -74,7 +108,8 @@ def linked_objects(
 ) -> DataFrame:
     """Search around an object: the carriers, airports and aircraft that its flights lead on to."""
     layers = Layers(spark, data_dir)
-    return objects.linked_objects(layers.narrow_flights("TailNum"), layers.dimensions(), link, object_key)
+    source = _stored_links(layers, link, object_key) or (layers.narrow_flights("TailNum"), layers.dimensions())
+    return objects.linked_objects(*source, link, object_key)
 
 
 def flight_object_view(
@@ -96,17 +131,40 @@ def flight_object_view(
     return objects.object_view(flight, layers.dimensions())
 
 
+def _publish_objects(layers: Layers, output_dir: str | None) -> LinkedObjects:
+    notes, folder = layers.provenance(), Outputs(layers.spark, output_dir).path
+    return LinkedObjects(layers.spark, folder).publish(layers.flights(), layers.dimensions(), notes)
+
+
 def publish_object_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the four kinds of objects and the links between them, and count the links of each object."""
-    layers, outputs = Layers(spark, data_dir), Outputs(spark, output_dir)
-    unique = layers.dimensions().as_objects()
-    flights, *dimensions = outputs.publish_all(
-        flight_objects=layers.flights().select(objects.flight_id().alias("flight_id"), "*"),
-        airport_objects=unique.airports,
-        carrier_objects=unique.carriers,
-        aircraft_objects=unique.planes,
-    ).values()
-    stored = Dimensions(*dimensions)
-    # Sorted files let a reader who follows a link backwards skip the pages of other objects.
-    links = objects.resolved_links(flights, stored).sortWithinPartitions("object_key")
-    return objects.links_per_object(outputs.publish("object_links", links), stored)
+    stored = _publish_objects(Layers(spark, data_dir), output_dir)
+    return objects.links_per_object(stored.links.read(), stored.dimensions())
+
+
+def traverse_stored_links(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: Sequence[str] = (HOME_AIRPORT,),
+    path: Sequence[str] = ("dest", "aircraft", "aircraft", "dest", "origin", "carrier"),
+) -> DataFrame:
+    """Follow a path of links through the stored objects; each hop is a link back to flights and a link onward.
+
+    The default asks which aircraft serve an airport, where they fly, and which carriers operate
+    there. The objects are those in ``output_dir``, or else in ``data_dir``. They are published
+    first if they are missing or older than the tables in ``data_dir``.
+    """
+    layers, stored = Layers(spark, data_dir), LinkedObjects(spark, output_dir or data_dir)
+    if not layers.is_built_from_these(stored.links):
+        stored = _publish_objects(layers, output_dir)
+    return objects.traverse(stored.links.read(), stored.dimensions(), start, path)
+
+
+def refresh_object_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry status messages into the stored objects and links, and report the links added, moved and removed."""
+    layers, folder = Layers(spark, data_dir), Outputs(spark, output_dir).path
+    stored = LinkedObjects(spark, folder)
+    if not stored.links.exists():
+        stored = _publish_objects(layers, folder)
+    return stored.refresh(layers.raw("raw_flight_updates"))

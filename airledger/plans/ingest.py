@@ -1,5 +1,7 @@
 """Jobs that fill the raw layer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from airledger.operators.columns import find_column, refuse_faults, stack
 from airledger.plans.layers import Layers, Outputs
 from airledger.schema import RAW_LAYOUTS
 from airledger.sources import csv_lines
+from airledger.sources.files import escape_glob
 from airledger.sources.raw import type_faults
-from airledger.sources.scratch import staged
+from airledger.sources.scratch import Workspace, staged
 
 
 def ingest_flights_csv(
@@ -34,6 +37,33 @@ def ingest_flights_csv(
     return parsed.drop("line_text")
 
 
+def ingest_csv_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables: Sequence[str] = ("raw_airports", "raw_carriers", "raw_planes"),
+) -> DataFrame:
+    """Load ``<table>.csv`` of any raw tables into the raw layer, setting bad lines aside in ``<table>_quarantine``.
+
+    Returns one row per line, as stored: its ``table_name``, its ``line_status`` and, if that is
+    ``ok``, its values. Quoted empty text stays apart from null, and no line affects another.
+    """
+    outputs, is_ok = Outputs(spark, output_dir), F.col("status") == csv_lines.OK
+
+    def load(table: str) -> DataFrame:
+        name = F.lit(table).alias("table_name")
+        with Workspace(spark, "csv-lines") as workspace:
+            path = escape_glob(f"{data_dir}/{table}.csv")
+            lines = csv_lines.judge_files(spark, path, RAW_LAYOUTS.get(table, {}))
+            judged = workspace.stage(lines.withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
+            bad = outputs.publish(f"{table}_quarantine", judged.where(~is_ok).select(name, "*").drop("record"))
+            good = outputs.publish(table, judged.where(is_ok).select("record.*"))
+        accepted = good.select(name, F.lit(csv_lines.OK).alias("line_status"), "*")
+        return stack([accepted, bad.select("table_name", F.col("status").alias("line_status"))])
+
+    return stack(map(load, tables))
+
+
 def _required_columns(table: str, rows: DataFrame) -> list[str]:
     if table == "raw_flights":
         names = [find_column(rows, name, *flights.ALIASES.get(name, ())) for name in flights.REQUIRED_COLUMNS]

@@ -1,30 +1,37 @@
 """Where jobs find their inputs and put their outputs."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger.analytics.cube import delay_cube
+from airledger.analytics.dashboard import Selection
 from airledger.analytics.estimates import aircraft_sketches
 from airledger.cleaning.airports import clean_airports
 from airledger.cleaning.carriers import clean_carriers
 from airledger.cleaning.enrich import Dimensions, enrich_flights
 from airledger.cleaning.flights import clean_flights, narrow_flights, raw_between, valid_reports
 from airledger.cleaning.planes import clean_planes
-from airledger.functions.clock import date_between
-from airledger.maintenance.medallion import ENRICHED
+from airledger.maintenance.links import OBJECT_LINKS, LinkedObjects
+from airledger.maintenance.medallion import ENRICHED, SOURCES
 from airledger.maintenance.updates import is_based_on
 from airledger.schema import FLIGHT_KEY, MESSAGE_COLUMNS
 from airledger.session import side_by_side
-from airledger.sources.datasets import BY_MONTH, Calendar, Dataset
-from airledger.sources.raw import read_raw
+from airledger.sources.datasets import Calendar, Dataset
+from airledger.sources.raw import fingerprint, read_raw
 from airledger.sources.scratch import new_folder, staged
 
+logger = logging.getLogger(__name__)
+
 # The airport that jobs start from unless they are given another.
 HOME_AIRPORT = "V1X"
 
+# Set to true, this makes jobs read the flights with the status messages merged in.
+WITH_UPDATES_SETTING = "spark.airledger.withUpdates"
+
 # Datasets that one job publishes for others to read.
+CLEAN = "clean_flights"
 CURRENT = "current_flights"
 MONTHLY = "flights_by_month"
 DELAY_CUBE = "delay_cube"
@@ -32,15 +39,18 @@ AIRCRAFT_SKETCHES = "aircraft_sketches"
 
 
 class Layers:
-    """The tables of a data folder.
+    """The tables of a data folder, and of a ``built_dir`` whose datasets come first.
 
-    Where the folder holds a published clean or enriched dataset, as after `medallion_build`, that
-    is read. Otherwise the table is derived from the raw ones as part of the same query.
+    A clean table is its published dataset, as after `medallion_build`, or else is derived from the
+    raw one in the same query. Datasets further on, such as the enriched flights or the delay cube,
+    only save work: one that was built from other clean tables than these is passed over.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, built_dir: str | None = None, plain: bool = False):
         self.spark = spark
         self.data_dir = str(data_dir)
+        self._folders = [str(built_dir), self.data_dir] if built_dir else [self.data_dir]
+        self.with_updates = not plain and spark.conf.get(WITH_UPDATES_SETTING, "false").lower() == "true"
 
     def raw(self, table: str) -> DataFrame:
         """A raw table as delivered."""
@@ -48,15 +58,15 @@ class Layers:
 
     def airports(self) -> DataFrame:
         """The clean airports."""
-        return self._published("clean_airports") or clean_airports(self.raw("raw_airports"))
+        return _read(self._stored("clean_airports")) or clean_airports(self.raw("raw_airports"))
 
     def carriers(self) -> DataFrame:
         """The clean carriers."""
-        return self._published("clean_carriers") or clean_carriers(self.raw("raw_carriers"))
+        return _read(self._stored("clean_carriers")) or clean_carriers(self.raw("raw_carriers"))
 
     def planes(self) -> DataFrame:
         """The clean aircraft."""
-        return self._published("clean_planes") or clean_planes(self.raw("raw_planes"))
+        return _read(self._stored("clean_planes")) or clean_planes(self.raw("raw_planes"))
 
     def dimensions(self) -> Dimensions:
         """The clean airports, carriers and aircraft."""
@@ -64,58 +74,89 @@ class Layers:
 
     def flights(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
         """The clean flights, of all dates or of a range that is pushed into the scan."""
-        published = self._published_flights(first_date, last_date)
+        published = self._stored_flights(first_date, last_date)
         return published or clean_flights(raw_between(self.raw("raw_flights"), first_date, last_date))
 
+    def selected(self, selection: Selection) -> DataFrame:
+        """The clean flights that pass a user's filters."""
+        return selection.apply(self.flights(selection.first_date, selection.last_date))
+
     def narrow_flights(self, *facts: str, stored: bool = False) -> DataFrame:
         """The key and some facts of the clean flights, which is cheaper to derive than all of them.
 
         A job that reads them more than once should ask for them ``stored`` in Parquet.
         """
-        if published := self._published_flights():
+        if published := self._stored_flights():
             return published.select(*FLIGHT_KEY, *facts)
         flights = narrow_flights(self.raw("raw_flights"), *facts)
         return staged(flights, "flights") if stored else flights
 
     def tail_census(self) -> DataFrame:
-        """The tail of each clean flight, at least once, at the cost of no shuffle."""
-        return (self._published_flights() or valid_reports(self.raw("raw_flights"))).select("TailNum")
+        """The tail and date of each clean flight, at least once, at the cost of no shuffle."""
+        return (self._stored_flights() or valid_reports(self.raw("raw_flights"))).select("TailNum", "FlightDate")
 
     def enriched(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
         """The enriched flights, of all dates or of a range."""
-        if published := self._published(ENRICHED):
-            return published.where(date_between(F.col("FlightDate"), first_date, last_date))
+        if dataset := self.up_to_date(MONTHLY) or self.up_to_date(ENRICHED):
+            return dataset.read_between(first_date, last_date)
         return enrich_flights(self.flights(first_date, last_date), self.dimensions())
 
-    def current_enriched(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
-        """Like `enriched`, but from the monthly dataset if there is one: it takes updates and is read by period."""
-        monthly = self._dataset(MONTHLY, BY_MONTH)
-        return monthly.read_between(first_date, last_date) if monthly.exists() else self.enriched(first_date, last_date)
-
     def delay_cube(self) -> DataFrame:
         """The delay histograms per month, carrier and route."""
-        return self._published(DELAY_CUBE) or delay_cube(self.flights())
+        return _read(self.up_to_date(DELAY_CUBE)) or delay_cube(self.flights())
 
     def aircraft_sketches(self) -> DataFrame:
         """The sketches of each airport's aircraft per month."""
-        return self._published(AIRCRAFT_SKETCHES) or aircraft_sketches(self.narrow_flights("TailNum"))
+        return _read(self.up_to_date(AIRCRAFT_SKETCHES)) or aircraft_sketches(self.narrow_flights("TailNum"))
+
+    def linked_objects(self) -> LinkedObjects | None:
+        """The stored objects and links, if they are up to date."""
+        links = self.up_to_date(OBJECT_LINKS)
+        return links and LinkedObjects(self.spark, links.path.rpartition("/")[0])
+
+    def provenance(self, *tables: str) -> dict:
+        """The notes to publish with a dataset that is made from some clean tables, by default from all four."""
+        names = [*(tables or SOURCES), *([CURRENT] if self.with_updates else [])]
+        return {"built_from": self._versions(names), "has_updates": self.with_updates}
+
+    def is_built_from_these(self, dataset: Dataset) -> bool:
+        """Whether a dataset's recorded sources are still the same, as far as they are in these folders."""
+        recorded = dataset.notes().get("built_from")
+        return bool(recorded) and all(now in (None, recorded[name]) for name, now in self._versions(recorded).items())
+
+    def up_to_date(self, name: str) -> Dataset | None:
+        """A derived dataset, if it is stored and holds what deriving it again would give."""
+        dataset = self._stored(name)
+        if dataset is None or dataset.notes().get("has_updates", False) != self.with_updates:
+            return None
+        if self.is_built_from_these(dataset):
+            return dataset
+        logger.warning("%s is older than its sources and is passed over; publish it again", dataset.path)
+        return None
 
-    def _dataset(self, name: str, calendar: Calendar | None = None) -> Dataset:
-        return Dataset(self.spark, f"{self.data_dir}/{name}", calendar)
+    def _versions(self, names) -> dict[str, str | None]:
+        def version(name: str) -> str | None:
+            if dataset := self._stored(name):
+                return dataset.version()
+            return fingerprint(self.spark, self.data_dir, SOURCES[name]) if name in SOURCES else None
 
-    def _published(self, name: str) -> DataFrame | None:
-        dataset = self._dataset(name)
-        return dataset.read() if dataset.exists() else None
+        return dict(zip(names, side_by_side(self.spark, version, names)))
 
-    def _published_flights(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame | None:
-        """The built clean flights, with the status messages merged in if that was done since the build."""
-        clean = self._dataset("clean_flights")
-        if not clean.exists():
-            return None
-        current = self._dataset(CURRENT, BY_MONTH)
-        if is_based_on(current, clean.version()):
-            return current.read_between(first_date, last_date).drop(*MESSAGE_COLUMNS)
-        return clean.read().where(date_between(F.col("FlightDate"), first_date, last_date))
+    def _stored(self, name: str) -> Dataset | None:
+        return next(filter(Dataset.exists, (Dataset(self.spark, f"{folder}/{name}") for folder in self._folders)), None)
+
+    def _stored_flights(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame | None:
+        clean = self._stored(CLEAN)
+        if not self.with_updates:
+            return clean and clean.read_between(first_date, last_date)
+        current = self._stored(CURRENT)
+        if current is None or (clean and not is_based_on(current, clean.version())):
+            raise FileNotFoundError(f"{self.data_dir} has no up-to-date {CURRENT}; run upsert_flight_updates")
+        return current.read_between(first_date, last_date).drop(*MESSAGE_COLUMNS)
+
+
+def _read(dataset: Dataset | None) -> DataFrame | None:
+    return dataset and dataset.read()
 
 
 class Outputs:
@@ -129,9 +170,11 @@ class Outputs:
         """A dataset in this folder, which need not exist yet."""
         return Dataset(self.spark, f"{self.path}/{name}", calendar)
 
-    def publish(self, name: str, rows: DataFrame, calendar: Calendar | None = None) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, calendar: Calendar | None = None, notes: dict | None = None
+    ) -> DataFrame:
         """Replace a dataset in this folder, and return its rows as stored."""
-        return self.dataset(name, calendar).publish(rows).read()
+        return self.dataset(name, calendar).publish(rows, notes).read()
 
     def publish_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace several independent datasets at once, and return their rows as stored."""

@@ -42,11 +42,17 @@ def late_risk_calibration(
     data_dir: str,
     output_dir: str | None = None,
     score_from: date = HOLDOUT_FROM,
-    train: bool = True,
     band_percent: int = 5,
 ) -> DataFrame:
-    """Compare the predicted risk of arriving late with what happened, to tell when the model needs training again."""
-    return arrivals.risk_calibration(predict_late_arrival(spark, data_dir, output_dir, score_from, train), band_percent)
+    """Compare the predicted risk of arriving late with what happened, to tell when the model needs training again.
+
+    The model is the one stored in ``output_dir``, or else in ``data_dir``, and stays as it is. Only
+    if there is none is one trained first.
+    """
+    folders = filter(None, (output_dir, data_dir))
+    stored = next((folder for folder in folders if arrivals.has_risk_model(spark, f"{folder}/{RISK_MODEL}")), None)
+    scored = predict_late_arrival(spark, data_dir, stored or output_dir, score_from, train=stored is None)
+    return arrivals.risk_calibration(scored, band_percent)
 
 
 def impute_arrival_delay(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:

@@ -1,38 +1,42 @@
-"""Jobs that report on punctuality, market share and the fleet."""
+"""Jobs that report on punctuality, market share and the fleet.
+
+Where a job takes ``filters``, they are the fields of a `Selection`.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import estimates, fleet, hotspots, market, punctuality, rotations
-from airledger.plans.layers import AIRCRAFT_SKETCHES, Layers, Outputs
+from airledger.analytics.dashboard import Selection
+from airledger.plans.layers import AIRCRAFT_SKETCHES, CLEAN, Layers, Outputs
 
 
-def median_delay_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_delay_by_carrier(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Give each carrier's median delays, the punctuality figure that outliers cannot move."""
     layers = Layers(spark, data_dir)
-    return punctuality.median_delay_by_carrier(layers.flights(), layers.carriers())
+    return punctuality.median_delay_by_carrier(layers.selected(Selection(**filters)), layers.carriers())
 
 
-def median_delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_delay_by_route(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Give each route's median delays, with the number of values behind them."""
-    return punctuality.median_delay_by_route(Layers(spark, data_dir).flights())
+    return punctuality.median_delay_by_route(Layers(spark, data_dir).selected(Selection(**filters)))
 
 
-def punctuality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def punctuality_summary(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Give a monthly scorecard per carrier: volumes, missing delays, means, medians and on-time shares."""
-    return punctuality.punctuality_summary(Layers(spark, data_dir).flights())
+    return punctuality.punctuality_summary(Layers(spark, data_dir).selected(Selection(**filters)))
 
 
-def airport_map_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_map_metrics(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Feed a map with every airport's position, traffic and median delays."""
     layers = Layers(spark, data_dir)
-    return punctuality.airport_map_metrics(layers.flights(), layers.airports())
+    return punctuality.airport_map_metrics(layers.selected(Selection(**filters)), layers.airports())
 
 
-def delay_histogram(spark: SparkSession, data_dir: str, bucket_minutes: int = 15) -> DataFrame:
+def delay_histogram(spark: SparkSession, data_dir: str, bucket_minutes: int = 15, **filters) -> DataFrame:
     """Chart the distribution of each carrier's arrival delays."""
-    return punctuality.delay_histogram(Layers(spark, data_dir).flights(), bucket_minutes)
+    return punctuality.delay_histogram(Layers(spark, data_dir).selected(Selection(**filters)), bucket_minutes)
 
 
 def delay_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +79,21 @@ def airport_daily_disruption(
     return hotspots.airport_daily_disruption(departures, baseline_days, threshold)
 
 
-def carrier_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def _selected_keys(layers: Layers, filters: dict) -> DataFrame:
+    """The keys of the selected flights. Without filters, no survivor has to be chosen to list them."""
+    selection = Selection(**filters)
+    return layers.narrow_flights() if selection == Selection() else layers.selected(selection)
+
+
+def carrier_market_share(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Break all flights down by carrier."""
     layers = Layers(spark, data_dir)
-    return market.carrier_market_share(layers.narrow_flights(), layers.carriers())
+    return market.carrier_market_share(_selected_keys(layers, filters), layers.carriers())
 
 
-def market_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_share_trend(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Track each carrier's monthly share and rank against the month and the year before."""
-    return market.market_share_trend(Layers(spark, data_dir).narrow_flights())
+    return market.market_share_trend(_selected_keys(Layers(spark, data_dir), filters))
 
 
 def route_competition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +155,9 @@ def median_delay_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_aircraft_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each airport's aircraft per month, and estimate their number per month and to date."""
-    sketches = estimates.aircraft_sketches(Layers(spark, data_dir).narrow_flights("TailNum"))
-    return estimates.aircraft_by_month(Outputs(spark, output_dir).publish(AIRCRAFT_SKETCHES, sketches))
+    layers = Layers(spark, data_dir)
+    notes, sketches = layers.provenance(CLEAN), estimates.aircraft_sketches(layers.narrow_flights("TailNum"))
+    return estimates.aircraft_by_month(Outputs(spark, output_dir).publish(AIRCRAFT_SKETCHES, sketches, notes=notes))
 
 
 def period_aircraft_approx(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.analytics import network, schedule
+from airledger.analytics import network, schedule, travellers
 from airledger.plans.layers import HOME_AIRPORT, Layers
 
 
@@ -11,6 +11,16 @@ def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.hub_connections(Layers(spark, data_dir).flights())
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the scheduled connections at each airport that delays and cancellations broke."""
+    return travellers.missed_connections(Layers(spark, data_dir).flights())
+
+
+def rebook_cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the earliest direct or one-stop replacement for every cancelled flight, and the time that it costs."""
+    return travellers.rebook_cancelled_flights(Layers(spark, data_dir).flights())
+
+
 def airport_hub_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """Rank airports by how central they are in the network."""
     return network.airport_hub_rank(Layers(spark, data_dir).narrow_flights(), damping)

@@ -10,8 +10,12 @@ WITH stays AS (
 ),
 movements AS (
     SELECT airport, lands AS instant FROM stays UNION SELECT airport, leaves FROM stays
+    UNION
+    SELECT airport, FlightDate::TIMESTAMP
+    FROM stays
+    JOIN (SELECT DISTINCT FlightDate FROM clean_flights) ON lands < FlightDate AND FlightDate < leaves
 ),
--- The aircraft are counted at every movement, and at both ends of its day.
+-- The aircraft are counted at every movement, on the feed's dates in between, and at both ends of those days.
 probes AS (
     SELECT DISTINCT airport, instant::DATE AS day,
         unnest([instant, day::TIMESTAMP, day + INTERVAL 1 DAY - INTERVAL 1 SECOND]) AS instant

@@ -94,11 +94,10 @@ def filter_critical_keys(spark: SparkSession, data_dir: str, table: str = "raw_f
     return raw.where(meets_all(flights.rules(raw)))
 
 
-def row_cap(
-    spark: SparkSession, data_dir: str, table: str = "raw_flights", cap: int = flights.DEVELOPMENT_CAP
-) -> DataFrame:
-    """Show the valid reports that the development cap lets through."""
-    return flights.place_times(cap_rows(flights.valid_reports(read_raw(spark, data_dir, table)), cap))
+def row_cap(spark: SparkSession, data_dir: str, table: str = "raw_flights", cap: int | None = None) -> DataFrame:
+    """Show the valid reports that a cap lets through; without one, all of them."""
+    reports = flights.valid_reports(read_raw(spark, data_dir, table))
+    return flights.place_times(reports if cap is None else cap_rows(reports, cap))
 
 
 def dedup_business_key(spark: SparkSession, data_dir: str, table: str = "raw_flights") -> DataFrame:

@@ -1,26 +1,36 @@
-"""Strict, line-by-line reading of CSV drops.
+"""Strict, line-by-line reading of CSV files.
 
 Spark's CSV reader repairs stray quotes silently and cannot say why it refused a line. Here every
-line is judged on its own, with regular expressions that run in the JVM and never backtrack.
+line is judged on its own, with regular expressions that run in the JVM and never backtrack. An
+unclosed quote thus costs one line, and large files are split among tasks.
 """
 
+import csv
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 OK = "ok"
 BAD_SHAPE = "bad_shape"
 BAD_NUMBER = "bad_number"
 
-# How a drop writes a missing value in an integer column.
+# How a file writes a missing value in a numeric column.
 MISSING_NUMBERS = ["", "NA"]
 
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?>"{_QUOTED_TEXT}"|[^",]*+)'
+_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
+_SYNTAX = {
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "double": r"(?i)\A(?:[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)|nan)\z",
+}
+# With these, Spark's reader takes a line as one value, but still checks each file's header and skips it.
+_WHOLE_LINES = {"header": True, "enforceSchema": False, "sep": "\ufffe\uffff", "quote": "", "escape": ""}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,35 +43,66 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split_fields(line: Column) -> Column:
-    """A line's fields without their quotes; null if quotes stand where they may not."""
-    # In a well-formed line, text right after an opening quote is quoted and all other text is bare.
-    content = rf'\G"?+((?<="){_QUOTED_TEXT}|[^",]*+)"?+,'
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(content), 1)
-    unescaped = F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), unescaped)
+    """A line's fields with their quotes; null if quotes stand where they may not."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
 
 
-def _typed(field: Column, kind: str) -> Column:
-    return F.when(field != "", field) if kind == "string" else F.when(field.rlike(_INTEGER), field.try_cast(kind))
+def _content(field: Column) -> Column:
+    """A field without its quotes. An empty one is null, unless it is quoted."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def parse_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
-    """Read ``line_text`` as records of a layout of string, int and bigint columns.
+def _typed(content: Column, kind: str) -> Column:
+    return F.when(content.rlike(_SYNTAX[kind]), content.try_cast(kind)) if kind in _SYNTAX else content.try_cast(kind)
+
 
-    Null lines, empty lines and headers are skipped. Every other line keeps its own columns and
-    gains a ``status`` and the layout's columns, which are all null unless the status is ``ok``:
+def judge_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    """Add each ``line_text``'s ``status`` and, if that is ``ok``, its values as the struct ``record``.
 
     * ``bad_shape``: misplaced quotes or a wrong number of fields;
-    * ``bad_number``: an integer column holds other text, or a number too large for its type.
+    * ``bad_number``: a typed column holds other text, or a number too large for its type.
     """
-    line = F.col("line_text")
-    split = lines.where(~line.isin("", ",".join(layout))).withColumn("_fields", _split_fields(line))
-    fields = {name: F.get("_fields", position) for position, name in enumerate(layout)}
-    typed = split.withColumns({name: _typed(fields[name], kind) for name, kind in layout.items()})
-
-    numbers = [name for name, kind in layout.items() if kind != "string"]
-    unreadable = reduce(or_, [F.isnull(name) & ~fields[name].isin(MISSING_NUMBERS) for name in numbers], F.lit(False))
+    split = lines.withColumn("_fields", _split_fields(F.col("line_text")))
+    contents = {name: _content(F.get("_fields", position)) for position, name in enumerate(layout)}
+    record = F.struct(*[_typed(contents[name], kind).alias(name) for name, kind in layout.items()])
+    typed = [name for name, kind in layout.items() if kind != "string"]
+    faults = [F.isnull(F.col("record")[name]) & ~contents[name].isin(MISSING_NUMBERS) for name in typed]
     misshapen = ~F.array_size("_fields").eqNullSafe(len(layout))
-    judged = typed.withColumn("status", F.when(misshapen, BAD_SHAPE).when(unreadable, BAD_NUMBER).otherwise(OK))
-    values = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in layout]
-    return judged.select(*lines.columns, "status", *values)
+    status = F.when(misshapen, BAD_SHAPE).when(reduce(or_, faults, F.lit(False)), BAD_NUMBER).otherwise(OK)
+    judged = split.withColumn("record", record).withColumn("status", status)
+    return judged.select(*lines.columns, "status", F.when(F.col("status") == OK, F.col("record")).alias("record"))
+
+
+def parse_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    """Like `judge_lines` for loose lines, with the values as columns, and with empty text as null.
+
+    Null lines, empty lines and headers are skipped.
+    """
+    judged = judge_lines(lines.where(~F.col("line_text").isin("", ",".join(layout))), layout)
+    blanks = {name: F.nullif(name, F.lit("")) for name, kind in layout.items() if kind == "string"}
+    return judged.select(*lines.columns, "status", "record.*").withColumns(blanks)
+
+
+def judge_files(
+    spark: SparkSession, path: str, types: Mapping[str, str], reader: DataFrameReader | DataStreamReader | None = None
+) -> DataFrame:
+    """The ``file_name`` and `judge_lines` of every non-blank line of files that all start with the same header.
+
+    The header names the columns. Those that ``types`` lists, in any case, get that type; the rest stay text.
+    """
+    first = spark.read.text(path).where(F.trim("value") != "").first()
+    header = first.value if first else ",".join(types)
+    declared = {name.lower(): kind for name, kind in types.items()}
+    layout = {name: declared.get(name.lower(), "string") for name in next(csv.reader([header]))}
+    lines = (reader or spark.read).schema(StructType().add(header, "string")).options(**_WHOLE_LINES).csv(path)
+    return judge_lines(lines.select("_metadata.file_name", "*").toDF("file_name", "line_text"), layout)
+
+
+def require_ok(judged: DataFrame) -> DataFrame:
+    """The records of `judge_files`. Reading a line that is not ``ok`` raises an error that shows it."""
+    complaint = F.format_string("%s in %s: %.200s", "status", "file_name", "line_text")
+    checked = F.when(F.col("status") == OK, F.array("record")).otherwise(F.raise_error(complaint))
+    # Through a generator, the check holds whichever columns a query reads, and filters cannot repeat the parsing.
+    return judged.select(F.inline_outer(checked))

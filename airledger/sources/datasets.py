@@ -1,7 +1,7 @@
-"""Parquet datasets that are replaced safely, as a whole or one month or day at a time."""
+"""Plain Parquet folders that are replaced safely, as a whole or one month or day at a time."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,40 +9,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.functions.clock import date_between
+from airledger.operators.columns import quoted
 from airledger.sources.files import escape_glob
 from airledger.sources.versions import Versions
 
 _LEVELS = {"Year": F.year, "Month": F.month, "Day": F.dayofmonth}
+DATA_FILES = "part-*.parquet"
 
 
 @dataclass(frozen=True)
 class Calendar:
-    """A split of rows into periods by a date column. A period is named like ``Year=2024/Month=3``."""
+    """A split of rows into periods by a date column. A period is named like its folder: ``Year=2024/Month=3``.
+
+    A period may be split further into ``subfolders`` by some columns, and be kept in an ``order``.
+    """
 
     date_column: str
     levels: tuple[str, ...]
+    subfolders: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     def columns(self) -> dict[str, Column]:
-        """The values that name a row's folder."""
+        """The values that name a row's period."""
         return {level: _LEVELS[level](F.col(self.date_column).cast("date")) for level in self.levels}
 
     def period(self, *values: int | str) -> str:
         """The name of the period with the given year, month and so on."""
         return "/".join(f"{level}={value}" for level, value in zip(self.levels, values, strict=True))
 
+    @staticmethod
+    def position(period: str) -> tuple[int, ...]:
+        """A period's year, month and so on, by which periods sort."""
+        return tuple(int(part.partition("=")[2]) for part in period.split("/"))
+
     def periods_in(self, rows: DataFrame) -> set[str]:
         """The periods that hold at least one of the rows."""
         return {self.period(*values) for values in rows.select(*self.columns().values()).distinct().collect()}
 
     def overlaps(self, period: str, first: date | None, last: date | None) -> bool:
         """Whether a period has a day in a range that includes its ends; ``None`` leaves an end open."""
-        values = tuple(int(part.partition("=")[2]) for part in period.split("/"))
+        values = self.position(period)
         lowest, highest = (day.timetuple()[: len(values)] if day else values for day in (first, last))
         return lowest <= values <= highest
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the levels and shuffle for writing: a small period gets one task, a large one as many as it needs."""
+        rows, keys = rows.withColumns(self.columns()), (*self.levels, *self.subfolders, *self.order)
+        if self.order:
+            return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        return rows.hint("rebalance", *keys)
+
     def regroup(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows for writing: a small period gets one task, and a large one as many as it needs."""
-        return rows.withColumns(self.columns()).hint("rebalance", *self.levels).drop(*self.levels)
+        """Like `arrange`, but with the rows' own columns."""
+        return self.arrange(rows).drop(*self.levels)
 
 
 BY_MONTH = Calendar("FlightDate", ("Year", "Month"))
@@ -50,107 +69,101 @@ BY_DAY = Calendar("FlightDate", ("Year", "Month", "Day"))
 
 
 class Dataset:
-    """A stored table, with one folder per period if it has a calendar.
+    """A stored table that ``spark.read.parquet(path)`` can read, with a folder per period if it has a calendar.
 
-    Each write makes a new version (see `Versions`). Files never change, so a job may derive the
-    next version from the current one, and a DataFrame from `read` stays valid after later writes.
+    ``calendar`` is how the next whole write lays it out; by default, as it is stored. A job may
+    derive new rows from the stored ones, but a DataFrame from `read` is only good until the write.
     """
 
     def __init__(self, spark: SparkSession, path: str, calendar: Calendar | None = None):
         self.spark = spark
-        self.calendar = calendar
         self._versions = Versions(spark, path)
         self.path = self._versions.folder.path
+        self.calendar = calendar or self._stored_calendar()
 
     def exists(self) -> bool:
-        """Whether a finished version exists."""
+        """Whether a write has finished."""
         return bool(self._versions.current())
 
-    def version(self) -> int:
-        """The number of the current version, which every write raises; 0 before the first."""
-        return self._versions.current().get("version", 0)
+    def version(self) -> str | None:
+        """A text that is new with every write."""
+        return self._versions.current().get("run")
 
     def notes(self) -> dict:
-        """What the writer of the current version recorded with it."""
+        """What the writers recorded with the rows."""
         return self._versions.current().get("notes", {})
 
-    def folders(self) -> dict[str, str]:
-        """The plain Parquet folder of each stored period; without a calendar, one under ``""``."""
-        return {period: f"{self.path}/{name}" for period, name in self._versions.current().get("folders", {}).items()}
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows. With ``periods``, no other folder is listed or opened."""
-        manifest = self._versions.require_current()
-        names = [name for period, name in manifest["folders"].items() if periods is None or period in periods]
-        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return reader.parquet(*[escape_glob(f"{self.path}/{name}") for name in names])
+    def periods(self) -> set[str]:
+        """The periods that have a folder."""
+        return set(self._versions.folder.glob(self.calendar.period(*"*" * len(self.calendar.levels))))
 
     def periods_between(self, first: date | None, last: date | None) -> set[str]:
         """The stored periods that overlap a range of dates that includes its ends."""
-        return {period for period in self.folders() if self.calendar.overlaps(period, first, last)}
+        return {period for period in self.periods() if self.calendar.overlaps(period, first, last)}
+
+    def read(self, periods: Collection[str] | None = None, condition: Column | None = None) -> DataFrame:
+        """The rows, as they were given. With ``periods``, no other folder is listed; ``condition`` may name levels."""
+        record, folder, calendar = self._versions.require_current(), self._versions.folder, self._stored_calendar()
+        schema = StructType.fromJson(record["schema"])
+        columns = list(map(quoted, schema.names))
+        for level in calendar.levels if calendar else ():
+            schema.add(level, "integer")
+        everything = folder.glob(f"{calendar.levels[0]}=*") if calendar else [""]
+        names = everything if periods is None else filter(folder.has, sorted(periods))
+        reader = self.spark.read.schema(schema).options(basePath=self.path, pathGlobFilter=DATA_FILES)
+        rows = reader.parquet(*[escape_glob(f"{self.path}/{name}") for name in names])
+        return (rows if condition is None else rows.where(condition)).selectExpr(*columns)
 
     def read_between(self, first: date | None, last: date | None) -> DataFrame:
-        """The rows of a range of dates that includes its ends, from just the periods that overlap it."""
-        is_inside = date_between(F.col(self.calendar.date_column).cast("date"), first, last)
-        return self.read(self.periods_between(first, last)).where(is_inside)
-
-    def publish(self, rows: DataFrame, notes: Mapping | None = None) -> "Dataset":
-        """Replace the whole dataset."""
-        return self._write(self.calendar.regroup(rows) if self.calendar else rows, self._versions.current(), {}, notes)
+        """The rows of a range of dates that includes its ends. Spark skips the folders of other periods."""
+        calendar = self._stored_calendar() or Calendar("FlightDate", ())
+        condition = date_between(F.col(calendar.date_column).cast("date"), first, last)
+        for day, comparison in ((first, ">="), (last, "<=")):
+            if day and calendar.levels:
+                values = ", ".join(map(str, day.timetuple()[: len(calendar.levels)]))
+                condition &= F.expr(f"array({', '.join(calendar.levels)}) {comparison} array({values})")
+        return self.read(condition=condition)
+
+    def publish(self, rows: DataFrame, notes: Mapping | None = None, regroup: bool = True) -> "Dataset":
+        """Replace the whole dataset. Rows that were just read by period still lie together, and need no ``regroup``."""
+        outdated = self._files(self._stored_calendar() if self.exists() else self.calendar)
+        if outdated and not self.exists():
+            raise FileExistsError(f"{self.path} holds Parquet files that were not published as a dataset")
+        return self._write(rows, outdated, set(), dict(notes or {}), regroup)
 
     def replace_periods(
         self, rows: DataFrame, periods: Collection[str], notes: Mapping | None = None, regroup: bool = True
     ) -> "Dataset":
-        """Make ``rows`` the whole content of ``periods``. Other periods, and notes not given, stay as they are.
-
-        Rows that were just read from their periods still lie together, and need no ``regroup``.
-        """
-        base = self._versions.current()
-        if self.calendar is None or (base and base["split_by"] != self._split_by()):
+        """Make ``rows`` the whole content of ``periods``. Other periods, and notes not given, stay as they are."""
+        if self.calendar is None or (self.exists() and self._stored_calendar() != self.calendar):
             raise ValueError(f"{self.path} is not split by the calendar given: {self.calendar}")
-        if base and StructType.fromJson(base["schema"]).simpleString() != rows.schema.simpleString():
+        if not (base := self._versions.current()):
+            return self.publish(rows, notes, regroup)
+        if StructType.fromJson(base["schema"]).simpleString() != rows.schema.simpleString():
             raise ValueError(f"{self.path} has other columns than {rows.schema.simpleString()}")
-        kept = {period: name for period, name in base.get("folders", {}).items() if period not in periods}
-        all_notes = {**base.get("notes", {}), **(notes or {})}
-        return self._write(self.calendar.regroup(rows) if regroup else rows, base, kept, all_notes)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished versions and periods, for the storage's retention policy to expire."""
-        in_use = set(self._versions.current().get("folders", {}).values())
-        versions_in_use = {name.partition("/")[0] for name in in_use}
-        unused = []
-        for version in self._versions.folder.glob("v[0-9]*-*"):
-            if version not in versions_in_use:
-                unused.append(version)
-            elif self.calendar:
-                unused += [name for name in self._period_folders(version).values() if name not in in_use]
-        return [f"{self.path}/{name}" for name in unused]
-
-    def _split_by(self) -> list[str]:
-        return [self.calendar.date_column, *self.calendar.levels] if self.calendar else []
-
-    def _write(self, rows: DataFrame, base: dict, kept: dict[str, str], notes: Mapping | None) -> "Dataset":
-        written = self._write_folders(rows, Versions.name_after(base))
-        if strays := sorted(written.keys() & kept.keys()):
-            raise ValueError(f"rows lie in periods of {self.path} that are not being replaced: {strays}")
-        self._versions.commit(
-            base,
-            split_by=self._split_by(),
-            folders=kept | written,
-            notes=dict(notes or {}),
-            schema=rows.schema.jsonValue(),
-        )
+        outdated = [name for period in periods for name in self._files(self.calendar, period)]
+        return self._write(rows, outdated, self.periods() - set(periods), {**base["notes"], **(notes or {})}, regroup)
+
+    def _stored_calendar(self) -> Calendar | None:
+        date_column, *names = self._versions.current().get("calendar") or [None]
+        return Calendar(date_column, *map(tuple, names)) if date_column else None
+
+    def _files(self, calendar: Calendar | None, period: str | None = None) -> list[str]:
+        folders = [f"{name}=*" for name in (*calendar.levels, *calendar.subfolders)] if calendar else []
+        if period:
+            folders[: len(calendar.levels)] = [period]
+        return self._versions.folder.glob("/".join([*folders, DATA_FILES]))
+
+    def _write(self, rows: DataFrame, outdated: list[str], kept: set[str], notes: dict, regroup: bool) -> "Dataset":
+        base, calendar = self._versions.current(), self.calendar
+        run = self._versions.new_run(base)
+        if calendar is None:
+            rows.write.parquet(run.draft.path)
+        else:
+            arranged = calendar.arrange(rows) if regroup else rows.withColumns(calendar.columns())
+            arranged.write.parquet(run.draft.path, partitionBy=[*calendar.levels, *calendar.subfolders])
+            if strays := sorted(kept.intersection(run.draft.glob(calendar.period(*"*" * len(calendar.levels))))):
+                raise ValueError(f"rows lie in periods of {self.path} that are not being replaced: {strays}")
+        layout = calendar and astuple(calendar)
+        self._versions.commit(run, outdated, calendar=layout, notes=notes, schema=rows.schema.jsonValue())
         return self
-
-    def _write_folders(self, rows: DataFrame, version: str) -> dict[str, str]:
-        if self.calendar is None:
-            rows.write.parquet(f"{self.path}/{version}")
-            return {"": version}
-        rows.withColumns(self.calendar.columns()).write.parquet(
-            f"{self.path}/{version}", partitionBy=list(self.calendar.levels)
-        )
-        return self._period_folders(version)
-
-    def _period_folders(self, version: str) -> dict[str, str]:
-        any_period = self.calendar.period(*["*"] * len(self.calendar.levels))
-        return {name.partition("/")[2]: name for name in self._versions.folder.glob(f"{version}/{any_period}")}

@@ -42,6 +42,24 @@ class Folder:
         matches = self._matches(pattern)
         return self._relative_name(matches[-1], pattern) if matches else None
 
+    def describe_file(self, name: str) -> str | None:
+        """A file's full path, size and time of change, or ``None`` for a folder."""
+        status = self._fs.getFileStatus(self._resolve(name))
+        if status.isDirectory():
+            return None
+        return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+
+    def make_folder(self, name: str) -> None:
+        """Create a folder, unless it is there."""
+        self._fs.mkdirs(self._resolve(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another name, which must be free."""
+        target = self._resolve(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._resolve(name), target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._resolve(name))

@@ -1,43 +1,45 @@
 """Raw tables, read in one go or as a stream of arriving files."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from airledger.operators.columns import column, find_column
+from airledger.operators.columns import column, find_column, missing_columns, refuse_faults
 from airledger.schema import RAW_LAYOUTS
-from airledger.sources.datasets import Dataset
+from airledger.sources import csv_lines
+from airledger.sources.datasets import DATA_FILES, Dataset
 from airledger.sources.files import Folder, escape_glob
 
+# The file that a streamed row came from.
+_FILE = "_delivered_in"
+
+
+def _delivered_name(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    return next(filter(Folder(spark, data_dir).has, (f"{table}.parquet", f"{table}.csv")), None)
 
-def _delivered_path(spark: SparkSession, data_dir: str, table: str) -> str | None:
-    folder = Folder(spark, data_dir)
-    names = (name for name in (f"{table}.parquet", f"{table}.csv") if folder.has(name))
-    return next((escape_glob(f"{folder.path}/{name}") for name in names), None)
+
+def _locate(spark: SparkSession, data_dir: str, table: str) -> str | Dataset:
+    if name := _delivered_name(spark, data_dir, table):
+        return name
+    if (admitted := Dataset(spark, f"{data_dir}/{table}")).exists():
+        return admitted
+    raise FileNotFoundError(f"{data_dir} holds no {table}.parquet, {table}.csv or dataset {table}")
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<table>.parquet`` or ``<table>.csv``, each a file or a folder, or else the dataset ``<table>``."""
-    path = _delivered_path(spark, data_dir, table)
-    if path is None:
-        admitted = Dataset(spark, f"{data_dir}/{table}")
-        if not admitted.exists():
-            raise FileNotFoundError(f"{data_dir} holds no {table}.parquet, {table}.csv or dataset {table}")
-        return admitted.read()
-    return spark.read.parquet(path) if path.endswith(".parquet") else read_csv(spark, path, table)
-
-
-def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
-    """Read well-formed CSV files that start with a header.
-
-    Columns get the table's declared types, without an inference pass; undeclared ones stay text,
-    and values that don't fit their type are null. Quoted values may hold line breaks, for which
-    Spark reads each file in one task; without ``multi_line`` it splits large files. For drops
-    whose lines may be broken, use `airledger.sources.csv_lines`, which sets those lines aside.
+    """Read ``<table>.parquet`` or ``<table>.csv``, each a file or a folder, or else the dataset ``<table>``.
+
+    A malformed CSV line fails the job. To set such lines aside instead, ingest the files first.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, nullValue="\0", multiLine=multi_line)
-    declared = {find_column(text, name): kind for name, kind in RAW_LAYOUTS.get(table, {}).items()}
-    return text.select(*[column(name).try_cast(declared.get(name, "string")).alias(name) for name in text.columns])
+    source = _locate(spark, data_dir, table)
+    if isinstance(source, Dataset):
+        return source.read()
+    path = escape_glob(f"{data_dir}/{source}")
+    if source.endswith(".parquet"):
+        return spark.read.parquet(path)
+    return csv_lines.require_ok(csv_lines.judge_files(spark, path, RAW_LAYOUTS.get(table, {})))
 
 
 def type_faults(rows: DataFrame, table: str) -> list[str]:
@@ -52,13 +54,38 @@ def type_faults(rows: DataFrame, table: str) -> list[str]:
 
 
 def stream_raw(spark: SparkSession, data_dir: str, table: str, files_per_delivery: int) -> DataFrame:
-    """Follow ``<table>.parquet`` as files arrive in it, with the table's declared layout."""
-    layout = ", ".join(f"{name} {kind}" for name, kind in RAW_LAYOUTS[table].items())
-    reader = spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_delivery)
+    """Follow the table that `read_raw` finds, as files arrive in it. Pass each delivery through `checked_delivery`.
+
+    The stream is declared with the columns of the table as it is, or with its usual layout while it has no file.
+    """
+    source = _locate(spark, data_dir, table)
     # Spark would skip files stamped over a week before the newest one, but late files count here.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_delivery, maxFileAge="36500d")
     # The file source takes a plain path only if it is a folder; as a pattern it may also be one file.
-    return reader.parquet(f"{escape_glob(str(data_dir))}/{{{table}.parquet}}")
+    name = f"{table}/{DATA_FILES}" if isinstance(source, Dataset) else f"{{{source}}}"
+    path, usual = f"{escape_glob(str(data_dir))}/{name}", empty_raw(spark, table)
+    if source == f"{table}.csv":
+        return csv_lines.require_ok(csv_lines.judge_files(spark, path, RAW_LAYOUTS[table], reader))
+    is_filled = isinstance(source, Dataset) or spark.read.schema(usual.schema).parquet(path).inputFiles()
+    present = read_raw(spark, data_dir, table) if is_filled else usual
+    refuse_faults({table: type_faults(present, table)})
+    return reader.schema(present.schema).parquet(path).withColumn(_FILE, F.col("_metadata.file_path"))
+
+
+def checked_delivery(delivery: DataFrame, surplus: tuple[str, ...] = ("Remarks",)) -> DataFrame:
+    """The rows of a delivery from `stream_raw`, unless one of its files lacks a column that is not ``surplus``.
+
+    Spark would read that column as nulls, so only files in which one is all null need a look.
+    """
+    if _FILE not in delivery.columns:
+        return delivery
+    needed = [name for name in delivery.columns if name not in (_FILE, *surplus)]
+    least = F.array_min(F.array(*[F.count(column(name)) for name in needed]))
+    counts = delivery.groupBy(_FILE).agg(least.alias("least"))
+    suspects = [unquote(file) for file, _ in counts.where("least = 0").collect()]
+    read = delivery.sparkSession.read.parquet
+    refuse_faults({file: missing_columns(read(escape_glob(file)), needed) for file in suspects})
+    return delivery.drop(_FILE)
 
 
 def empty_raw(spark: SparkSession, table: str) -> DataFrame:
@@ -66,11 +93,13 @@ def empty_raw(spark: SparkSession, table: str) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in RAW_LAYOUTS[table].items()])
 
 
-def fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A text that changes whenever a raw table's files do. File contents are not read."""
-    delivered = _delivered_path(spark, data_dir, table)
-    if delivered is None:
-        return " ".join(Dataset(spark, f"{data_dir}/{table}").folders().values())
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(delivered)
+def fingerprint(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """A text that changes whenever a raw table's files do, or ``None`` without the table. No content is read."""
+    name = _delivered_name(spark, data_dir, table)
+    if name is None:
+        return Dataset(spark, f"{data_dir}/{table}").version()
+    if single := Folder(spark, data_dir).describe_file(name):
+        return single
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(f"{data_dir}/{name}"))
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count} files, digest {digest}"

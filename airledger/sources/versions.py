@@ -1,50 +1,88 @@
-"""All-or-nothing publishing.
+"""Replacing a folder's files so that a job may stop at any point.
 
-Every run writes to a folder of its own and then adds a numbered manifest that points to it::
+A run writes its files under ``_runs``, where Parquet readers don't look, and then records what they
+replace. Only then are the old files exchanged for the new ones::
 
-    clean_flights/_versions/00000002.json
-    clean_flights/v2-5f1c9a0e/part-....parquet
+    clean_flights/part-....parquet                      the current files
+    clean_flights/_runs/00000002.json                   the record of the second run
+    clean_flights/_runs/2-5f1c9a0e/replaced/part-....   what it replaced, kept for going back
 
-Readers follow the highest manifest. A run that stops early leaves no manifest, so its files are
-never read and the previous version stays in force. Nothing is overwritten or removed.
+A run that stops before its record changes nothing. If it stops after, the next job that opens the
+folder finishes the exchange. No file is ever overwritten or removed.
 """
 
 import json
 import logging
+import posixpath
 import uuid
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from airledger.sources.files import Folder
+from airledger.sources.files import Folder, escape_glob
 
 logger = logging.getLogger(__name__)
 
 
+class Run(NamedTuple):
+    """One attempt at the next version, whose files go into ``draft``."""
+
+    number: int
+    name: str
+    draft: Folder
+
+
 class Versions:
-    """The published versions of one dataset or model. It expects one writer at a time."""
+    """The successive contents of one dataset's or model's folder. It expects one job at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.folder = Folder(spark, path)
 
     def current(self) -> dict:
-        """The newest manifest, or an empty one if nothing was published yet."""
-        name = self.folder.last("_versions/*.json")
-        return json.loads(self.folder.read_text(name)) if name else {}
+        """The newest record, or an empty one if nothing was published yet."""
+        name = self.folder.last("_runs/*.json")
+        record = json.loads(self.folder.read_text(name)) if name else {}
+        if record and not self.folder.has(f"_runs/{record['run']}/done"):
+            self._exchange(record["run"], record["replaces"])
+        return record
 
     def require_current(self) -> dict:
-        """The newest manifest, which must exist."""
-        manifest = self.current()
-        if not manifest:
+        """The newest record, which must exist."""
+        if not (record := self.current()):
             raise FileNotFoundError(f"nothing has been published at {self.folder.path}")
-        return manifest
-
-    @staticmethod
-    def name_after(base: dict) -> str:
-        """An unused folder name for the version that follows the manifest ``base``."""
-        return f"v{base.get('version', 0) + 1}-{uuid.uuid4().hex[:8]}"
-
-    def commit(self, base: dict, **content) -> None:
-        """Publish the version that follows ``base``. Fails if another job did so in the meantime."""
-        version = base.get("version", 0) + 1
-        self.folder.create_text(f"_versions/{version:08d}.json", json.dumps({"version": version, **content}, indent=1))
-        logger.info("published version %d of %s", version, self.folder.path)
+        return record
+
+    def new_run(self, base: dict) -> Run:
+        """Begin the version that follows the record ``base``."""
+        number = base.get("number", 0) + 1
+        name = f"{number}-{uuid.uuid4().hex[:12]}"
+        return Run(number, name, Folder(self._spark, f"{self.folder.path}/_runs/{name}/new"))
+
+    def commit(self, run: Run, outdated: Collection[str], **content) -> None:
+        """Put a run's files in the place of the ``outdated`` ones. Fails if another job published in the meantime."""
+        record = {"number": run.number, "run": run.name, "replaces": self._as_folders(set(outdated)), **content}
+        self.folder.create_text(f"_runs/{run.number:08d}.json", json.dumps(record, indent=1))
+        self._exchange(run.name, record["replaces"])
+        logger.info("published version %d of %s", run.number, self.folder.path)
+
+    def _as_folders(self, names: set[str]) -> list[str]:
+        """The names, with a folder standing for its content if that is all among them, so that none is left empty."""
+        parents = set(map(posixpath.dirname, names)) - {""}
+        whole = {parent for parent in parents if names.issuperset(self.folder.glob(f"{escape_glob(parent)}/*"))}
+        rest = {name for name in names if posixpath.dirname(name) not in whole}
+        return self._as_folders(rest | whole) if whole else sorted(names)
+
+    def _exchange(self, run: str, outdated: list[str]) -> None:
+        for name in outdated:
+            if not self.folder.has(kept := f"_runs/{run}/replaced/{name}"):
+                self.folder.move(name, kept)
+        draft = f"_runs/{run}/new/"
+        pending = self.folder.glob(f"{draft}[!_]*")
+        while pending:
+            if self.folder.has(place := (name := pending.pop()).removeprefix(draft)):
+                pending += self.folder.glob(f"{escape_glob(name)}/*")
+            else:
+                self.folder.move(name, place)
+        self.folder.make_folder(f"_runs/{run}/done")

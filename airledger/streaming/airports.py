@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from airledger.analytics.common import is_late
 from airledger.functions.clock import HOUR, MINUTE, add_seconds
-from airledger.maintenance.merge import derive_periods
+from airledger.maintenance.merge import derive_periods, replace_rows
 from airledger.maintenance.updates import valid_messages
+from airledger.operators.columns import stack
 from airledger.schema import FLIGHT_KEY, MESSAGE_ID, MESSAGE_TIME
 from airledger.sources.datasets import Dataset
+from airledger.sources.scratch import Workspace
 from airledger.streaming.live import LiveResult, remember
 
 WINDOW_SECONDS = HOUR
@@ -57,12 +59,28 @@ class HourlyDepartures(LiveResult):
         )
 
 
+def _touching(stored: Dataset, changes: DataFrame, margin: int, is_short: bool) -> DataFrame:
+    """The stored stretches of time that come within ``margin`` seconds of the range of their airport's changes.
+
+    They are filed by ``last_report``, so earlier periods hold none. Nor do later ones, if each ``is_short``.
+    """
+    since, until = add_seconds(F.min("first_report"), F.lit(-margin)), add_seconds(F.max("last_report"), F.lit(margin))
+    ranges, calendar = changes.groupBy("Origin").agg(since.alias("since"), until.alias("until")), stored.calendar
+    ends = calendar.periods_in(ranges.selectExpr("explode(array(since, until)) AS last_report"))
+    in_order = sorted(stored.periods() | ends, key=calendar.position)
+    places = sorted(map(in_order.index, ends))
+    periods = in_order[places[0] : places[-1] + 1 if is_short else None] if ends else []
+    near = stored.read(periods).join(ranges, "Origin").where("last_report >= since AND first_report <= until")
+    return near.drop("since", "until")
+
+
 class DisruptionEpisodes(LiveResult):
     """Runs of late-departure messages at one airport, none more than the gap after the one before.
 
     At a hub one episode can last for months, so its messages are never brought together. They
     are summarized in fixed slots as long as the gap, within which they always belong to the same
-    episode, and episodes are stitched from those summaries.
+    episode, and episodes are stitched from those summaries. A delivery stitches again only the
+    episodes that it can reach, and opens no period before them.
     """
 
     name = "disruption_episodes"
@@ -71,9 +89,18 @@ class DisruptionEpisodes(LiveResult):
     def apply(self, delivery: DataFrame) -> None:
         late = valid_messages(delivery).dropna(subset=["Origin", MESSAGE_TIME]).where(is_late("DepDelay"))
         messages = late.select(*FLIGHT_KEY, MESSAGE_ID, MESSAGE_TIME, "DepDelay")
-        seen, slots = self._state("messages"), self._state("slots")
-        derive_periods(seen, slots, remember(seen, messages), self._slots, messages.select("FlightDate", "Origin"))
-        Dataset(self.spark, self.path).publish(self._episodes(slots.read()))
+        seen, slots, flight_day = self._state("messages"), self._state("slots", "last_report"), ["FlightDate", "Origin"]
+        known = seen.read(remember(seen, messages))
+        changed = known.join(messages.select(*flight_day).distinct(), flight_day, "left_semi")
+        with Workspace(self.spark, "episodes") as workspace:
+            fresh = workspace.stage(self._slots(changed))
+            replace_rows(slots, fresh, fresh, [*flight_day, "slot"])
+
+            episodes = self._result("last_report")
+            nearby = _touching(episodes, fresh, EPISODE_GAP_SECONDS, is_short=False) if episodes.exists() else fresh
+            outdated = workspace.stage(nearby)
+            stitched = self._episodes(_touching(slots, stack([fresh, outdated]), 0, is_short=True))
+            replace_rows(episodes, workspace.stage(stitched), outdated, ["Origin", "first_report"])
 
     @staticmethod
     def _totals() -> list:

@@ -18,7 +18,10 @@ ARRIVAL_ALLOWANCE_SECONDS = 12 * HOUR
 
 
 class EnrichedFlights(LiveResult):
-    """The enriched flights. A flight that is reported again ends with the survivor of all its reports."""
+    """The enriched flights. A flight that is reported again ends with the survivor of all its reports.
+
+    The periods that a delivery touches are enriched whole, from the dimensions given here.
+    """
 
     name = "live_flights_enriched"
     source = "raw_flights"
@@ -29,7 +32,7 @@ class EnrichedFlights(LiveResult):
 
     def apply(self, delivery: DataFrame) -> None:
         reports = place_times(valid_reports(delivery))
-        merge_into(self._result(), reports, FLIGHT_KEY, lambda known: enrich_flights(survivors(known), self.dimensions))
+        merge_into(self._result(), reports, None, lambda known: enrich_flights(survivors(known), self.dimensions))
 
 
 class StatusBoard(LiveResult):

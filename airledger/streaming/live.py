@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger.maintenance.merge import merge_into
 from airledger.schema import MESSAGE_ID
 from airledger.sources.datasets import BY_DAY, Calendar, Dataset
-from airledger.sources.raw import empty_raw, stream_raw
+from airledger.sources.raw import checked_delivery, empty_raw, stream_raw
 
 FILES_PER_DELIVERY = 10_000
 
@@ -48,7 +48,7 @@ class LiveResult(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream_raw(self.spark, data_dir, self.source, files_per_delivery)
-            .writeStream.foreachBatch(lambda delivery, _: self.apply(delivery))
+            .writeStream.foreachBatch(lambda delivery, _: self.apply(checked_delivery(delivery)))
             .option("checkpointLocation", f"{self.path}_state/checkpoint")
             .trigger(**trigger)
             .start()

@@ -69,6 +69,12 @@ def plan_of(table):
     return text.getvalue()
 
 
+def files_read(scan):
+    """How many files a query without a shuffle opens."""
+    scan.collect()
+    return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
 @contextlib.contextmanager
 def settings(spark, values):
     """Change session settings for a while."""

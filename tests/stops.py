@@ -12,10 +12,10 @@ from airledger.sources.versions import Versions
 def stopped_before_publishing(dataset_name):
     commit = Versions.commit
 
-    def commit_or_stop(versions, base, **content):
+    def commit_or_stop(versions, *arguments, **content):
         if versions.folder.path.endswith(f"/{dataset_name}"):
             raise RuntimeError("stopped by the test")
-        commit(versions, base, **content)
+        commit(versions, *arguments, **content)
 
     with mock.patch.object(Versions, "commit", commit_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield

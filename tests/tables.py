@@ -13,29 +13,7 @@ DAY_MICROS = 86_400_000_000
 # Midnight of 1899-12-30, the day on which feeds put their clock times.
 CLOCK_ZERO = -2_209_161_600_000_000
 
-LAYOUTS = {
-    **RAW_LAYOUTS,
-    "raw_flights_partner": {
-        "FL_DATE": "bigint",
-        "Carrier": "string",
-        "FlightNumber": "bigint",
-        **dict.fromkeys(["TailNum", "Origin", "Dest"], "string"),
-        "Distance": "int",
-        **dict.fromkeys(["CRSDepTime", "DepTime", "CRSArrTime", "ArrTime"], "bigint"),
-        **dict.fromkeys(["DEP_DELAY", "ArrDelay"], "string"),
-    },
-    "raw_flights_legacy": {
-        "Year_Month_Day_Micros": "bigint",
-        "Carrier": "string",
-        "FlightNum": "bigint",
-        **dict.fromkeys(["Origin", "Dest", "TailNum"], "string"),
-        **dict.fromkeys(["CRSDepTime", "DepTime"], "bigint"),
-        "ArrDelay": "int",
-    },
-    "raw_flight_lines": {"line_id": "bigint", "file_name": "string", "line_text": "string"},
-    "raw_carriers_alt": dict.fromkeys(["CARRIER", "CARRIER_NAME", "CARRIER_GROUP"], "string"),
-    "raw_carrier_codes": {"CarrierCode": "string"},
-}
+LAYOUTS = RAW_LAYOUTS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

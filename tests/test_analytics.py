@@ -47,14 +47,18 @@ def test_a_bad_day_stands_out_only_with_enough_flights(spark):
     ]
 
 
-def test_routes_open_pause_and_resume(spark):
-    flown = [leg("AAA", "BBB", on=f"2024-{month}-15") for month in ("01", "02", "05")]
-    changes = schedule.route_changes(flights_of(spark, *flown, leg("BBB", "AAA", on="2024-02-01")))
-    assert rows_of(changes, F.month("month_start"), "routes", "opened", "resumed", "dropped") == [
-        (1, 1, 1, 0, 0),
-        (2, 2, 1, 0, 0),
-        (3, 0, 0, 0, 2),
-        (5, 1, 0, 1, 0),
+def test_routes_open_pause_and_resume_within_the_months_of_the_feed(spark):
+    flown = [leg("AAA", "BBB", on=f"2024-{month}-15") for month in ("01", "02", "05", "07")]
+    flown += [leg("BBB", "AAA", on="2024-02-01"), leg("AAA", "BBB", on="1970-01-01")]
+    others = [leg("AAA", "CCC", on=on, UniqueCarrier="X2") for on in ("2024-03-01", "2099-01-01")]
+    changes = schedule.route_changes(flights_of(spark, *flown, *others)).where("Carrier = 'Q7'")
+    assert rows_of(changes.drop("Carrier")) == [
+        (date(1970, 1, 1), 1, 1, 0, 0, True),
+        (date(2024, 1, 1), 1, 1, 0, 0, False),
+        (date(2024, 2, 1), 2, 1, 0, 0, False),
+        (date(2024, 3, 1), 0, 0, 0, 2, False),
+        (date(2024, 5, 1), 1, 0, 1, 0, False),
+        (date(2024, 7, 1), 1, 0, 0, 0, False),
     ]
 
 
@@ -113,6 +117,16 @@ def test_parked_aircraft_carry_over_from_day_to_day(spark):
     ]
 
 
+def test_a_long_stay_counts_on_the_dates_of_the_feed_and_no_others(spark):
+    stay = [leg("AAA", "HUB"), leg("HUB", "AAA", on="2024-03-05"), leg("AAA", "HUB", on="2099-01-01")]
+    others = [leg("CCC", "DDD", on=f"2024-03-0{day}", TailNum=f"T{day}") for day in (2, 4, 7)]
+    assert rows_of(rotations.aircraft_on_ground(flights_of(spark, *stay, *others))) == [
+        *[("AAA", date(2024, 3, 5), 1, 1), ("AAA", date(2024, 3, 7), 1, 1), ("AAA", date(2099, 1, 1), 1, 0)],
+        *[("HUB", date(2024, 3, day), 1, 1) for day in (1, 2, 4)],
+        ("HUB", date(2024, 3, 5), 1, 0),
+    ]
+
+
 def test_reported_distances_expose_wrong_positions(spark):
     # On one meridian, a degree is about 69 miles.
     true_latitudes = {code: 40 + position for position, code in enumerate("ABCDEFGH")}

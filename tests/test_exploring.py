@@ -1,20 +1,23 @@
 """Filters, lookups and links, with other parameters than the jobs' defaults."""
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from airledger.analytics.dashboard import Selection
 from airledger.analytics.objects import LINK_KEY, link_targets
 from airledger.cleaning.enrich import Dimensions
 from airledger.cli import build_parser, main
-from airledger.plans import enriched, explore
+from airledger.plans import enriched, explore, reports
 from airledger.plans.catalog import JOBS
 from airledger.plans.statements import statement
 from airledger.schema import FLIGHT_KEY
 from airledger.sources.datasets import Dataset
-from tests.checks import assert_same_rows, rows_of, run_sql, stated
-from tests.tables import report, write_tables
+from tests.checks import assert_same_rows, plan_of, rows_of, run_sql, settings, stated
+from tests.stops import stopped_before_publishing
+from tests.tables import message, report, write_tables
 
 NO_FILTERS = dict.fromkeys(["carriers", "origins", "destinations", "tails", "first_date", "last_date"])
 
@@ -91,16 +94,65 @@ def test_stored_objects_are_unique_and_links_never_dangle(spark, awkward_dir, tm
     assert links.join(flights, "flight_id", "left_anti").isEmpty()
     assert links.join(link_targets(Dimensions(*dimensions)), LINK_KEY, "left_anti").isEmpty()
 
+    ids = rows_of(flights, "flight_id", *FLIGHT_KEY)
     explore.publish_object_links(spark, awkward_dir, tmp_path)
     again = Dataset(spark, tmp_path / "flight_objects").read()
-    assert rows_of(again, "flight_id", *FLIGHT_KEY) == rows_of(flights, "flight_id", *FLIGHT_KEY)
+    assert rows_of(again, "flight_id", *FLIGHT_KEY) == ids
+
+
+def test_lookups_read_only_their_own_stored_links(spark, awkward_dir, tmp_path):
+    explore.publish_object_links(spark, awkward_dir, tmp_path)
+    for name in ("flights_arriving_at", "linked_objects"):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+            found = JOBS[name](spark, tmp_path)
+            assert re.search(r"PartitionFilters: \[[^]]*link.*PushedFilters.*EqualTo\(object_key,V1X", plan_of(found))
+        assert_same_rows(found, stated(name, awkward_dir))
+    assert_same_rows(explore.traverse_stored_links(spark, tmp_path), stated("traverse_stored_links", awkward_dir))
+    with pytest.raises(ValueError, match="does not start where"):
+        explore.traverse_stored_links(spark, tmp_path, path=["dest", "aircraft", "carrier", "dest"])
+
+
+def test_messages_add_move_and_remove_links_even_across_a_stop(spark, tmp_path):
+    tails = {1: ("T1", "T2"), 2: ("T1", "T9"), 3: ("T9", "T1"), 4: ("T1", "T1")}
+    data = write_tables(
+        tmp_path / "data",
+        raw_flights=[report(FlightNum=number, TailNum=old) for number, (old, _) in tails.items()],
+        raw_flight_updates=[message(number, None, FlightNum=number, TailNum=new) for number, (_, new) in tails.items()],
+        raw_planes=[{"tailnum": tail, "year": "2000"} for tail in ("T1", "T2")],
+    )
+    explore.publish_object_links(spark, data, tmp_path)
+    with stopped_before_publishing("object_links"):
+        explore.refresh_object_links(spark, data, tmp_path)
+    changes = rows_of(explore.refresh_object_links(spark, data, tmp_path), "update_id", "change", "old_key", "new_key")
+    assert changes == [(1, "moved", "T1", "T2"), (2, "removed", "T1", None), (3, "added", None, "T1")]
+    assert explore.refresh_object_links(spark, data, tmp_path).isEmpty()
+    stored = spark.read.parquet(str(tmp_path / "object_links"))
+    assert rows_of(stored, "FlightNumber", "object_key") == [(1, "T2"), (3, "T1"), (4, "T1")]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        explore.dashboard_drilldown,
+        reports.median_delay_by_carrier,
+        reports.median_delay_by_route,
+        reports.carrier_market_share,
+        reports.punctuality_summary,
+    ],
+)
+def test_metrics_under_filters_are_those_of_the_selected_flights(spark, tmp_path, job):
+    chosen = [report(DepDelay="5"), report(FlightNum=2, DepDelay="30")]
+    others = [report(UniqueCarrier="X2"), report(Origin="CCC"), report(FlightNum=3, TailNum="T2"), report("2024-03-02")]
+    filters = {"carriers": ["Q7"], "origins": ["AAA"], "tails": ["T1"], "last_date": date(2024, 3, 1)}
+    found = job(spark, write_tables(tmp_path / "all", raw_flights=chosen + others), **filters)
+    assert rows_of(found) == rows_of(job(spark, write_tables(tmp_path / "chosen", raw_flights=chosen)))
 
 
 def test_the_dashboard_reads_the_monthly_dataset_and_the_cube_once_they_are_stored(spark, awkward_dir, tmp_path):
     enriched.publish_flights_by_month(spark, awkward_dir, tmp_path)
     explore.publish_delay_cube(spark, awkward_dir, tmp_path)
     filtered = explore.dashboard_filter(spark, tmp_path)
-    assert all("/Year=2024/" in path for path in filtered.inputFiles())
+    assert re.search(r"PartitionFilters: \[[^]]*Year", plan_of(filtered))
     assert_same_rows(filtered, stated("dashboard_filter", awkward_dir))
     assert_same_rows(explore.delay_cube_rollup(spark, tmp_path), stated("delay_cube_rollup", awkward_dir))
 
@@ -110,6 +162,10 @@ def test_command_line_options_are_the_job_parameters():
     options = build_parser().parse_args(["dashboard_filter", "data", *filters])
     assert (options.tails, options.origins, options.last_date) == (["T1", "T2"], None, date(2024, 2, 29))
     assert build_parser().parse_args(["predict_late_arrival", "data", "--no-train"]).train is False
+    assert build_parser().parse_args(["punctuality_summary", "data", "--carriers", "Q7"]).carriers == ["Q7"]
+    selections = ["--selections", '{"new": {"first_date": "2024-07-01"}}']
+    named = build_parser().parse_args(["dashboard_panels", "data", *selections])
+    assert named.selections == {"new": Selection(first_date=date(2024, 7, 1))}
 
 
 def test_the_command_line_prints_or_saves_a_result(spark, awkward_dir, tmp_path, capsys):

@@ -24,7 +24,7 @@ def test_realistic_tables(spark, sample_dir, name):
     assert_same_rows(JOBS[name](spark, sample_dir), stated(name, sample_dir))
 
 
-@pytest.mark.parametrize("name", FULL_JOBS)
+@pytest.mark.parametrize("name", [name for name in FULL_JOBS if name != "ingest_csv_tables"])
 def test_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
     if name in EXACT_JOBS:

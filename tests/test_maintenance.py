@@ -10,30 +10,34 @@ from airledger.cleaning.carriers import harmonise_dumps
 from airledger.cleaning.enrich import Dimensions, enrich_flights
 from airledger.maintenance import medallion, updates
 from airledger.operators.columns import LayoutError
-from airledger.plans import enriched, reports
+from airledger.plans import clean, enriched, explore, live, reports
 from airledger.plans.catalog import JOBS
 from airledger.plans.clean import CARRIER_DUMPS
-from airledger.plans.layers import Layers
+from airledger.plans.layers import WITH_UPDATES_SETTING, Layers
 from airledger.schema import AUDIT_COLUMN
 from airledger.sources.datasets import BY_MONTH, Dataset
 from tests import awkward
-from tests.checks import assert_same_rows, rows_of, stated
+from tests.checks import NO_BROADCASTS, assert_same_rows, rows_of, settings, stated
 from tests.stops import stopped_before_publishing
-from tests.tables import arrow_table, message, report, write_tables
+from tests.tables import arrow_table, deliver, message, report, write_tables
 
 
-def built_folders(spark, output):
-    return {name: Dataset(spark, output / name).folders() for name in medallion.KEYS}
+def built_versions(spark, output):
+    return {name: Dataset(spark, output / name).version() for name in medallion.KEYS}
+
+
+def files_by_period(dataset):
+    return {period: tuple(dataset.read([period]).inputFiles()) for period in dataset.periods()}
 
 
 def test_a_build_resumes_without_redoing_finished_datasets(spark, awkward_dir, tmp_path):
     with stopped_before_publishing("clean_flights"):
         enriched.medallion_build(spark, awkward_dir, tmp_path)
-    finished = {name: folders for name, folders in built_folders(spark, tmp_path).items() if folders}
+    finished = {name: version for name, version in built_versions(spark, tmp_path).items() if version}
     assert set(finished) == {"clean_airports", "clean_carriers", "clean_planes"}
 
     assert_same_rows(enriched.medallion_build(spark, awkward_dir, tmp_path), stated("medallion_build", awkward_dir))
-    assert finished.items() <= built_folders(spark, tmp_path).items()
+    assert finished.items() <= built_versions(spark, tmp_path).items()
     for name in medallion.KEYS:
         assert_same_rows(Dataset(spark, tmp_path / name).read(), stated(name, awkward_dir))
 
@@ -41,14 +45,14 @@ def test_a_build_resumes_without_redoing_finished_datasets(spark, awkward_dir, t
 def test_a_new_delivery_rebuilds_only_what_depends_on_it(spark, tmp_path):
     data, output = write_tables(tmp_path / "data", raw_flights=[report()]), tmp_path / "out"
     enriched.medallion_build(spark, data, output)
-    before = built_folders(spark, output)
+    before = built_versions(spark, output)
     enriched.medallion_build(spark, data, output)
-    assert built_folders(spark, output) == before
+    assert built_versions(spark, output) == before
 
     carriers = arrow_table("raw_carriers", [{"Code": "Q7", "Description": "Quill"}])
     pq.write_table(carriers, f"{data}/raw_carriers.parquet")
     enriched.medallion_build(spark, data, output)
-    rebuilt = {name for name, folders in built_folders(spark, output).items() if folders != before[name]}
+    rebuilt = {name for name, version in built_versions(spark, output).items() if version != before[name]}
     assert rebuilt == {"clean_carriers", "flights_enriched"}
     assert Dataset(spark, output / "flights_enriched").read().first().CarrierName == "Quill"
 
@@ -102,21 +106,94 @@ def test_upserts_give_the_same_rows_in_any_batches(spark, awkward_dir, tmp_path)
     assert_same_rows(result, stated("upsert_flight_updates", awkward_dir))
 
 
-def test_reports_follow_merged_messages_and_a_rebuild_loses_none(spark, tmp_path):
-    def totals():
-        return rows_of(reports.median_delay_by_carrier(spark, built), "flights", "median_dep_delay")
+def test_reports_follow_merged_messages_on_request_and_a_rebuild_loses_none(spark, tmp_path):
+    def totals(with_updates):
+        with settings(spark, {WITH_UPDATES_SETTING: str(with_updates)}):
+            return rows_of(reports.median_delay_by_carrier(spark, built), "flights", "median_dep_delay")
 
     built, correction = tmp_path / "built", message(1, None, DepDelay="30")
     first = write_tables(tmp_path / "first", raw_flights=[report()], raw_flight_updates=[correction])
     enriched.medallion_build(spark, first, built)
     enriched.upsert_flight_updates(spark, first, built)
-    assert totals() == [(1, 30.0)]
+    assert (totals(False), totals(True)) == ([(1, 0.0)], [(1, 30.0)])
+    assert rows_of(enriched.flights_enriched(spark, built), "DepDelay") == [(0,)]
 
     second = write_tables(tmp_path / "second", raw_flights=[report(), report(FlightNum=2)])
     enriched.medallion_build(spark, second, built)
-    assert totals() == [(2, 0.0)]
+    with pytest.raises(FileNotFoundError, match="upsert_flight_updates"):
+        totals(True)
     enriched.upsert_flight_updates(spark, second, built)
-    assert totals() == [(2, 15.0)]
+    assert (totals(False), totals(True)) == ([(2, 0.0)], [(2, 15.0)])
+
+
+def test_a_new_delivery_rebuilds_only_its_own_months(spark, tmp_path):
+    def files():
+        names = ("clean_flights", medallion.ENRICHED)
+        return [files_by_period(Dataset(spark, output / name)).items() for name in names]
+
+    output, january = tmp_path / "out", report("2024-01-05")
+    first = [january, report("2024-02-05", DepDelay=None), report("2024-03-05")]
+    data = write_tables(tmp_path / "data", raw_flights=first)
+    enriched.medallion_build(spark, data, output)
+    before, second = files(), [report("2024-02-05", ArrDelay=None), report("2024-12-05"), january]
+    pq.write_table(arrow_table("raw_flights", second), f"{data}/raw_flights.parquet")
+    enriched.medallion_build(spark, data, output)
+    assert [dict(old & new).keys() for old, new in zip(before, files())] == [{BY_MONTH.period(2024, 1)}] * 2
+    assert_same_rows(Dataset(spark, output / medallion.ENRICHED).read(), stated(medallion.ENRICHED, data))
+
+
+def test_enrichment_reads_the_clean_datasets_in_its_output_folder(spark, tmp_path):
+    listed = [{"Code": "Q7", "Description": "Old"}]
+    cleaned = write_tables(tmp_path / "cleaned", raw_flights=[report()], raw_carriers=listed)
+    for job in (clean.clean_flights, clean.clean_airports, clean.clean_carriers, clean.clean_planes):
+        job(spark, cleaned, tmp_path / "out")
+    built = enriched.flights_enriched(spark, tmp_path / "no raw tables", tmp_path / "out")
+    assert rows_of(built, "CarrierName") == [("Old",)]
+
+    renamed = write_tables(tmp_path / "renamed", raw_carriers=[{"Code": "Q7", "Description": "New"}])
+    assert rows_of(enriched.refresh_enriched_carriers(spark, renamed, tmp_path / "out")) == [("Q7", "Old", "New", 1)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / medallion.ENRICHED)), "CarrierName") == [("New",)]
+
+
+def test_no_report_serves_a_stale_derivative(spark, tmp_path):
+    def build(flights):
+        rows = [report(Origin="V1X", FlightNum=number) for number in range(flights)]
+        enriched.medallion_build(spark, write_tables(tmp_path / str(flights), raw_flights=rows), built)
+
+    built = tmp_path / "built"
+    build(1)
+    for job in (enriched.publish_flights_by_month, explore.publish_delay_cube, reports.distinct_aircraft_approx):
+        job(spark, built, built)
+    assert all("/delay_cube/" in path for path in explore.delay_cube_rollup(spark, built).inputFiles())
+    build(3)
+    assert explore.dashboard_filter(spark, built).count() == 3
+    for job in (explore.delay_cube_rollup, reports.period_aircraft_approx):
+        assert job(spark, built).first().flights == 3
+
+
+@pytest.mark.parametrize("limits", [{}, NO_BROADCASTS])
+def test_touched_months_get_the_current_register_whatever_the_size_of_the_batch(spark, tmp_path, limits):
+    def with_register(model, flights):
+        plane = {"tailnum": "T1", "model": model, "year": "2000"}
+        write_tables(data, raw_planes=[plane], raw_flights=flights, raw_flight_updates=[message(1, None)])
+        deliver(feed, "raw_flights", flights)
+        for table, rows in {"raw_planes": [plane], "raw_airports": [], "raw_carriers": []}.items():
+            pq.write_table(arrow_table(table, rows), feed / f"{table}.parquet")
+        enriched.refresh_enriched_months(spark, data, output)
+        return Dataset(spark, output / enriched.MONTHLY).read(), live.stream_flights_enriched(spark, feed, output)
+
+    data, feed, output = (tmp_path / name for name in ("data", "feed", "out"))
+    with settings(spark, limits):
+        with_register("OLD", [report(), report(FlightNum=2)])
+        assert [rows_of(stored, "PlaneModel") for stored in with_register("NEW", [report()])] == [[("NEW",)] * 2] * 2
+
+
+def test_a_capped_dataset_records_its_cut(spark, tmp_path):
+    for file in range(3):
+        deliver(tmp_path, "raw_flights", [report(TailNum=None), *[report(FlightNum=file * 10 + n) for n in range(4)]])
+    assert clean.clean_flights_capped(spark, tmp_path, tmp_path, cap=6).count() == 6
+    notes = Dataset(spark, tmp_path / "clean_flights_capped").notes()
+    assert notes == {"cap": 6, "valid_reports": 12, "reports_cut": 6}
 
 
 def test_refreshed_months_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
@@ -149,25 +226,25 @@ def two_months(spark, tmp_path):
 
 def test_only_touched_months_are_rewritten(spark, two_months, tmp_path):
     data, monthly = two_months
-    before = monthly.folders()
+    before = files_by_period(monthly)
     assert rows_of(enriched.refresh_enriched_months(spark, data, tmp_path)) == [
         (2024, 1, False, 1, 1, 0, 0),
         (2024, 2, True, 1, 1, 30, None),
         (2024, 4, True, 0, 1, 0, 0),
     ]
-    assert dict(monthly.folders().items() & before.items()).keys() == {BY_MONTH.period(2024, 1)}
+    assert dict(files_by_period(monthly).items() & before.items()).keys() == {BY_MONTH.period(2024, 1)}
 
 
 def test_only_months_with_renamed_carriers_are_rewritten(spark, two_months, tmp_path):
     data, monthly = two_months
-    before = monthly.folders()
+    before = files_by_period(monthly)
     with stopped_before_publishing(enriched.MONTHLY):
         enriched.refresh_enriched_carriers(spark, data, tmp_path)
     assert rows_of(enriched.refresh_enriched_carriers(spark, data, tmp_path)) == [("Q7", None, "Quill Air", 1)]
-    after = monthly.folders()
+    after = files_by_period(monthly)
     assert dict(after.items() & before.items()).keys() == {BY_MONTH.period(2024, 1)}
     assert enriched.refresh_enriched_carriers(spark, data, tmp_path).isEmpty()
-    assert monthly.folders() == after
+    assert files_by_period(monthly) == after
 
 
 def test_refreshed_carrier_names_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
@@ -175,7 +252,7 @@ def test_refreshed_carrier_names_equal_a_full_rebuild(spark, awkward_dir, tmp_pa
     layers = Layers(spark, awkward_dir)
     carriers = harmonise_dumps([layers.raw(table) for table in CARRIER_DUMPS])
     rebuilt = enrich_flights(layers.flights(), Dimensions(layers.airports(), carriers, layers.planes()))
-    assert_same_rows(Dataset(spark, tmp_path / enriched.MONTHLY).read(), rebuilt.drop(AUDIT_COLUMN).toArrow())
+    assert_same_rows(Dataset(spark, tmp_path / medallion.ENRICHED).read(), rebuilt.drop(AUDIT_COLUMN).toArrow())
 
 
 def test_flights_refreshed_after_a_new_carrier_list_get_its_names(spark, two_months, tmp_path):
@@ -190,7 +267,7 @@ def test_rebuilt_months_take_corrected_reports_and_keep_messages_and_names(spark
     data, monthly = two_months
     enriched.refresh_enriched_months(spark, data, tmp_path)
     enriched.refresh_enriched_carriers(spark, data, tmp_path)
-    april = monthly.folders()[BY_MONTH.period(2024, 4)]
+    april = files_by_period(monthly)[BY_MONTH.period(2024, 4)]
 
     corrected = [report(on, DepDelay="7") for on in ("2023-12-31", "2024-02-05", "2024-03-31", "2024-04-02")]
     redelivered = write_tables(tmp_path / "redelivered", raw_flights=corrected)
@@ -200,7 +277,7 @@ def test_rebuilt_months_take_corrected_reports_and_keep_messages_and_names(spark
         (date(2024, 3, 31), 7, "Quill Air"),
         (date(2024, 4, 1), 0, "Quill Air"),
     ]
-    assert monthly.folders()[BY_MONTH.period(2024, 4)] == april
+    assert files_by_period(monthly)[BY_MONTH.period(2024, 4)] == april
 
 
 def test_part_of_a_period_is_never_rebuilt(spark, two_months, tmp_path):

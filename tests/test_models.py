@@ -65,6 +65,27 @@ def test_calibration_compares_scores_with_outcomes(spark, awkward_dir, tmp_path)
     assert np.array(rows_of(found)) == pytest.approx(np.array(expected))
 
 
+def test_calibration_measures_the_stored_model_and_leaves_it_alone(spark, tmp_path):
+    def all_with(delay):
+        rows = [report(on, FlightNum=n, ArrDelay=delay) for on in ("2024-03-01", "2024-11-01") for n in range(40)]
+        return write_tables(tmp_path / delay, raw_flights=rows)
+
+    learning.predict_late_arrival(spark, all_with("0"), tmp_path)
+    files = sorted((tmp_path / learning.RISK_MODEL).rglob("*"))
+    (band,) = learning.late_risk_calibration(spark, all_with("60"), tmp_path).collect()
+    assert band.mean_probability < 0.1 and band.late_share == 1 and band.drift > 10
+    assert sorted((tmp_path / learning.RISK_MODEL).rglob("*")) == files
+    learning.predict_late_arrival(spark, all_with("60"), tmp_path)
+    assert learning.late_risk_calibration(spark, all_with("60"), tmp_path).first().mean_probability > 0.9
+
+
+def test_large_usual_gains_are_learned_and_a_wild_record_is_not(spark, tmp_path):
+    past = [report(FlightNum=n, DepDelay="5", ArrDelay=str(-42 + n % 5)) for n in range(200)]
+    rows = [*past, report(FlightNum=-1, ArrDelay="90000"), report("2024-11-01", DepDelay="5", ArrDelay=None)]
+    (estimate,) = learning.impute_arrival_delay(spark, write_tables(tmp_path, raw_flights=rows)).collect()
+    assert estimate.estimated_arr_delay == pytest.approx(-40, abs=2)
+
+
 def test_imputed_delays_beat_the_departure_delay(spark, sample_dir, flights):
     estimates = learning.impute_arrival_delay(spark, sample_dir).toArrow().to_pandas()
     departed = flights.dropna(subset="DepDelay")

@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from airledger.analytics import history, objects, rotations
+from airledger.cleaning import enrich
 from airledger.cleaning.flights import clean_flights
 from airledger.maintenance import updates
 from airledger.operators.joins import look_up
@@ -39,6 +40,22 @@ def test_enrichment_adds_no_shuffle_of_flights(spark, sample_dir):
     assert sorted(shuffles(plan)) == ["FlightDate", "carrier_code"]
 
 
+def test_each_dimension_is_measured_once(spark, sample_dir):
+    with mock.patch.object(enrich, "fits_broadcast", return_value=True) as measure:
+        Layers(spark, sample_dir).enriched()
+    assert measure.call_count == 3
+
+
+def test_the_drilldown_picks_survivors_once(spark, sample_dir):
+    plan = plan_of(explore.dashboard_drilldown(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and len(shuffles(plan)) <= 6
+
+
+def test_missed_connections_are_counted_without_a_join(spark, sample_dir):
+    plan = plan_of(JOBS["missed_connections"](spark, sample_dir))
+    assert "Join" not in plan and len(shuffles(plan)) == 4
+
+
 def test_the_cap_funnels_nothing_through_one_task(spark, sample_dir):
     plan = plan_of(clean_flights(Layers(spark, sample_dir).raw("raw_flights"), row_cap=1000))
     assert shuffles(plan) == ["FlightDate"] and "GlobalLimit" not in plan
@@ -141,6 +158,8 @@ def test_a_merge_shuffles_only_the_flights_that_it_changes(spark, sample_dir, tm
         "flights_enriched",
         "flight_links",
         "publish_object_links",
+        "traverse_stored_links",
+        "refresh_object_links",
         "flight_object_view",
         "duplicate_flight_keys",
         "delay_by_aircraft_age",

@@ -1,8 +1,10 @@
 """Reading raw inputs and publishing datasets."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +15,10 @@ from airledger.plans import ingest
 from airledger.sources import scratch
 from airledger.sources.csv_lines import parse_lines
 from airledger.sources.datasets import BY_DAY, BY_MONTH, Dataset
+from airledger.sources.files import Folder, escape_glob
 from airledger.sources.raw import fingerprint, read_raw
 from airledger.sources.versions import Versions
-from tests.checks import assert_same_rows, rows_of, settings
+from tests.checks import assert_same_rows, files_read, plan_of, rows_of, settings
 from tests.tables import LAYOUTS, deliver, report, write_tables
 
 JANUARY, FEBRUARY, MARCH = (BY_MONTH.period(2024, month) for month in (1, 2, 3))
@@ -30,34 +33,63 @@ def names(table):
     return "".join(name for (name,) in rows_of(table, "name"))
 
 
-def test_publishing_again_replaces_everything(spark, tmp_path):
-    dataset = Dataset(spark, tmp_path / "odd [name]*", BY_MONTH).publish(dated(spark, a=1, b=2))
-    earlier = dataset.read()
-    dataset.publish(dated(spark, c=3))
-    assert (names(dataset.read()), list(dataset.folders())) == ("c", [MARCH])
-    assert names(earlier) == "ab"
-    assert len(dataset.unused_folders()) == 1
+def visible_folders(root):
+    folders = (path.relative_to(root) for path in root.rglob("*") if path.is_dir())
+    return sorted(str(folder) for folder in folders if not str(folder).startswith("_"))
+
+
+def test_publishing_again_leaves_plain_parquet_of_the_second_run(spark, tmp_path):
+    of_last_year = dated(spark, z=7).withColumn("FlightDate", F.add_months("FlightDate", -12))
+    dataset = Dataset(spark, tmp_path, BY_MONTH).publish(dated(spark, a=1, b=2).union(of_last_year))
+    dataset.publish(dated(spark, c=2, d=3))
+    plain = spark.read.parquet(str(tmp_path))
+    assert names(plain) == names(dataset.read()) == "cd"
+    assert visible_folders(tmp_path) == ["Year=2024", FEBRUARY, MARCH]
+    assert re.search(r"PartitionFilters: \[[^]]*Month#\d+ = 3", plan_of(plain.where("Month = 3")))
+
+
+def test_a_dataset_may_change_its_layout_or_become_empty(spark, tmp_path):
+    path = tmp_path / "odd [name]*"
+    Dataset(spark, path).publish(dated(spark, a=1)).publish(dated(spark, b=1))
+    assert names(spark.read.parquet(escape_glob(str(path)))) == "b"
+    assert names(Dataset(spark, path, BY_DAY).publish(dated(spark, c=3)).read()) == "c"
+    assert not list(path.glob("*.parquet"))
+    assert Dataset(spark, path).publish(dated(spark)).read().collect() == visible_folders(path) == []
 
 
 def test_replacing_periods_leaves_other_files_alone(spark, tmp_path):
     dataset = Dataset(spark, tmp_path, BY_MONTH).publish(dated(spark, a=1, b=2, c=3))
     january = dataset.read([JANUARY]).inputFiles()
     dataset.replace_periods(dated(spark, d=3, e=4), [BY_MONTH.period(2024, month) for month in (2, 3, 4)])
-    assert names(dataset.read()) == "ade"
+    assert names(dataset.read()) == names(spark.read.parquet(str(tmp_path))) == "ade"
     assert dataset.read([JANUARY]).inputFiles() == january and all(JANUARY in path for path in january)
-    assert names(spark.read.parquet(dataset.folders()[MARCH])) == "d"
-    assert [path[path.index("Year=") :] for path in dataset.unused_folders()] == [FEBRUARY, MARCH]
+    assert FEBRUARY not in visible_folders(tmp_path)
 
 
 @pytest.mark.parametrize("calendar", [BY_MONTH, BY_DAY])
 def test_a_range_of_dates_opens_only_its_own_periods(spark, tmp_path, calendar):
     dataset = Dataset(spark, tmp_path, calendar).publish(dated(spark, a=1, b=2, c=3, d=11))
     spring = dataset.read_between(date(2024, 2, 5), date(2024, 3, 5))
-    assert (names(spring), len(spring.inputFiles())) == ("bc", 2)
+    assert (names(spring), files_read(spring)) == ("bc", 2)
     assert names(dataset.read_between(date(2024, 2, 6), None)) == "cd"
     assert names(dataset.read_between(None, date(2024, 1, 4))) == ""
 
 
+@pytest.mark.parametrize("moves", range(4))
+def test_an_exchange_that_stopped_is_finished_by_the_next_job(spark, tmp_path, moves):
+    dataset, move, allowed = Dataset(spark, tmp_path, BY_MONTH), Folder.move, iter(range(moves))
+    dataset.publish(dated(spark, a=1, b=2, c=3))
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise RuntimeError("stopped by the test")
+        move(*arguments)
+
+    with mock.patch.object(Folder, "move", move_or_stop), pytest.raises(RuntimeError, match="stopped"):
+        dataset.replace_periods(dated(spark, d=2, e=3), [FEBRUARY, MARCH])
+    assert names(Dataset(spark, tmp_path).read()) == names(spark.read.parquet(str(tmp_path))) == "ade"
+
+
 def test_replacing_periods_refuses_what_would_lose_rows(spark, tmp_path):
     dataset = Dataset(spark, tmp_path, BY_MONTH).publish(dated(spark, a=1))
     with pytest.raises(ValueError, match="not being replaced"):
@@ -83,20 +115,37 @@ def test_a_failed_write_is_never_seen(spark, tmp_path):
 
 
 def test_publishing_keeps_foreign_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
-    Dataset(spark, tmp_path).publish(dated(spark, a=1)).publish(dated(spark, b=1))
-    assert (tmp_path / "notes.txt").read_text() == "mine"
+    dataset = Dataset(spark, tmp_path, BY_MONTH).publish(dated(spark, a=1))
+    foreign = [tmp_path / "notes.txt", tmp_path / JANUARY / "notes.txt"]
+    for path in foreign:
+        path.write_text("mine")
+    assert names(dataset.publish(dated(spark, b=1)).read()) == "b"
+    assert [path.read_text() for path in foreign] == ["mine"] * 2
+
+
+def test_a_table_of_somebody_else_is_not_replaced(spark, tmp_path):
+    dated(spark, a=1).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError, match="not published"):
+        Dataset(spark, tmp_path / "theirs").publish(dated(spark, b=1))
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     versions = Versions(spark, tmp_path)
-    base = versions.current()
-    versions.commit(base, writer="first")
+    first, second = (versions.new_run(versions.current()) for _ in range(2))
+    versions.commit(first, [], writer="first")
     with pytest.raises(FileExistsError):
-        versions.commit(base, writer="second")
+        versions.commit(second, [], writer="second")
     assert versions.current()["writer"] == "first"
 
 
+def test_a_workspace_frees_only_what_it_staged(spark):
+    foreign = scratch.staged(spark.range(1), "numbers")
+    with scratch.Workspace(spark, "numbers") as workspace:
+        tables = [workspace.stage(spark.range(2)), workspace.keep(spark.range(3)), foreign]
+        workspace.release(*tables[1:])
+    assert [Path(table.inputFiles()[0].removeprefix("file:")).exists() for table in tables] == [False, True, True]
+
+
 def test_scratch_follows_the_session_setting(spark, tmp_path):
     assert scratch.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     staged = scratch.staged(spark.range(3), "numbers")
@@ -119,15 +168,45 @@ def test_fingerprints_follow_the_files(spark, tmp_path):
 
 
 def test_csv_tables_get_their_declared_types(spark, tmp_path):
-    (tmp_path / "raw_airports.csv").write_text('iata,airport,LAT,gates\nAAA,"Alder,\n""Old"" Field",1.5,07\n"",,NA,\n')
+    lines = ['iata,"airport",LAT,gates', 'AAA,"Alder, ""Old"" Field",1.5,07', '"",,NA,', "", "#B,NA,-Infinity, \\"]
+    (tmp_path / "raw_airports.csv").write_text("\r\n".join(lines))
     assert rows_of(read_raw(spark, tmp_path, "raw_airports")) == [
         ("", None, None, None),
-        ("AAA", 'Alder,\n"Old" Field', 1.5, "07"),
+        ("#B", "NA", float("-inf"), " \\"),
+        ("AAA", 'Alder, "Old" Field', 1.5, "07"),
     ]
     with pytest.raises(FileNotFoundError, match="raw_planes"):
         read_raw(spark, tmp_path, "raw_planes")
 
 
+def test_an_unclosed_quote_costs_one_line_and_never_passes_unnoticed(spark, tmp_path):
+    # These carriers are made up, and one line is broken on purpose.
+    lines = [f'C{number},"Carrier {number}"' for number in range(100)]
+    lines[1] = 'C1,"Unclosed'
+    (tmp_path / "raw_carriers.csv").write_text("\n".join(["Code,Description", *lines]))
+    with pytest.raises(Exception, match="bad_shape in raw_carriers.csv"):
+        read_raw(spark, tmp_path, "raw_carriers").count()
+    ingest.ingest_csv_tables(spark, tmp_path, tmp_path / "out", ["raw_carriers"])
+    assert read_raw(spark, tmp_path / "out", "raw_carriers").count() == 99
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "raw_carriers_quarantine"))
+    assert rows_of(quarantine) == [("raw_carriers", "raw_carriers.csv", lines[1], "bad_shape")]
+
+
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "raw_carriers.csv").write_text("Code,Description\n" * 10_001)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        tasks = read_raw(spark, tmp_path, "raw_carriers").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 4 and sum(rows for _, rows in tasks) == 10_000
+
+
+def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "raw_carriers.csv").mkdir()
+    (tmp_path / "raw_carriers.csv" / "a").write_text("Code,Description\nQ7,Quill")
+    (tmp_path / "raw_carriers.csv" / "b").write_text("Description,Code\nXeno,X2")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_raw(spark, tmp_path, "raw_carriers").collect()
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_each_csv_line_is_judged_on_its_own(spark, ansi):
     # These lines are made up, and most are broken on purpose.

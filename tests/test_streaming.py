@@ -4,15 +4,18 @@ import os
 from datetime import datetime
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
+from airledger.plans import ingest, live
 from airledger.plans.layers import Layers
+from airledger.sources.datasets import Dataset
 from airledger.streaming.airports import DisruptionEpisodes, HourlyDepartures
 from airledger.streaming.flights import EnrichedFlights, OverdueArrivals, StatusBoard
 from tests import awkward
 from tests.checks import NO_BROADCASTS, assert_same_rows, rows_of, settings, stated
 from tests.stops import stopped_before_publishing
-from tests.tables import deliver, frame, message
+from tests.tables import arrow_table, deliver, frame, message
 
 STATEMENTS = {
     EnrichedFlights: "stream_flights_enriched",
@@ -59,9 +62,36 @@ def test_a_source_without_files_gives_an_empty_result(spark, tmp_path):
     assert StatusBoard(spark, tmp_path / "out").catch_up(tmp_path).collect() == []
 
 
-def send(live, *messages):
-    live.apply(frame(live.spark, live.source, messages))
-    return live.read()
+def test_the_admitted_raw_layer_streams_to_the_batch_result(spark, awkward_dir, tmp_path):
+    ingest.ingest_raw_parquet(spark, awkward_dir, tmp_path)
+    assert_same_rows(live.stream_flights_enriched(spark, tmp_path), stated("stream_flights_enriched", awkward_dir))
+
+
+@pytest.mark.parametrize("form", ["parquet", "csv"])
+def test_a_stream_takes_any_name_for_the_date_and_either_format(spark, tmp_path, form):
+    table = arrow_table("raw_flight_updates", [message(1, "2024-03-01 09:00")])
+    table = table.rename_columns({"Year_Month_Day_Micros": "FL_DATE"})
+    if form == "csv":
+        table.to_pandas().to_csv(tmp_path / "raw_flight_updates.csv", index=False)
+    else:
+        pq.write_table(table, tmp_path / "raw_flight_updates.parquet")
+    board = live.stream_flight_status(spark, tmp_path)
+    assert rows_of(board, "status", "last_updated_ts_utc") == [("arrived", datetime(2024, 3, 1, 9))]
+
+
+def test_a_missing_source_or_column_stops_the_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_flight_updates"):
+        live.stream_flight_status(spark, tmp_path)
+    deliver(tmp_path, "raw_flight_updates", [message(1, None)])
+    narrow = deliver(tmp_path, "raw_flight_updates", [message(2, None)])
+    pq.write_table(pq.read_table(narrow).drop_columns("CRSDepTime"), narrow)
+    with pytest.raises(Exception, match="missing column CRSDepTime"):
+        live.stream_flight_status(spark, tmp_path)
+
+
+def send(result, *messages):
+    result.apply(frame(result.spark, result.source, messages))
+    return result.read()
 
 
 def test_a_delivery_rewrites_only_its_own_days(spark, tmp_path):
@@ -101,6 +131,22 @@ def test_a_late_message_unites_two_episodes(spark, tmp_path):
     assert rows_of(united) == [("AAA", datetime(2024, 3, 1, 22), datetime(2024, 3, 2, 2), 3, 2, 50)]
 
 
+def test_a_delivery_leaves_earlier_episodes_unread(spark, tmp_path):
+    def late(number, sent):
+        return message(number, sent, on=sent[:10], DepDelay="20")
+
+    def recorded(*arguments):
+        opened.extend((rows := read(*arguments)).inputFiles())
+        return rows
+
+    episodes, opened, read = DisruptionEpisodes(spark, tmp_path), [], Dataset.read
+    send(episodes, late(1, "2024-01-05 10:00"), late(2, "2024-03-01 23:00"))
+    with mock.patch.object(Dataset, "read", recorded):
+        episodes.apply(frame(spark, episodes.source, [late(3, "2024-03-02 00:30")]))
+    assert opened and not [path for path in opened if "Month=1/" in path]
+    assert rows_of(episodes.read(), "messages") == [(1,), (2,)]
+
+
 def test_alerts_are_raised_by_the_clock_and_withdrawn_by_a_late_arrival(spark, tmp_path):
     alerts = OverdueArrivals(spark, tmp_path)
     unrelated = {"on": "2024-06-01", "DepTime": None, "ArrTime": None}
