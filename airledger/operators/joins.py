@@ -9,9 +9,18 @@ from airledger.operators.columns import quoted
 from airledger.operators.sizing import fits_broadcast
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare a table with one row per key for a join whose other side has hot keys.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
+    table that was just grouped by the key would skip its shuffle, so it is dealt out anew first.
+    """
+    return summary.hint("rebalance")
+
+
 def hinted(dimension: DataFrame, fits: bool) -> DataFrame:
     """Like `broadcast_if_small`, for a dimension that has been through `fits_broadcast`."""
-    return F.broadcast(dimension) if fits else dimension.hint("merge")
+    return F.broadcast(dimension) if fits else splittable(dimension).hint("merge")
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:

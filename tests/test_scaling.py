@@ -6,6 +6,7 @@ from datetime import date
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.analytics import history, objects, rotations
 from airledger.cleaning import enrich
@@ -124,9 +125,11 @@ def test_copies_that_compress_to_almost_nothing_are_not_broadcast(spark, tmp_pat
     assert "SortMergeJoin" in plan_of(look_up(spark.range(10).toDF("k"), spark.read.parquet(f"{tmp_path}/t"), "k"))
 
 
-def test_a_hot_key_is_split_when_the_dimension_is_too_large(spark):
+@pytest.mark.parametrize("is_grouped", [False, True])
+def test_a_hot_key_is_split_when_the_dimension_is_too_large(spark, is_grouped):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
     dimension = spark.range(60_000).selectExpr("id AS k", "-id AS detail")
+    dimension = dimension.groupBy((F.col("k") % 60_000).alias("k")).min("detail") if is_grouped else dimension
     small_scale = {
         "spark.sql.shuffle.partitions": "50",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
