@@ -7,13 +7,12 @@ partial aggregation and a join that adaptive execution splits, so no node's neig
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators.joins import splittable
 from airledger.sources.scratch import Workspace
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    # Rebalancing gives the join a plain shuffle on both sides, which adaptive execution needs to split it.
-    least = edges.groupBy("high").agg(F.min("low").alias("least")).hint("rebalance")
-    return least.withColumnRenamed("high", "node")
+    return splittable(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.kernels.arrays import run_bounds
+from airledger.operators.joins import splittable
 
 TILE = ["route", "leader", "row_part", "column_part"]
 
@@ -23,8 +24,7 @@ def in_tiles(postings: DataFrame, bucket: Sequence[str], member: str, part_rows:
     keys = ["route", *bucket]
     sizes = postings.groupBy(*keys).agg(F.count("*").alias("members"), F.min(member).alias("leader"))
     parts = F.ceil(F.col("members") / part_rows).alias("parts")
-    # Rebalancing gives the join a plain shuffle on both sides, which adaptive execution needs to split it.
-    shared = postings.join(sizes.where("members > 1").select(*keys, "leader", parts).hint("rebalance"), keys)
+    shared = postings.join(splittable(sizes.where("members > 1").select(*keys, "leader", parts)), keys)
     placed = shared.withColumn("part", F.pmod(F.xxhash64(member), F.col("parts")))
     paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     sides = {"row_part": F.least("part", "partner"), "column_part": F.greatest("part", "partner")}

@@ -106,19 +106,20 @@ def _screen(rows: pa.Table, codes: BinaryCodes) -> pa.Table:
     ``partners`` has a bit for each place of the tile. A pair is open in one direction, in one tile,
     and only in the first band that it shares, so that it is counted once.
     """
-    code, part, dims, route = Strings.of(rows["code"]), *(rows[name].to_numpy() for name in ("part", "dims", "route"))
-    is_diagonal = rows["row_part"].to_numpy() == rows["column_part"].to_numpy()
+    part, row_part, dims, route = (rows[name].to_numpy() for name in ("part", "row_part", "dims", "route"))
+    code, is_diagonal = Strings.of(rows["code"]), row_part == rows["column_part"].to_numpy()
     chosen, places, partners = [], [], []
     for start, end in pairwise(tile_bounds(rows).tolist()):
         records = code.data[code.bounds[start] : code.bounds[end]].view(codes.layout(dims[start]))
-        estimates, margins = codes.estimate(records, records)
-        side = np.arange(end - start) if is_diagonal[start] else part[start:end]
-        one, other = np.nonzero((estimates + margins >= codes.threshold) & (side[:, None] < side))
-        earlier = records["keys"][:, : route[start]]
-        is_new = (earlier[one] != earlier[other]).all(axis=1)
-        is_open = np.zeros(estimates.shape, bool)
-        is_open[one[is_new], other[is_new]] = True
-        involved = np.union1d(one[is_new], other[is_new])
+        cut = np.count_nonzero(part[start:end] == row_part[start])
+        left, right = (slice(None), slice(None)) if is_diagonal[start] else (slice(cut), slice(cut, None))
+        estimates, margins = codes.estimate(records[left], records[right])
+        may_link = estimates >= codes.threshold - margins
+        for keys in records["keys"].T[: route[start]].copy():
+            may_link &= keys[left, None] != keys[right]
+        is_open = np.zeros((end - start, end - start), bool)
+        is_open[left, right] = np.triu(may_link, 1) if is_diagonal[start] else may_link
+        involved = np.flatnonzero(is_open.any(axis=0) | is_open.any(axis=1))
         chosen += (start + involved).tolist()
         places += range(len(involved))
         partners += map(bytes, np.packbits(is_open[np.ix_(involved, involved)], axis=1))
@@ -135,9 +136,8 @@ def _verify(rows: pa.Table, threshold: float) -> pa.Table:
     for start, end in pairwise(tile_bounds(rows).tolist()):
         bits = partners.data[partners.bounds[start] : partners.bounds[end]].reshape(end - start, -1)
         is_linked = np.unpackbits(bits, axis=1, count=end - start).view(bool)
-        for row in np.flatnonzero(is_linked.any(axis=1)):
-            columns = np.flatnonzero(is_linked[row])
-            is_linked[row, columns] = units[start + columns] @ units[start + row] >= threshold
+        asking, asked = np.flatnonzero(is_linked.any(axis=1)), np.flatnonzero(is_linked.any(axis=0))
+        is_linked[np.ix_(asking, asked)] &= units[start + asking] @ units[start + asked].T >= threshold
         links[start:end] = (is_linked | is_linked.T) @ copies[start:end]
         roots[start:end] = start + least_connected(end - start, *np.nonzero(is_linked))
     ids = rows["first_id"].to_numpy()

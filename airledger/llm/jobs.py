@@ -58,7 +58,8 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among training sequences of 1,024 tokens."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER, tokenizer_dir), **PACKING)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_file(TOKENIZER, tokenizer_dir), **PACKING)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 

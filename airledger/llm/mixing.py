@@ -46,7 +46,9 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
         level, capped = max(level, words / open_weight), full
 
 
-def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: float = 1.0, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: float = 1.0, seed: int = 0
+) -> DataFrame:
     """How often the mix takes each document.
 
     ``weights`` maps sources to weights, 0 if unlisted, or is a sequence that is dealt again and

@@ -31,7 +31,7 @@ from airledger.llm.common.prefix_sums import with_sum_before
 from airledger.llm.common.spans import SPAN_ROWS, span_mask, span_rows, with_removed_spans
 from airledger.llm.kernels.arrays import owners, ranges, run_bounds, sliding, true_runs
 from airledger.llm.kernels.strings import RangeHashes, Strings
-from airledger.operators.joins import broadcast_if_small, join_null_safe
+from airledger.operators.joins import broadcast_if_small, join_null_safe, splittable
 from airledger.sources.scratch import Workspace
 
 _WORD_BYTES = 8
@@ -162,8 +162,7 @@ def _later_copies(docs: DataFrame, threshold: int, workspace: Workspace) -> Data
     size, digest = F.octet_length(text_bytes()).cast("long"), F.unhex(F.sha2(text_bytes(), 256))
     outline = workspace.stage(docs.select(*named({**document_key(), "end": size, "digest": digest})))
     place, long_enough = F.struct(F.isnull("doc_id"), "doc_id", VARIANT), outline.where(F.col("end") >= threshold)
-    # Rebalancing gives the join a plain shuffle on both sides, which adaptive execution needs to split it.
-    firsts = long_enough.groupBy("digest").agg(F.min(place).alias("first")).hint("rebalance")
+    firsts = splittable(long_enough.groupBy("digest").agg(F.min(place).alias("first")))
     later = long_enough.join(firsts, "digest").where(place > F.col("first"))
     return workspace.stage(later.selectExpr("doc_id", VARIANT, "0L AS start", "end").distinct())
 

@@ -10,7 +10,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Names that the operators use for their own columns.
 CLASHING = [
     *("variant", "block", "start", "size", "rows", "copies", "times", "copy", "record", "score", "statistics"),
-    *("fingerprint", "kept_fingerprint", "n_removed", "removed_spans", "result_doc_id", "redacted", "secrets"),
+    *("fingerprint", "document_key", "n_removed", "removed_spans", "result_doc_id", "redacted", "secrets"),
     *("shard", "slot", "row", "file", "new", "length", "vector", "node", "rank", "a.b"),
 ]
 
@@ -37,7 +37,8 @@ def copied_corpus():
     passage, base = prose("passage", 70), prose("base", 400)
     edited = " ".join("edit" if place % 90 == 45 else word for place, word in enumerate(base.split()))
     texts = [base, base, edited, base.replace(" ", "\t \n"), None, "", " \r\n", "short", "short", "la " * 300]
-    texts += ["é€😀 " * 90, "é€😀 " * 60 + "ê", "\0" * 250, "x" * 40_000, prose("long", 9000), prose("long", 9100)]
+    texts += ["é€😀 " * 90, "é€😀 " * 60 + "ê", "\0" * 250, "x" * 40_000]
+    texts += [prose("long", 9000), prose("long", 9100)]
     texts += [f"{prose(n, n)} {passage[: 40 + 15 * n]} {prose(-n, 20)}" for n in range(30)]
     ids = random.Random(0).sample(range(-50, 200), len(texts))
     return list(zip(ids, texts, strict=True))

@@ -40,7 +40,8 @@ def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
 
 def test_tiles_are_bounded_and_bring_every_two_members_together(spark):
     postings = spark.range(400).selectExpr("id", "0 AS route", "greatest(id, 299) AS bucket")
-    tiles = [row[-1] for row in in_tiles(postings, ["bucket"], "id", 30).groupBy(*TILE).agg(F.collect_list("id")).collect()]
+    members = in_tiles(postings, ["bucket"], "id", 30).groupBy(*TILE).agg(F.collect_list("id"))
+    tiles = [row[-1] for row in members.collect()]
     assert max(map(len, tiles)) < 100
     assert len({(one, other) for tile in tiles for one in tile for other in tile}) == 300 * 300
 

@@ -36,7 +36,7 @@ def test_recall_against_brute_force_and_no_false_link(spark):
     least = least_reachable(range(750), np.argwhere(linked).tolist())
 
     table = embeddings(spark, list(zip(range(750), vectors.tolist(), labels.tolist(), strict=True)))
-    ids, links, components, kept = map(np.array, zip(*rows_of(near_duplicate_vectors(table, part_rows=32)), strict=True))
+    ids, links, components, kept = np.array(rows_of(near_duplicate_vectors(table, part_rows=32))).T
     assert (links <= linked.sum(axis=1)).all()
     assert links.sum() >= 0.99 * linked.sum() > 10_000
     assert (components == list(least.values())).mean() >= 0.99
@@ -47,7 +47,8 @@ def test_odd_rows_and_clashing_columns(spark):
     nan, inf = float("nan"), float("inf")
     alone = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, nan], [inf, 1.0], [1.0, 2.0, 0.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(alone)] + [(10, [1.0, 2.0], None), (11, [1.0, 2.0], None)]
-    rows += [(None, [1.0, 2.0], 1), (20, [1.0, 2.0], 1), (20, [1.0, 2.0], 1), (21, [1e30, 2e30], 1), (22, [1.0, 2.0], 2)]
+    rows += [(None, [1.0, 2.0], 1), (20, [1.0, 2.0], 1), (20, [1.0, 2.0], 1)]
+    rows += [(21, [1e30, 2e30], 1), (22, [1.0, 2.0], 2)]
     assert rows_of(near_duplicate_vectors(with_clashing_columns(embeddings(spark, rows)))) == [
         (None, 0, None, True),
         *[(n, 0, n, True) for n in range(12)],

@@ -28,9 +28,13 @@ def corpus_dir(sample_dir):
     return str(Path(sample_dir).with_name("sf0.001"))
 
 
+def texts_in(data_dir):
+    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+
+
 @pytest.fixture(scope="module")
 def texts(corpus_dir):
-    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()}
+    return texts_in(corpus_dir)
 
 
 @pytest.mark.parametrize(
@@ -68,7 +72,8 @@ def test_sequence_packing(spark, corpus_dir, texts):
 
 
 def test_quality_scores_on_held_out_labels(spark, sample_dir):
-    scored = jobs.quality_scores(spark, sample_dir).join(jobs.read_table(spark, sample_dir, "labels"), "doc_id").collect()
+    labels = jobs.read_table(spark, sample_dir, "labels")
+    scored = jobs.quality_scores(spark, sample_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     assert np.mean([row.predicted == row.quality for row in scored if row.held_out]) >= 0.97
 
@@ -113,8 +118,9 @@ def test_balanced_shards(spark, sample_dir):
     for row in placed:
         sizes[row.shard] += row.size
     assert sorted(sizes) == list(range(40)) and max(sizes.values()) < 1.02 * min(sizes.values())
-    stored = [(row["doc_id"], row["text"].encode()) for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()]
-    assert sorted(row[:3] for row in placed) == sorted((doc_id, len(raw) + 16, zlib.crc32(raw)) for doc_id, raw in stored)
+    stored = {doc_id: text.encode() for doc_id, text in texts_in(sample_dir).items()}
+    expected = [(doc_id, len(raw) + 16, zlib.crc32(raw)) for doc_id, raw in stored.items()]
+    assert sorted(row[:3] for row in placed) == sorted(expected)
 
 
 def test_source_mix(spark, corpus_dir, texts):
@@ -140,14 +146,16 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, corpus_dir, tex
     # The password is made up for the test.
     leak = (900, f"{model[:3000]} password=n0t-a-real-one", None, None, None)
     odd = [leak, leak, (None, model[-3000:], None, None, None), (901, None, None, None, None), (902, "", "", "", 0)]
-    docs = with_clashing_columns(clean.union(spark.createDataFrame([*odd, (903, prose(0, 200_000), "", "", 0)], clean.schema)))
+    odd.append((903, prose(0, 200_000), "", "", 0))
+    docs = with_clashing_columns(clean.union(spark.createDataFrame(odd, clean.schema)))
     *tables, pieces = through_all_stages(spark, docs, corpus_dir, tmp_path)
     assert all(table.dtypes == docs.dtypes for table in tables)
 
     good, unique, redacted, mixed = (table.collect() for table in tables)
     assert {quality[row.doc_id] for row in good if row.doc_id in quality} == {1}
     assert sum(row.doc_id in quality for row in good) == sum(quality.values())
-    assert len(unique) < len(good) and all(distance(*pair) > 2 for pair in combinations([simhash(row.text) for row in unique], 2))
+    assert len(unique) < len(good)
+    assert all(distance(*pair) > 2 for pair in combinations([simhash(row.text) for row in unique], 2))
     assert len(redacted) == len(unique) and not any(scan_text(row.text or "") for row in redacted)
     assert [(row.text[-17:], row.n_chars) for row in redacted if row.doc_id == 900] == [("password=<SECRET>", 3018)]
     assert max(Counter(row.doc_id for row in mixed).values()) == 2

@@ -9,11 +9,11 @@ from tests.llm.corpus import documents, with_clashing_columns
 
 
 def test_targets_stop_at_the_limit_and_the_excess_is_shared_again(spark):
-    sizes = {"B": 10, "a": 100, "￿": 1000, "😀": 400, None: 490}
+    sizes = {"B": 10, "a": 100, "\uffff": 1000, "😀": 400, None: 490}
     rows = [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())]
     plan = plan_mix(documents(spark, rows), (5, 2, 1), budget=1.5, max_epochs=2)
     targets = {row.source: row.target for row in plan.collect()}
-    assert targets == pytest.approx({"B": 20, "a": 200, "￿": 1000, "😀": 800, None: 980})
+    assert targets == pytest.approx({"B": 20, "a": 200, "\uffff": 1000, "😀": 800, None: 980})
 
 
 def test_words_come_near_the_targets_however_the_rows_are_partitioned(spark):
@@ -31,7 +31,8 @@ def test_words_come_near_the_targets_however_the_rows_are_partitioned(spark):
 
 
 def test_odd_rows_named_weights_and_clashing_columns(spark):
-    rows = [(1, "a b", None), (1, "a b", None), (None, "c", None), (2, None, "blank"), (3, "", "blank"), (4, "d", "out")]
+    rows = [(1, "a b", None), (1, "a b", None), (None, "c", None)]
+    rows += [(2, None, "blank"), (3, "", "blank"), (4, "d", "out")]
     table = with_clashing_columns(documents(spark, rows))
     mixed = mix_sources(table, {None: 1, "blank": 9}, budget=5, max_epochs=2)
     assert mixed.columns == table.columns

@@ -42,10 +42,11 @@ def test_the_program_beats_best_fit_decreasing_on_its_hard_case():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_tokenizer_itself(spark, name):
     generator = random.Random(0)
-    parts = [" ", "  ", "\n", "\t", "\r\n", "'s", "'LL", "12", "the", "İ", "\x1c", "\x85", " ", " ", "...", "語"]
+    parts = [" ", "  ", "\n", "\t", "\r\n", "'s", "'LL", "12", "the", "İ", "\x1c", "\x85", "\u00a0", " ", "...", "語"]
     texts = ["".join(generator.choices(parts, k=30)) for _ in range(300)]
     texts += [f"a{chr(code)}b {chr(code)} 1{chr(code)}'s" for code in [*range(0x600), *range(0x1E00, 0x3100)]]
-    texts += ["", "x<|endoftext|>y", "😀 ａ", "ab" * 20_000, " " * 200_000 + "a"]
+    texts += [" a b ", " a", "b c", "s a", "x '", "", "x<|endoftext|>y", "😀 ａ"]
+    texts += ["ab" * 20_000, " " * 200_000 + "a", ""]
     found = SharedTokenizer.load(spark, tokenizer_file(name)).encode(pa.array(texts, pa.binary()))
     expected = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
     assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
@@ -60,7 +61,7 @@ def test_sequences_give_every_document_back(spark, path):
         assert row.start == len(rebuilt[row.doc_id]) and (row.length == 64 or row.piece == 0)
         rebuilt[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
     tokenizer = Tokenizer.from_file(path)
-    assert rebuilt == {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc_id, text in rows}
+    assert rebuilt == {doc_id: [*tokenizer.encode(text or "").ids, 2] for doc_id, text in rows}
     sizes = list(map(len, sequences.values()))
     assert max(sizes) == 64 and sum(sizes) == sum(map(len, rebuilt.values())) > 64 * (len(sizes) - 6)
 

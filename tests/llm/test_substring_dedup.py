@@ -23,16 +23,16 @@ def brute_force(rows, width):
 def test_matches_brute_force_however_full_the_sketch_is(spark, width, counters):
     rows = copied_corpus()
     result = remove_repeated_windows(documents(spark, rows), width, counters, block_bytes=10_000).collect()
-    found = {row.doc_id: (row.n_words, row.n_removed, list(map(tuple, row.removed_spans)), row.kept_text) for row in result}
+    found = {row.doc_id: (row.n_words, row.n_removed, row.removed_spans, row.kept_text) for row in result}
     assert found == brute_force(rows, width)
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(None, "a b c d"), (5, "a b c"), (5, "a b c"), (5, "x a b c"), (6, "A b c d"), (7, None)]
+    rows = [(None, "a b c d"), (5, "a b c"), (5, "a b c"), (5, "x a b c"), (6, "A b c\u00a0d"), (7, None)]
     result = remove_repeated_windows(with_clashing_columns(documents(spark, rows)), window_words=3).collect()
     assert sorted((row.doc_id or 0, row.n_removed, row.kept_text) for row in result) == [
         *[(0, 3, "d"), (5, 0, "a b c"), (5, 0, "a b c")],
-        *[(5, 0, "x a b c"), (6, 0, "A b c d"), (7, 0, "")],
+        *[(5, 0, "x a b c"), (6, 0, "A b c\u00a0d"), (7, 0, "")],
     ]
     assert {(row.variant, row.record, row.result_doc_id) for row in result} == {("mine",) * 3}
 

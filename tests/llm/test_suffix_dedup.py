@@ -22,7 +22,7 @@ def brute_force(rows, length):
 
 def outcomes(result):
     rows = result.collect()
-    return {row.doc_id: (row.n_bytes, row.n_removed, list(map(tuple, row.removed_spans)), row.kept_bytes) for row in rows}
+    return {row.doc_id: (row.n_bytes, row.n_removed, row.removed_spans, row.kept_bytes) for row in rows}
 
 
 def test_matches_brute_force_in_small_blocks_and_several_waves(spark):
