@@ -26,7 +26,7 @@ SENSITIVITY = {
     "credential": 0.9,
     "credentials": 0.9,
     "authorization": 0.9,
-    "pass": 0.7,
+    "pass": 0.8,
     "auth": 0.6,
     "key": 0.55,
 }
@@ -37,7 +37,10 @@ _PLACEHOLDER = re.compile(r"<.*>|\{.*\}|\$\{?\w+\}?|%\(?\w+\)?[s%]?|\[.*\]|(?i:c
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _TOKEN = re.compile(
     r"""
-      (?P<string>(?<!\w)[bfru]{0,2}(?P<quote>\"\"\"|'''|["'`])(?P<body>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote))
+      (?<![\w\\])[bfru]{0,2}(?:
+          (?P<fence>\"\"\"|'''|`)(?P<lines>(?:\\.|(?!(?P=fence))[^\\])*+)(?P=fence)
+        | (?P<quote>["'])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+      )
     | <(?P<tag>[A-Za-z_][\w.-]*+)>(?P<content>[^<\n]++)</(?P=tag)>
     | (?P<directive>^[ \t]*+(?:\#define|ENV|ARG|setenv)[ \t]++(?P<defined>\w++)[ \t]++(?!=))
     | \$\{?(?P<variable>[A-Za-z_]\w*+)\}?
@@ -49,6 +52,7 @@ _TOKEN = re.compile(
     """,
     re.VERBOSE | re.MULTILINE,
 )
+_URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
 _INTERPOLATED = re.compile(r"[${]\{?([A-Za-z_]\w*)")
 _IDENTIFIER = re.compile(r"[A-Za-z_.]+")
 
@@ -79,26 +83,30 @@ class Finding(NamedTuple):
 
 
 def tokens(text: str) -> Iterator[Token]:
-    """Lex a text. XML elements and directives like ``#define`` come out as ordinary assignments."""
+    """Lex a text. XML elements and directives like ``#define`` come out as plain assignments."""
     for match in _TOKEN.finditer(text):
         kind = match.lastgroup
-        if kind == "string":
-            yield Token(kind, match["body"], *match.span("body"))
-        elif kind in ("content", "directive"):
-            name = "tag" if kind == "content" else "defined"
-            yield Token("word", match[name], *match.span(name))
-            yield Token("assign", "=", match.end(name), match.end(name))
-            if kind == "content":
-                yield Token("string", match[kind], *match.span(kind))
-        else:
-            yield Token(kind, match[kind], *match.span(kind))
+        if name := match["tag"] or match["defined"]:
+            yield Token("word", name, match.start(), match.start())
+            yield Token("assign", "=", match.start(), match.start())
+        if kind != "directive":
+            yield Token("string" if kind in ("lines", "content") else kind, match[kind], *match.span(kind))
+
+
+def _is_setting(five: list[Token]) -> bool:
+    """Whether tokens open a call whose first two arguments are strings."""
+    shape = [token.text if token.kind == "other" else token.kind for token in five]
+    return shape == ["word", "(", "string", ",", "string"]
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of a text, in order. The names of called functions are no operands."""
+    """The assignments of a text in order, and then the passwords in its URLs. The names of calls are no operands."""
     lexed = [*tokens(text), *[Token("other", "", len(text), len(text))] * 4]
     operand_kinds = ("string", "word", "variable")
     for place, target in enumerate(lexed):
+        if target.kind == "string" and _is_setting(lexed[place - 2 : place + 3]):
+            # As in ``getenv("NAME", "value")``. Judged like a bare word, a second name is not taken for a value.
+            yield Assignment(target.text, [lexed[place + 2]._replace(kind="word")])
         if target.kind not in operand_kinds or lexed[place + 1].kind != "assign":
             continue
         # In ``name: type = value`` the name is assigned, not the type.
@@ -111,6 +119,8 @@ def assignments(text: str) -> Iterator[Assignment]:
                 break
             following += 2
         yield Assignment(target.text, operands)
+    for match in _URL_PASSWORD.finditer(text):
+        yield Assignment("url password", [Token("string", match[1], *match.span(1))])
 
 
 def sensitivity(name: str) -> float:
@@ -126,12 +136,15 @@ def sensitivity(name: str) -> float:
 def secrecy(literal: Token) -> float:
     """From 0 to 1, how much a literal looks like a secret, rather than a placeholder, a word or a name."""
     value = literal.text
-    if len(value) < 4 or len(set(value)) < 3 or _PLACEHOLDER.fullmatch(value) or value.count(" ") > 3:
+    is_prose = value.count(" ") > 3 and all(len(word) < 20 for word in value.split())
+    if len(value) < 4 or len(set(value)) < 3 or is_prose or _PLACEHOLDER.fullmatch(value):
         return 0.0
     bits = -sum(count * log2(count / len(value)) for count in Counter(value).values())
     if literal.kind == "string":
         return min(1.0, 0.5 + bits / 160)
-    return 0.0 if _IDENTIFIER.fullmatch(value) or value.rstrip(".!?").isalpha() else min(1.0, 0.35 + bits / 100)
+    is_name = _IDENTIFIER.fullmatch(value) or value.rstrip(".!?").isalpha()
+    changes_case_often = len(value) >= 16 and len(_NAME_WORD.findall(value)) > len(value) / 3.5
+    return 0.0 if is_name and not changes_case_often else min(1.0, 0.35 + bits / 100)
 
 
 def secret_literals(text: str, min_score: float) -> list[Finding]:

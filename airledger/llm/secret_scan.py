@@ -32,7 +32,9 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 def _may_hold_secret(raw: bytes) -> bool:
     """A quick test for the substrings that every finding needs."""
     lowered = raw.lower()
-    return b"AKIA" in raw or b"0" * 24 in raw.translate(_HEX_AS_ZEROS) or any(stem in lowered for stem in _STEMS)
+    if any(stem in lowered for stem in _STEMS) or (b"://" in raw and b"@" in raw):
+        return True
+    return b"AKIA" in raw or b"0" * 24 in raw.translate(_HEX_AS_ZEROS)
 
 
 def _base_findings(text: str) -> Iterator[Finding]:

@@ -1,5 +1,7 @@
 """Every credential here is made up for the tests."""
 
+import time
+
 import pytest
 
 from airledger.llm.secret_scan import find_secrets, redact_secrets, scan_text
@@ -28,6 +30,12 @@ def found(text):
         ("<privateKey>Qx7-made-up</privateKey>", [("literal", "Qx7-made-up")]),
         ('#define ADMIN_PWD "n0t!real"', [("literal", "n0t!real")]),
         ("export DB_PWD=n0t@real!77", [("literal", "n0t@real!77")]),
+        ('DB_PASS = "n0t!real"', [("literal", "n0t!real")]),
+        ("signing_key: mAdEuPqXzKwVrTnYbLsJ", [("literal", "mAdEuPqXzKwVrTnYbLsJ")]),
+        ("postgres://app:n0t!real@db.example/main", [("literal", "n0t!real")]),
+        ('url = "postgres://app:n0t!real@db.example/main"', [("literal", "n0t!real")]),
+        ('getenv("API_KEY", "Zq8!made-up"); select("password", "user_name")', [("literal", "Zq8!made-up")]),
+        ('private_key = """made up\nZq8Xw3"""', [("literal", "made up\nZq8Xw3")]),
         ('a = "Zq8!made"\nb = a\npassword = b + "-up#1"', [("constant", "Zq8!made"), ("literal", "-up#1")]),
         ('a = "Zq8!stale"\na = "Zq8!fresh"\nself.pwd = a', [("constant", "Zq8!fresh")]),
         ('secret: "${SEED}"\nSEED: "Zq8!later"', [("constant", "Zq8!later")]),
@@ -50,6 +58,13 @@ def test_clean_texts_have_no_findings(text):
     assert found(text) == []
 
 
+@pytest.mark.parametrize("unit", ["\\'", "a=b+", '"', "<a>", "://a:", "token:", "pwd=pwd\n"])
+def test_long_repetitive_texts_take_linear_time(unit):
+    started = time.process_time()
+    scan_text(unit * 30_000)
+    assert time.process_time() - started < 5
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "é " * 300_000 + ACCESS
     rows = [(1, None), (2, ""), (None, long), (3, f"token={HEX} end"), (3, f"token={HEX} end"), (4, "the key")]
