@@ -156,8 +156,10 @@ class PivotIndex:
     def _visit(self, visits: DataFrame, k: int) -> DataFrame:
         """Search pages for the queries that visit them. A page is sent only to the query blocks that ask for it."""
         task, width = ["pivot", "page", "query_block"], self.pivots.shape[1]
-        visitors = visits.select(*task, "query", "query_id", "vector", "distance", "floor")
-        wanted = visits.select(*[F.col(name).alias(name) for name in task]).distinct()
+        # Groups are matched by the hashes of their keys, so both sides must have the same key types.
+        keys = [F.col(name).cast("long").alias(name) for name in task]
+        visitors = visits.select(*keys, "query", "query_id", "vector", "distance", "floor")
+        wanted = visits.select(*keys).distinct()
         pages = self.entries.join(wanted, ["pivot", "page"]).select(*task, "vec_id", "vector", "distance")
 
         def search(block: pa.Table, page: pa.Table) -> pa.Table:
