@@ -38,7 +38,7 @@ _WORD_BYTES = 8
 # Longer passages are cut, with an overlap, so that no document is too long for a task.
 _PASSAGE_SUFFIXES = 1 << 14
 _PASSAGES = f"doc_id long, {VARIANT} long, start long, content binary"
-_RANKED = f"doc_id long, {VARIANT} long, start long, position long, block long, unsettled long, content binary"
+_RANKED = f"{_PASSAGES}, position long, block long, unsettled long, is_unique boolean"
 _DISTANCE_RUN = np.dtype([("count", "<i4"), ("distance", "<i8")])
 _PAIR_BYTES = 24
 _LEAST_WAVE_BYTES = 1 << 28
@@ -151,7 +151,9 @@ class _Step:
         runs["count"], runs["distance"] = np.diff(cuts), distances[cuts[:-1]]
         unsettled = np.diff(np.searchsorted(_unsettled(distances, self.following().offset), bounds))
         ranked = block.select(["doc_id", VARIANT, "start", "position", "block"]).append_column("unsettled", [unsettled])
-        return ranked.append_column("content", Strings.pack(runs, np.searchsorted(cuts, bounds)).to_arrow())
+        firsts = np.searchsorted(cuts, bounds)
+        ranked = ranked.append_column("is_unique", [np.maximum.reduceat(runs["distance"], firsts[:-1]) == 0])
+        return ranked.append_column("content", Strings.pack(runs, firsts).to_arrow())
 
 
 def _later_copies(docs: DataFrame, threshold: int, workspace: Workspace) -> DataFrame:
@@ -258,9 +260,9 @@ def remove_repeated_bytes(
         while True:
             suffixes = _double(suffixes, step, wave_bytes or max(total, _LEAST_WAVE_BYTES), workspace)
             step = step.following()
-            repeats = _repeat_spans(suffixes, step.length)
-            if step.length == min_bytes or repeats.isEmpty():
+            repeating = suffixes.where("NOT is_unique")
+            if step.length == min_bytes or repeating.isEmpty():
                 break
-        marked = with_removed_spans(docs, repeats.unionByName(copies), workspace)
+        marked = with_removed_spans(docs, _repeat_spans(repeating, min_bytes).unionByName(copies), workspace)
     kept = F.arrow_udf(_cut_bytes, "binary")(text_bytes(), "removed_spans")
     return marked.withColumns({"n_bytes": F.octet_length(text_bytes()).cast("long"), "kept_bytes": kept})

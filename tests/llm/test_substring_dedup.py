@@ -1,6 +1,7 @@
 import pytest
 
 from airledger.llm.substring_dedup import remove_repeated_windows
+from tests.checks import KEEP_SMALL_PARTITIONS, settings
 from tests.llm.corpus import WORD, copied_corpus, documents, spans_of, with_clashing_columns
 
 
@@ -22,7 +23,8 @@ def brute_force(rows, width):
 @pytest.mark.parametrize(("width", "counters"), [(50, 16), (3, 0.001)])
 def test_matches_brute_force_however_full_the_sketch_is(spark, width, counters):
     rows = copied_corpus()
-    result = remove_repeated_windows(documents(spark, rows), width, counters, block_bytes=10_000).collect()
+    with settings(spark, KEEP_SMALL_PARTITIONS):
+        result = remove_repeated_windows(documents(spark, rows), width, counters, block_bytes=10_000).collect()
     found = {row.doc_id: (row.n_words, row.n_removed, row.removed_spans, row.kept_text) for row in result}
     assert found == brute_force(rows, width)
 

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from airledger.llm.suffix_dedup import remove_repeated_bytes
+from tests.checks import KEEP_SMALL_PARTITIONS, NO_BROADCASTS, settings
 from tests.llm.corpus import copied_corpus, documents, prose, spans_of, with_clashing_columns
 
 
@@ -27,7 +28,8 @@ def outcomes(result):
 
 def test_matches_brute_force_in_small_blocks_and_several_waves(spark):
     rows = copied_corpus()
-    result = remove_repeated_bytes(documents(spark, rows), block_bytes=2000, wave_bytes=1_500_000)
+    with settings(spark, KEEP_SMALL_PARTITIONS | NO_BROADCASTS):
+        result = remove_repeated_bytes(documents(spark, rows), block_bytes=2000, wave_bytes=1_500_000)
     assert outcomes(result) == brute_force(rows, 100)
 
 
