@@ -68,15 +68,28 @@ BY_MONTH = Calendar("FlightDate", ("Year", "Month"))
 BY_DAY = Calendar("FlightDate", ("Year", "Month", "Day"))
 
 
+def _file_pattern(calendar: Calendar | None, period: str | None = None) -> str:
+    folders = [f"{name}=*" for name in (*calendar.levels, *calendar.subfolders)] if calendar else []
+    if period:
+        folders[: len(calendar.levels)] = [period]
+    return "/".join([*folders, DATA_FILES])
+
+
 class Dataset:
     """A stored table that ``spark.read.parquet(path)`` can read, with a folder per period if it has a calendar.
 
     ``calendar`` is how the next whole write lays it out; by default, as it is stored. A job may
     derive new rows from the stored ones, but a DataFrame from `read` is only good until the write.
+
+    A job that writes many times can have its files noted in the set ``own_files``. Those that it
+    replaces itself are then freed instead of kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, calendar: Calendar | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, calendar: Calendar | None = None, own_files: set[str] | None = None
+    ):
         self.spark = spark
+        self._own_files = own_files
         self._versions = Versions(spark, path)
         self.path = self._versions.folder.path
         self.calendar = calendar or self._stored_calendar()
@@ -149,10 +162,7 @@ class Dataset:
         return Calendar(date_column, *map(tuple, names)) if date_column else None
 
     def _files(self, calendar: Calendar | None, period: str | None = None) -> list[str]:
-        folders = [f"{name}=*" for name in (*calendar.levels, *calendar.subfolders)] if calendar else []
-        if period:
-            folders[: len(calendar.levels)] = [period]
-        return self._versions.folder.glob("/".join([*folders, DATA_FILES]))
+        return self._versions.folder.glob(_file_pattern(calendar, period))
 
     def _write(self, rows: DataFrame, outdated: list[str], kept: set[str], notes: dict, regroup: bool) -> "Dataset":
         base, calendar = self._versions.current(), self.calendar
@@ -164,6 +174,11 @@ class Dataset:
             arranged.write.parquet(run.draft.path, partitionBy=[*calendar.levels, *calendar.subfolders])
             if strays := sorted(kept.intersection(run.draft.glob(calendar.period(*"*" * len(calendar.levels))))):
                 raise ValueError(f"rows lie in periods of {self.path} that are not being replaced: {strays}")
-        layout = calendar and astuple(calendar)
+        layout, written = calendar and astuple(calendar), run.draft.glob(_file_pattern(calendar))
         self._versions.commit(run, outdated, calendar=layout, notes=notes, schema=rows.schema.jsonValue())
+        if self._own_files is not None:
+            for name in self._own_files.intersection(outdated):
+                self._versions.folder.discard_file(f"_runs/{run.name}/replaced/{name}")
+            self._own_files.difference_update(outdated)
+            self._own_files.update(written)
         return self

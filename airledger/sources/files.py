@@ -60,6 +60,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._resolve(name), target):
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
+    def discard_file(self, name: str) -> None:
+        """Remove one file that this run wrote. A folder with any content is refused."""
+        self._fs.delete(self._resolve(name), False)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._resolve(name))

@@ -8,7 +8,7 @@ replace. Only then are the old files exchanged for the new ones::
     clean_flights/_runs/2-5f1c9a0e/replaced/part-....   what it replaced, kept for going back
 
 A run that stops before its record changes nothing. If it stops after, the next job that opens the
-folder finishes the exchange. No file is ever overwritten or removed.
+folder finishes the exchange. No file of an earlier job is ever overwritten or removed.
 """
 
 import json

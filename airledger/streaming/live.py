@@ -23,6 +23,7 @@ class LiveResult(ABC):
     """A dataset named ``name`` that is kept in step with the raw table ``source``.
 
     It lies in ``output_dir``, beside a folder with its working state and the stream's checkpoint.
+    While it runs, it frees the files that it wrote for one delivery and replaced for a later one.
     """
 
     name: str
@@ -32,6 +33,7 @@ class LiveResult(ABC):
         self.spark = spark
         self.calendar = calendar
         self.path = f"{output_dir}/{self.name}"
+        self._own_files: set[str] = set()
 
     @abstractmethod
     def apply(self, delivery: DataFrame) -> None:
@@ -62,7 +64,10 @@ class LiveResult(ABC):
         return self.read()
 
     def _result(self, date_column: str = "FlightDate") -> Dataset:
-        return Dataset(self.spark, self.path, replace(self.calendar, date_column=date_column))
+        return self._dataset(self.path, date_column)
 
     def _state(self, name: str, date_column: str = "FlightDate") -> Dataset:
-        return Dataset(self.spark, f"{self.path}_state/{name}", replace(self.calendar, date_column=date_column))
+        return self._dataset(f"{self.path}_state/{name}", date_column)
+
+    def _dataset(self, path: str, date_column: str) -> Dataset:
+        return Dataset(self.spark, path, replace(self.calendar, date_column=date_column), self._own_files)

@@ -12,6 +12,7 @@ from airledger.analytics import history, objects, rotations
 from airledger.cleaning import enrich
 from airledger.cleaning.flights import clean_flights
 from airledger.maintenance import updates
+from airledger.operators import sequences
 from airledger.operators.joins import look_up
 from airledger.operators.sizing import BROADCAST_LIMIT_SETTING
 from airledger.plans import audits, clean, explore, reports
@@ -19,6 +20,7 @@ from airledger.plans.catalog import JOBS
 from airledger.plans.layers import Layers
 from airledger.schema import FLIGHT_KEY
 from airledger.sources.datasets import BY_MONTH, Dataset
+from airledger.sources.scratch import staged
 from tests.checks import KEEP_SMALL_PARTITIONS, NO_BROADCASTS, assert_same_rows, plan_of, settings, stated
 from tests.tables import frame, message
 
@@ -182,9 +184,9 @@ def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, name):
 )
 def test_rotations_of_oversized_tails_are_sliced(spark, awkward_dir, analysis):
     layers = Layers(spark, awkward_dir)
-    with settings(spark, KEEP_SMALL_PARTITIONS):
-        result = analysis(layers.flights(), 300, layers.tail_census())
-    assert "_slice" in plan_of(result)
+    with settings(spark, KEEP_SMALL_PARTITIONS), mock.patch.object(sequences, "staged", wraps=staged) as staging:
+        result = analysis(layers.flights(), 30, layers.tail_census())
+    assert "slices" in [call.args[1] for call in staging.call_args_list]
     assert_same_rows(result, stated(analysis.__name__, awkward_dir))
 
 

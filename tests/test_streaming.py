@@ -102,6 +102,15 @@ def test_a_delivery_rewrites_only_its_own_days(spark, tmp_path):
     assert "/Day=1/" in untouched
 
 
+def test_a_stream_frees_the_copies_that_it_made_itself_and_no_others(spark, tmp_path):
+    (earlier,) = send(StatusBoard(spark, tmp_path), message(1, None)).inputFiles()
+    board = StatusBoard(spark, tmp_path)
+    send(board, message(2, None))
+    (current,) = send(board, message(3, None)).inputFiles()
+    left = {path.name for path in (tmp_path / board.name).rglob("part-*.parquet")}
+    assert left == set(map(os.path.basename, (earlier, current)))
+
+
 def test_a_delivery_recomputes_only_its_own_flights(spark, tmp_path):
     board = StatusBoard(spark, tmp_path)
     send(board, message(1, None, FlightNum=None), message(2, None))
