@@ -48,6 +48,12 @@ def checked_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     return raw
 
 
+def raw_inputs(spark: SparkSession, data_dir: str, name: str, as_of: date | None = None) -> list | None:
+    """All that the rows of a clean table depend on, or ``None`` if the folder lacks its raw table."""
+    files, year = fingerprint(spark, data_dir, SOURCES[name]), (as_of or datetime.now(timezone.utc)).year
+    return files and ([files, year] if name == "clean_planes" else [files])
+
+
 def _publish_unless_current(dataset: Dataset, inputs: list, rows: Callable[[], DataFrame]) -> None:
     notes = {"inputs": inputs, "built_by": __version__}
     if dataset.notes() == notes:
@@ -93,7 +99,7 @@ def _build_clean_flights(dataset: Dataset, inputs: list, raw: DataFrame) -> None
 
 def _build_enriched(datasets: dict[str, Dataset], dimensions: Dimensions) -> None:
     clean, enriched = datasets["clean_flights"], datasets[ENRICHED]
-    versions = {name: datasets[name].version() for name in SOURCES}
+    versions = {name: datasets[name].notes()["inputs"] for name in SOURCES}
     notes = {"built_from": versions, "built_by": __version__}
     if notes.items() <= enriched.notes().items():
         logger.info("%s is up to date", enriched.path)
@@ -123,7 +129,7 @@ def build(spark: SparkSession, data_dir: str, output_dir: str, as_of: date | Non
     }
 
     def clean(name: str) -> DataFrame:
-        inputs = [fingerprint(spark, data_dir, SOURCES[name]), *([as_of.year] if name == "clean_planes" else [])]
+        inputs = raw_inputs(spark, data_dir, name, as_of)
         if name in cleaners:
             _publish_unless_current(datasets[name], inputs, lambda: cleaners[name](raw[SOURCES[name]]))
         else:

@@ -64,6 +64,14 @@ def _carrier_list(enriched: Dataset) -> Dataset:
     return Dataset(enriched.spark, f"{enriched.path}_carriers")
 
 
+def hand_on_carriers(source: Dataset, copy: Dataset) -> dict:
+    """Give a copy of enriched flights the carrier list that was carried into them; returns the notes that say so."""
+    if not source.notes().get("has_own_carriers"):
+        return {}
+    _carrier_list(copy).publish(_carrier_list(source).read())
+    return {"has_own_carriers": True}
+
+
 def _dimensions_of(enriched: Dataset, dimensions: Dimensions) -> Dimensions:
     """The dimensions with the carrier list that was last carried into the dataset, if any was."""
     has_own = enriched.notes().get("has_own_carriers")

@@ -58,8 +58,9 @@ def _describe_months(stored: DataFrame) -> DataFrame:
 
 
 def _publish_by_month(layers: Layers, outputs: Outputs, name: str) -> Dataset:
-    notes = layers.provenance()
-    return outputs.dataset(name, BY_MONTH).publish(layers.enriched(), notes)
+    source, target = layers.stored_enriched(), outputs.dataset(name, BY_MONTH)
+    notes = layers.provenance() | (updates.hand_on_carriers(source, target) if source else {})
+    return target.publish(layers.enriched(), notes)
 
 
 def publish_flights_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

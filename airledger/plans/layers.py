@@ -1,6 +1,7 @@
 """Where jobs find their inputs and put their outputs."""
 
 import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,12 @@ from airledger.cleaning.enrich import Dimensions, enrich_flights
 from airledger.cleaning.flights import clean_flights, narrow_flights, raw_between, valid_reports
 from airledger.cleaning.planes import clean_planes
 from airledger.maintenance.links import OBJECT_LINKS, LinkedObjects
-from airledger.maintenance.medallion import ENRICHED, SOURCES
+from airledger.maintenance.medallion import ENRICHED, SOURCES, raw_inputs
 from airledger.maintenance.updates import is_based_on
 from airledger.schema import FLIGHT_KEY, MESSAGE_COLUMNS
 from airledger.session import side_by_side
 from airledger.sources.datasets import Calendar, Dataset
-from airledger.sources.raw import fingerprint, read_raw
+from airledger.sources.raw import read_raw
 from airledger.sources.scratch import new_folder, staged
 
 logger = logging.getLogger(__name__)
@@ -97,10 +98,14 @@ class Layers:
 
     def enriched(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
         """The enriched flights, of all dates or of a range."""
-        if dataset := self.up_to_date(MONTHLY) or self.up_to_date(ENRICHED):
+        if dataset := self.stored_enriched():
             return dataset.read_between(first_date, last_date)
         return enrich_flights(self.flights(first_date, last_date), self.dimensions())
 
+    def stored_enriched(self) -> Dataset | None:
+        """A dataset of the enriched flights that is up to date, by month if there is one."""
+        return self.up_to_date(MONTHLY) or self.up_to_date(ENRICHED)
+
     def delay_cube(self) -> DataFrame:
         """The delay histograms per month, carrier and route."""
         return _read(self.up_to_date(DELAY_CUBE)) or delay_cube(self.flights())
@@ -134,11 +139,13 @@ class Layers:
         logger.warning("%s is older than its sources and is passed over; publish it again", dataset.path)
         return None
 
-    def _versions(self, names) -> dict[str, str | None]:
-        def version(name: str) -> str | None:
+    def _versions(self, names: Collection[str]) -> dict:
+        """What identifies each table's rows. A built table has the same as the raw one that it was cleaned from."""
+
+        def version(name: str) -> list | str | None:
             if dataset := self._stored(name):
-                return dataset.version()
-            return fingerprint(self.spark, self.data_dir, SOURCES[name]) if name in SOURCES else None
+                return dataset.notes().get("inputs") or dataset.version()
+            return raw_inputs(self.spark, self.data_dir, name) if name in SOURCES else None
 
         return dict(zip(names, side_by_side(self.spark, version, names)))
 

@@ -54,10 +54,10 @@ class Folder:
         self._fs.mkdirs(self._resolve(name))
 
     def move(self, name: str, new_name: str) -> None:
-        """Give a file or folder another name, which must be free."""
+        """Give a file or folder another name. Nothing happens if that is taken, as after an earlier attempt."""
         target = self._resolve(new_name)
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._resolve(name), target):
+        if not (self._fs.exists(target) or self._fs.rename(self._resolve(name), target)):
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
     def discard_file(self, name: str) -> None:

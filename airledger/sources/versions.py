@@ -14,6 +14,7 @@ folder finishes the exchange. No file of an earlier job is ever overwritten or r
 import json
 import logging
 import posixpath
+import threading
 import uuid
 from collections.abc import Collection
 from typing import NamedTuple
@@ -24,6 +25,9 @@ from airledger.sources.files import Folder, escape_glob
 
 logger = logging.getLogger(__name__)
 
+# Keeps a reader from finishing an exchange that another thread, such as a stream's, is still making.
+_EXCHANGING = threading.Lock()
+
 
 class Run(NamedTuple):
     """One attempt at the next version, whose files go into ``draft``."""
@@ -45,7 +49,7 @@ class Versions:
         name = self.folder.last("_runs/*.json")
         record = json.loads(self.folder.read_text(name)) if name else {}
         if record and not self.folder.has(f"_runs/{record['run']}/done"):
-            self._exchange(record["run"], record["replaces"])
+            self._finish(record)
         return record
 
     def require_current(self) -> dict:
@@ -64,7 +68,7 @@ class Versions:
         """Put a run's files in the place of the ``outdated`` ones. Fails if another job published in the meantime."""
         record = {"number": run.number, "run": run.name, "replaces": self._as_folders(set(outdated)), **content}
         self.folder.create_text(f"_runs/{run.number:08d}.json", json.dumps(record, indent=1))
-        self._exchange(run.name, record["replaces"])
+        self._finish(record)
         logger.info("published version %d of %s", run.number, self.folder.path)
 
     def _as_folders(self, names: set[str]) -> list[str]:
@@ -74,10 +78,15 @@ class Versions:
         rest = {name for name in names if posixpath.dirname(name) not in whole}
         return self._as_folders(rest | whole) if whole else sorted(names)
 
+    def _finish(self, record: dict) -> None:
+        with _EXCHANGING:
+            if not self.folder.has(done := f"_runs/{record['run']}/done"):
+                self._exchange(record["run"], record["replaces"])
+                self.folder.make_folder(done)
+
     def _exchange(self, run: str, outdated: list[str]) -> None:
         for name in outdated:
-            if not self.folder.has(kept := f"_runs/{run}/replaced/{name}"):
-                self.folder.move(name, kept)
+            self.folder.move(name, f"_runs/{run}/replaced/{name}")
         draft = f"_runs/{run}/new/"
         pending = self.folder.glob(f"{draft}[!_]*")
         while pending:
@@ -85,4 +94,3 @@ class Versions:
                 pending += self.folder.glob(f"{escape_glob(name)}/*")
             else:
                 self.folder.move(name, place)
-        self.folder.make_folder(f"_runs/{run}/done")

@@ -155,6 +155,18 @@ def test_enrichment_reads_the_clean_datasets_in_its_output_folder(spark, tmp_pat
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / medallion.ENRICHED)), "CarrierName") == [("New",)]
 
 
+def test_a_derivative_of_the_raw_tables_serves_the_datasets_built_from_them(spark, tmp_path):
+    renamed = [{"CARRIER": "Q7", "CARRIER_NAME": "Quill Air"}]
+    tables = {"raw_flights": [report()], "raw_carriers_alt": renamed, "raw_flight_updates": [message(1, None)]}
+    data, built = write_tables(tmp_path / "data", **tables), tmp_path / "built"
+    for job in (explore.publish_delay_cube, enriched.medallion_build, enriched.refresh_enriched_carriers):
+        job(spark, data, built)
+    assert all("/delay_cube/" in path for path in explore.delay_cube_rollup(spark, built).inputFiles())
+    enriched.publish_flights_by_month(spark, built, built)
+    enriched.refresh_enriched_months(spark, data, built)
+    assert rows_of(spark.read.parquet(str(built / enriched.MONTHLY)), "CarrierName") == [("Quill Air",)]
+
+
 def test_no_report_serves_a_stale_derivative(spark, tmp_path):
     def build(flights):
         rows = [report(Origin="V1X", FlightNum=number) for number in range(flights)]
