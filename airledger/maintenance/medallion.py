@@ -79,17 +79,23 @@ def _month_digests(raw: DataFrame) -> dict[str, str]:
 def _changed_months(dataset: Dataset, notes: dict, same: Sequence[str]) -> set[str] | None:
     """The months whose digests differ from the stored ones, or ``None`` for all if one of the ``same`` notes does."""
     earlier = dataset.notes()
-    if not (earlier.get("months") and notes["months"]) or any(earlier.get(name) != notes.get(name) for name in same):
+    is_comparable = earlier.get("months") and notes.get("months")
+    if not is_comparable or any(earlier.get(name) != notes.get(name) for name in same):
         return None
     return {month for month, _ in earlier["months"].items() ^ notes["months"].items()}
 
 
 def _build_clean_flights(dataset: Dataset, inputs: list, raw: DataFrame) -> None:
-    notes = {"inputs": inputs, "built_by": __version__}
+    notes = {"inputs": inputs, "built_by": __version__, "layout": raw.schema.simpleString()}
     if notes.items() <= dataset.notes().items():
         logger.info("%s is up to date", dataset.path)
         return
-    notes |= {"months": _month_digests(raw), "layout": raw.schema.simpleString()}
+    if not dataset.exists():
+        # With nothing to compare them to, the cleaning need not wait for the digests.
+        steps = [lambda: dataset.publish(flights.clean_flights(raw), notes), lambda: _month_digests(raw)]
+        dataset.annotate({"months": side_by_side(dataset.spark, lambda step: step(), steps)[1]})
+        return
+    notes["months"] = _month_digests(raw)
     if (changed := _changed_months(dataset, notes, same=["built_by", "layout"])) is None:
         dataset.publish(flights.clean_flights(raw), notes)
     else:

@@ -157,6 +157,12 @@ class Dataset:
         outdated = [name for period in periods for name in self._files(self.calendar, period)]
         return self._write(rows, outdated, self.periods() - set(periods), {**base["notes"], **(notes or {})}, regroup)
 
+    def annotate(self, notes: Mapping) -> None:
+        """Add to the notes, and leave the rows as they are."""
+        base = self._versions.require_current()
+        layout = {name: base[name] for name in ("calendar", "schema")}
+        self._versions.commit(self._versions.new_run(base), [], notes={**base["notes"], **notes}, **layout)
+
     def _stored_calendar(self) -> Calendar | None:
         date_column, *names = self._versions.current().get("calendar") or [None]
         return Calendar(date_column, *map(tuple, names)) if date_column else None

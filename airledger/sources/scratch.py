@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Frees a query's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over, outside the heap, so batches of long rows must be short.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,14 +51,16 @@ def checkpointed(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each query's shuffle files when the query ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def frugal_queries(spark: SparkSession) -> Iterator[None]:
+    """Run the queries of a block with settings that save disk and memory, and leave their results as they are."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for setting in _FRUGAL_SETTINGS.items():
+            spark.conf.set(*setting)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
 
 
 class Workspace:
@@ -93,6 +100,6 @@ class Workspace:
             folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
     def _store(self, table: DataFrame, path: str) -> DataFrame:
-        with short_lived_shuffles(self._spark):
+        with frugal_queries(self._spark):
             table.write.parquet(path)
         return self._spark.read.schema(table.schema).parquet(path)

@@ -43,14 +43,14 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.folder = Folder(spark, path)
+        self._finished: dict[str | None, dict] = {None: {}}
 
     def current(self) -> dict:
         """The newest record, or an empty one if nothing was published yet."""
         name = self.folder.last("_runs/*.json")
-        record = json.loads(self.folder.read_text(name)) if name else {}
-        if record and not self.folder.has(f"_runs/{record['run']}/done"):
-            self._finish(record)
-        return record
+        if name not in self._finished:
+            self._finish(name, self.folder.read_text(name))
+        return self._finished[name]
 
     def require_current(self) -> dict:
         """The newest record, which must exist."""
@@ -67,8 +67,9 @@ class Versions:
     def commit(self, run: Run, outdated: Collection[str], **content) -> None:
         """Put a run's files in the place of the ``outdated`` ones. Fails if another job published in the meantime."""
         record = {"number": run.number, "run": run.name, "replaces": self._as_folders(set(outdated)), **content}
-        self.folder.create_text(f"_runs/{run.number:08d}.json", json.dumps(record, indent=1))
-        self._finish(record)
+        name, text = f"_runs/{run.number:08d}.json", json.dumps(record, indent=1)
+        self.folder.create_text(name, text)
+        self._finish(name, text)
         logger.info("published version %d of %s", run.number, self.folder.path)
 
     def _as_folders(self, names: set[str]) -> list[str]:
@@ -78,11 +79,13 @@ class Versions:
         rest = {name for name in names if posixpath.dirname(name) not in whole}
         return self._as_folders(rest | whole) if whole else sorted(names)
 
-    def _finish(self, record: dict) -> None:
+    def _finish(self, name: str, text: str) -> None:
+        record = json.loads(text)
         with _EXCHANGING:
             if not self.folder.has(done := f"_runs/{record['run']}/done"):
                 self._exchange(record["run"], record["replaces"])
                 self.folder.make_folder(done)
+        self._finished[name] = record
 
     def _exchange(self, run: str, outdated: list[str]) -> None:
         for name in outdated:
