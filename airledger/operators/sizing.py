@@ -9,10 +9,12 @@ DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
+# An entry of an array or map, which may hold one or two numbers.
+_ENTRY_BYTES = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of scalars and maps of numbers stays under the limit as a hash table in memory.
+    """Whether a table of scalars and lists of numbers stays under the limit as a hash table in memory.
 
     The rows and their texts are measured, at the cost of one scan. Spark's own check goes by
     compressed file sizes, so it would miss a table of many copies or of long, similar texts, and
@@ -21,5 +23,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     fixed = f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)}L"
     texts = [f"zeroifnull(octet_length({quoted(name)}))" for name, kind in table.dtypes if kind in ("string", "binary")]
-    maps = [f"{2 * _FIELD_BYTES}L * greatest(size({quoted(name)}), 0)" for name, kind in table.dtypes if "map<" in kind]
-    return (table.selectExpr(f"sum({' + '.join([fixed, *texts, *maps])})").first()[0] or 0) <= limit
+    lists = [name for name, kind in table.dtypes if kind.startswith(("array", "map"))]
+    entries = [f"{_ENTRY_BYTES}L * greatest(size({quoted(name)}), 0)" for name in lists]
+    return (table.selectExpr(f"sum({' + '.join([fixed, *texts, *entries])})").first()[0] or 0) <= limit
