@@ -23,7 +23,7 @@ from airledger.llm.common.documents import unused_name
 from airledger.llm.kernels.flow import Arc, min_cost_flow
 from airledger.operators.joins import broadcast_if_small
 from airledger.sources.files import escape_glob
-from airledger.sources.scratch import Workspace, short_lived_shuffles
+from airledger.sources.scratch import Workspace, frugal_queries
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -33,10 +33,9 @@ def row_size(text: Column) -> Column:
     return F.zeroifnull(F.octet_length(text)).cast("long") + ROW_OVERHEAD_BYTES
 
 
-def _plan_table(spark: SparkSession, rows: Sequence[tuple], layout: dict[str, pa.DataType]) -> DataFrame:
+def _plan_table(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
     """A part of the plan as a table, ready to be joined to the documents."""
-    columns = {name: pa.array([row[place] for row in rows], kind) for place, (name, kind) in enumerate(layout.items())}
-    return broadcast_if_small(spark.createDataFrame(pa.table(columns)))
+    return broadcast_if_small(spark.createDataFrame(pa.table(list(map(list, zip(*rows, strict=True))), names)))
 
 
 def _with_origin(stored: DataFrame) -> DataFrame:
@@ -77,14 +76,14 @@ class Shards:
         for file in sorted(self.files):
             starts.append((file.uri, file.shard, filled[file.shard]))
             filled[file.shard] += file.rows
-        places = _plan_table(self.spark, starts, {"file": pa.string(), "shard": pa.int32(), "first_slot": pa.int64()})
+        places = _plan_table(self.spark, starts, ["file", "shard", "first_slot"])
         stored = self.spark.read.schema(self.schema).parquet(*[escape_glob(unquote(file.uri)) for file in self.files])
         return _with_origin(stored).join(places, "file").selectExpr("row", "shard", "first_slot + row_index AS slot")
 
     def read(self) -> DataFrame:
         """The documents with their ``shard`` and their ``slot`` in it, which counts from 0 without gaps."""
         own = [F.col("row")[name].alias(name) for name in self.schema.names if name.lower() not in ("shard", "slot")]
-        return self.records().select(*own, "shard", "slot")
+        return self.records().select(*own, F.col("shard").cast("int"), "slot")
 
 
 class Resharding(NamedTuple):
@@ -161,12 +160,29 @@ def _measured(shards: Shards) -> DataFrame:
     return shards.records().withColumns({"size": row_size(text), "digest": F.xxhash64(text)})
 
 
-def _write(placed: DataFrame, path: str) -> list[ShardFile]:
-    """Write rows under their ``new`` shard, each ``part`` of which is one task's work."""
+def _lay_out(blocks: Mapping[tuple[int, int], int], capacities: Sequence[int], file_bytes: int) -> tuple[list, int]:
+    """Each block with its new shard, its offset on a line on which every shard starts a file, and its size.
+
+    Also returns the number of files along the line.
+    """
+    by_shard, line, end = defaultdict(list), [], 0
+    for block, new in sorted(deal_blocks(blocks, capacities).items()):
+        by_shard[new].append(block)
+    for new, members in by_shard.items():
+        for block in members:
+            line.append((*block, new, end, blocks[block]))
+            end += blocks[block]
+        end += -end % file_bytes
+    return line, end // file_bytes
+
+
+def _write(placed: DataFrame, path: str, files: int, file_bytes: int) -> list[ShardFile]:
+    """Write rows under their ``new`` shard. Each falls at a random point of its block, and so into one task's file."""
     documents = placed.select("row.*")
     shard = unused_name(documents, "shard")
-    arranged = placed.repartition("new", "part").sortWithinPartitions("new", "shard", "slot")
-    with short_lived_shuffles(placed.sparkSession):
+    file = F.expr(f"int((offset + pmod(xxhash64(shard, slot), bytes)) div {file_bytes})")
+    arranged = placed.repartitionById(files, file).sortWithinPartitions("new", "shard", "slot")
+    with frugal_queries(placed.sparkSession):
         arranged.select("row.*", F.col("new").alias(shard)).write.partitionBy(shard).parquet(path)
     reader = placed.sparkSession.read.schema(StructType([*documents.schema]).add(shard, "integer"))
     written = reader.parquet(escape_glob(path))
@@ -179,8 +195,8 @@ def reshard(
 ) -> Resharding:
     """Bring the documents into one shard per entry of ``shares``, with sizes in those proportions.
 
-    Shards that change are written to the new folder ``path``, in parts of about ``file_bytes`` but
-    at least a block. The others keep their files, and no file is changed or removed. A shard is
+    Shards that change are written to the new folder ``path``, in files of up to about
+    ``file_bytes``. The others keep their files, and no file is changed or removed. A shard is
     within one block of its share. Equal texts end up in one shard, unless together they would fill
     over half of the smallest, in which case they are spread like any other rows.
 
@@ -189,6 +205,8 @@ def reshard(
     """
     if not shares or min(shares) <= 0:
         raise ValueError(f"give at least one share, and only positive ones: {shares}")
+    if not old.files:
+        return Resharding(old, set(), 0)
     spark, whole = old.spark, sum(shares)
     with Workspace(spark, "reshard") as workspace:
         outline = workspace.stage(_measured(old).drop("row"))
@@ -196,7 +214,7 @@ def reshard(
         total = sum(sizes.values())
         capacities = [ceil(total * share / whole) for share in shares]
         counts = [(shard, ceil(size * len(shares) * blocks_per_shard / total)) for shard, size in sizes.items()]
-        cuts = _plan_table(spark, counts, {"home": pa.int32(), "blocks": pa.int64()})
+        cuts = _plan_table(spark, counts, ["home", "blocks"])
 
         is_oversized = F.sum("size") > min(capacities) / 2
         groups = outline.groupBy("digest").agg(
@@ -205,14 +223,8 @@ def reshard(
         )
         homes = broadcast_if_small(workspace.stage(groups.where("is_oversized OR home IS NOT NULL")))
         pieces = _in_blocks(outline, homes, cuts).groupBy("home", "number").agg(F.sum("size")).collect()
-        blocks = {(home, number): size for home, number, size in pieces}
-
-        filled, moves = Counter(), []
-        for block, new in sorted(deal_blocks(blocks, capacities).items()):
-            moves.append((*block, new, filled[new] // file_bytes))
-            filled[new] += blocks[block]
-        layout = {"home": pa.int32(), "number": pa.int64(), "new": pa.int32(), "part": pa.int64()}
-        destinations = _plan_table(spark, moves, layout)
+        line, files = _lay_out({(home, number): size for home, number, size in pieces}, capacities, file_bytes)
+        destinations = _plan_table(spark, line, ["home", "number", "new", "offset", "bytes"])
 
         def placed(rows: DataFrame) -> DataFrame:
             return _in_blocks(rows, homes, cuts).join(destinations, ["home", "number"])
@@ -220,6 +232,6 @@ def reshard(
         ends = placed(outline).where("shard != new").selectExpr("stack(2, shard, size, new, 0L) AS (shard, sent)")
         sent = dict(ends.groupBy("shard").agg(F.sum("sent")).collect())
         affected = Shards(spark, old.schema, [file for file in old.files if file.shard in sent])
-        written = _write(placed(_measured(affected)), path) if sent else []
-    files = sorted([*written, *(file for file in old.files if file.shard not in sent)])
-    return Resharding(Shards(spark, old.schema, files), {file.shard for file in written}, sum(sent.values()))
+        written = _write(placed(_measured(affected)), path, files, file_bytes) if sent else []
+    layout = sorted([*written, *(file for file in old.files if file.shard not in sent)])
+    return Resharding(Shards(spark, old.schema, layout), {file.shard for file in written}, sum(sent.values()))
