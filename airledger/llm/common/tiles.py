@@ -11,6 +11,7 @@ from airledger.llm.kernels.arrays import run_bounds
 from airledger.operators.joins import splittable
 
 TILE = ["route", "leader", "row_part", "column_part"]
+TILE_LAYOUT = "route int, leader long, row_part long, column_part long, part long"
 
 
 def in_tiles(postings: DataFrame, bucket: Sequence[str], member: str, part_rows: int) -> DataFrame:

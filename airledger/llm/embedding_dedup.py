@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.common.components import connected_components
-from airledger.llm.common.tiles import TILE, in_tiles, map_tiles, tile_bounds
+from airledger.llm.common.tiles import TILE, TILE_LAYOUT, in_tiles, map_tiles, tile_bounds
 from airledger.llm.common.vectors import as_matrix, is_finite
 from airledger.llm.kernels.arrays import least_connected, mix
 from airledger.llm.kernels.strings import Strings
@@ -28,7 +28,10 @@ from airledger.sources.scratch import Workspace
 
 # The other side of an estimate is the rotated vector, rounded at random to this many steps either side of 0.
 _QUERY_STEPS = 127
+# Bands are made long enough to leave about this many vectors in a bucket.
 _BUCKET_ROWS = 64
+_SCREENED = f"{TILE_LAYOUT}, node long, place int, partners binary"
+_VERIFIED = "node long, links long, first_id long, linked long"
 
 
 @dataclass(frozen=True)
@@ -146,13 +149,11 @@ def _verify(rows: pa.Table, threshold: float) -> pa.Table:
 
 def _find_links(distinct: DataFrame, codes: BinaryCodes, part_rows: int, workspace: Workspace) -> DataFrame:
     coded = workspace.stage(_encoded(distinct, codes))
-    postings = coded.select("node", "label", "dims", "code", F.posexplode("keys").alias("route", "key"))
+    postings = coded.select("node", "label", "dims", F.posexplode("keys").alias("route", "key"))
     tiles = in_tiles(postings, ["label", "dims", "key"], "node", part_rows).drop("label", "key")
-    layout = f"{tiles.select(*TILE, 'part', 'node').schema.toDDL()}, place int, partners binary"
-    screened = map_tiles(tiles, lambda rows: _screen(rows, codes), layout.replace(" NOT NULL", ""))
+    screened = map_tiles(tiles.join(coded.select("node", "code"), "node"), lambda rows: _screen(rows, codes), _SCREENED)
     with_vectors = screened.join(distinct.drop("label"), "node")
-    verified = "node long, links long, first_id long, linked long"
-    return workspace.stage(map_tiles(with_vectors, lambda rows: _verify(rows, codes.threshold), verified))
+    return workspace.stage(map_tiles(with_vectors, lambda rows: _verify(rows, codes.threshold), _VERIFIED))
 
 
 def near_duplicate_vectors(
