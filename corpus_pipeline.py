@@ -1,19 +1,24 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the tables.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents. To run them all::
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm import jobs
 from airledger.llm.mixing import mix_sources
-from airledger.llm.packing import pack_documents
+from airledger.llm.packing import assemble_sequences, pack_documents
 from airledger.llm.quality import keep_good_documents
 from airledger.llm.secret_scan import redact_secrets
 from airledger.llm.simhash import drop_near_duplicates
 from airledger.llm.tokens import tokenizer_file
+from airledger.session import get_session
 from airledger.sources.scratch import Workspace
 
 
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, workspace.stage(stage(spark, docs, sf_dir))
             workspace.release(earlier)
         return workspace.keep(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline, and write the finished sequences."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new Parquet folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(get_session(), options.data_dir)).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
