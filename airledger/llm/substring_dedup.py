@@ -18,12 +18,11 @@ from airledger.llm.common.count_min import CountMin
 from airledger.llm.common.documents import in_blocks, text_bytes, with_fields
 from airledger.llm.common.pair_sort import Pairs
 from airledger.llm.common.spans import SPAN_ROWS, span_mask, span_rows, with_removed_spans
-from airledger.llm.kernels.arrays import bounds_of, owners
+from airledger.llm.kernels.arrays import bounds_of, owners, run_bounds
 from airledger.llm.kernels.strings import RangeHashes, Strings, Words
 from airledger.sources.scratch import Workspace
 
-_CANDIDATE = np.dtype([("start", "<u4"), ("left", "<u8"), ("right", "<u8")])
-_CANDIDATE_ROWS = "doc_id long, variant long, block long, windows binary"
+_CANDIDATE_ROWS = "doc_id long, variant long, block long, start long, passage binary"
 # Only sizes the sketch: texts of shorter words fill it more, and send a few more windows to the second pass.
 _BYTES_PER_WORD = 6
 
@@ -43,29 +42,34 @@ class _Windows:
         return self._hashed(Words.of(texts))[1]
 
     def candidates(self, documents: pa.Table, texts: Strings, is_repeated) -> pa.Table:
-        """For each document that has any, the starts and digests of the windows estimated to repeat."""
+        """Each run of windows that are estimated to repeat, as its ``start`` and the ``passage`` of its words."""
         words = Words.of(texts)
         firsts, hashes = self._hashed(words)
         firsts = firsts[is_repeated(hashes)]
-        digests = b"".join([sha256(window).digest() for window in words.phrases(firsts, firsts + self.width)])
-        found = np.empty(len(firsts), _CANDIDATE)
-        found["start"] = firsts - words.bounds[owners(words.bounds, firsts)]
-        found["left"], found["right"] = np.frombuffer(digests, "<u8").reshape(-1, 4).T[:2]
-        windows = Strings.pack(found, np.searchsorted(firsts, words.bounds))
-        return documents.append_column("windows", windows.to_arrow()).filter(windows.lengths > 0)
+        runs = run_bounds(firsts - np.arange(len(firsts)), owners(words.bounds, firsts))
+        starts, ends = firsts[runs[:-1]], firsts[runs[1:] - 1] + self.width
+        rows, passages = owners(words.bounds, starts), pa.array(words.phrases(starts, ends), pa.binary())
+        found = documents.take(rows).append_column("start", [starts - words.bounds[rows]])
+        return found.append_column("passage", passages)
+
+    def digests(self, candidates: pa.Table) -> tuple[Pairs, np.ndarray]:
+        """The digest of every window of some passages with its document's id, and each passage's bounds among them."""
+        digests, counts = [], [np.empty(0, np.int64)]
+        for _, passages in Strings.of(candidates["passage"]).chunks():
+            words = Words.of(passages)
+            firsts, own = words.windows(self.width)
+            digests.append(b"".join([sha256(window).digest() for window in words.phrases(firsts, firsts + self.width)]))
+            counts.append(own)
+        left, right = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 4).T[:2].copy()
+        ids, counts = candidates["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy(), np.concatenate(counts)
+        return Pairs(left, right, np.repeat(ids, counts)), bounds_of(counts)
 
     def late_spans(self, candidates: pa.Table, answers: pa.Table) -> pa.Table:
         """The words under the windows that also start in a document with a smaller id."""
-        found, bounds = Strings.of(candidates["windows"]).unpack(_CANDIDATE)
-        pairs = _digests_with_ids(candidates)
+        pairs, bounds = self.digests(candidates)
         late = np.flatnonzero(pairs.least_values(answers) < pairs.value)
-        return span_rows(candidates, owners(bounds, late), found["start"][late].astype(np.int64), self.width)
-
-
-def _digests_with_ids(candidates: pa.Table) -> Pairs:
-    found, bounds = Strings.of(candidates["windows"]).unpack(_CANDIDATE)
-    ids = candidates["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-    return Pairs(found["left"].copy(), found["right"].copy(), np.repeat(ids, np.diff(bounds)))
+        rows = owners(bounds, late)
+        return span_rows(candidates, rows, candidates["start"].to_numpy()[rows] + late - bounds[rows], self.width)
 
 
 def _cut_words(column: pa.Array, spans: pa.Array) -> pa.Array:
@@ -100,11 +104,11 @@ def remove_repeated_windows(
     sketch = CountMin.for_items(total / _BYTES_PER_WORD, counters_per_window)
     with Workspace(docs.sparkSession, "repeated-windows") as workspace:
         candidates = workspace.stage(sketch.two_passes(blocks, windows.hashes, windows.candidates, _CANDIDATE_ROWS))
-        count = (candidates.agg(F.sum(F.octet_length("windows"))).first()[0] or 0) // _CANDIDATE.itemsize
-        shards = pair_sort.shards_for(count)
+        words = F.octet_length("passage") - F.octet_length(F.replace(F.col("passage").cast("string"), F.lit(" "))) + 1
+        shards = pair_sort.shards_for(candidates.agg(F.sum(words - window_words + 1)).first()[0] or 0)
 
         def ask(block: pa.Table) -> pa.Table:
-            return _digests_with_ids(block).runs(block["block"][0].as_py(), shards)
+            return windows.digests(block)[0].runs(block["block"][0].as_py(), shards)
 
         def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
             return windows.late_spans(block, answers)
