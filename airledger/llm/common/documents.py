@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.kernels.strings import Strings, is_white_space
 from airledger.operators.columns import quoted
+from airledger.operators.joins import broadcast_if_small
 
 # Tells apart the texts that share an id.
 VARIANT = "variant"
@@ -51,14 +52,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column]) -> DataFrame:
-    """Add the other columns of ``results``, which has at most one row for a key. Null matches null.
+    """Add the other columns of the stored ``results``, with at most one row for a key. Null matches null.
 
     ``key`` gives, for each key column of ``results``, the expression that computes it from ``rows``.
     """
     added = [name for name in results.columns if name not in key]
     hidden = {name: unused_name(rows, f"result_{name}") for name in results.columns}
     matches = [value.eqNullSafe(F.col(hidden[name])) for name, value in key.items()]
-    joined = rows.join(results.toDF(*hidden.values()), matches, "left")
+    joined = rows.join(broadcast_if_small(results.toDF(*hidden.values())), matches, "left")
     return joined.withColumns({name: F.col(quoted(hidden[name])) for name in added}).drop(*hidden.values())
 
 
