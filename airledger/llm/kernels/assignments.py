@@ -82,9 +82,9 @@ class Finding(NamedTuple):
     score: float
 
 
-def tokens(text: str) -> Iterator[Token]:
-    """Lex a text. XML elements and directives like ``#define`` come out as plain assignments."""
-    for match in _TOKEN.finditer(text):
+def tokens(text: str, start: int, end: int) -> Iterator[Token]:
+    """Lex a range of a text. XML elements and directives like ``#define`` come out as plain assignments."""
+    for match in _TOKEN.finditer(text, start, end):
         kind = match.lastgroup
         if name := match["tag"] or match["defined"]:
             yield Token("word", name, match.start(), match.start())
@@ -99,11 +99,13 @@ def _is_setting(five: list[Token]) -> bool:
     return shape == ["word", "(", "string", ",", "string"]
 
 
-def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of a text in order, and then the passwords in its URLs. The names of calls are no operands."""
-    lexed = [*tokens(text), *[Token("other", "", len(text), len(text))] * 4]
+def _assignments_in(text: str, start: int, end: int) -> Iterator[Assignment]:
+    lexed = [*tokens(text, start, end), *[Token("other", "", end, end)] * 4]
     operand_kinds = ("string", "word", "variable")
     for place, target in enumerate(lexed):
+        if target.kind == "string" and ("=" in target.text or ":" in target.text):
+            # Connection strings and fenced code hold assignments of their own.
+            yield from _assignments_in(text, target.start, target.end)
         if target.kind == "string" and _is_setting(lexed[place - 2 : place + 3]):
             # As in ``getenv("NAME", "value")``. Judged like a bare word, a second name is not taken for a value.
             yield Assignment(target.text, [lexed[place + 2]._replace(kind="word")])
@@ -119,6 +121,11 @@ def assignments(text: str) -> Iterator[Assignment]:
                 break
             following += 2
         yield Assignment(target.text, operands)
+
+
+def assignments(text: str) -> Iterator[Assignment]:
+    """The assignments of a text in order, and then the passwords in its URLs. The names of calls are no operands."""
+    yield from _assignments_in(text, 0, len(text))
     for match in _URL_PASSWORD.finditer(text):
         yield Assignment("url password", [Token("string", match[1], *match.span(1))])
 

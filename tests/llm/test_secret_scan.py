@@ -36,6 +36,8 @@ def found(text):
         ('url = "postgres://app:n0t!real@db.example/main"', [("literal", "n0t!real")]),
         ('getenv("API_KEY", "Zq8!made-up"); select("password", "user_name")', [("literal", "Zq8!made-up")]),
         ('private_key = """made up\nZq8Xw3"""', [("literal", "made up\nZq8Xw3")]),
+        ("Run:\n```python\nseed = 'Zq8!made'\npwd = seed\n```", [("constant", "Zq8!made")]),
+        ('dsn = "Server=db;Pwd=n0t!real#77;Port=1"', [("literal", "n0t!real#77")]),
         ('a = "Zq8!made"\nb = a\npassword = b + "-up#1"', [("constant", "Zq8!made"), ("literal", "-up#1")]),
         ('a = "Zq8!stale"\na = "Zq8!fresh"\nself.pwd = a', [("constant", "Zq8!fresh")]),
         ('secret: "${SEED}"\nSEED: "Zq8!later"', [("constant", "Zq8!later")]),
