@@ -112,9 +112,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 40) -> DataFrame:
-    """Turn the files of the documents into shards of equal bytes, and report each document's place in them."""
-    stored = Shards.of_table(spark, f"{data_dir}/documents.parquet")
-    balanced = reshard(stored, [1] * shards, output_dir or new_folder(spark, "shards")).shards
+    """Turn the files of the documents into shards of equal bytes, and report each document's place in them.
+
+    The rewritten shards and the manifest of all of them go into ``output_dir``, by default a new shared folder.
+    """
+    stored, folder = Shards.of_table(spark, f"{data_dir}/documents.parquet"), output_dir or new_folder(spark, "shards")
+    balanced = reshard(stored, [1] * shards, f"{folder}/rewritten").shards
+    balanced.save(f"{folder}/manifest")
     return balanced.read().select(
         "doc_id",
         row_size(F.col("text")).alias("size"),

@@ -6,6 +6,7 @@ keeps and sends where. The blocks are dealt along that flow, and only the shards
 rows are written anew. The plan has a fixed number of blocks per shard, whatever the row count.
 """
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -67,6 +68,17 @@ class Shards:
         counts = sorted(_with_origin(table).groupBy("file").count().collect())
         return Shards(spark, table.schema, [ShardFile(shard, *file) for shard, file in enumerate(counts)])
 
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "Shards":
+        """The shards whose manifest `save` wrote."""
+        schema, files = spark.read.parquet(escape_glob(path)).first()
+        return Shards(spark, StructType.fromJson(json.loads(schema)), [ShardFile(*file) for file in json.loads(files)])
+
+    def save(self, path: str) -> None:
+        """Write the list of files to a new folder, for readers and for the next resharding."""
+        manifest = pa.table({"schema": [self.schema.json()], "files": [json.dumps(self.files)]})
+        self.spark.createDataFrame(manifest).write.parquet(path)
+
     def records(self) -> DataFrame:
         """Each ``row`` as a struct, with its ``shard`` and ``slot``."""
         if not self.files:

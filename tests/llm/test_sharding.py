@@ -60,7 +60,11 @@ def test_unaffected_shards_keep_their_files(spark, tmp_path):
     assert reshard(old, [1, 1, 1], str(tmp_path / "same")) == (old, set(), 0)
     result = reshard(old, [1, 2], str(tmp_path / "fewer"))
     assert (result.rewritten, result.moved_bytes, result.shards.files[0]) == ({1}, 10_000, old.files[0])
-    assert sizes_of(result.shards) == {0: 10_000, 1: 20_000}
+    result.shards.save(str(tmp_path / "manifest"))
+    loaded = Shards.load(spark, str(tmp_path / "manifest"))
+    assert sizes_of(loaded) == {0: 10_000, 1: 20_000}
+    again = reshard(loaded, [1, 1, 1], str(tmp_path / "more"))
+    assert (again.rewritten, again.moved_bytes, sizes_of(again.shards)) == ({1, 2}, 10_000, sizes_of(old))
 
 
 def test_odd_rows_and_clashing_columns(spark, tmp_path):
