@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from airledger.llm.common.prefix_sums import with_sum_before
 from airledger.llm.common.vectors import as_matrix, is_finite
 from airledger.operators.joins import broadcast_if_small
+from airledger.operators.sampling import sample_by_key
 from airledger.sources.scratch import Workspace
 
 # These bound the sample that the pivots are fitted on, and the pivots that every task is sent.
 MAX_PIVOTS = 1024
 SAMPLE_PER_PIVOT = 16
 
+_ROWS_PER_PIVOT = 1024
 _ANNULUS_ROWS = 128
 _CLUSTERING_PASSES = 8
 _NO_SCORE = -np.iinfo(np.int64).max
@@ -61,9 +63,11 @@ def _score_cap(square, distance, inner, outer, largest_square, greatest):
     return (square + largest_square - gap * gap) / 2 + (square + largest_square + distance * distance) * _SLACK
 
 
-def _fit_pivots(vectors: DataFrame, count: int, width: int, seed: int) -> np.ndarray:
+def _fit_pivots(vectors: DataFrame, rows: int, width: int, seed: int) -> np.ndarray:
     """Cluster centres of a sample of at most ``SAMPLE_PER_PIVOT`` rows per pivot."""
-    chosen = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(count * SAMPLE_PER_PIVOT)
+    count = int(np.clip(ceil(rows / _ROWS_PER_PIVOT), 8, MAX_PIVOTS))
+    thinned = sample_by_key(vectors, ["vec_id"], min(1, 2 * count * SAMPLE_PER_PIVOT / max(rows, 1)), seed)
+    chosen = thinned.orderBy(F.xxhash64("vec_id")).limit(count * SAMPLE_PER_PIVOT)
     sample = as_matrix(chosen.select("vector").toArrow()["vector"], width)
     pivots = np.unique(sample[:count], axis=0) if sample.size else np.zeros((1, width))
     for _ in range(_CLUSTERING_PASSES):
@@ -142,7 +146,7 @@ class PivotIndex:
     def build(vectors: DataFrame, page_rows: int = 8192, seed: int = 0) -> "PivotIndex":
         """Index every row of a table like that of `quantize`. Only the pivots are fitted on a sample."""
         count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-        pivots = _fit_pivots(vectors, int(np.clip(ceil(count / 1024), 8, MAX_PIVOTS)), max(width or 0, 1), seed)
+        pivots = _fit_pivots(vectors, count, max(width or 0, 1), seed)
         keyed = _with_key(vectors.select("vec_id", "vector"), pivots)
         with Workspace(vectors.sparkSession, "pivot-index") as workspace:
             order = ["distance", "vec_id"]
