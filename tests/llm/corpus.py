@@ -1,12 +1,16 @@
 """Small corpora for the tests. All texts are made up."""
 
+import os
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR")
+
 # Names that the operators use for their own columns.
 CLASHING = [
     *("variant", "block", "start", "size", "rows", "copies", "times", "copy", "record", "score", "statistics"),

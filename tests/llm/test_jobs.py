@@ -18,7 +18,7 @@ from airledger.llm import jobs, reference_sql
 from airledger.llm.secret_scan import scan_text
 from airledger.llm.tokens import tokenizer_file
 from tests.checks import assert_same_rows, rows_of
-from tests.llm.corpus import WORD, least_reachable, prose, with_clashing_columns
+from tests.llm.corpus import WORD, least_reachable, needs_tokenizers, prose, with_clashing_columns
 from tests.llm.test_simhash import distance, simhash
 from tests.llm.test_suffix_dedup import brute_force
 
@@ -59,6 +59,7 @@ def test_repeated_byte_removal(spark, corpus_dir, texts):
     ]
 
 
+@needs_tokenizers
 def test_sequence_packing(spark, corpus_dir, texts):
     tokenizer, pieces = Tokenizer.from_file(tokenizer_file(jobs.TOKENIZER)), jobs.sequence_packing(spark, corpus_dir)
     assert pieces.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
@@ -139,6 +140,7 @@ def through_all_stages(spark, docs, data_dir, folder):
     return results
 
 
+@needs_tokenizers
 def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, corpus_dir, texts, tmp_path):
     clean = jobs.read_table(spark, corpus_dir, "documents")
     quality = dict(jobs.read_table(spark, corpus_dir, "labels").select("doc_id", "quality").collect())
@@ -162,6 +164,7 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, corpus_dir, tex
     assert pieces.where("piece = 0").count() == len(mixed) > len(redacted)
 
 
+@needs_tokenizers
 def test_the_pipeline_on_empty_tables(spark, corpus_dir, tmp_path):
     for table in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{corpus_dir}/{table}.parquet").slice(0, 0), tmp_path / f"{table}.parquet")

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from airledger.llm.kernels.bin_packing import best_fit, knapsack, pack_histogram
 from airledger.llm.packing import assemble_sequences, pack_documents
 from airledger.llm.tokens import SharedTokenizer, tokenizer_file
-from tests.llm.corpus import copied_corpus, documents, with_clashing_columns
+from tests.llm.corpus import copied_corpus, documents, needs_tokenizers, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,7 @@ def test_the_program_beats_best_fit_decreasing_on_its_hard_case():
     assert pack_histogram(demand).total() <= 910
 
 
+@needs_tokenizers
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_tokenizer_itself(spark, name):
     generator = random.Random(0)
@@ -52,6 +53,7 @@ def test_ids_equal_those_of_the_tokenizer_itself(spark, name):
     assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
 
 
+@needs_tokenizers
 def test_sequences_give_every_document_back(spark, path):
     rows = copied_corpus() + [(300, " a" * 63), (301, " a" * 64), (302, " a" * 127)]
     pieces = pack_documents(with_clashing_columns(documents(spark, rows)), path, capacity=64)
@@ -66,11 +68,13 @@ def test_sequences_give_every_document_back(spark, path):
     assert max(sizes) == 64 and sum(sizes) == sum(map(len, rebuilt.values())) > 64 * (len(sizes) - 6)
 
 
+@needs_tokenizers
 def test_repeated_rows_and_null_ids_are_all_packed(spark, path):
     pieces = pack_documents(documents(spark, [(1, "a"), (1, "a"), (None, None)]), path).collect()
     assert sorted((row.offset, row.length, row.doc_id) for row in pieces) == [(0, 2, 1), (2, 2, 1), (4, 1, None)]
     assert len({row.sequence_id for row in pieces}) == 1
 
 
+@needs_tokenizers
 def test_an_empty_table(spark, path):
     assert pack_documents(documents(spark, []), path).collect() == []
