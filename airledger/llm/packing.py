@@ -25,6 +25,8 @@ from airledger.operators.joins import broadcast_if_small
 from airledger.sources.scratch import Workspace
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, task long, ordinal long"
+# The more text is encoded at once, the more of its words repeat, and the more memory a task needs.
+_CHUNK_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -38,13 +40,13 @@ class _Cutter:
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(self.capacity + 1, np.int64)
         for batch in batches:
-            for first, texts in Strings.of(batch["text"]).chunks(1 << 20):
+            for first, texts in Strings.of(batch["text"]).chunks(_CHUNK_BYTES):
                 yield self._pieces(batch.slice(first, len(texts)), seen)
 
     def _pieces(self, documents: pa.RecordBatch, seen: np.ndarray) -> pa.RecordBatch:
         encoded = self.tokenizer.encode(documents["text"])
         sizes = np.array([len(ids) for ids in encoded])
-        ids = np.insert(np.concatenate(encoded), bounds_of(sizes)[1:], self.end_id).astype("<u4", copy=False)
+        ids = np.insert(np.concatenate(encoded), bounds_of(sizes)[1:], self.end_id)
         counts = sizes // self.capacity + 1
         rows, pieces = np.repeat(np.arange(len(counts)), counts), ranges(0 * counts, counts)
         ends = sizes[rows] % self.capacity + 1 + pieces * self.capacity
@@ -113,8 +115,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
         for length, count in counts.groupBy("length").agg(F.sum("count")).collect():
             demand[length] = count
         firsts = with_sum_before(counts, "first_rank", F.col("count"), [], ["length", "task"], workspace)
-        ranked = pieces.join(broadcast_if_small(workspace.keep(firsts.drop("count"))), ["length", "task"])
-    placed = ranked.withColumn("slot", _slot_of(F.col("first_rank") + F.col("ordinal"), pack_histogram(demand), ranked))
+        by_length = F.map_from_entries(F.collect_list(F.struct("length", "first_rank"))).alias("first_ranks")
+        ranked = pieces.join(broadcast_if_small(workspace.keep(firsts.groupBy("task").agg(by_length))), "task")
+    rank = F.col("first_ranks")[F.col("length")] + F.col("ordinal")
+    placed = ranked.withColumn("slot", _slot_of(rank, pack_histogram(demand), ranked))
     return placed.select("doc_id", "piece", "start", "length", "ids", "slot.*")
 
 

@@ -12,11 +12,16 @@ from pyspark.sql import SparkSession
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from airledger.llm.kernels.arrays import bounds_of
+from airledger.llm.kernels.strings import SPACE, Strings
+
+ID = np.dtype("<u4")
+
 # How a byte-level BPE splits a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters outside these long-settled blocks may be classed differently by two regex engines: Latin
 # to Cyrillic, general punctuation to currency signs, kana, common Han and Hangul.
-_UNSETTLED = r"[^\x{0}-\x{52F}\x{1E00}-\x{20BF}\x{3000}-\x{30FF}\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}]"
+_SETTLED = r"\A[\x{0}-\x{52F}\x{1E00}-\x{20BF}\x{3000}-\x{30FF}\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}]*\z"
 # Beyond this size, one run of like characters can exhaust the faster encoder's regex stack.
 _FAST_BYTES = 1 << 18
 # Bytes that stand for themselves in a byte-level vocabulary; the others get the code points from 256.
@@ -45,16 +50,40 @@ def _as_encoding(description: dict) -> Encoding | None:
     return Encoding("byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _encode_by_words(texts: Strings, encoding: Encoding, token_bytes: np.ndarray) -> Strings:
+    """The packed ids of some texts, with each distinct word encoded once.
+
+    No token reaches across the point before a space that a visible ASCII character follows, and the
+    splitting of one side doesn't depend on the other. So texts can be cut and joined there at will.
+    """
+    data = texts.data
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == SPACE) & (data[1:] - np.uint8(0x21) <= 0x7E - 0x21)
+    is_cut[texts.bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words, firsts = Strings(data, cuts).to_arrow().dictionary_encode(), np.searchsorted(cuts, texts.bounds)
+    distinct, indices = Strings.of(words.dictionary), words.indices.to_numpy()
+
+    # A text's first word need not start at such a point, so each of those starts a call of its own.
+    calls = np.unique([*indices[firsts[firsts < len(indices)]], len(distinct)])
+    joined = Strings(distinct.data, distinct.bounds[calls]).to_arrow().to_pylist()
+    encoded = [encoding.encode_to_numpy(raw.decode(), disallowed_special=()) for raw in joined]
+    ids = np.concatenate([np.empty(0, ID), *encoded])
+    known = Strings.pack(ids, np.searchsorted(bounds_of(token_bytes[ids]), distinct.bounds))
+    spelled = Strings.of(known.to_arrow().take(words.indices))
+    return Strings(spelled.data, spelled.bounds[firsts])
+
+
 @dataclass(frozen=True)
 class SharedTokenizer:
     """A tokenizer that each Python worker loads once. Its size is that of the vocabulary.
 
-    Where it can, it encodes with ``tiktoken``, which gives the same ids six times faster. Huge texts,
+    Where it can, it encodes with ``tiktoken``, which gives the same ids many times faster. Huge texts,
     and those with special tokens or rare scripts, go through the tokenizer itself.
     """
 
     engines: Broadcast
-    needs_original: str
+    special_tokens: tuple[str, ...]
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "SharedTokenizer":
@@ -63,19 +92,22 @@ class SharedTokenizer:
         original.no_truncation()
         original.no_padding()
         description = json.loads(original.to_str())
-        special = [rf"\Q{token['content']}\E" for token in description["added_tokens"]]
-        engines = spark.sparkContext.broadcast((original, _as_encoding(description)))
-        return SharedTokenizer(engines, "|".join([_UNSETTLED, *special]))
+        lengths = np.array([len(original.id_to_token(number) or "") for number in range(original.get_vocab_size())])
+        engines = spark.sparkContext.broadcast((original, _as_encoding(description), lengths))
+        return SharedTokenizer(engines, tuple(token["content"] for token in description["added_tokens"]))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text of a binary column without nulls. No special tokens are added."""
-        original, fast = self.engines.value
-        is_unusual = pc.match_substring_regex(texts.cast(pa.binary()).view(pa.string()), self.needs_original)
-
-        def ids_of(raw: bytes, unusual: bool) -> np.ndarray:
-            text = raw.decode(errors="replace")
-            if fast is None or unusual or len(raw) > _FAST_BYTES:
-                return np.array(original.encode(text, add_special_tokens=False).ids, np.uint32)
-            return fast.encode_to_numpy(text, disallowed_special=())
-
-        return list(map(ids_of, texts.to_pylist(), is_unusual.to_pylist()))
+        original, fast, token_bytes = self.engines.value
+        as_text = texts.cast(pa.binary()).view(pa.string())
+        is_plain = np.asarray(pc.match_substring_regex(as_text, _SETTLED)) & (fast is not None)
+        is_plain &= Strings.of(texts).lengths <= _FAST_BYTES
+        if self.special_tokens:
+            special = "|".join(rf"\Q{token}\E" for token in self.special_tokens)
+            is_plain &= ~np.asarray(pc.match_substring_regex(as_text, special))
+        ids, bounds = _encode_by_words(Strings.of(pc.if_else(is_plain, texts, b"")), fast, token_bytes).unpack(ID)
+        encoded = np.split(ids, bounds[1:-1])
+        for row in np.flatnonzero(~is_plain):
+            text = texts[row].as_py().decode(errors="replace")
+            encoded[row] = np.array(original.encode(text, add_special_tokens=False).ids, ID)
+        return encoded
