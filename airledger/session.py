@@ -6,6 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A batch for Python is held several times over, outside the heap, so batches of long rows must be short.
+SHORT_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +20,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share most of their cleaning code; kept compiled, it also stays optimized by the JVM.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    **dict([SHORT_BATCHES]),
 }
 
 # A local session is one JVM doing batch work. On a cluster, JVM options are left to whoever runs it.

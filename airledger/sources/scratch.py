@@ -7,13 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.session import SHORT_BATCHES
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FRUGAL_SETTINGS = {
     # Frees a query's shuffle files when it ends, not at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch for Python is held several times over, outside the heap, so batches of long rows must be short.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    **dict([SHORT_BATCHES]),
 }
 
 
