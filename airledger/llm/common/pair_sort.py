@@ -20,6 +20,7 @@ RUNS = "shard long, block long, entries binary"
 _ENTRY = np.dtype([("left", "<u8"), ("right", "<u8"), ("value", "<i8")])
 _SHARD_ENTRIES = 1 << 20
 _BLOCK_SEED, _SHARD_SEED = 1, 2
+_ODD_FACTOR = np.uint64(0xD1342543DE82EF95)
 
 
 def shards_for(entries: int) -> int:
@@ -36,7 +37,7 @@ class Pairs:
     value: np.ndarray
 
     def _digests(self, seed: int) -> np.ndarray:
-        return mix(mix(self.left) + self.right, seed) >> 32
+        return mix(self.left * _ODD_FACTOR + self.right, seed) >> 32
 
     def _sorted(self, digests: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chosen entries in the order of digest and key, and the bounds of the runs of equal keys."""

@@ -243,7 +243,7 @@ def remove_repeated_bytes(
     ``kept_bytes``, which is binary because a cut may fall inside a character.
 
     ``block_bytes`` is how many suffixes a task holds at once. ``wave_bytes`` bounds the shuffle
-    files of a sort, by default to the size of the texts. Neither affects the result.
+    files of a sort, by default to twice the size of the texts. Neither affects the result.
 
     Null texts are empty, and texts under ``min_bytes`` lose nothing. Null ids come last, and texts
     that share an id are ordered by their hash. Repeated rows are one document and get the same
@@ -258,7 +258,7 @@ def remove_repeated_bytes(
         blocks = join_null_safe(blocks, skipped, skipped.columns, "anti")
         suffixes, step = _suffix_blocks(blocks, total, min_bytes, block_bytes, workspace), _Step(_WORD_BYTES, min_bytes)
         while True:
-            suffixes = _double(suffixes, step, wave_bytes or max(total, _LEAST_WAVE_BYTES), workspace)
+            suffixes = _double(suffixes, step, wave_bytes or max(2 * total, _LEAST_WAVE_BYTES), workspace)
             step = step.following()
             repeating = suffixes.where("NOT is_unique")
             if step.length == min_bytes or repeating.isEmpty():
