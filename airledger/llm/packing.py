@@ -42,6 +42,7 @@ class _Cutter:
         for batch in batches:
             for first, texts in Strings.of(batch["text"]).chunks(_CHUNK_BYTES):
                 yield self._pieces(batch.slice(first, len(texts)), seen)
+        pa.default_memory_pool().release_unused()
 
     def _pieces(self, documents: pa.RecordBatch, seen: np.ndarray) -> pa.RecordBatch:
         encoded = self.tokenizer.encode(documents["text"])
@@ -117,8 +118,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
         firsts = with_sum_before(counts, "first_rank", F.col("count"), [], ["length", "task"], workspace)
         by_length = F.map_from_entries(F.collect_list(F.struct("length", "first_rank"))).alias("first_ranks")
         ranked = pieces.join(broadcast_if_small(workspace.keep(firsts.groupBy("task").agg(by_length))), "task")
-    rank = F.col("first_ranks")[F.col("length")] + F.col("ordinal")
-    placed = ranked.withColumn("slot", _slot_of(rank, pack_histogram(demand), ranked))
+    # Through a generator the rank is computed first, and the maps are not buffered with the rows that wait for Python.
+    ranked = ranked.withColumn("rank", F.expr("explode(array(first_ranks[length] + ordinal))"))
+    placed = ranked.withColumn("slot", _slot_of(F.col("rank"), pack_histogram(demand), ranked))
     return placed.select("doc_id", "piece", "start", "length", "ids", "slot.*")
 
 

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the tables.
-All but the last return the columns of the documents. To run them all::
+All but the last return the columns of the documents. Those whose result is computed in Python as
+it is written shorten the session's Arrow batches first. To run them all::
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -18,12 +19,13 @@ from airledger.llm.quality import keep_good_documents
 from airledger.llm.secret_scan import redact_secrets
 from airledger.llm.simhash import drop_near_duplicates
 from airledger.llm.tokens import tokenizer_file
-from airledger.session import get_session
+from airledger.session import SHORT_BATCHES, get_session
 from airledger.sources.scratch import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the classifier on the labelled documents, and drop those that it rejects."""
+    spark.conf.set(*SHORT_BATCHES)
     model = jobs.train_quality_model(jobs.measure_documents(docs), jobs.read_table(spark, sf_dir, "labels"))
     return keep_good_documents(docs, model, jobs.QUALITY_THRESHOLD)
 
@@ -35,6 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker, and keep ``n_chars`` true for the texts that change."""
+    spark.conf.set(*SHORT_BATCHES)
     return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
