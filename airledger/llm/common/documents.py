@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from airledger.llm.kernels.strings import Strings, is_white_space
 from airledger.operators.columns import quoted
-from airledger.operators.joins import broadcast_if_small
 
 # Tells apart the texts that share an id.
 VARIANT = "variant"
@@ -59,7 +58,8 @@ def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column]) -> Da
     added = [name for name in results.columns if name not in key]
     hidden = {name: unused_name(rows, f"result_{name}") for name in results.columns}
     matches = [value.eqNullSafe(F.col(hidden[name])) for name, value in key.items()]
-    joined = rows.join(broadcast_if_small(results.toDF(*hidden.values())), matches, "left")
+    # The results grow with the corpus, so they are never broadcast, and the plan is the same at every size.
+    joined = rows.join(results.toDF(*hidden.values()).hint("merge"), matches, "left")
     return joined.withColumns({name: F.col(quoted(hidden[name])) for name in added}).drop(*hidden.values())
 
 
