@@ -174,7 +174,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its id or label is null, or its vector is null, empty or zero or has
     a null or non-finite component. Vectors of different lengths never link. Repeated rows link with
-    each other, and linked rows that share an id share a component. Other columns are ignored.
+    each other, and linked rows that share an id share a component. An empty table gives no rows,
+    and other columns are ignored, whatever their names.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError(f"need 0 < threshold <= 1 and 0 < recall < 1: {threshold}, {recall}")

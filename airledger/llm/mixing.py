@@ -59,6 +59,8 @@ def plan_mix(
 
     A null or empty text has size 0, and a source without words is not taken. Null is a source of
     its own, the last one. Repeated rows all count, and are drawn together. No rows give no rows.
+    Documents of equal size are ordered by a hash, and even the longest is taken whole or not at
+    all. Other columns are ignored, whatever their names.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_epochs) < 0:

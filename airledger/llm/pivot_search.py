@@ -40,7 +40,8 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Each ``vec_id`` with its ``embedding`` as the integer ``vector`` of ``floor(scale * x)``.
 
     Rows are left out if the id or the embedding is null, if a component is null or not finite, or
-    if the vector is so long (over 2**31) that its scores might not fit 64 bits.
+    if the vector is so long (over 2**31) that its scores might not fit 64 bits. Other columns are
+    dropped, whatever their names.
     """
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
     fits = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component) <= 2.0**62

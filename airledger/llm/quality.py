@@ -128,5 +128,9 @@ def fit_quality(examples: DataFrame, pooling: float = 0.5, shrinkage: float = 0.
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows, with all their columns, whose text scores ``threshold`` or more. Nothing is shuffled."""
+    """The rows, with all their columns, whose text scores ``threshold`` or more. Nothing is shuffled.
+
+    Only the text counts, whole at any length, so equal texts share their fate whatever their ids. A
+    null text scores like an empty one. No column is added or changed, and an empty table stays empty.
+    """
     return docs.where(model.score(statistics()) >= threshold)

@@ -85,6 +85,8 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     A finding covers the secret value, not the name before it. Offsets count code points, and ends
     are exclusive. Findings of different kinds may overlap. Base findings score 1, and the lexer's
     need ``min_score``. Null and empty texts have none; rows are scanned on their own, whatever their id.
+    Texts of any length are scanned whole, and an empty table stays empty. An input column named
+    ``secrets`` is replaced, and all others pass through.
     """
     return docs.withColumn("secrets", secret_spans(min_score))
 

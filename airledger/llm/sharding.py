@@ -214,6 +214,7 @@ def reshard(
 
     A null text is an empty one, and repeated rows all stay. Only ``text`` is looked at; all columns
     are written as they are. A shard may stay empty if rows are few, and no rows give no files.
+    A text is never split, even if it overfills its shard. `Shards.read` hides columns named like its own.
     """
     if not shares or min(shares) <= 0:
         raise ValueError(f"give at least one share, and only positive ones: {shares}")

@@ -108,7 +108,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Null, empty and blank texts have fingerprint 0 and link like any other. A null id joins its
     component, and names it only if no other id does. Should several texts of a component share its
-    id, the one with the least hash is first. Repeated rows get the same result.
+    id, the one with the least hash is first. Repeated rows get the same result. Texts of any length
+    are hashed whole, an empty table gives no rows, and other columns are ignored, whatever their names.
     """
     with Workspace(docs.sparkSession, "simhash") as workspace:
         prints = workspace.keep(docs.select(*named(document_key()), fingerprint(shingle_words).alias("fingerprint")))

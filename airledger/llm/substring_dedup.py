@@ -97,6 +97,8 @@ def remove_repeated_windows(
 
     Null and empty texts have no words, and texts shorter than a window lose none. A null id counts
     as greater than any other. Repeated rows get the same result, and an empty table stays empty.
+    Texts of any length are searched whole. The four result columns replace input columns of their
+    names; all others pass through, whatever they are called.
     """
     if window_words < 1:
         raise ValueError(f"a window must have at least one word: {window_words}")

@@ -247,7 +247,8 @@ def remove_repeated_bytes(
 
     Null texts are empty, and texts under ``min_bytes`` lose nothing. Null ids come last, and texts
     that share an id are ordered by their hash. Repeated rows are one document and get the same
-    result. An empty table stays empty.
+    result. Texts of any length are searched whole, and an empty table stays empty. The four result
+    columns replace input columns of their names; all others pass through, whatever they are called.
     """
     if min_bytes <= _WORD_BYTES:
         raise ValueError(f"repeats must be longer than {_WORD_BYTES} bytes: {min_bytes}")

@@ -5,6 +5,11 @@ All but the last return the columns of the documents. Those whose result is comp
 it is written shorten the session's Arrow batches first. To run them all::
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+
+Every stage takes texts of any length whole, treats a null text as empty, and turns an empty table
+into an empty one. Null ids and sources sort last, and extra columns pass through up to the packing,
+whatever their names. Repeated rows become one in the deduplication; every other stage treats them
+alike, and the copies that the mix makes keep their id.
 """
 
 import argparse
