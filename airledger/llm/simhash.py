@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from airledger.llm.common.components import connected_components
-from airledger.llm.common.documents import VARIANT, attach, document_key, named, text_bytes, unused_name
+from airledger.llm.common.documents import VARIANT, document_key, named, text_bytes, unused_name
 from airledger.llm.common.tiles import in_tiles, map_tiles, tile_bounds
 from airledger.llm.kernels.arrays import bounds_of, least_connected, owners, ranges, run_bounds
 from airledger.llm.kernels.strings import Strings, Words
+from airledger.operators.joins import splittable
 from airledger.sources.scratch import Workspace
 
 SHINGLE_SEED = 42
@@ -117,7 +118,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
         distinct = workspace.stage(prints.groupBy("fingerprint").agg(first.alias("first")))
         roots = connected_components(fingerprint_links(distinct, max_distance), workspace).toDF("fingerprint", "root")
         rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-        firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).hint("rebalance")
+        firsts = splittable(rooted.groupBy("root").agg(F.min("first").alias("first")))
         groups = workspace.keep(rooted.drop("first").join(firsts, "root").drop("root"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col(VARIANT) == F.col("first")[VARIANT])
     outcome = {"fingerprint": F.col("fingerprint"), "component_id": F.col("first.doc_id"), "is_first": is_first}
@@ -126,7 +127,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row, with all its columns, of the first document of each of `near_duplicate_groups`."""
-    kept = unused_name(docs, "kept_fingerprint")
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
-    marked = attach(docs, firsts.select("doc_id", VARIANT, F.col("fingerprint").alias(kept)).distinct(), document_key())
-    return marked.where(F.col(kept).isNotNull()).dropDuplicates([kept]).drop(kept)
+    key = unused_name(docs, "document_key")
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    firsts = groups.where("is_first").select(F.concat_ws("/", "doc_id", VARIANT).alias(key)).distinct()
+    # As one column, the key lets the join and the removal of repeated rows share a shuffle of the texts.
+    keyed = docs.withColumn(key, F.concat_ws("/", *document_key().values()))
+    return keyed.join(firsts.hint("merge"), key).dropDuplicates([key]).drop(key)

@@ -5,6 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from airledger.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from tests.checks import plan_of
 from tests.llm.corpus import copied_corpus, documents, least_reachable, prose, with_clashing_columns
 
 
@@ -51,7 +52,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(5, one), (3, one), (3, one), (3, one.upper()), (None, one), (None, other), (3, third), (8, None), (9, " ")]
     table = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(table)
-    assert kept.columns == table.columns
+    assert kept.columns == table.columns and "Exchange" not in plan_of(kept).partition("SortMergeJoin")[0]
     found = sorted((row.doc_id or 0, (row.text or "").lower(), row.fingerprint) for row in kept.collect())
     assert found == sorted([(0, other, "mine"), (3, one, "mine"), (3, third, "mine"), (8, "", "mine")])
 
