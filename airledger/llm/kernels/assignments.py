@@ -3,6 +3,7 @@
 One tolerant lexer serves the common ground of Python, JavaScript, Java, Go, C, Ruby, shell, JSON,
 YAML, TOML, INI, Dockerfiles and XML. It reads ``name <operator> expression``, where the expression
 is literals and names, perhaps joined by ``+`` or ``or``, and it skips whatever else it meets.
+Setters, command-line flags, and records of a name and a value count as assignments too.
 """
 
 import re
@@ -32,6 +33,8 @@ SENSITIVITY = {
 }
 # Words after those above that leave the meaning as it is.
 NEUTRAL_SUFFIXES = {"value", "string", "str", "text", "base", "hex", "prod", "dev", "test", "old", "new"}
+# Calls that only wrap or decode their argument.
+WRAPPERS = {"str", "bytes", "String", "SecretStr", "Some", "atob", "b64decode", "base64.b64decode", "Buffer.from"}
 
 _PLACEHOLDER = re.compile(r"<.*>|\{.*\}|\$\{?\w+\}?|%\(?\w+\)?[s%]?|\[.*\]|(?i:change_?me|your[_ -].*|todo|none|null)")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -42,10 +45,20 @@ _TOKEN = re.compile(
         | (?P<quote>["'])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
       )
     | <(?P<tag>[A-Za-z_][\w.-]*+)>(?P<content>[^<\n]++)</(?P=tag)>
-    | (?P<directive>^[ \t]*+(?:\#define|ENV|ARG|setenv)[ \t]++(?P<defined>\w++)[ \t]++(?!=))
+    | (?<=:[ ])[|>][+-]?[ \t\r]*+\n(?P<indent>[ \t]++)(?P<block>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)
+    | (?P<directive>
+          ^[ \t]*+(?:\#define|ENV|ARG|setenv)[ \t]++(?P<defined>\w++)[ \t]++(?!=)
+        | (?:var|const)[ \t]++(?P<declared>\w++)[ \t]++string[ \t]*+=
+        | (?<![\w-])--(?P<flag>[A-Za-z][\w-]*+)[ ]++(?=[\w"'$])(?![\w.-]++[ ]*+[=:])
+      )
     | \$\{?(?P<variable>[A-Za-z_]\w*+)\}?
     | (?P<comparison>[=!<>]==?|::|://)
-    | (?P<assign>:=|=>|[=:])
+    | (?P<assign>
+          # In ``name: type = value`` and ``name[size] = value`` the name is assigned.
+          :[ \t]*+&?(?:'static[ ])?[A-Za-z_][\w.]*+(?:\[[\w, ]*+\]|<\w++>|\?|[ ]\|[ ]\w++)?[ \t]*+=(?=[ \t]*+[\w"'`($])
+        | (?<=\w)\[\d*+\][ \t]*+=(?!=)
+        | :=|=>|\+=|[=:]
+      )
     | (?P<join>\|\||\?\?|\bor\b|\+)
     | (?P<word>[\w@](?:[\w@./+~*%^&\#?$-]|!(?!=))*+)
     | (?P<other>[^ \t\r\]])
@@ -55,6 +68,10 @@ _TOKEN = re.compile(
 _URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
 _INTERPOLATED = re.compile(r"[${]\{?([A-Za-z_]\w*)")
 _IDENTIFIER = re.compile(r"[A-Za-z_.]+")
+_LINE = re.compile(r".+")
+_SETTER = re.compile(r"(?:\A|\.)[sS]et[A-Z_]\w*+\Z")
+_OPERANDS = ("string", "word", "variable")
+_STATEMENT_ENDS = ("", "\n", ";")
 
 
 class Token(NamedTuple):
@@ -65,6 +82,11 @@ class Token(NamedTuple):
     start: int
     end: int
 
+    @property
+    def shape(self) -> str:
+        """What the grammar sees: a punctuation mark itself, or else the kind."""
+        return self.text if self.kind == "other" else self.kind
+
 
 class Assignment(NamedTuple):
     """A name, and the strings, words and variables of the expression that it is given."""
@@ -83,51 +105,98 @@ class Finding(NamedTuple):
 
 
 def tokens(text: str, start: int, end: int) -> Iterator[Token]:
-    """Lex a range of a text. XML elements and directives like ``#define`` come out as plain assignments."""
+    """Lex a range of a text. XML elements, flags and directives like ``#define`` come out as plain assignments."""
     for match in _TOKEN.finditer(text, start, end):
         kind = match.lastgroup
-        if name := match["tag"] or match["defined"]:
+        if name := match["tag"] or match["defined"] or match["declared"] or match["flag"]:
             yield Token("word", name, match.start(), match.start())
             yield Token("assign", "=", match.start(), match.start())
         if kind != "directive":
             yield Token("string" if kind in ("lines", "content") else kind, match[kind], *match.span(kind))
 
 
-def _is_setting(five: list[Token]) -> bool:
-    """Whether tokens open a call whose first two arguments are strings."""
-    shape = [token.text if token.kind == "other" else token.kind for token in five]
-    return shape == ["word", "(", "string", ",", "string"]
+def _expression(lexed: list[Token], place: int) -> tuple[list[Token], int]:
+    """The operands of the expression that starts at ``place``, and the place after it.
+
+    It runs on over a line break within parentheses, and after a ``+`` or a backslash.
+    """
+    if lexed[place].kind == "block":
+        return [lexed[place]._replace(kind="string")], place + 1
+    operands, depth, wants_operand = [], 0, True
+    while True:
+        before, token, after = lexed[place - 1 : place + 2]
+        if token.shape == "(" and wants_operand:
+            depth += 1
+        elif token.shape == ")" and depth:
+            depth, wants_operand = depth - 1, False
+        elif token.shape == "join":
+            wants_operand = True
+        elif token.shape in _OPERANDS and after.shape in ("(", "["):
+            if not (wants_operand and token.text in WRAPPERS):
+                return operands, place
+        elif token.shape in _OPERANDS and (wants_operand or (depth and token.shape == "string")):
+            operands.append(token)
+            wants_operand = False
+        elif token.shape != "\\" and not (token.shape == "\n" and (depth or before.shape in ("join", "\\"))):
+            return operands, place
+        place += 1
+
+
+def _unpacked(lexed: list[Token], last: int) -> list[Assignment]:
+    """The parts of a statement like ``a, b = 1, 2`` whose last name is at ``last``; none if it is no such thing."""
+    first = last
+    while lexed[first - 1].shape == "," and lexed[first - 2].shape == "word":
+        first -= 2
+    if first == last or lexed[first - 1].shape not in _STATEMENT_ENDS:
+        return []
+    parts, place = [], last + 1
+    for name in lexed[first : last + 1 : 2]:
+        if parts and lexed[place].shape != ",":
+            return []
+        operands, place = _expression(lexed, place + 1)
+        parts.append(Assignment(name.text, operands))
+    return parts if lexed[place].shape in _STATEMENT_ENDS else []
+
+
+def _assignments_at(lexed: list[Token], place: int) -> list[Assignment]:
+    """What the name or call at ``place`` assigns."""
+    target, operator = lexed[place : place + 2]
+    if operator.shape == "assign":
+        earlier = [target._replace(kind="variable")] if operator.text == "+=" else []
+        return _unpacked(lexed, place) or [Assignment(target.text, earlier + _expression(lexed, place + 2)[0])]
+    if (target.shape, operator.shape) != ("word", "("):
+        return []
+    name, comma, value = lexed[place + 2 : place + 5]
+    if (name.shape, comma.shape, value.shape) == ("string", ",", "string"):
+        # As in ``getenv("NAME", "value")``. Judged like a bare word, a second name is not taken for a value.
+        return [Assignment(name.text, [value._replace(kind="word")])]
+    return [Assignment(target.text, _expression(lexed, place + 1)[0])] if _SETTER.search(target.text) else []
 
 
 def _assignments_in(text: str, start: int, end: int) -> Iterator[Assignment]:
     lexed = [*tokens(text, start, end), *[Token("other", "", end, end)] * 4]
-    operand_kinds = ("string", "word", "variable")
-    for place, target in enumerate(lexed):
-        if target.kind == "string" and ("=" in target.text or ":" in target.text):
-            # Connection strings and fenced code hold assignments of their own.
-            yield from _assignments_in(text, target.start, target.end)
-        if target.kind == "string" and _is_setting(lexed[place - 2 : place + 3]):
-            # As in ``getenv("NAME", "value")``. Judged like a bare word, a second name is not taken for a value.
-            yield Assignment(target.text, [lexed[place + 2]._replace(kind="word")])
-        if target.kind not in operand_kinds or lexed[place + 1].kind != "assign":
-            continue
-        # In ``name: type = value`` the name is assigned, not the type.
-        is_typed = lexed[place + 1].text == ":" and lexed[place + 2].kind == "word" and lexed[place + 3].text == "="
-        is_typed = is_typed and lexed[place + 4].kind in operand_kinds
-        following, operands = place + (4 if is_typed else 2), []
-        while lexed[following].kind in operand_kinds and lexed[following + 1].text not in ("(", "["):
-            operands.append(lexed[following])
-            if lexed[following + 1].kind != "join":
-                break
-            following += 2
-        yield Assignment(target.text, operands)
-
-
-def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of a text in order, and then the passwords in its URLs. The names of calls are no operands."""
-    yield from _assignments_in(text, 0, len(text))
-    for match in _URL_PASSWORD.finditer(text):
-        yield Assignment("url password", [Token("string", match[1], *match.span(1))])
+    for place, token in enumerate(lexed):
+        # Connection strings, fenced code and the lines of a YAML block hold assignments of their own.
+        if token.kind == "string" and ("=" in token.text or ":" in token.text):
+            yield from _assignments_in(text, token.start, token.end)
+        elif token.kind == "block":
+            for line in _LINE.finditer(text, token.start, token.end):
+                yield from _assignments_in(text, *line.span())
+        if token.kind in _OPERANDS:
+            yield from _assignments_at(lexed, place)
+
+
+def assignments(text: str) -> list[Assignment]:
+    """The assignments of a text in order, and then the passwords in its URLs. The names of calls are no operands.
+
+    A ``name`` or ``key`` with a ``value`` right after it, as in lists of settings, is one assignment.
+    """
+    found = []
+    for name, operands in _assignments_in(text, 0, len(text)):
+        is_labelled = name.lower() == "value" and found and found[-1].name.lower() in ("name", "key")
+        found.append(Assignment(found.pop().operands[0].text if is_labelled and found[-1].operands else name, operands))
+    in_urls = (Token("string", match[1], *match.span(1)) for match in _URL_PASSWORD.finditer(text))
+    return found + [Assignment("url password", [password]) for password in in_urls]
 
 
 def sensitivity(name: str) -> float:
@@ -142,8 +211,8 @@ def sensitivity(name: str) -> float:
 
 def secrecy(literal: Token) -> float:
     """From 0 to 1, how much a literal looks like a secret, rather than a placeholder, a word or a name."""
-    value = literal.text
-    is_prose = value.count(" ") > 3 and all(len(word) < 20 for word in value.split())
+    value, words = literal.text, literal.text.split()
+    is_prose = len(words) > 4 and all(len(word) < 20 for word in words)
     if len(value) < 4 or len(set(value)) < 3 or is_prose or _PLACEHOLDER.fullmatch(value):
         return 0.0
     bits = -sum(count * log2(count / len(value)) for count in Counter(value).values())
@@ -160,7 +229,7 @@ def secret_literals(text: str, min_score: float) -> list[Finding]:
     A name in an expression stands for its latest assignment or, as in configuration files, for a
     later one. Sensitivity flows back along those references, each assignment being visited once.
     """
-    found = list(assignments(text))
+    found = assignments(text)
     first = {assignment.name.rpartition(".")[2]: place for place, assignment in reversed(list(enumerate(found)))}
     latest, uses, literals = {}, defaultdict(list), defaultdict(list)
     for place, (name, operands) in enumerate(found):

@@ -41,6 +41,23 @@ def found(text):
         ('a = "Zq8!made"\nb = a\npassword = b + "-up#1"', [("constant", "Zq8!made"), ("literal", "-up#1")]),
         ('a = "Zq8!stale"\na = "Zq8!fresh"\nself.pwd = a', [("constant", "Zq8!fresh")]),
         ('secret: "${SEED}"\nSEED: "Zq8!later"', [("constant", "Zq8!later")]),
+        ('var pwd string = "n0t!real"', [("literal", "n0t!real")]),
+        ('char pwd[32] = "n0t!real";', [("literal", "n0t!real")]),
+        ("const PWD: &'static str = \"n0t!real\";", [("literal", "n0t!real")]),
+        ('pwd: Optional[str] = "n0t!real"', [("literal", "n0t!real")]),
+        ('pwd: str | None = "n0t!real"', [("literal", "n0t!real")]),
+        ('a = "Zq8!made"\na += "-up#1"\npwd = a', [("constant", "Zq8!made"), ("constant", "-up#1")]),
+        ('pwd = (\n  "Zq8!made"\n  "-up#1"\n)\n"Zq8!other"', [("literal", "Zq8!made"), ("literal", "-up#1")]),
+        ('pwd = \\\n  "Zq8!made" +\n  "-up#1"', [("literal", "Zq8!made"), ("literal", "-up#1")]),
+        ('pwd = SecretStr("n0t!real")', [("literal", "n0t!real")]),
+        ('user, pwd = "Zq8!user", "n0t!real"', [("literal", "n0t!real")]),
+        ('connect(\n  host, pwd="n0t!real", port=1)', [("literal", "n0t!real")]),
+        ('a = "Zq8!made"; source.setPassword(a);', [("constant", "Zq8!made")]),
+        ("login --user app --db-password n0t!real", [("literal", "n0t!real")]),
+        ("- name: DB_PASSWORD\n  value: n0t!real", [("literal", "n0t!real")]),
+        ('<add key="spring.datasource.hikari.password" value="n0t!real"/>', [("literal", "n0t!real")]),
+        ("<name>store.secret</name>\n<value>n0t!real</value>", [("literal", "n0t!real")]),
+        ("tls:\n  private_key: |\n    Zq8made\n    up/Xw3\n  port: 1", [("literal", "Zq8made\n    up/Xw3")]),
     ],
 )
 def test_findings(text, expected):
@@ -54,13 +71,19 @@ def test_findings(text, expected):
         'password_file = "/etc/app/pw.txt"\nsort_key = "created_at"\nmonkey = "Zq8!made-up"',
         'pwd = "<your password>"\npwd = "********"\npwd = read("a1!b2")\npwd == "Zq8!made"',
         'greeting = "Zq8!made-up"\npwd = other\nother = pwd',
+        '- name: GREETING\n  value: Zq8!made-up\npwd:\n"Zq8!made-up"',
+        'resetPassword("Zq8!user"); token[kind] = "Zq8!made-up"; login --password --verbose',
+        'pwd, user = read(), "Zq8!user"',
     ],
 )
 def test_clean_texts_have_no_findings(text):
     assert found(text) == []
 
 
-@pytest.mark.parametrize("unit", ["\\'", "a=b+", '"', "<a>", "://a:", "token:", "pwd=pwd\n"])
+@pytest.mark.parametrize(
+    "unit",
+    ["\\'", "a=b+", '"', "<a>", "://a:", "token:", "pwd=pwd\n", "a,", "a=(", "set_a(", ": |\n ", ":a[", "--a", "pwd+=a\n"],
+)
 def test_long_repetitive_texts_take_linear_time(unit):
     started = time.process_time()
     scan_text(unit * 30_000)
