@@ -14,19 +14,26 @@ TILE = ["route", "leader", "row_part", "column_part"]
 TILE_LAYOUT = "route int, leader long, row_part long, column_part long, part long"
 
 
-def in_tiles(postings: DataFrame, bucket: Sequence[str], member: str, part_rows: int) -> DataFrame:
-    """Deal the members of each bucket into tiles, so that any two of them share one.
+def shared_buckets(postings: DataFrame, bucket: Sequence[str], member: str) -> DataFrame:
+    """The postings that are not alone in their bucket, with its number of ``members`` and the least as its ``leader``.
 
     A bucket is a value of the integer column ``route`` and of the ``bucket`` columns; ``member`` is
-    an integer that is unique within a route. Lone members are left out. A larger bucket is cut by
-    hash into parts of about ``part_rows``, and has a tile for every two parts and every part alone.
-    The ``TILE`` columns name the tile, and ``part`` says which of its parts a member is in.
+    an integer that is unique within a route.
     """
     keys = ["route", *bucket]
     sizes = postings.groupBy(*keys).agg(F.count("*").alias("members"), F.min(member).alias("leader"))
-    parts = F.ceil(F.col("members") / part_rows).alias("parts")
-    shared = postings.join(splittable(sizes.where("members > 1").select(*keys, "leader", parts)), keys)
-    placed = shared.withColumn("part", F.pmod(F.xxhash64(member), F.col("parts")))
+    return postings.join(splittable(sizes.where("members > 1")), keys)
+
+
+def in_tiles(shared: DataFrame, member: str, part_rows: int) -> DataFrame:
+    """Deal the members of each of some `shared_buckets` into tiles, so that any two of them share one.
+
+    A large bucket is cut by hash into parts of about ``part_rows``, and has a tile for every two
+    parts and every part alone. The ``TILE`` columns name the tile, and ``part`` says which of its
+    parts a member is in.
+    """
+    sized = shared.withColumn("parts", F.ceil(F.col("members") / part_rows)).drop("members")
+    placed = sized.withColumn("part", F.pmod(F.xxhash64(member), F.col("parts")))
     paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     sides = {"row_part": F.least("part", "partner"), "column_part": F.greatest("part", "partner")}
     return paired.withColumns(sides).drop("parts", "partner")

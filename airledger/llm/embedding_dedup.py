@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.common.components import connected_components
-from airledger.llm.common.tiles import TILE, TILE_LAYOUT, in_tiles, map_tiles, tile_bounds
+from airledger.llm.common.tiles import TILE, TILE_LAYOUT, in_tiles, map_tiles, shared_buckets, tile_bounds
 from airledger.llm.common.vectors import as_matrix, is_finite
 from airledger.llm.kernels.arrays import least_connected, mix
 from airledger.llm.kernels.strings import Strings
@@ -150,7 +150,7 @@ def _verify(rows: pa.Table, threshold: float) -> pa.Table:
 def _find_links(distinct: DataFrame, codes: BinaryCodes, part_rows: int, workspace: Workspace) -> DataFrame:
     coded = workspace.stage(_encoded(distinct, codes))
     postings = coded.select("node", "label", "dims", F.posexplode("keys").alias("route", "key"))
-    tiles = in_tiles(postings, ["label", "dims", "key"], "node", part_rows).drop("label", "key")
+    tiles = in_tiles(shared_buckets(postings, ["label", "dims", "key"], "node"), "node", part_rows).drop("label", "key")
     screened = map_tiles(tiles.join(coded.select("node", "code"), "node"), lambda rows: _screen(rows, codes), _SCREENED)
     with_vectors = screened.join(distinct.drop("label"), "node")
     return workspace.stage(map_tiles(with_vectors, lambda rows: _verify(rows, codes.threshold), _VERIFIED))

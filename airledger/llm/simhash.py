@@ -7,6 +7,10 @@ shared bytes, and only pairs that reach that minimum have their distance verifie
 One list would hold 1/256 of the corpus, so the index is partitioned first. Of ``d + 2`` groups of
 positions, a close pair agrees wholly in two. Each choice of two groups is a *route*: fingerprints
 that agree in its bytes meet in a bucket, whose index covers the other positions. No pair is lost.
+
+Many near copies of one text crowd a bucket. Its members move on to *narrow* routes, which extend
+theirs to ``8 - d`` positions in every possible way. A bucket there has ``d`` free bytes, so its
+size, and the work for each member, is bounded however many copies there are.
 """
 
 from itertools import combinations, repeat
@@ -19,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from airledger.llm.common.components import connected_components
 from airledger.llm.common.documents import VARIANT, document_key, named, text_bytes, unused_name
-from airledger.llm.common.tiles import in_tiles, map_tiles, tile_bounds
+from airledger.llm.common.tiles import in_tiles, map_tiles, shared_buckets, tile_bounds
 from airledger.llm.kernels.arrays import bounds_of, least_connected, owners, ranges, run_bounds
 from airledger.llm.kernels.strings import Strings, Words
 from airledger.operators.joins import splittable
@@ -62,16 +66,19 @@ def fingerprint(shingle_words: int = 3) -> Column:
     return F.arrow_udf(of_batch, "long")(text_bytes())
 
 
-def _routes(max_distance: int) -> np.ndarray:
-    """For each route, which byte positions its buckets agree in."""
-    group = np.arange(_BYTES) % (max_distance + 2)
-    return np.array([np.isin(group, two) for two in combinations(range(max_distance + 2), 2)])
+def _routes(max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each ordinary route, and for each narrow one, which byte positions its buckets agree in."""
+    positions, groups = np.arange(_BYTES), max_distance + 2
+    ordinary = [np.isin(positions % groups, two) for two in combinations(range(groups), 2)]
+    return np.array(ordinary), np.array([~np.isin(positions, free) for free in combinations(positions, max_distance)])
 
 
 def _link_tiles(rows: pa.Table, routes: np.ndarray, max_distance: int) -> pa.Table:
     """A spanning forest of the close pairs in some tiles."""
-    prints, is_routed = rows["fingerprint"].to_numpy(), routes[rows["route"].to_numpy()]
-    members, positions = np.nonzero(~is_routed)
+    # Routed bytes are shared without a lookup. Fewer than the minimum count so, as a pair must meet in some list.
+    implied = routes & (routes.cumsum(axis=1) < _BYTES - max_distance)
+    prints, is_implied = rows["fingerprint"].to_numpy(), implied[rows["route"].to_numpy()]
+    members, positions = np.nonzero(~is_implied)
     values = prints.astype("<i8").view(np.uint8).reshape(-1, _BYTES)[members, positions]
     terms = (owners(tile_bounds(rows), members) * _BYTES + positions) * 256 + values
     order = np.argsort(terms, kind="stable")
@@ -81,7 +88,7 @@ def _link_tiles(rows: pa.Table, routes: np.ndarray, max_distance: int) -> pa.Tab
     followers = np.repeat(lists[1:], np.diff(lists)) - places - 1
     meetings = np.repeat(postings, followers) * len(prints) + postings[ranges(places + 1, followers)]
     pairs, tallies = np.unique(meetings, return_counts=True)
-    shared = tallies + is_routed.sum(axis=1)[pairs // len(prints)]
+    shared = tallies + is_implied.sum(axis=1)[pairs // len(prints)]
     one, other = np.divmod(pairs[shared >= _BYTES - max_distance], len(prints))
 
     is_close = np.bitwise_count((prints[one] ^ prints[other]).view(np.uint64)) <= max_distance
@@ -89,15 +96,28 @@ def _link_tiles(rows: pa.Table, routes: np.ndarray, max_distance: int) -> pa.Tab
     return pa.table({"fingerprint": prints, "linked": roots}).filter(prints != roots)
 
 
+def _buckets(postings: DataFrame, routes: np.ndarray) -> DataFrame:
+    """The `shared_buckets` of fingerprints, each under the number of a ``route``."""
+    masks = F.lit((routes * np.uint8(0xFF)).view("<i8").ravel())
+    keyed = postings.withColumn("routed_bytes", F.col("fingerprint").bitwiseAND(F.get(masks, "route")))
+    return shared_buckets(keyed, ["routed_bytes"], "fingerprint").drop("routed_bytes")
+
+
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, part_rows: int = 128) -> DataFrame:
     """Links that connect all distinct ``fingerprint`` values within ``max_distance`` bits, but are not all pairs."""
     if not 0 <= max_distance <= _BYTES - 3:
         raise ValueError(f"the distance must lie between 0 and {_BYTES - 3} bits: {max_distance}")
-    routes = _routes(max_distance)
-    masks = (routes * np.uint8(0xFF)).view("<i8").ravel().tolist()
-    keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks])
-    postings = fingerprints.select("fingerprint", F.posexplode(keys).alias("route", "routed_bytes"))
-    tiles = in_tiles(postings, ["routed_bytes"], "fingerprint", part_rows).drop("routed_bytes")
+    ordinary, narrow = _routes(max_distance)
+    routes = np.vstack((ordinary, narrow))
+    extensions = [(len(ordinary) + np.flatnonzero(narrow[:, route].all(axis=1))).tolist() for route in ordinary]
+    every_route = F.explode(F.lit(list(range(len(ordinary))))).alias("route")
+    buckets = _buckets(fingerprints.select("fingerprint", every_route), routes)
+
+    # From this size on, tiles would copy a member more often than the narrow routes do.
+    is_crowded = F.col("members") > part_rows * max(map(len, extensions))
+    narrower = F.explode(F.get(F.lit(extensions), "route")).alias("route")
+    moved = _buckets(buckets.where(is_crowded).select("fingerprint", narrower).distinct(), routes)
+    tiles = in_tiles(buckets.where(~is_crowded).unionByName(moved), "fingerprint", part_rows)
     return map_tiles(tiles, lambda rows: _link_tiles(rows, routes, max_distance), "fingerprint long, linked long")
 
 

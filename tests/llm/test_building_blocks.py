@@ -12,7 +12,7 @@ from airledger.llm.common.components import connected_components
 from airledger.llm.common.count_min import CountMin
 from airledger.llm.common.documents import in_blocks, word_count
 from airledger.llm.common.prefix_sums import with_sum_before
-from airledger.llm.common.tiles import TILE, in_tiles
+from airledger.llm.common.tiles import TILE, in_tiles, shared_buckets
 from airledger.sources.scratch import Workspace
 from tests.checks import KEEP_SMALL_PARTITIONS, plan_of, rows_of, settings
 from tests.llm.corpus import WORD, copied_corpus, documents, least_reachable
@@ -40,7 +40,7 @@ def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
 
 def test_tiles_are_bounded_and_bring_every_two_members_together(spark):
     postings = spark.range(400).selectExpr("id", "0 AS route", "greatest(id, 299) AS bucket")
-    members = in_tiles(postings, ["bucket"], "id", 30).groupBy(*TILE).agg(F.collect_list("id"))
+    members = in_tiles(shared_buckets(postings, ["bucket"], "id"), "id", 30).groupBy(*TILE).agg(F.collect_list("id"))
     tiles = [row[-1] for row in members.collect()]
     assert max(map(len, tiles)) < 100
     assert len({(one, other) for tile in tiles for one in tile for other in tile}) == 300 * 300

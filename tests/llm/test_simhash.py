@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -47,6 +48,29 @@ def test_links_lose_nothing_when_buckets_are_cut_into_tiles(spark, bits):
     assert least_reachable(prints, links) == least_reachable(prints, close)
 
 
+def links_among(spark, prints, bits, **options):
+    table = spark.createDataFrame(pa.table({"fingerprint": sorted(prints)}))
+    return fingerprint_links(table, bits, **options).collect()
+
+
+@pytest.mark.parametrize("bits", [1, 2, 3, 4, 5])
+def test_a_pair_links_whichever_bytes_differ(spark, bits):
+    generator = random.Random(bits)
+    flips = [sum(1 << 8 * position for position in chosen) for chosen in combinations(range(8), bits)]
+    pairs = [(value := generator.getrandbits(63), value ^ flip) for flip in flips]
+    links = links_among(spark, [value for pair in pairs for value in pair], bits)
+    assert set(map(frozenset, links)) == set(map(frozenset, pairs))
+
+
+def test_a_crowded_bucket_loses_no_pair(spark):
+    """All fingerprints agree in bytes 0, 1, 4 and 5, and some pairs in no other two groups of positions."""
+    generator, free = random.Random(0), [*range(16, 32), *range(48, 63)]
+    prints = {generator.getrandbits(63) & sum(1 << bit for bit in free) for _ in range(300)}
+    prints |= {value ^ sum(1 << bit for bit in generator.sample(free, generator.randint(1, 3))) for value in prints}
+    close = [pair for pair in combinations(prints, 2) if distance(*pair) <= 2]
+    assert least_reachable(prints, links_among(spark, prints, 2, part_rows=8)) == least_reachable(prints, close)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, other, third = (prose(n, 40) for n in range(3))
     rows = [(5, one), (3, one), (3, one), (3, one.upper()), (None, one), (None, other), (3, third), (8, None), (9, " ")]
