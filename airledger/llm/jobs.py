@@ -12,7 +12,7 @@ from airledger.llm.embedding_dedup import near_duplicate_vectors
 from airledger.llm.mixing import plan_mix, repeat_rows
 from airledger.llm.packing import pack_documents
 from airledger.llm.pivot_search import PivotIndex, quantize
-from airledger.llm.secret_scan import BASE_KINDS, find_secrets
+from airledger.llm.secret_scan import BASE_KINDS, KINDS, find_secrets
 from airledger.llm.sharding import Shards, reshard, row_size
 from airledger.llm.simhash import near_duplicate_groups
 from airledger.llm.substring_dedup import remove_repeated_windows
@@ -95,13 +95,21 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials: counts and a digest of the base findings, and all the spans."""
+    """Where each document holds credentials: counts and a digest of the base findings, and all the spans.
+
+    A span is a pattern's whole match, so that of an assignment includes the name.
+    """
+
+    def whole_match(found: Column) -> Column:
+        start, rank = found["start"] - found["lead"], F.array_position(F.lit(list(KINDS)), found["kind"])
+        text = F.concat_ws(":", found["kind"], start, found["end"])
+        return F.struct(start.alias("start"), rank.alias("rank"), text.alias("text"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
 
     def listed(spans: str | Column) -> Column:
-        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(spans, whole_match))["text"], ",")
 
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",

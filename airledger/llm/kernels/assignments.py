@@ -96,12 +96,16 @@ class Assignment(NamedTuple):
 
 
 class Finding(NamedTuple):
-    """A ``literal`` assigned to a sensitive name, or a ``constant`` that reaches one through other names."""
+    """A ``literal`` assigned to a sensitive name, or a ``constant`` that reaches one through other names.
+
+    ``lead`` counts the characters before the value that a pattern matched along with it.
+    """
 
     kind: str
     start: int
     end: int
     score: float
+    lead: int = 0
 
 
 def tokens(text: str, start: int, end: int) -> Iterator[Token]:

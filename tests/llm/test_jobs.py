@@ -103,7 +103,7 @@ def test_secret_findings(spark, sample_dir):
     expected = []
     for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
         found = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in patterns.items()
             for match in re.finditer(pattern, row["text"])
             if len(match[group]) >= least
@@ -114,6 +114,17 @@ def test_secret_findings(spark, sample_dir):
     assert rows_of(jobs.secret_findings(spark, sample_dir)) == sorted(expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test. In the second text, the hex digits run into the name.
+    texts = [f"é Token = '{'ab' * 12}'", f"{'0' * 23}api_key:madeup", "secret=short", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = ["assign:2:35,hex:11:35", "hex:0:24,assign:23:37", "", ""]
+    found = jobs.secret_findings(spark, str(tmp_path))
+    assert rows_of(found, "doc_id", "base_sha256") == [*enumerate(sha256(one.encode()).hexdigest() for one in spans)]
+    assert rows_of(found, "doc_id", "spans")[:2] == [*enumerate(spans[:2])]
+
+
 def test_balanced_shards(spark, sample_dir):
     placed, sizes = jobs.balanced_shards(spark, sample_dir).collect(), Counter()
     for row in placed:
