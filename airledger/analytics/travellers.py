@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from airledger.analytics.common import MIN_CONNECTION_MINUTES, departure_second, joins_two_airports, landing_second
 from airledger.analytics.network import MAX_CONNECTION_MINUTES
+from airledger.analytics.timetables import best_replacements
 from airledger.functions.clock import DAY, MINUTE, add_seconds, epoch
 from airledger.functions.numbers import div_floor
 from airledger.functions.text import has_text
+from airledger.operators.joins import broadcast_if_small
 from airledger.operators.spans import Spans
 from airledger.schema import FLIGHT_KEY
 from airledger.sources.scratch import staged
 
+# About how many flights one task searches for replacements, at some 150 bytes of memory each.
+MAX_TILE_FLIGHTS = 2_500_000
+
+_ROUTE = ["Origin", "Dest"]
 _STATION = ["airport", "Carrier"]
 _BLOCK = [*_STATION, "block"]
 # Which flights count towards all pairs, those in which both flew, and those in which both delays are known.
@@ -97,53 +103,55 @@ def missed_connections(
     )
 
 
-def _timetables(legs: DataFrame) -> DataFrame:
-    """Per route and ``day``, its ``departures`` on that day and the next: at most one for each second."""
-    fastest = legs.groupBy("Origin", "Dest", "leaves").agg(F.min("lands").alias("lands"))
-    day = div_floor(F.col("leaves"), DAY)
-    listed = fastest.withColumn("day", F.explode(F.array(day - 1, day))).groupBy("day", "Origin", "Dest")
-    return listed.agg(F.collect_list(F.struct("leaves", "lands")).alias("departures"))
-
-
-def _first_landing(departures: str, earliest: Column) -> Column:
-    """The first landing of the departures from ``earliest`` until a day after the cancelled flight ``leaves``."""
-    latest = F.col("leaves") + DAY
-    return F.array_min(F.filter(departures, lambda leg: leg["leaves"].between(earliest, latest))["lands"])
+def _tiles_per_side(legs: DataFrame, max_tile_flights: int) -> DataFrame:
+    """For each ``day`` with a cancellation, into how many ``parts`` its origins and its destinations are dealt."""
+    seen = legs.selectExpr("stack(2, day, NOT flew, day - 1, false) AS (day, is_request)")
+    days = seen.groupBy("day").agg(F.count("*").alias("flights"), F.max("is_request").alias("has_requests"))
+    # A tile holds one part's departures and another's arrivals.
+    parts = F.when(F.col("flights") > max_tile_flights, F.ceil(2 * F.col("flights") / max_tile_flights)).otherwise(1)
+    return days.where("has_requests").select("day", parts.cast("int").alias("parts"))
 
 
-def rebook_cancelled_flights(flights: DataFrame, connection_minutes: int = MIN_CONNECTION_MINUTES) -> DataFrame:
+def rebook_cancelled_flights(
+    flights: DataFrame, connection_minutes: int = MIN_CONNECTION_MINUTES, max_tile_flights: int = MAX_TILE_FLIGHTS
+) -> DataFrame:
     """For each cancelled flight, the earliest way to its destination by one or two flights that leave within a day.
 
-    Ties go to fewer ``legs``, then to the least airport ``via`` which to change. The possible
-    changes are found per route and day, so their number doesn't grow with the flights.
+    Ties go to fewer ``legs``, then to the least airport ``via`` which to change. A day's cancellations
+    meet the flights of that day and the next in a task, which tries the possible changes without
+    shuffling them. Over ``max_tile_flights`` are cut into tiles by origin and destination, with the same result.
     """
-    usable = flights.where(joins_two_airports() & (F.col("ScheduledElapsedTime") > 0))
-    times = [departure_second().alias("leaves"), landing_second().alias("lands")]
-    legs = staged(usable.select(*FLIGHT_KEY, *times, F.isnotnull("ActualDepTime").alias("flew")), "legs")
-    timetables = staged(_timetables(legs.where("flew")), "timetables")
+    flew = F.isnotnull("ActualDepTime")
+    narrow = flights.where(joins_two_airports() & (F.col("ScheduledElapsedTime") > 0)).select(
+        *[name if name in _ROUTE else F.when(~flew, F.col(name)).alias(name) for name in FLIGHT_KEY],
+        div_floor(departure_second(), DAY).alias("day"),
+        F.pmod(departure_second(), F.lit(DAY)).cast("int").alias("leaves"),
+        F.col("ScheduledElapsedTime").cast("bigint").alias("minutes"),
+        flew.alias("flew"),
+    )
+    legs, request = staged(narrow, "legs"), ["day", *_ROUTE, "leaves"]
+    days = broadcast_if_small(staged(_tiles_per_side(legs, max_tile_flights), "busy-days"))
 
-    route, request = ["day", "Origin", "Dest"], ["Origin", "Dest", "leaves"]
+    row, column = (f"pmod(hash({end}), parts)" for end in _ROUTE)
     cancelled = legs.where("NOT flew")
-    requests = cancelled.select(*request, div_floor(F.col("leaves"), DAY).alias("day")).distinct()
-    outward = timetables.toDF("day", "Origin", "via", "outward")
-    onward = timetables.toDF("day", "via", "Dest", "onward")
-    stops = requests.select(*route).distinct().join(outward.drop("outward"), ["day", "Origin"])
-    changes = stops.join(onward, ["day", "via", "Dest"]).join(outward, ["day", "Origin", "via"])
-
-    def offers(ways: DataFrame, arrival: Column, count: int, via: Column) -> DataFrame:
-        offer = F.struct(arrival.alias("arrival"), F.lit(count).alias("legs"), via.cast("string").alias("via"))
-        return ways.select(*request, offer.alias("offer"))
-
-    ready = _first_landing("outward", F.col("leaves")) + connection_minutes * MINUTE
-    halfway = requests.join(changes, route).withColumn("ready", F.explode(F.array_compact(F.array(ready))))
-    direct = offers(requests.join(timetables, route), _first_landing("departures", F.col("leaves")), 1, F.lit(None))
-    one_stop = offers(halfway, _first_landing("onward", F.col("ready")), 2, F.col("via"))
-    feasible = F.when(F.isnotnull("offer.arrival"), F.col("offer"))
-    best = direct.union(one_stop).groupBy(*request).agg(F.min(feasible).alias("best"))
+    wanted = cancelled.select(*request).distinct().join(days, "day")
+    requests = wanted.selectExpr(*request, f"{row} * parts + {column} AS tile")
+
+    # A flight may be the first leg anywhere in its origin's row of tiles, and the second in its destination's column.
+    cross = f"sequence({row} * parts, ({row} + 1) * parts - 1), sequence({column}, parts * parts - 1, parts)"
+    both_days = f"stack(2, day, leaves, day - 1, leaves + {DAY}) AS (day, leaves)"
+    usable = legs.where("flew").selectExpr(both_days, *_ROUTE, "minutes").join(days, "day")
+    offers = usable.selectExpr(*request, "minutes", f"explode(array_union({cross}))").toDF(*request, "minutes", "tile")
+
+    tiles = requests.groupBy("day", "tile").cogroup(offers.groupBy("day", "tile"))
+    best = tiles.applyInArrow(
+        lambda asked, flown: best_replacements(asked.drop_columns("tile"), flown, connection_minutes * MINUTE),
+        "day bigint, Origin string, Dest string, leaves int, legs int, via string, arrival bigint",
+    )
     return cancelled.join(best, request, "left").select(
         *FLIGHT_KEY,
-        "best.legs",
-        "best.via",
-        add_seconds(epoch(), F.col("best.arrival")).alias("new_arrival"),
-        div_floor(F.col("best.arrival") - F.col("lands"), MINUTE).alias("minutes_lost"),
+        "legs",
+        "via",
+        add_seconds(epoch(), F.col("day") * DAY + F.col("arrival")).alias("new_arrival"),
+        (div_floor(F.col("arrival") - F.col("leaves"), MINUTE) - F.col("minutes")).alias("minutes_lost"),
     )
