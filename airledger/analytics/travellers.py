@@ -1,11 +1,12 @@
 """What delays and cancellations do to journeys: connections that break, and the ways to travel on."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.analytics.common import MIN_CONNECTION_MINUTES, departure_second, joins_two_airports, landing_second
 from airledger.analytics.network import MAX_CONNECTION_MINUTES
 from airledger.analytics.timetables import best_replacements
+from airledger.analytics.transfers import BLOCK, COUNTS, STATION, count_connections
 from airledger.functions.clock import DAY, MINUTE, add_seconds, epoch
 from airledger.functions.numbers import div_floor
 from airledger.functions.text import has_text
@@ -18,46 +19,16 @@ from airledger.sources.scratch import staged
 MAX_TILE_FLIGHTS = 2_500_000
 
 _ROUTE = ["Origin", "Dest"]
-_STATION = ["airport", "Carrier"]
-_BLOCK = [*_STATION, "block"]
-# Which flights count towards all pairs, those in which both flew, and those in which both delays are known.
-_STAGES = {"planned": "true", "flown": "flew", "timed": "actual IS NOT NULL"}
 
 
 def _transfer_events(flights: DataFrame, min_minutes: int) -> DataFrame:
-    """Departures, and landings at the ``second`` from which travellers can leave, each with its ``actual`` one."""
+    """Departures, and landings at the ``second`` from which travellers can leave, with the ``delay`` if they flew."""
     named = flights.where(has_text(F.col("Carrier")) & has_text(F.col("Origin")) & has_text(F.col("Dest")))
     ready = F.when(F.col("ScheduledElapsedTime") > 0, landing_second() + min_minutes * MINUTE)
     timed = named.withColumns({"leaves": departure_second(), "ready": ready, "flew": F.isnotnull("ActualDepTime")})
     both_ends = "stack(2, Origin, Dest, leaves, DepDelay, false, Dest, Origin, ready, ArrDelay, true)"
     ends = timed.selectExpr("Carrier", "flew", f"{both_ends} AS (airport, other, second, delay, lands)")
-    actual = F.when(F.col("flew"), F.col("second") + F.col("delay").cast("bigint") * MINUTE)
-    counts = [
-        F.expr(f"count_if({side} AND {condition}) AS {stage}_{name}")
-        for stage, condition in _STAGES.items()
-        for name, side in (("landings", "lands"), ("departures", "NOT lands"))
-    ]
-    events = ends.where(F.isnotnull("second")).withColumn("actual", actual)
-    return events.groupBy(*_STATION, "other", "second", "actual", "lands").agg(*counts)
-
-
-def _with_numbers(events: DataFrame, wait: Spans) -> DataFrame:
-    """Number a block's timed departures by schedule, and give each landing the ``first`` and ``end`` of its span."""
-    in_order, numbered = wait.in_order(_STATION), F.count_if(F.col("timed_departures") > 0)
-    return events.withColumns(
-        {
-            "number": numbered.over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-            "first": numbered.over(in_order.rangeBetween(Window.unboundedPreceding, -1)),
-            "end": numbered.over(in_order.rangeBetween(Window.unboundedPreceding, wait.length - 1)),
-            "numbers": numbered.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-
-
-def _tree_nodes(number: str, bit: int, sign: int) -> str:
-    """SQL for the nodes of a binary indexed tree at those levels where ``number`` has this bit."""
-    levels = f"filter(sequence(0, length(bin(numbers)) - 1), level -> getbit({number}, level) = {bit})"
-    return f"transform({levels}, level -> struct(shiftright({number}, level + 1) * 64 + level AS node, {sign} AS sign))"
+    return ends.where(F.isnotnull("second")).withColumn("delay", F.when(F.col("flew"), F.col("delay").cast("bigint")))
 
 
 def missed_connections(
@@ -68,32 +39,19 @@ def missed_connections(
     A pair is ``cancelled`` if either flight was, ``undecided`` without both delays, ``missed`` if
     they leave under ``min_minutes`` to change, and else ``kept``. Pairs are counted, never formed.
     The missed ones of a landing are those in a range of the schedule that actually left too early.
-    That range is a few nodes of a binary indexed tree, each of which keeps a running sum by actual time.
+    Events are shuffled once, by station and block of time, and each block is counted on its own.
     """
-    wait = Spans((max_minutes - min_minutes) * MINUTE + 1)
-    blocks = wait.in_blocks(_transfer_events(flights, min_minutes)).where(wait.is_original() | ~F.col("lands"))
-    pairs = {
-        stage: F.col(f"{stage}_landings")
-        * (wait.total(f"{stage}_departures", _STATION) - wait.total(f"{stage}_departures", [*_STATION, "other"]))
-        for stage in _STAGES
-    }
-    counted = _with_numbers(blocks.repartition(*_BLOCK), wait).withColumns(pairs)
-
-    # A number is below a bound if, at the highest level where they differ, it has bit 0 and the bound has bit 1.
-    asked = f"concat({_tree_nodes('end', 1, +1)}, {_tree_nodes('first', 1, -1)})"
-    nodes = f"CASE WHEN timed > 0 THEN {asked} WHEN timed_departures > 0 THEN {_tree_nodes('number', 0, 0)} END"
-    placed = counted.selectExpr("*", f"posexplode_outer({nodes}) AS (copy, tree)").select("*", "tree.*")
-
-    def gone_before(*keys: str) -> Column:
-        by_actual = Window.partitionBy(*_BLOCK, "node", *keys).orderBy("actual", F.desc("lands"))
-        return F.sum("timed_departures").over(by_actual.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    missed = F.col("sign") * F.col("timed_landings") * (gone_before() - gone_before("other"))
-    once = [F.sum(F.when(F.zeroifnull("copy") == 0, F.col(stage))).alias(stage) for stage in _STAGES]
-    stations = placed.withColumn("missed", F.zeroifnull(missed)).groupBy(*_STATION)
-    totals = stations.agg(*once, F.sum("missed").alias("missed"))
+    span = (max_minutes - min_minutes) * MINUTE + 1
+    wait = Spans(span)
+    events = wait.in_blocks(_transfer_events(flights, min_minutes)).where(wait.is_original() | ~F.col("lands"))
+    dealt = events.withColumn("second", wait.time_in_block()).repartition(*BLOCK)
+    layout = ", ".join([*[f"{name} string" for name in STATION], *[f"{name} bigint" for name in COUNTS]])
+    # The digest spares the sort most comparisons of whole rows.
+    blocks = dealt.sortWithinPartitions(F.xxhash64(*BLOCK), *BLOCK)
+    counted = blocks.mapInArrow(lambda batches: count_connections(batches, span), layout)
+    totals = counted.groupBy(*STATION).agg(*[F.sum(name).alias(name) for name in COUNTS])
     return totals.where("planned > 0").selectExpr(
-        *_STATION,
+        *STATION,
         "planned AS connections",
         "planned - flown AS cancelled",
         "flown - timed AS undecided",

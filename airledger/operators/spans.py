@@ -33,6 +33,10 @@ class Spans:
         """False for the copies made by `in_blocks`, whose own spans are incomplete."""
         return F.col("block") == self._block(F.col(self.time))
 
+    def time_in_block(self) -> Column:
+        """The time since the start of the event's ``block``: a small number, which shuffles smaller."""
+        return F.col(self.time) - F.col("block") * (self.length * _SPANS_PER_BLOCK)
+
     def in_order(self, keys: Sequence[str]) -> WindowSpec:
         """The events of the same keys and block, by time."""
         return Window.partitionBy(*keys, "block").orderBy(self.time)

@@ -56,7 +56,7 @@ def test_the_drilldown_picks_survivors_once(spark, sample_dir):
 
 def test_missed_connections_are_counted_without_a_join(spark, sample_dir):
     plan = plan_of(JOBS["missed_connections"](spark, sample_dir))
-    assert "Join" not in plan and len(shuffles(plan)) == 4
+    assert "Join" not in plan and len(shuffles(plan)) == 3
 
 
 def test_the_cap_funnels_nothing_through_one_task(spark, sample_dir):

@@ -7,7 +7,7 @@ import pytest
 
 from airledger.analytics import timetables, travellers
 from airledger.plans.layers import Layers
-from tests.checks import assert_same_rows, plan_of, stated
+from tests.checks import assert_same_rows, plan_of, settings, stated
 
 
 @pytest.mark.parametrize("max_tile_flights", [travellers.MAX_TILE_FLIGHTS, 40])
@@ -16,3 +16,10 @@ def test_possible_changes_are_never_joined(spark, awkward_dir, max_tile_flights)
         result = travellers.rebook_cancelled_flights(Layers(spark, awkward_dir).flights(), 40, max_tile_flights)
     assert not re.search(r"(Join|Exchange)[^\n]*via#", plan_of(result))
     assert_same_rows(result, stated("rebook_cancelled_flights", awkward_dir))
+
+
+def test_transfer_events_are_sorted_once_and_may_straddle_batches(spark, awkward_dir):
+    result = travellers.missed_connections(Layers(spark, awkward_dir).flights())
+    assert len(re.findall(r"Sort \[[^\n]*block#", plan_of(result))) == 1
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(result, stated("missed_connections", awkward_dir))
