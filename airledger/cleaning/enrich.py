@@ -16,6 +16,7 @@ from airledger.operators.joins import hinted, look_up
 from airledger.operators.sizing import fits_broadcast
 from airledger.schema import AUDIT_COLUMN, MESSAGE_ID, MESSAGE_TIME
 from airledger.session import side_by_side
+from airledger.sources.datasets import Calendar
 
 
 @dataclass(frozen=True, eq=False)
@@ -121,3 +122,9 @@ def enrich_flights(flights: DataFrame, dimensions: Dimensions, *, ingested_at: d
     """
     facts = flights.drop(AUDIT_COLUMN, MESSAGE_ID, MESSAGE_TIME, *DATE_PARTS)
     return stamp(dimensions.follow_links(facts, {link: link.labels for link in LINKS.values()}), ingested_at)
+
+
+def enrich_by_period(flights: DataFrame, dimensions: Dimensions, calendar: Calendar) -> DataFrame:
+    """`enrich_flights` for flights that lie together by period, and still do afterwards."""
+    enriched = enrich_flights(flights, dimensions)
+    return enriched if dimensions.fit_broadcasts() else calendar.regroup(enriched)

@@ -40,7 +40,7 @@ from airledger.operators.columns import (
     stack,
     stamp,
 )
-from airledger.operators.ranking import first_per_key
+from airledger.operators.ranking import Columns, first_per_key
 from airledger.operators.sampling import cap_rows
 from airledger.schema import FLIGHT_COLUMNS, FLIGHT_FACTS, FLIGHT_KEY, OPTIONAL_FACTS
 
@@ -71,6 +71,10 @@ PLACEHOLDER_TAIL = "UNKNOW"
 # Valid reports taken for a development or demo dataset.
 DEVELOPMENT_CAP = 5_000_000
 
+# From about so many records on, one flight would slow its task down. Such flights show in a small sample.
+_CROWDED_RECORDS = 5000
+_SAMPLED_SHARE = 0.001
+
 
 def layout_faults(raw: DataFrame, date_column: str | None = None) -> list[str]:
     """Why `clean_flights` cannot work on this table; empty if it can."""
@@ -156,9 +160,28 @@ def per_flight() -> list[Column | str]:
     return [digest, *FLIGHT_KEY]
 
 
-def survivors(reports: DataFrame) -> DataFrame:
+def first_per_flight(records: DataFrame, order: Columns, by_date: bool = False) -> DataFrame:
+    """Each flight's first record in some order.
+
+    With ``by_date`` the one shuffle deals out ranges of dates, so that the result can be stored by
+    period without another. A sample finds the flights with very many records, which are reduced
+    beforehand; it decides how the work is spread, never the result.
+    """
+    if by_date:
+        digest = per_flight()[0]
+        sampled = records.sample(_SAMPLED_SHARE, seed=0).groupBy(digest).count()
+        frequent = sampled.where(F.col("count") >= _CROWDED_RECORDS * _SAMPLED_SHARE).orderBy(F.desc("count"))
+        # Any flight after these has under a thousandth of all records.
+        if crowded := [value for value, _ in frequent.take(1000)]:
+            is_crowded = digest.isin(crowded).eqNullSafe(True)
+            records = records.where(~is_crowded).union(first_per_key(records.where(is_crowded), per_flight(), order))
+        records = records.repartitionByRange(*FLIGHT_KEY)
+    return first_per_key(records, per_flight(), order)
+
+
+def survivors(reports: DataFrame, by_date: bool = False) -> DataFrame:
     """One whole report per flight: the least by its facts, nulls first, so row order never matters."""
-    return first_per_key(reports, per_flight(), [name for name in FLIGHT_FACTS if name in reports.columns])
+    return first_per_flight(reports, [name for name in FLIGHT_FACTS if name in reports.columns], by_date)
 
 
 def place_times(reports: DataFrame) -> DataFrame:
@@ -177,16 +200,22 @@ def standardize_flights(raw: DataFrame, date_column: str | None = None) -> DataF
 
 
 def clean_flights(
-    raw: DataFrame, *, row_cap: int | None = None, date_column: str | None = None, ingested_at: datetime | None = None
+    raw: DataFrame,
+    *,
+    row_cap: int | None = None,
+    date_column: str | None = None,
+    ingested_at: datetime | None = None,
+    by_date: bool = False,
 ) -> DataFrame:
     """One stamped row per flight, in a single shuffle.
 
     ``row_cap`` limits the valid reports considered, before repeats are resolved.
+    For ``by_date``, see `first_per_flight`.
     """
     reports = valid_reports(raw, date_column)
     if row_cap is not None:
         reports = cap_rows(reports, row_cap)
-    return stamp(place_times(survivors(reports)), ingested_at)
+    return stamp(place_times(survivors(reports, by_date)), ingested_at)
 
 
 def narrow_flights(raw: DataFrame, *facts: str) -> DataFrame:

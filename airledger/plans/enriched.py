@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.cleaning.carriers import harmonise_dumps
-from airledger.cleaning.enrich import enrich_flights
+from airledger.cleaning.enrich import enrich_by_period, enrich_flights
 from airledger.maintenance import medallion, updates
 from airledger.plans.clean import CARRIER_DUMPS
 from airledger.plans.layers import CURRENT, MONTHLY, Layers, Outputs
@@ -60,7 +60,10 @@ def _describe_months(stored: DataFrame) -> DataFrame:
 def _publish_by_month(layers: Layers, outputs: Outputs, name: str) -> Dataset:
     source, target = layers.stored_enriched(), outputs.dataset(name, BY_MONTH)
     notes = layers.provenance() | (updates.hand_on_carriers(source, target) if source else {})
-    return target.publish(layers.enriched(), notes)
+    if source:
+        return target.publish(source.read(), notes)
+    enriched = enrich_by_period(layers.flights_by_month(), layers.dimensions(), BY_MONTH)
+    return target.publish(enriched, notes, regroup=False)
 
 
 def publish_flights_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

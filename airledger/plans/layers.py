@@ -19,7 +19,7 @@ from airledger.maintenance.medallion import ENRICHED, SOURCES, raw_inputs
 from airledger.maintenance.updates import is_based_on
 from airledger.schema import FLIGHT_KEY, MESSAGE_COLUMNS
 from airledger.session import side_by_side
-from airledger.sources.datasets import Calendar, Dataset
+from airledger.sources.datasets import BY_MONTH, Calendar, Dataset
 from airledger.sources.raw import read_raw
 from airledger.sources.scratch import new_folder, staged
 
@@ -78,6 +78,12 @@ class Layers:
         published = self._stored_flights(first_date, last_date)
         return published or clean_flights(raw_between(self.raw("raw_flights"), first_date, last_date))
 
+    def flights_by_month(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
+        """The same `flights` after one shuffle, lying so that they can be stored by month without another."""
+        if published := self._stored_flights(first_date, last_date):
+            return BY_MONTH.regroup(published)
+        return clean_flights(raw_between(self.raw("raw_flights"), first_date, last_date), by_date=True)
+
     def selected(self, selection: Selection) -> DataFrame:
         """The clean flights that pass a user's filters."""
         return selection.apply(self.flights(selection.first_date, selection.last_date))

@@ -138,7 +138,7 @@ class Dataset:
         return self.read(condition=condition)
 
     def publish(self, rows: DataFrame, notes: Mapping | None = None, regroup: bool = True) -> "Dataset":
-        """Replace the whole dataset. Rows that were just read by period still lie together, and need no ``regroup``."""
+        """Replace the whole dataset. Rows that already lie together by period need no ``regroup``."""
         outdated = self._files(self._stored_calendar() if self.exists() else self.calendar)
         if outdated and not self.exists():
             raise FileExistsError(f"{self.path} holds Parquet files that were not published as a dataset")
@@ -177,7 +177,8 @@ class Dataset:
             rows.write.parquet(run.draft.path)
         else:
             arranged = calendar.arrange(rows) if regroup else rows.withColumns(calendar.columns())
-            arranged.write.parquet(run.draft.path, partitionBy=[*calendar.levels, *calendar.subfolders])
+            writer = arranged.write.partitionBy(*calendar.levels, *calendar.subfolders)
+            writer.parquet(run.draft.path, compression="zstd")
             if strays := sorted(kept.intersection(run.draft.glob(calendar.period(*"*" * len(calendar.levels))))):
                 raise ValueError(f"rows lie in periods of {self.path} that are not being replaced: {strays}")
         layout, written = calendar and astuple(calendar), run.draft.glob(_file_pattern(calendar))

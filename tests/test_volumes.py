@@ -1,13 +1,42 @@
 """How much the jobs shuffle, sort and store. The flights here are made up for the tests."""
 
 import re
+from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airledger.analytics import timetables, travellers
+from airledger.cleaning.flights import clean_flights
+from airledger.plans.catalog import JOBS
 from airledger.plans.layers import Layers
-from tests.checks import assert_same_rows, plan_of, settings, stated
+from tests.checks import assert_same_rows, plan_of, rows_of, settings, stated
+from tests.tables import frame, report
+
+
+@contextmanager
+def plans_of_writes(name):
+    """Collect the plan of every write to a path that holds a name."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, **options):
+        if name in path:
+            plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noted):
+        yield plans
+
+
+def flight_shuffles(plan):
+    return len(re.findall(r"Exchange \w+partitioning\([^\n]*(?:FlightDate|Year|flight_id)#", plan))
+
+
+def shuffles_per_write(spark, data_dir, job, dataset):
+    with plans_of_writes(f"/{dataset}/") as plans:
+        assert_same_rows(JOBS[job](spark, data_dir), stated(job, data_dir))
+    return list(map(flight_shuffles, plans))
 
 
 @pytest.mark.parametrize("max_tile_flights", [travellers.MAX_TILE_FLIGHTS, 40])
@@ -23,3 +52,15 @@ def test_transfer_events_are_sorted_once_and_may_straddle_batches(spark, awkward
     assert len(re.findall(r"Sort \[[^\n]*block#", plan_of(result))) == 1
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_same_rows(result, stated("missed_connections", awkward_dir))
+
+
+def test_monthly_flights_are_shuffled_once(spark, awkward_dir):
+    assert shuffles_per_write(spark, awkward_dir, "publish_flights_by_month", "flights_by_month") == [1]
+
+
+def test_a_crowded_flight_is_reduced_before_it_is_dealt_out_by_date(spark):
+    copies = frame(spark, "raw_flights", [report(TailNum="T2")]).crossJoin(spark.range(30_000)).drop("id")
+    raw = copies.union(frame(spark, "raw_flights", [report(), report(FlightNum=2, TailNum="T3")]))
+    flights = clean_flights(raw, by_date=True)
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(flights))
+    assert rows_of(flights, "FlightNumber", "TailNum") == [(1, "T1"), (2, "T3")]
