@@ -1,7 +1,9 @@
 """A Spark session tuned for these jobs. The library gives the same results in any other session."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,6 +31,10 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# For each session and setting that is overridden: how many blocks rely on that, and the value to go back to.
+_overrides: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_overrides_lock = Lock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -42,3 +48,21 @@ def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in started]
+
+
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change a setting that affects no result. Where such blocks run side by side, the last to end restores it."""
+    with _overrides_lock:
+        blocks, original = _overrides.get((spark, name), (0, spark.conf.get(name)))
+        spark.conf.set(name, value)
+        _overrides[spark, name] = blocks + 1, original
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            blocks, original = _overrides.pop((spark, name))
+            if blocks > 1:
+                _overrides[spark, name] = blocks - 1, original
+            else:
+                spark.conf.set(name, original)

@@ -10,12 +10,18 @@ from pyspark.sql.types import StructType
 
 from airledger.functions.clock import date_between
 from airledger.operators.columns import quoted
+from airledger.session import overridden
 from airledger.sources.files import escape_glob
 from airledger.sources.versions import Versions
 
 _LEVELS = {"Year": F.year, "Month": F.month, "Day": F.dayofmonth}
 DATA_FILES = "part-*.parquet"
 
+# What an open file may buffer, and the smallest part of a file that a task can read.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+# Up to so many periods, a task writes each row straight to its file. Beyond that, Spark sorts the rest by period.
+_OPEN_FILES = 32
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -63,6 +69,13 @@ class Calendar:
         """Like `arrange`, but with the rows' own columns."""
         return self.arrange(rows).drop(*self.levels)
 
+    def write(self, rows: DataFrame, path: str, regroup: bool) -> None:
+        """Write rows into the folders of their periods, under a new path."""
+        arranged = self.arrange(rows) if regroup else rows.withColumns(self.columns())
+        writer = arranged.write.partitionBy(*self.levels, *self.subfolders)
+        with overridden(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 0 if self.order else _OPEN_FILES):
+            writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
+
 
 BY_MONTH = Calendar("FlightDate", ("Year", "Month"))
 BY_DAY = Calendar("FlightDate", ("Year", "Month", "Day"))
@@ -176,9 +189,7 @@ class Dataset:
         if calendar is None:
             rows.write.parquet(run.draft.path)
         else:
-            arranged = calendar.arrange(rows) if regroup else rows.withColumns(calendar.columns())
-            writer = arranged.write.partitionBy(*calendar.levels, *calendar.subfolders)
-            writer.parquet(run.draft.path, compression="zstd")
+            calendar.write(rows, run.draft.path, regroup)
             if strays := sorted(kept.intersection(run.draft.glob(calendar.period(*"*" * len(calendar.levels))))):
                 raise ValueError(f"rows lie in periods of {self.path} that are not being replaced: {strays}")
         layout, written = calendar and astuple(calendar), run.draft.glob(_file_pattern(calendar))

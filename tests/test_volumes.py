@@ -11,6 +11,7 @@ from airledger.analytics import timetables, travellers
 from airledger.cleaning.flights import clean_flights
 from airledger.plans.catalog import JOBS
 from airledger.plans.layers import Layers
+from airledger.sources.datasets import BY_MONTH, Dataset
 from tests.checks import assert_same_rows, plan_of, rows_of, settings, stated
 from tests.tables import frame, report
 
@@ -64,3 +65,18 @@ def test_a_crowded_flight_is_reduced_before_it_is_dealt_out_by_date(spark):
     flights = clean_flights(raw, by_date=True)
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(flights))
     assert rows_of(flights, "FlightNumber", "TailNum") == [(1, "T1"), (2, "T3")]
+
+
+def test_periods_are_written_without_a_sort(spark, tmp_path):
+    setting, write, during = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(setting)
+    rows = spark.range(2000, numPartitions=1).selectExpr("id", "date_from_unix_date(int(id * 31 % 2000)) AS FlightDate")
+
+    def noted(*arguments, **options):
+        during.append(int(spark.conf.get(setting)))
+        write(*arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noted):
+        stored = Dataset(spark, tmp_path, BY_MONTH).publish(rows, regroup=False)
+    assert during[0] > 12 and spark.conf.get(setting) == before
+    assert rows_of(stored.read()) == rows_of(rows) and len(stored.periods()) > during[0]
