@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger import __version__
 from airledger.cleaning import airports, carriers, flights, planes
-from airledger.cleaning.enrich import Dimensions, enrich_flights
+from airledger.cleaning.enrich import Dimensions, enrich_by_period
 from airledger.functions.clock import micros_to_date
 from airledger.operators.columns import column, refuse_faults, stack
 from airledger.schema import FLIGHT_KEY
@@ -90,17 +90,18 @@ def _build_clean_flights(dataset: Dataset, inputs: list, raw: DataFrame) -> None
     if notes.items() <= dataset.notes().items():
         logger.info("%s is up to date", dataset.path)
         return
+    clean = partial(flights.clean_flights, by_date=True)
     if not dataset.exists():
         # With nothing to compare them to, the cleaning need not wait for the digests.
-        steps = [lambda: dataset.publish(flights.clean_flights(raw), notes), lambda: _month_digests(raw)]
+        steps = [lambda: dataset.publish(clean(raw), notes, regroup=False), lambda: _month_digests(raw)]
         dataset.annotate({"months": side_by_side(dataset.spark, lambda step: step(), steps)[1]})
         return
     notes["months"] = _month_digests(raw)
     if (changed := _changed_months(dataset, notes, same=["built_by", "layout"])) is None:
-        dataset.publish(flights.clean_flights(raw), notes)
+        dataset.publish(clean(raw), notes, regroup=False)
     else:
         wanted = _raw_month(raw).isin([year * 12 + month - 1 for year, month in map(BY_MONTH.position, changed)])
-        dataset.replace_periods(flights.clean_flights(raw.where(wanted)), changed, notes)
+        dataset.replace_periods(clean(raw.where(wanted)), changed, notes, regroup=False)
 
 
 def _build_enriched(datasets: dict[str, Dataset], dimensions: Dimensions) -> None:
@@ -112,10 +113,11 @@ def _build_enriched(datasets: dict[str, Dataset], dimensions: Dimensions) -> Non
         return
     notes = clean.notes() | notes | {"dimensions": versions | {"clean_flights": None}}
     changed = _changed_months(enriched, notes, same=["built_by", "layout", "dimensions", "has_own_carriers"])
+    rows = enrich_by_period(clean.read(changed), dimensions, BY_MONTH)
     if changed is None:
-        enriched.publish(enrich_flights(clean.read(), dimensions), notes, regroup=not dimensions.fit_broadcasts())
+        enriched.publish(rows, notes, regroup=False)
     else:
-        enriched.replace_periods(enrich_flights(clean.read(changed), dimensions), changed, notes)
+        enriched.replace_periods(rows, changed, notes, regroup=False)
 
 
 def build(spark: SparkSession, data_dir: str, output_dir: str, as_of: date | None = None) -> DataFrame:
@@ -153,7 +155,9 @@ def _row_counts(inputs: dict[str, DataFrame], outputs: dict[str, DataFrame]) ->
     parts = []
     for name, key in KEYS.items():
         label = F.lit(name).alias("dataset")
-        per_key = outputs[name].groupBy(*key).count()
+        keys = outputs[name].select(*key)
+        # Flight keys hardly repeat, so counting them before the shuffle would save nothing and spill.
+        per_key = (keys.repartitionByRange(*key) if key == FLIGHT_KEY else keys).groupBy(*key).count()
         parts.append(inputs[name].agg(label, F.count("*").alias("rows_in")))
         parts.append(per_key.agg(label, F.sum("count").alias("rows_out"), F.count("*").alias("distinct_keys")))
     totals = [F.sum(F.zeroifnull(name)).alias(name) for name in ("rows_in", "rows_out", "distinct_keys")]

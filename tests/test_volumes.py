@@ -80,3 +80,7 @@ def test_periods_are_written_without_a_sort(spark, tmp_path):
         stored = Dataset(spark, tmp_path, BY_MONTH).publish(rows, regroup=False)
     assert during[0] > 12 and spark.conf.get(setting) == before
     assert rows_of(stored.read()) == rows_of(rows) and len(stored.periods()) > during[0]
+
+
+def test_a_build_shuffles_whole_flights_once(spark, awkward_dir):
+    assert shuffles_per_write(spark, awkward_dir, "medallion_build", "clean_flights") == [1]
