@@ -12,8 +12,10 @@ from airledger.analytics.common import flight_span
 from airledger.cleaning.enrich import AIRCRAFT, CARRIER, DEST, LINKS, ORIGIN, Dimensions, Link
 from airledger.functions.clock import date_literal
 from airledger.operators.columns import select_existing, stack
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import broadcast_if_small, hinted
+from airledger.operators.sizing import fits_broadcast
 from airledger.schema import FLIGHT_COLUMNS, FLIGHT_KEY
+from airledger.sources.datasets import Calendar
 from airledger.sources.scratch import staged
 
 LINK_KEY = ["link", "object_key"]
@@ -120,17 +122,20 @@ def link_targets(dimensions: Dimensions, links: Collection[Link] = LINKS.values(
     )
 
 
-def resolved_links(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
+def resolved_links(flights: DataFrame, dimensions: Dimensions, calendar: Calendar | None = None) -> DataFrame:
     """The links of stored flights with a ``flight_id`` that do reach an object.
 
-    Aircraft are checked apart. If the register is too large to broadcast, only their links are shuffled.
+    Aircraft are checked apart. If the register is too large to broadcast, only their links are
+    shuffled, and then brought together again by the periods of ``calendar``.
     """
-    return stack(
-        link_codes(flights, ["flight_id", *select_existing(flights, LINKED_COLUMNS).columns], links).join(
-            broadcast_if_small(link_targets(dimensions, links)), LINK_KEY, "left_semi"
-        )
-        for links in ([CARRIER, ORIGIN, DEST], [AIRCRAFT])
-    )
+
+    def resolve(links: list[Link]) -> DataFrame:
+        codes = link_codes(flights, ["flight_id", *select_existing(flights, LINKED_COLUMNS).columns], links)
+        fits = fits_broadcast(targets := link_targets(dimensions, links))
+        found = codes.join(hinted(targets, fits), LINK_KEY, "left_semi")
+        return calendar.regroup(found) if calendar and not fits else found
+
+    return stack(map(resolve, ([CARRIER, ORIGIN, DEST], [AIRCRAFT])))
 
 
 def _hops(path: Sequence[str]) -> list[tuple[Link, Link]]:

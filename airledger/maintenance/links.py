@@ -16,7 +16,7 @@ from airledger.sources.scratch import staged
 
 OBJECT_LINKS = "object_links"
 
-# A lookup opens the folders of one kind of link, and there skips the files and pages of other objects.
+# A lookup opens the folders of one kind of link, and there skips the pages of other objects.
 _BY_OBJECT = Calendar("FlightDate", BY_MONTH.levels, subfolders=("link",), order=("object_key", "flight_id"))
 
 
@@ -38,11 +38,15 @@ class LinkedObjects:
         return Dimensions(*[dataset.read() for dataset in self._others])
 
     def publish(self, flights: DataFrame, dimensions: Dimensions, notes: dict) -> "LinkedObjects":
-        """Replace all objects and links by those of the clean tables."""
+        """Replace all objects and links by those of the clean tables. The flights should lie together by month.
+
+        The links are made and sorted where the stored flights lie, without a shuffle.
+        """
         unique = dimensions.as_objects()
         tables = [_as_objects(flights), unique.airports, unique.carriers, unique.planes]
-        side_by_side(self.spark, lambda pair: Dataset.publish(*pair), zip([self.flights, *self._others], tables))
-        self.links.publish(resolved_links(self.flights.read(), self.dimensions()), notes)
+        pairs = zip([self.flights, *self._others], tables)
+        side_by_side(self.spark, lambda pair: Dataset.publish(*pair, regroup=False), pairs)
+        self.links.publish(resolved_links(self.flights.read(), self.dimensions(), _BY_OBJECT), notes, regroup=False)
         return self
 
     def refresh(self, raw_updates: DataFrame) -> DataFrame:

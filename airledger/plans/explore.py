@@ -133,7 +133,7 @@ def flight_object_view(
 
 def _publish_objects(layers: Layers, output_dir: str | None) -> LinkedObjects:
     notes, folder = layers.provenance(), Outputs(layers.spark, output_dir).path
-    return LinkedObjects(layers.spark, folder).publish(layers.flights(), layers.dimensions(), notes)
+    return LinkedObjects(layers.spark, folder).publish(layers.flights_by_month(), layers.dimensions(), notes)
 
 
 def publish_object_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ _LEVELS = {"Year": F.year, "Month": F.month, "Day": F.dayofmonth}
 DATA_FILES = "part-*.parquet"
 
 # What an open file may buffer, and the smallest part of a file that a task can read.
-ROW_GROUP_BYTES = 16 * 1024 * 1024
+ROW_GROUP_BYTES = 8 * 1024 * 1024
 # Up to so many periods, a task writes each row straight to its file. Beyond that, Spark sorts the rest by period.
 _OPEN_FILES = 32
 
@@ -27,7 +27,7 @@ _OPEN_FILES = 32
 class Calendar:
     """A split of rows into periods by a date column. A period is named like its folder: ``Year=2024/Month=3``.
 
-    A period may be split further into ``subfolders`` by some columns, and be kept in an ``order``.
+    A period may be split further into ``subfolders`` by some columns, and each file be kept in an ``order``.
     """
 
     date_column: str
@@ -62,7 +62,7 @@ class Calendar:
         """Add the levels and shuffle for writing: a small period gets one task, a large one as many as it needs."""
         rows, keys = rows.withColumns(self.columns()), (*self.levels, *self.subfolders, *self.order)
         if self.order:
-            return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            return rows.repartitionByRange(*keys)
         return rows.hint("rebalance", *keys)
 
     def regroup(self, rows: DataFrame) -> DataFrame:
@@ -72,8 +72,14 @@ class Calendar:
     def write(self, rows: DataFrame, path: str, regroup: bool) -> None:
         """Write rows into the folders of their periods, under a new path."""
         arranged = self.arrange(rows) if regroup else rows.withColumns(self.columns())
+        if self.order:
+            arranged = arranged.sortWithinPartitions(*self.levels, *self.subfolders, *self.order)
+            # Rows take dozens of times their stored size while they are sorted, so each task reads little.
+            setting = "spark.sql.files.maxPartitionBytes", ROW_GROUP_BYTES
+        else:
+            setting = "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES
         writer = arranged.write.partitionBy(*self.levels, *self.subfolders)
-        with overridden(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 0 if self.order else _OPEN_FILES):
+        with overridden(rows.sparkSession, *setting):
             writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
 
 

@@ -4,6 +4,7 @@ import re
 from contextlib import contextmanager
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -84,3 +85,12 @@ def test_periods_are_written_without_a_sort(spark, tmp_path):
 
 def test_a_build_shuffles_whole_flights_once(spark, awkward_dir):
     assert shuffles_per_write(spark, awkward_dir, "medallion_build", "clean_flights") == [1]
+
+
+def test_links_are_sorted_where_the_flights_lie(spark, awkward_dir, tmp_path):
+    with plans_of_writes("/object_links/") as plans:
+        JOBS["publish_object_links"](spark, awkward_dir, tmp_path)
+    assert list(map(flight_shuffles, plans)) == [0]
+    files = tmp_path.glob("object_links/Year=*/*/*/*.parquet")
+    keys = [pq.ParquetFile(path).read(["object_key"])["object_key"].to_pylist() for path in files]
+    assert keys and all(stored == sorted(stored) for stored in keys)
