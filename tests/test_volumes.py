@@ -94,3 +94,7 @@ def test_links_are_sorted_where_the_flights_lie(spark, awkward_dir, tmp_path):
     files = tmp_path.glob("object_links/Year=*/*/*/*.parquet")
     keys = [pq.ParquetFile(path).read(["object_key"])["object_key"].to_pylist() for path in files]
     assert keys and all(stored == sorted(stored) for stored in keys)
+
+
+def test_a_traversal_publishes_its_flights_in_one_shuffle(spark, awkward_dir):
+    assert shuffles_per_write(spark, awkward_dir, "traverse_stored_links", "flight_objects") == [1]
