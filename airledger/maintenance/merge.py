@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.columns import select_existing, stack
-from airledger.operators.joins import join_null_safe
+from airledger.operators.joins import join_null_safe, split_by_keys
 from airledger.operators.sizing import fits_broadcast
 from airledger.sources.datasets import Dataset
 
@@ -24,9 +24,9 @@ def merge_into(dataset: Dataset, arrivals: DataFrame, key: Sequence[str] | None,
     ``combine`` must treat each key on its own. If it also ignores order and repeats, as a minimum
     or a distinct does, then so does the merge: arrivals may come in any batches, and more than once.
 
-    Name the ``key`` only if ``combine`` gives stored rows back unchanged. The rows of all other keys
-    can then go from their old files to their new ones without a shuffle, while the arriving keys
-    are few enough to broadcast. With ``None``, the touched periods are always combined whole.
+    Name the ``key`` only if ``combine`` gives stored rows back unchanged. The rows of other keys
+    can then go from their old files to their new ones without a shuffle, but for the few that
+    `split_by_keys` cannot tell apart. With ``None``, the touched periods are always combined whole.
     """
     if not dataset.exists():
         return dataset.publish(combine(arrivals)).periods()
@@ -38,8 +38,9 @@ def merge_into(dataset: Dataset, arrivals: DataFrame, key: Sequence[str] | None,
         return dataset.calendar.regroup(combine(stack([arrivals, select_existing(old, arrivals.columns)])))
 
     stored = dataset.read(periods)
-    if key and fits_broadcast(keys := arrivals.select(*key)):
-        rows = merged_with(_split(stored, keys, "semi")).unionByName(_split(stored, keys, "anti"))
+    if key:
+        touched, untouched = split_by_keys(stored, arrivals.select(*key))
+        rows = merged_with(touched).unionByName(untouched)
     else:
         rows = merged_with(stored)
     dataset.replace_periods(rows, periods, regroup=False)

@@ -45,11 +45,14 @@ def is_based_on(target: Dataset, version: str | None) -> bool:
     return target.exists() and target.notes()["based_on"] == version
 
 
-def rebase(target: Dataset, flights: DataFrame, version: str | None) -> None:
-    """Start a merge target from a version of the clean flights, keeping the messages that it has taken in."""
+def rebase(target: Dataset, flights: DataFrame, version: str | None, regroup: bool = True) -> None:
+    """Start a merge target from a version of the clean flights, keeping the messages that it has taken in.
+
+    Flights that already lie together by period need no ``regroup``.
+    """
     if target.exists():
-        flights = _overruled(flights, target.read().where(F.isnotnull(MESSAGE_ID)))
-    target.publish(as_updatable(flights), {"based_on": version})
+        flights, regroup = _overruled(flights, target.read().where(F.isnotnull(MESSAGE_ID))), True
+    target.publish(as_updatable(flights), {"based_on": version}, regroup)
 
 
 def upsert_flights(target: Dataset, raw_updates: DataFrame) -> set[str]:

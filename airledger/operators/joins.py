@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.columns import quoted
-from airledger.operators.sizing import fits_broadcast
+from airledger.operators.sizing import broadcast_limit, fits_broadcast
+
+# A row of a Bloom filter in a broadcast, with room to spare.
+_FILTER_ROW_BYTES = 128
 
 
 def splittable(summary: DataFrame) -> DataFrame:
@@ -46,3 +49,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     renamed = {name: f"_right_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and those that surely don't. Null equals null, and no row is shuffled.
+
+    Keys that are too many to broadcast are folded into a Bloom filter that is not: a table of
+    64-bit words, in which each key sets three bits of one word. Some other rows then pass too.
+    """
+    if fits_broadcast(keys):
+        return tuple(join_null_safe(rows, F.broadcast(keys), keys.columns, how) for how in ("semi", "anti"))
+    digest = f"xxhash64({', '.join(map(quoted, keys.columns))})"
+    word = f"pmod(shiftright({digest}, 18), {max(broadcast_limit(rows.sparkSession) // _FILTER_ROW_BYTES, 1)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    alike = keys.select(*[F.col(quoted(name)).cast(rows.schema[name].dataType).alias(name) for name in keys.columns])
+    words = alike.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"_word = {word} AND (_bits | {bits}) = _bits")
+    return tuple(rows.join(F.broadcast(words), passes, how) for how in ("semi", "anti"))

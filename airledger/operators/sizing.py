@@ -1,6 +1,6 @@
 """The size check that precedes every broadcast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators.columns import quoted
 
@@ -13,6 +13,11 @@ _FIELD_BYTES = 8
 _ENTRY_BYTES = 32
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes a broadcast table may take in memory."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of scalars and lists of numbers stays under the limit as a hash table in memory.
 
@@ -20,7 +25,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     compressed file sizes, so it would miss a table of many copies or of long, similar texts, and
     refuse a short selection from a large table.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(table.sparkSession)
     fixed = f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)}L"
     texts = [f"zeroifnull(octet_length({quoted(name)}))" for name, kind in table.dtypes if kind in ("string", "binary")]
     lists = [name for name, kind in table.dtypes if kind.startswith(("array", "map"))]

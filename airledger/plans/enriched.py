@@ -81,7 +81,7 @@ def upsert_flight_updates(spark: SparkSession, data_dir: str, output_dir: str |
     clean, target = outputs.dataset("clean_flights"), outputs.dataset(CURRENT, BY_MONTH)
     version = clean.version()
     if not updates.is_based_on(target, version):
-        updates.rebase(target, clean.read() if version else layers.flights(), version)
+        updates.rebase(target, clean.read() if version else layers.flights_by_month(), version, regroup=bool(version))
     updates.upsert_flights(target, layers.raw("raw_flight_updates"))
     return target.read()
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrameWriter
 
 from airledger.analytics import timetables, travellers
 from airledger.cleaning.flights import clean_flights
+from airledger.operators.joins import split_by_keys
+from airledger.operators.sizing import BROADCAST_LIMIT_SETTING
 from airledger.plans.catalog import JOBS
 from airledger.plans.layers import Layers
 from airledger.sources.datasets import BY_MONTH, Dataset
@@ -98,3 +100,20 @@ def test_links_are_sorted_where_the_flights_lie(spark, awkward_dir, tmp_path):
 
 def test_a_traversal_publishes_its_flights_in_one_shuffle(spark, awkward_dir):
     assert shuffles_per_write(spark, awkward_dir, "traverse_stored_links", "flight_objects") == [1]
+
+
+def test_a_filter_of_many_keys_loses_none_and_passes_few_others(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS k", "nullif(string(id % 3), '0') AS code")
+    keys = rows.where("k IS NULL OR k % 20 = 0").selectExpr("int(k) AS k", "code")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "40000"}):
+        passed, others = (set(rows_of(part)) for part in split_by_keys(rows, keys))
+    assert set(rows_of(keys)) <= passed and len(passed) < 1500
+    assert not passed & others and len(passed | others) == 20_000
+
+
+def test_many_messages_leave_the_other_flights_where_they_lie(spark, awkward_dir):
+    name = "upsert_flight_updates"
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "2000"}), plans_of_writes("/current_flights/") as plans:
+        assert_same_rows(JOBS[name](spark, awkward_dir), stated(name, awkward_dir))
+    assert flight_shuffles(plans[0]) == 1
+    assert re.search(r"\n   \+- BroadcastHashJoin[^\n]*LeftAnti", plans[1])
