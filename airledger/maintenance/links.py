@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.analytics.objects import LINK_KEY, flight_id, resolved_links
+from airledger.analytics.objects import flight_id, resolved_links
 from airledger.cleaning.enrich import Dimensions
 from airledger.maintenance.merge import merge_into
 from airledger.maintenance.updates import as_updatable, newest_per_flight, valid_messages
 from airledger.operators.columns import stack
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import split_by_keys
 from airledger.schema import FLIGHT_KEY, MESSAGE_ID
 from airledger.session import side_by_side
 from airledger.sources.datasets import BY_MONTH, Calendar, Dataset
@@ -52,22 +52,21 @@ class LinkedObjects:
     def refresh(self, raw_updates: DataFrame) -> DataFrame:
         """Merge status messages into the flights, link their months anew, and return the links that changed."""
         periods = merge_into(self.flights, _as_objects(valid_messages(raw_updates)), FLIGHT_KEY, newest_per_flight)
-        flights = self.flights.read(periods)
-        links = resolved_links(flights, self.dimensions())
-        messaged = flights.where(F.isnotnull(MESSAGE_ID)).select("flight_id", MESSAGE_ID)
-        changes = staged(_link_changes(self.links.read(periods), links, messaged), "link-changes")
+        flights, dimensions = self.flights.read(periods), self.dimensions()
+        messaged = flights.where(F.isnotnull(MESSAGE_ID))
+        before, _ = split_by_keys(self.links.read(periods), messaged.select("flight_id"))
+        changes = staged(_link_changes(before, resolved_links(messaged, dimensions), messaged), "link-changes")
         if periods:
-            self.links.replace_periods(links, periods, {"has_updates": True})
+            links = resolved_links(flights, dimensions, _BY_OBJECT)
+            self.links.replace_periods(links, periods, {"has_updates": True}, regroup=False)
         return changes
 
 
 def _link_changes(before: DataFrame, after: DataFrame, messaged: DataFrame) -> DataFrame:
+    """How the links of the ``messaged`` flights differ. Links of other flights are ignored."""
     sides = {"old_key": before, "new_key": after}
-    both = stack(
-        links.select("flight_id", *FLIGHT_KEY, *LINK_KEY).withColumnRenamed("object_key", side)
-        for side, links in sides.items()
-    )
-    per_link = both.join(broadcast_if_small(messaged), "flight_id").groupBy(*FLIGHT_KEY, "link", MESSAGE_ID)
+    both = stack(links.select("flight_id", "link", F.col("object_key").alias(side)) for side, links in sides.items())
+    per_link = both.repartition("flight_id").groupBy("flight_id", "link")
     changed = per_link.agg(*[F.max(side).alias(side) for side in sides]).where("NOT (old_key <=> new_key)")
     change = F.when(F.isnull("old_key"), "added").when(F.isnull("new_key"), "removed").otherwise("moved")
-    return changed.select(*FLIGHT_KEY, "link", change.alias("change"), *sides, MESSAGE_ID)
+    return changed.join(messaged, "flight_id").select(*FLIGHT_KEY, "link", change.alias("change"), *sides, MESSAGE_ID)

@@ -117,3 +117,10 @@ def test_many_messages_leave_the_other_flights_where_they_lie(spark, awkward_dir
         assert_same_rows(JOBS[name](spark, awkward_dir), stated(name, awkward_dir))
     assert flight_shuffles(plans[0]) == 1
     assert re.search(r"\n   \+- BroadcastHashJoin[^\n]*LeftAnti", plans[1])
+
+
+def test_only_the_links_of_flights_with_messages_are_compared(spark, awkward_dir):
+    name = "refresh_object_links"
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "4000"}), plans_of_writes("/link-changes-") as plans:
+        assert shuffles_per_write(spark, awkward_dir, name, "object_links") == [0, 0]
+    assert re.search(r"BroadcastHashJoin[^\n]*flight_id[^\n]*LeftSemi", plans[0])
