@@ -6,13 +6,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.cleaning.enrich import CARRIER, Dimensions, enrich_flights
-from airledger.cleaning.flights import layout_faults, per_flight, standardize_flights
+from airledger.cleaning.enrich import CARRIER, Dimensions, enrich_by_period, enrich_flights
+from airledger.cleaning.flights import first_per_flight, layout_faults, standardize_flights
 from airledger.functions.clock import date_between
 from airledger.maintenance.merge import merge_into
 from airledger.operators.columns import add_missing, missing_columns, refuse_faults, stamp
 from airledger.operators.joins import broadcast_if_small, join_null_safe
-from airledger.operators.ranking import first_per_key
 from airledger.schema import FLIGHT_COLUMNS, FLIGHT_KEY, MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_TIME, OPTIONAL_FACTS
 from airledger.sources.datasets import Dataset
 from airledger.sources.scratch import staged
@@ -29,9 +28,9 @@ def valid_messages(raw_updates: DataFrame) -> DataFrame:
     return as_updatable(standardize_flights(raw_updates))
 
 
-def newest_per_flight(records: DataFrame) -> DataFrame:
+def newest_per_flight(records: DataFrame, by_date: bool = False) -> DataFrame:
     """Each flight's newest record, by time and then id. Any message beats a row that came from none."""
-    return first_per_key(records, per_flight(), [F.desc_nulls_last(MESSAGE_TIME), F.desc_nulls_last(MESSAGE_ID)])
+    return first_per_flight(records, [F.desc_nulls_last(MESSAGE_TIME), F.desc_nulls_last(MESSAGE_ID)], by_date)
 
 
 def _overruled(flights: DataFrame, newest: DataFrame) -> DataFrame:
@@ -89,9 +88,10 @@ def refresh_periods(enriched: Dataset, applied: Dataset, raw_updates: DataFrame,
     Every flight of a touched period is enriched anew, with or without a message.
     """
     if periods := upsert_flights(applied, raw_updates):
-        current = newest_per_flight(as_updatable(enriched.read(periods)).unionByName(applied.read(periods)))
-        rows = enrich_flights(current, _dimensions_of(enriched, dimensions))
-        enriched.replace_periods(rows, periods, {"has_updates": True})
+        records = as_updatable(enriched.read(periods)).unionByName(applied.read(periods))
+        current = newest_per_flight(records, by_date=True)
+        rows = enrich_by_period(current, _dimensions_of(enriched, dimensions), enriched.calendar)
+        enriched.replace_periods(rows, periods, {"has_updates": True}, regroup=False)
     return periods
 
 

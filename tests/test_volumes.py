@@ -124,3 +124,7 @@ def test_only_the_links_of_flights_with_messages_are_compared(spark, awkward_dir
     with settings(spark, {BROADCAST_LIMIT_SETTING: "4000"}), plans_of_writes("/link-changes-") as plans:
         assert shuffles_per_write(spark, awkward_dir, name, "object_links") == [0, 0]
     assert re.search(r"BroadcastHashJoin[^\n]*flight_id[^\n]*LeftSemi", plans[0])
+
+
+def test_refreshed_months_are_shuffled_once(spark, awkward_dir):
+    assert shuffles_per_write(spark, awkward_dir, "refresh_enriched_months", "flights_by_month") == [1, 1]
