@@ -18,7 +18,9 @@ def _split(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return join_null_safe(rows, F.broadcast(keys), keys.columns, how)
 
 
-def merge_into(dataset: Dataset, arrivals: DataFrame, key: Sequence[str] | None, combine: Transform) -> set[str]:
+def merge_into(
+    dataset: Dataset, arrivals: DataFrame, key: Sequence[str] | None, combine: Transform, regroup: bool = True
+) -> set[str]:
     """Store ``combine`` of the old and new rows of each key that has arrivals; return the periods rewritten.
 
     ``combine`` must treat each key on its own. If it also ignores order and repeats, as a minimum
@@ -27,15 +29,17 @@ def merge_into(dataset: Dataset, arrivals: DataFrame, key: Sequence[str] | None,
     Name the ``key`` only if ``combine`` gives stored rows back unchanged. The rows of other keys
     can then go from their old files to their new ones without a shuffle, but for the few that
     `split_by_keys` cannot tell apart. With ``None``, the touched periods are always combined whole.
+    If ``combine`` leaves its rows together by period, they need no ``regroup``.
     """
     if not dataset.exists():
-        return dataset.publish(combine(arrivals)).periods()
+        return dataset.publish(combine(arrivals), regroup=regroup).periods()
     periods = dataset.calendar.periods_in(arrivals)
     if not periods:
         return periods
 
     def merged_with(old: DataFrame) -> DataFrame:
-        return dataset.calendar.regroup(combine(stack([arrivals, select_existing(old, arrivals.columns)])))
+        merged = combine(stack([arrivals, select_existing(old, arrivals.columns)]))
+        return dataset.calendar.regroup(merged) if regroup else merged
 
     stored = dataset.read(periods)
     if key:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.analytics.common import flight_status
-from airledger.cleaning.enrich import Dimensions, enrich_flights
+from airledger.cleaning.enrich import Dimensions, enrich_by_period
 from airledger.cleaning.flights import per_flight, place_times, survivors, valid_reports
 from airledger.functions.clock import HOUR, add_seconds
 from airledger.maintenance.merge import derive_periods, merge_into
@@ -31,8 +31,10 @@ class EnrichedFlights(LiveResult):
         self.dimensions = dimensions
 
     def apply(self, delivery: DataFrame) -> None:
-        reports = place_times(valid_reports(delivery))
-        merge_into(self._result(), reports, None, lambda known: enrich_flights(survivors(known), self.dimensions))
+        merge_into(self._result(), place_times(valid_reports(delivery)), None, self._enriched, regroup=False)
+
+    def _enriched(self, reports: DataFrame) -> DataFrame:
+        return enrich_by_period(survivors(reports, by_date=True), self.dimensions, self.calendar)
 
 
 class StatusBoard(LiveResult):

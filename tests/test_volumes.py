@@ -128,3 +128,7 @@ def test_only_the_links_of_flights_with_messages_are_compared(spark, awkward_dir
 
 def test_refreshed_months_are_shuffled_once(spark, awkward_dir):
     assert shuffles_per_write(spark, awkward_dir, "refresh_enriched_months", "flights_by_month") == [1, 1]
+
+
+def test_a_delivery_is_shuffled_once(spark, awkward_dir):
+    assert shuffles_per_write(spark, awkward_dir, "stream_flights_enriched", "live_flights_enriched") == [1]
