@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.cleaning.enrich import CARRIER, Dimensions, enrich_by_period, enrich_flights
+from airledger.cleaning.enrich import CARRIER, Dimensions, enrich_by_period
 from airledger.cleaning.flights import first_per_flight, layout_faults, standardize_flights
 from airledger.functions.clock import date_between
 from airledger.maintenance.merge import merge_into
@@ -103,18 +103,22 @@ def rebuild_periods(
     first: date,
     last: date,
     notes: dict | None = None,
+    regroup: bool = True,
 ) -> None:
     """Build the periods from ``first`` to ``last`` anew from clean flights and the messages ``applied`` so far.
 
-    The dates must be the first day of a period and the last day of one.
+    The dates must be the first day of a period and the last day of one. Flights that already lie
+    together by period need no ``regroup``.
     """
     periods, day = enriched.periods_between(first, last), timedelta(days=1)
     if cut := periods & (enriched.periods_between(None, first - day) | enriched.periods_between(last + day, None)):
         raise ValueError(f"{first} to {last} covers only part of {sorted(cut)}, whose other flights would be lost")
     current = flights.where(date_between(F.col("FlightDate"), first, last))
     if enriched.notes().get("has_updates") and applied.exists():
-        current = _overruled(current, applied.read_between(first, last))
-    enriched.replace_periods(enrich_flights(current, _dimensions_of(enriched, dimensions)), periods, notes)
+        current, regroup = _overruled(current, applied.read_between(first, last)), True
+    current = enriched.calendar.regroup(current) if regroup else current
+    rows = enrich_by_period(current, _dimensions_of(enriched, dimensions), enriched.calendar)
+    enriched.replace_periods(rows, periods, notes, regroup=False)
 
 
 def refresh_carrier_names(enriched: Dataset, carriers: DataFrame) -> DataFrame:

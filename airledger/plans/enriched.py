@@ -131,7 +131,8 @@ def rebuild_enriched_months(
     first, last = first_month.replace(day=1), last_month.replace(day=monthrange(last_month.year, last_month.month)[1])
     monthly, applied = _stored(layers, outputs), outputs.dataset(APPLIED, BY_MONTH)
     notes = {"built_from": layers.provenance()["built_from"]}
-    updates.rebuild_periods(monthly, applied, layers.flights(first, last), layers.dimensions(), first, last, notes)
+    flights = layers.flights_by_month(first, last)
+    updates.rebuild_periods(monthly, applied, flights, layers.dimensions(), first, last, notes, regroup=False)
     return _describe_months(monthly.read())
 
 

@@ -132,3 +132,7 @@ def test_refreshed_months_are_shuffled_once(spark, awkward_dir):
 
 def test_a_delivery_is_shuffled_once(spark, awkward_dir):
     assert shuffles_per_write(spark, awkward_dir, "stream_flights_enriched", "live_flights_enriched") == [1]
+
+
+def test_rebuilt_months_are_shuffled_once(spark, awkward_dir):
+    assert shuffles_per_write(spark, awkward_dir, "rebuild_enriched_months", "flights_by_month") == [1, 1]
