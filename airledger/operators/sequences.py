@@ -40,7 +40,8 @@ class Ordering:
         oversized = staged(sizes.where(F.col("count") > max_rows).select(*counted), "oversized-groups")
         if oversized.isEmpty():
             return [rows]
-        keys = broadcast_if_small(oversized)
+        # Both parts read the rows, and would each repeat the shuffles that lead to them.
+        rows, keys = staged(rows, "groups"), broadcast_if_small(oversized)
         ranges = join_null_safe(rows, keys, counted, "semi").repartitionByRange(*self.group, *self._sort_order())
         # Range bounds are sampled; writing the slices down fixes them for every later reader and retry.
         slices = staged(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")

@@ -73,16 +73,21 @@ class Layers:
         """The clean airports, carriers and aircraft."""
         return Dimensions(*side_by_side(self.spark, lambda read: read(), [self.airports, self.carriers, self.planes]))
 
-    def flights(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
-        """The clean flights, of all dates or of a range that is pushed into the scan."""
+    def flights(
+        self, first_date: date | None = None, last_date: date | None = None, by_date: bool = False
+    ) -> DataFrame:
+        """The clean flights, of all dates or of a range that is pushed into the scan.
+
+        Cleaning them ``by_date`` takes more scans, but shuffles less and sorts nothing before the shuffle.
+        """
         published = self._stored_flights(first_date, last_date)
-        return published or clean_flights(raw_between(self.raw("raw_flights"), first_date, last_date))
+        return published or clean_flights(raw_between(self.raw("raw_flights"), first_date, last_date), by_date=by_date)
 
     def flights_by_month(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
         """The same `flights` after one shuffle, lying so that they can be stored by month without another."""
         if published := self._stored_flights(first_date, last_date):
             return BY_MONTH.regroup(published)
-        return clean_flights(raw_between(self.raw("raw_flights"), first_date, last_date), by_date=True)
+        return self.flights(first_date, last_date, by_date=True)
 
     def selected(self, selection: Selection) -> DataFrame:
         """The clean flights that pass a user's filters."""

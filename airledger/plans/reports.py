@@ -133,13 +133,13 @@ def aircraft_operator_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the aircraft that the schedule parks at each airport, at the day's peak and overnight."""
     layers = Layers(spark, data_dir)
-    return rotations.aircraft_on_ground(layers.flights(), census=layers.tail_census())
+    return rotations.aircraft_on_ground(layers.flights(by_date=True), census=layers.tail_census())
 
 
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each aircraft's time on the ground, and expose overlaps and breaks in its rotation."""
     layers = Layers(spark, data_dir)
-    return rotations.aircraft_turnarounds(layers.flights(), census=layers.tail_census())
+    return rotations.aircraft_turnarounds(layers.flights(by_date=True), census=layers.tail_census())
 
 
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from airledger.analytics import timetables, travellers
+from airledger.analytics import rotations, timetables, travellers
 from airledger.cleaning.flights import clean_flights
 from airledger.operators.joins import split_by_keys
 from airledger.operators.sizing import BROADCAST_LIMIT_SETTING
@@ -136,3 +136,10 @@ def test_a_delivery_is_shuffled_once(spark, awkward_dir):
 
 def test_rebuilt_months_are_shuffled_once(spark, awkward_dir):
     assert shuffles_per_write(spark, awkward_dir, "rebuild_enriched_months", "flights_by_month") == [1, 1]
+
+
+def test_an_oversized_tail_does_not_have_the_flights_cleaned_twice(spark, awkward_dir):
+    layers = Layers(spark, awkward_dir)
+    with plans_of_writes("/") as plans:
+        result = rotations.aircraft_turnarounds(layers.flights(), 30, layers.tail_census())
+    assert sum("WindowGroupLimit" in plan for plan in [*plans, plan_of(result)]) == 1
