@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger.analytics.common import departure_second, is_late, landing_second
 from airledger.cleaning.rules import breaks
-from airledger.functions.clock import DAY, MINUTE, epoch_seconds
+from airledger.functions.clock import DAY, HOUR, MINUTE, epoch_seconds
 from airledger.functions.numbers import div_floor
 from airledger.functions.text import has_text
 from airledger.operators.columns import stack
@@ -94,6 +94,31 @@ def _ground_stays(flights: DataFrame) -> DataFrame:
     return legs.where(stays & has_text(F.col("Origin"))).select("Origin", "before.lands", "leaves")
 
 
+def _daily_balances(movements: DataFrame) -> DataFrame:
+    """Per airport and ``day``, the ``balance`` of its movements and the ``most_gained`` at any time since midnight.
+
+    Movements are shuffled once, by airport and hour, so a busy day is spread over tasks. Only the hours' sums go on.
+    """
+    within_hour = F.pmod("second", F.lit(HOUR))
+    timed = movements.withColumns({"hour": F.col("second") - within_hour, "second": within_hour})
+    instants = timed.repartition("airport", "hour").groupBy("airport", "hour", "second").sum("change")
+    gained = F.sum("sum(change)").over(Window.partitionBy("airport", "hour").orderBy("second"))
+    hours = (
+        instants.withColumn("gained", gained)
+        .groupBy("airport", "hour")
+        .agg(F.sum("sum(change)").alias("change"), F.max("gained").alias("gained"), F.min("second").alias("first"))
+        .selectExpr("airport", "change", "gained", "hour + least(first, 1) AS start")
+        .withColumn("day", F.date_from_unix_date(div_floor(F.col("start"), DAY).cast("int")))
+    )
+    earlier = F.sum("change").over(Window.partitionBy("airport", "day").orderBy("start")) - F.col("change")
+    at_midnight = F.when(F.min(F.pmod("start", F.lit(DAY))) > 0, 0)
+    return (
+        hours.withColumn("gained", earlier + F.col("gained"))
+        .groupBy("airport", "day")
+        .agg(F.sum("change").alias("balance"), F.greatest(F.max("gained"), at_midnight).alias("most_gained"))
+    )
+
+
 def _quiet_days(active: DataFrame, flights: DataFrame) -> DataFrame:
     """The feed's dates between an airport's ``active`` days, with the aircraft that were left there before."""
     flown = flights.select(F.col("FlightDate").alias("day"), F.lit(1).alias("flown"))
@@ -118,16 +143,7 @@ def aircraft_on_ground(
     legs = flights.select(*FLIGHT_KEY, "TailNum", "ScheduledDepTime", "ScheduledElapsedTime")
     stays = stack(map(_ground_stays, _ROTATION.split(legs, max_group_rows, census)))
     movements = stays.selectExpr("Origin AS airport", "stack(2, lands, 1, leaves, -1) AS (second, change)")
-    day = F.date_from_unix_date(div_floor(F.col("second"), DAY).cast("int"))
-    instants = movements.groupBy("airport", day.alias("day"), "second").agg(F.sum("change").alias("change"))
-
-    gained = F.sum("change").over(Window.partitionBy("airport", "day").orderBy("second"))
-    at_midnight = F.when(F.min(F.pmod("second", F.lit(DAY))) > 0, 0)
-    days = (
-        instants.withColumn("gained", gained)
-        .groupBy("airport", "day")
-        .agg(F.sum("change").alias("balance"), F.greatest(F.max("gained"), at_midnight).alias("most_gained"))
-    )
+    days = _daily_balances(movements)
     closing = F.sum("balance").over(Window.partitionBy("airport").orderBy("day"))
     peak = closing - F.col("balance") + F.col("most_gained")
     stands = days.select("airport", "day", peak.alias("peak_aircraft"), closing.alias("overnight_aircraft"))

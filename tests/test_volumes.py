@@ -143,3 +143,9 @@ def test_an_oversized_tail_does_not_have_the_flights_cleaned_twice(spark, awkwar
     with plans_of_writes("/") as plans:
         result = rotations.aircraft_turnarounds(layers.flights(), 30, layers.tail_census())
     assert sum("WindowGroupLimit" in plan for plan in [*plans, plan_of(result)]) == 1
+
+
+def test_movements_on_the_ground_are_shuffled_once_by_hour(spark, awkward_dir):
+    with plans_of_writes("/stands-") as plans:
+        assert_same_rows(JOBS["aircraft_on_ground"](spark, awkward_dir), stated("aircraft_on_ground", awkward_dir))
+    assert re.findall(r"Exchange hashpartitioning\(airport#\d+, ([a-z]+)", plans[0]) == ["day", "hour"]
