@@ -7,8 +7,6 @@ unclosed quote thus costs one line, and large files are split among tasks.
 
 import csv
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -64,13 +62,15 @@ def judge_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     * ``bad_shape``: misplaced quotes or a wrong number of fields;
     * ``bad_number``: a typed column holds other text, or a number too large for its type.
     """
-    split = lines.withColumn("_fields", _split_fields(F.col("line_text")))
-    contents = {name: _content(F.get("_fields", position)) for position, name in enumerate(layout)}
+    # Unquoting in one loop, not column by column, keeps the generated code short enough for the JVM to compile.
+    split = lines.withColumn("_fields", F.transform(_split_fields(F.col("line_text")), _content))
+    contents = {name: F.get("_fields", position) for position, name in enumerate(layout)}
     record = F.struct(*[_typed(contents[name], kind).alias(name) for name, kind in layout.items()])
     typed = [name for name, kind in layout.items() if kind != "string"]
     faults = [F.isnull(F.col("record")[name]) & ~contents[name].isin(MISSING_NUMBERS) for name in typed]
     misshapen = ~F.array_size("_fields").eqNullSafe(len(layout))
-    status = F.when(misshapen, BAD_SHAPE).when(reduce(or_, faults, F.lit(False)), BAD_NUMBER).otherwise(OK)
+    mistyped = F.exists(F.array(F.lit(False), *faults), lambda fault: fault)
+    status = F.when(misshapen, BAD_SHAPE).when(mistyped, BAD_NUMBER).otherwise(OK)
     judged = split.withColumn("record", record).withColumn("status", status)
     return judged.select(*lines.columns, "status", F.when(F.col("status") == OK, F.col("record")).alias("record"))
 

@@ -14,6 +14,8 @@ from airledger.operators.joins import split_by_keys
 from airledger.operators.sizing import BROADCAST_LIMIT_SETTING
 from airledger.plans.catalog import JOBS
 from airledger.plans.layers import Layers
+from airledger.schema import RAW_LAYOUTS
+from airledger.sources.csv_lines import judge_files
 from airledger.sources.datasets import BY_MONTH, Dataset
 from tests.checks import assert_same_rows, plan_of, rows_of, settings, stated
 from tests.tables import frame, report
@@ -116,7 +118,8 @@ def test_many_messages_leave_the_other_flights_where_they_lie(spark, awkward_dir
     with settings(spark, {BROADCAST_LIMIT_SETTING: "2000"}), plans_of_writes("/current_flights/") as plans:
         assert_same_rows(JOBS[name](spark, awkward_dir), stated(name, awkward_dir))
     assert flight_shuffles(plans[0]) == 1
-    assert re.search(r"\n   \+- BroadcastHashJoin[^\n]*LeftAnti", plans[1])
+    untouched = re.search(r"\n   \+- .*?FileScan", plans[1], re.DOTALL)[0]
+    assert re.search("BroadcastHashJoin.*_word.*LeftAnti", untouched) and "Exchange" not in untouched
 
 
 def test_only_the_links_of_flights_with_messages_are_compared(spark, awkward_dir):
@@ -149,3 +152,11 @@ def test_movements_on_the_ground_are_shuffled_once_by_hour(spark, awkward_dir):
     with plans_of_writes("/stands-") as plans:
         assert_same_rows(JOBS["aircraft_on_ground"](spark, awkward_dir), stated("aircraft_on_ground", awkward_dir))
     assert re.findall(r"Exchange hashpartitioning\(airport#\d+, ([a-z]+)", plans[0]) == ["day", "hour"]
+
+
+def test_the_code_that_judges_csv_lines_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    layout = RAW_LAYOUTS["raw_flights"]
+    (tmp_path / "flights.csv").write_text(",".join(layout) + "\n")
+    judge_files(spark, str(tmp_path / "flights.csv"), layout).explain("codegen")
+    # The JVM only interprets methods of over 8,000 bytes.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
