@@ -12,7 +12,7 @@ from airledger.analytics.common import flight_span
 from airledger.cleaning.enrich import AIRCRAFT, CARRIER, DEST, LINKS, ORIGIN, Dimensions, Link
 from airledger.functions.clock import date_literal
 from airledger.operators.columns import select_existing, stack
-from airledger.operators.joins import broadcast_if_small, hinted
+from airledger.operators.joins import broadcast_if_small, hinted, split_by_keys
 from airledger.operators.sizing import fits_broadcast
 from airledger.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from airledger.sources.datasets import Calendar
@@ -125,15 +125,24 @@ def link_targets(dimensions: Dimensions, links: Collection[Link] = LINKS.values(
 def resolved_links(flights: DataFrame, dimensions: Dimensions, calendar: Calendar | None = None) -> DataFrame:
     """The links of stored flights with a ``flight_id`` that do reach an object.
 
-    Aircraft are checked apart. If the register is too large to broadcast, only their links are
-    shuffled, and then brought together again by the periods of ``calendar``.
+    Aircraft are checked apart, as the register may be too large to broadcast. Links that are to be
+    stored by a ``calendar`` are then checked against the codes that reach no object, and stay where
+    they lie. If those are too many as well, only the links that may have such a code are shuffled.
     """
 
     def resolve(links: list[Link]) -> DataFrame:
         codes = link_codes(flights, ["flight_id", *select_existing(flights, LINKED_COLUMNS).columns], links)
         fits = fits_broadcast(targets := link_targets(dimensions, links))
-        found = codes.join(hinted(targets, fits), LINK_KEY, "left_semi")
-        return calendar.regroup(found) if calendar and not fits else found
+        listed = hinted(targets, fits)
+        if fits or not calendar:
+            return codes.join(listed, LINK_KEY, "left_semi")
+        # Stored first, or Spark may join every flight's code before it drops the repeats.
+        asked_for = staged(codes.select(*LINK_KEY).distinct(), "codes")
+        unlisted = staged(asked_for.join(listed, LINK_KEY, "left_anti"), "unlisted")
+        doubtful, found = split_by_keys(codes, unlisted)
+        if fits_broadcast(unlisted):
+            return found
+        return stack([found, calendar.regroup(doubtful.join(listed, LINK_KEY, "left_semi"))])
 
     return stack(map(resolve, ([CARRIER, ORIGIN, DEST], [AIRCRAFT])))
 

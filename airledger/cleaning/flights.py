@@ -9,6 +9,7 @@ only the timestamps that a query uses.
 from collections.abc import Mapping
 from datetime import date, datetime
 from itertools import chain
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +76,9 @@ DEVELOPMENT_CAP = 5_000_000
 _CROWDED_RECORDS = 5000
 _SAMPLED_SHARE = 0.001
 
+# So many records take some 200 MB while they are sorted, which a task can hold without spilling.
+RANGE_RECORDS = 1_000_000
+
 
 def layout_faults(raw: DataFrame, date_column: str | None = None) -> list[str]:
     """Why `clean_flights` cannot work on this table; empty if it can."""
@@ -165,17 +169,23 @@ def first_per_flight(records: DataFrame, order: Columns, by_date: bool = False)
 
     With ``by_date`` the one shuffle deals out ranges of dates, so that the result can be stored by
     period without another. A sample finds the flights with very many records, which are reduced
-    beforehand; it decides how the work is spread, never the result.
+    beforehand, and tells if more ranges are needed than the session has shuffle partitions. It
+    decides how the work is spread, never the result.
     """
     if by_date:
         digest = per_flight()[0]
-        sampled = records.sample(_SAMPLED_SHARE, seed=0).groupBy(digest).count()
+        sampled = records.sample(_SAMPLED_SHARE, seed=0).select(digest.alias("digest")).rollup("digest").count()
         frequent = sampled.where(F.col("count") >= _CROWDED_RECORDS * _SAMPLED_SHARE).orderBy(F.desc("count"))
-        # Any flight after these has under a thousandth of all records.
-        if crowded := [value for value, _ in frequent.take(1000)]:
+        # The total is the greatest count. Any flight after these has under a thousandth of all records.
+        counts = frequent.take(1001)
+        if crowded := [value for value, _ in counts if value is not None]:
             is_crowded = digest.isin(crowded).eqNullSafe(True)
             records = records.where(~is_crowded).union(first_per_key(records.where(is_crowded), per_flight(), order))
-        records = records.repartitionByRange(*FLIGHT_KEY)
+        ranges = ceil(max((count for _, count in counts), default=0) / _SAMPLED_SHARE / RANGE_RECORDS)
+        if ranges > int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            records = records.repartitionByRange(ranges, *FLIGHT_KEY)
+        else:
+            records = records.repartitionByRange(*FLIGHT_KEY)
     return first_per_key(records, per_flight(), order)
 
 

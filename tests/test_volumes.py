@@ -18,7 +18,7 @@ from airledger.schema import RAW_LAYOUTS
 from airledger.sources.csv_lines import judge_files
 from airledger.sources.datasets import BY_MONTH, Dataset
 from tests.checks import assert_same_rows, plan_of, rows_of, settings, stated
-from tests.tables import frame, report
+from tests.tables import frame, report, write_tables
 
 
 @contextmanager
@@ -104,6 +104,49 @@ def test_a_traversal_publishes_its_flights_in_one_shuffle(spark, awkward_dir):
     assert shuffles_per_write(spark, awkward_dir, "traverse_stored_links", "flight_objects") == [1]
 
 
+def fleet_tables(folder, unlisted):
+    """600 listed aircraft, half of which fly, and some that fly without being listed."""
+    tails = [*(f"T{number}" for number in range(300)), *(f"U{number}" for number in range(unlisted))]
+    return write_tables(
+        folder,
+        raw_flights=[report(FlightNum=number, TailNum=tail, Dest="V1X") for number, tail in enumerate(tails * 2)],
+        raw_planes=[{"tailnum": f"T{number}", "year": "2000"} for number in range(600)],
+        raw_airports=[{"iata": "V1X"}],
+    )
+
+
+def test_links_stay_where_they_lie_when_the_register_is_too_large_to_broadcast(spark, tmp_path):
+    data = fleet_tables(tmp_path, unlisted=5)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "2000"}), plans_of_writes("/object_links/") as plans:
+        with plans_of_writes("/unlisted-") as lookups:
+            reached = JOBS["traverse_stored_links"](spark, data)
+    assert len(plans) == 1 and not re.search(r"Exchange \w+partitioning", plans[0])
+    assert lookups and not any("stack(" in plan for plan in lookups)
+    assert reached.where("hop = 1").count() == 300
+    assert_same_rows(reached, stated("traverse_stored_links", data))
+
+
+def test_only_doubtful_links_are_shuffled_when_unlisted_aircraft_are_many_too(spark, tmp_path):
+    data = fleet_tables(tmp_path / "data", unlisted=300)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "2000"}), plans_of_writes("/object_links/") as plans:
+        JOBS["publish_object_links"](spark, data, tmp_path)
+    assert re.search(r"BroadcastHashJoin[^\n]*_word[^\n]*LeftAnti", plans[0])
+    links = Dataset(spark, tmp_path / "object_links").read().where("link = 'aircraft'")
+    assert sorted(rows_of(links, "object_key")) == sorted([(f"T{number}",) for number in range(300)] * 2)
+
+
+@pytest.mark.parametrize("flights", [50_000, 200_000])
+def test_ranges_of_dates_do_not_grow_with_the_flights(spark, flights):
+    numbers = spark.range(flights, numPartitions=4).toDF("number")
+    copies = numbers.crossJoin(frame(spark, "raw_flights", [report()]).hint("broadcast"))
+    raw = copies.withColumn("FlightNum", copies.number).drop("number")
+    with mock.patch("airledger.cleaning.flights.RANGE_RECORDS", 10_000, create=True):
+        with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            places = clean_flights(raw, by_date=True).selectExpr("spark_partition_id() AS task")
+            sizes = [size for _, size in places.groupBy("task").count().collect()]
+    assert sum(sizes) == flights and max(sizes) < 20_000
+
+
 def test_a_filter_of_many_keys_loses_none_and_passes_few_others(spark):
     rows = spark.range(20_000).selectExpr("nullif(id, 0) AS k", "nullif(string(id % 3), '0') AS code")
     keys = rows.where("k IS NULL OR k % 20 = 0").selectExpr("int(k) AS k", "code")
